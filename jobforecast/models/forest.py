@@ -161,7 +161,7 @@ def _training_set(
     partitions = max(min_partitions, math.ceil(fold_sizes.total() / ROWS_PER_PARTITION))
     class_no = F.array_position(F.lit(counts).cast("array<double>"), F.col(label)) - 1
     classed = canonical_layout(narrow, partitions).withColumn("_class", class_no.cast("double"))
-    with cached(declare_nominal(classed, "_class", max(len(counts), 2))) as laid_out:
+    with cached(declare_nominal(classed, "_class", len(counts))) as laid_out:
         yield _TrainingSet(laid_out, counts, fold_sizes)
 
 

@@ -1,8 +1,9 @@
 """Named queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the tables of :mod:`jobforecast.sources.schemas` as ``<name>.parquet``. Queries
-that store something also take an ``output`` folder, which must not exist yet unless the query
-resumes from it. By default they use a new folder under ``spark.checkpoint.dir``.
+``data_dir`` holds the tables of :mod:`jobforecast.sources.schemas` as ``<name>.parquet``, or as
+``<name>.csv`` with a header. Queries that store something also take an ``output`` folder, which
+must not exist yet unless the query resumes from it. By default they use a new folder under
+``spark.checkpoint.dir``.
 
 The ``*_sql`` modules state the same results as plain DuckDB SQL, written without regard to speed.
 The tests compare the two.

@@ -41,7 +41,7 @@ def write_csv(spark: SparkSession, data_dir: str, output: str | None = None) ->
     history = load_table(spark, data_dir, "spend_history")
     folder = output or new_folder(spark, "spend_history_csv")
     csv_files.write_csv(history, folder)
-    return csv_files.read_csv_positional(spark, folder, history.columns)
+    return csv_files.read_csv_positional(spark, folder, history.columns, multiline=True)
 
 
 def export_train_test(

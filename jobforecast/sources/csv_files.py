@@ -2,6 +2,9 @@
 
 Fields are read as text, so that one bad value never costs a record its other fields. Empty and
 absent fields are null, surplus fields are ignored and blank lines are skipped.
+
+Readers take ``multiline`` for files whose quoted fields may hold line breaks. It is off by
+default, because Spark cannot split such a file between tasks.
 """
 
 from collections.abc import Sequence
@@ -20,18 +23,16 @@ CSV_DIALECT = {
 
 
 def read_csv_header(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read files that name their columns in the first line; all must name the same ones.
-
-    Set ``multiline`` if quoted fields may hold line breaks. Spark then cannot split a file
-    between tasks.
-    """
+    """Read files that name their columns in the first line; all must name the same ones."""
     reader = spark.read.options(**CSV_DIALECT)
     return reader.csv(path, header=True, enforceSchema=False, multiLine=multiline)
 
 
-def read_csv_positional(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def read_csv_positional(
+    spark: SparkSession, path: str, names: Sequence[str], multiline: bool = False
+) -> DataFrame:
     """Read headerless files, giving their leading fields the ``names``."""
-    return spark.read.options(**CSV_DIALECT).schema(text_schema(names)).csv(path)
+    return spark.read.options(**CSV_DIALECT).csv(path, text_schema(names), multiLine=multiline)
 
 
 def write_csv(

@@ -55,6 +55,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def first_data_file(spark: SparkSession, path: str) -> str:
+    """The name of a file, or of any visible entry of a folder; empty if it has none."""
+    files, location = _locate(spark, path)
+    entries = files.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name
+    return ""
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must still be free."""
     files, origin = _locate(spark, source)

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from jobforecast.functions.times import without_zone
+from jobforecast.sources.csv_files import read_csv_header
+from jobforecast.sources.folders import exists, first_data_file
 from jobforecast.sources.schemas import TABLES
 
+CATALOG_PREFIX = "table:"
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job needs."""
@@ -31,9 +35,25 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return in_utc.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+def read_input(spark: SparkSession, location: str) -> DataFrame:
+    """Read ``table:<name>`` from the catalog, or a file or folder of Parquet or headed CSV.
+
+    CSV is recognised by its suffix and read as text. Fields may hold line breaks only in folders
+    that Spark wrote, whose files need no splitting.
+    """
+    if location.startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    if ".csv" not in first_data_file(spark, location):
+        return spark.read.parquet(location)
+    return read_csv_header(spark, location, multiline=exists(spark, f"{location}/_SUCCESS"))
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, as one of the declared tables."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name])
+    """Read a declared table from ``<data_dir>/<name>.parquet``, or failing that ``<name>.csv``."""
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    if exists(spark, csv) and not exists(spark, parquet):
+        return conform(read_input(spark, csv), TABLES[name])
+    return conform(spark.read.parquet(parquet), TABLES[name])
 
 
 def events_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
