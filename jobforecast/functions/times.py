@@ -19,8 +19,8 @@ def epoch_micros(timestamp: Column) -> Column:
     This subtracts rather than calls ``timestamp_diff``, which passes through the session's zone
     and is an hour off for times in a daylight-saving gap.
     """
-    seconds = (timestamp - moment("1970-01-01")).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    elapsed = timestamp - moment("1970-01-01")
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def epoch_seconds(timestamp: Column) -> Column:

@@ -14,6 +14,7 @@ from jobforecast.models.moments import moments_by, moments_of
 from jobforecast.operators.features import assemble_features
 from jobforecast.operators.splits import TEST, TRAIN, held_out_rows, training_rows
 from jobforecast.operators.tokens import Vocabulary
+from jobforecast.sources.folders import materialize
 from jobforecast.sources.tables import small_table
 
 # The number of standard errors beyond which a mean is taken to be more than chance.
@@ -53,10 +54,11 @@ def source_token_gain(
 
     The wide model is left to MLlib, which works on sparse vectors of any length.
     """
-    sides = moments_by(rows, "side", [*features, label])
+    tokens = F.array_remove(tokenize(F.col("source"), "list"), "").alias("tokens")
+    tokenized = materialize(rows.select("side", label, *features, tokens))
+    sides = moments_by(tokenized, "side", [*features, label])
     base_rmse = LinearModel.solve(sides[TRAIN], label, features, penalty).rmse(sides[TEST])
 
-    tokenized = rows.withColumn("tokens", F.array_remove(tokenize(F.col("source"), "list"), ""))
     vocabulary = Vocabulary.fit(training_rows(tokenized), "tokens")
     wide_rmse = base_rmse
     if vocabulary.size and not math.isnan(base_rmse):

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from jobforecast.models.metrics import regression_metrics
 from jobforecast.operators.categories import declare_nominal, nominal_size
 from jobforecast.operators.features import assemble_features
-from jobforecast.operators.layout import cached, canonical_layout
+from jobforecast.operators.layout import cached, canonical_layout, memory_per_task_mb
 from jobforecast.operators.splits import SEED, fold
 from jobforecast.sources.folders import read_json, write_json
 
 # Every tree node keeps a histogram of classes by bins, so more classes than this cannot be trained.
 MAX_CLASSES = 10_000
+MAX_HISTOGRAM_MB = 4000
 ROWS_PER_PARTITION = 500_000
 
 
@@ -32,12 +33,13 @@ class ForestSettings:
     """The shape of a forest. ``max_bins`` is raised where a category has more values.
 
     ``max_memory_mb`` bounds the histograms of one task; with more, training takes fewer passes.
+    By default it follows the memory that a task has.
     """
 
     num_trees: int = 19
     max_depth: int = 5
     max_bins: int = 316
-    max_memory_mb: int = 256
+    max_memory_mb: int | None = None
     seed: int = SEED
 
 
@@ -138,13 +140,17 @@ class _TrainingSet:
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
             maxBins=max(settings.max_bins, *(nominal_size(rows, name) for name in features)),
-            maxMemoryInMB=settings.max_memory_mb,
+            maxMemoryInMB=settings.max_memory_mb or _histogram_memory_mb(rows.sparkSession),
             seed=settings.seed,
         )
         model = classifier.fit(assemble_features(rows, features, "_features"))
         return CountForest(features, self.counts, model)
 
 
+def _histogram_memory_mb(spark: SparkSession) -> int:
+    return min(max(memory_per_task_mb(spark) // 6, 1), MAX_HISTOGRAM_MB)
+
+
 @contextmanager
 def _training_set(
     rows: DataFrame, label: str, features: Sequence[str], fold_no: Column, min_partitions: int

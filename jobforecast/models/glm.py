@@ -23,6 +23,7 @@ from jobforecast.models.linear import COLLINEAR_TOLERANCE, LinearModel
 from jobforecast.models.moments import Moments, moments_by, pooled
 from jobforecast.operators.layout import cached, partitions_for
 from jobforecast.operators.splits import fold
+from jobforecast.sources.folders import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -58,9 +59,10 @@ class Iterate:
 
 @dataclass
 class GlmFit:
-    """The course of one fit: its best model at the start and after each iteration."""
+    """The course of a fit to ``row_count`` rows: its best model at first and after each step."""
 
     spec: GlmSpec
+    row_count: int
     iterates: list[Iterate] = field(default_factory=list)
     converged: bool = False
 
@@ -83,7 +85,7 @@ class _Descent:
     """One model's way to its optimum, with coefficients that apply to standardised features."""
 
     def __init__(self, spec: GlmSpec, label: str, training: Moments, scaling: Moments):
-        self.fit = GlmFit(spec)
+        self.fit = GlmFit(spec, training.count)
         self._label = label
         self._centre = scaling.mean
         self._scale = _scales(scaling)
@@ -162,7 +164,7 @@ def fit_glms(
         F.raise_error(f"{label} must be positive to fit every family and link")
     )
     fold_no = fold(folds) if folds else F.lit(0)
-    data = rows.select(fold_no.alias("_fold"), positive.alias(label), *features)
+    data = materialize(rows.select(fold_no.alias("_fold"), positive.alias(label), *features))
     columns = [*features, label, "_log_label"]
     by_fold = moments_by(data.withColumn("_log_label", F.log(label)), "_fold", columns)
     scaling = pooled(by_fold.values(), columns).select(features)

@@ -1,8 +1,8 @@
 """From raw ad events and job records to the per-job tables that the models learn from.
 
 Both inputs are reduced to summaries before they are joined. Tasks combine the events they read,
-so even a job with a third of all events reaches the join as one row. The summaries hold sums,
-counts and sets rather than means, so that incremental jobs can add up those of several loads.
+so even a job with a third of all events reaches the join as one row. The summaries hold sums
+and counts rather than means, so that incremental jobs can add up those of several loads.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from jobforecast.operators.events import (
 )
 
 JOB_AND_CODE = [*JOB, "onetcode"]
+JOB_AND_SOURCE = [*JOB, "source"]
 MEASURES = ["num_sources", "visits", "applications", "age", "cpa"]
 FEATURE_COLUMNS = "source num_sources state onetcode visits applications age cpa".split()
 
@@ -56,37 +57,55 @@ def has_valid_cpa() -> Column:
     return cpa.isNotNull() & ~F.isnan(cpa) & (cpa != 0)
 
 
-def summarise_traffic(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
-    """One row per job with events of the medium. Sums of only nulls are null."""
-    return (
-        job_events(events, medium)
-        .groupBy(*JOB)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.collect_set("source").alias("sources"),
-            F.sum("visitspaid").alias("visits"),
-            F.sum("applicationspaid").alias("applications"),
-            F.sum(attributed_cost(medium)).alias("cost_units"),
-            F.max("timestamp").alias("last_event"),
-        )
+def traffic_totals() -> list[Column]:
+    """Aggregates that add up :func:`event_traffic`, or earlier totals. Sums of nulls are null."""
+    sums = ("event_count", "visits", "applications", "cost_units")
+    return [*(F.sum(name).alias(name) for name in sums), F.max("last_event").alias("last_event")]
+
+
+def event_traffic(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
+    """What each event of the medium adds to its job and source."""
+    return job_events(events, medium).select(
+        *JOB_AND_SOURCE,
+        F.lit(1).alias("event_count"),
+        F.col("visitspaid").alias("visits"),
+        F.col("applicationspaid").alias("applications"),
+        attributed_cost(medium).alias("cost_units"),
+        F.col("timestamp").alias("last_event"),
     )
 
 
+def traffic_by_source(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
+    """The totals of each job on each of its sources."""
+    return event_traffic(events, medium).groupBy(*JOB_AND_SOURCE).agg(*traffic_totals())
+
+
+def traffic_by_job(by_source: DataFrame, *extra: Column) -> DataFrame:
+    """Roll :func:`traffic_by_source` up to jobs, with their ``sources`` and ``num_sources``."""
+    sources = F.collect_list("source").alias("sources"), F.count("source").alias("num_sources")
+    return by_source.groupBy(*JOB).agg(*sources, *traffic_totals(), *extra)
+
+
+def summarise_traffic(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
+    """One row per job with events of the medium.
+
+    Going by way of the sources keeps the pass over the events a plain hash aggregation.
+    Collecting a set straight from them makes Spark sort them, and takes about twice as long.
+    """
+    return traffic_by_job(traffic_by_source(events, medium))
+
+
 def summarise_records(records: DataFrame, *extra: Column) -> DataFrame:
     """One row per job and occupation code, with its :func:`creation_sums` and ``extra`` ones."""
     return records.groupBy(*JOB_AND_CODE).agg(*creation_sums(), *extra)
 
 
 def join_summaries(traffic: DataFrame, records: DataFrame) -> DataFrame:
-    """Give each of a job's occupation codes the job's full totals, and derive the ``MEASURES``.
+    """Give each of a job's occupation codes the job's full totals, an ``age`` and a ``cpa``.
 
     Rows without a valid ``cpa`` are still present.
     """
-    derived = {
-        "num_sources": F.size("sources").cast("long"),
-        "age": age_in_days(),
-        "cpa": cost_per_application(),
-    }
+    derived = {"age": age_in_days(), "cpa": cost_per_application()}
     return records.join(traffic, JOB).withColumns(derived)
 
 

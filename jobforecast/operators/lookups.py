@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from jobforecast.functions.numbers import sum_or_zero
 from jobforecast.sources.folders import materialize
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 
 # A key with this share of the rows is hot, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
@@ -82,4 +82,8 @@ def _salted_join(facts: DataFrame, lookup: Lookup, is_hot: Column, how: str) ->
     salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     copies = lookup.table.withColumn("_salt", every_salt)
+    # Where a task's share of the lookup fits in memory, hashing it saves sorting the facts.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if lookup.size <= BROADCAST_BYTES * partitions:
+        copies = copies.hint("shuffle_hash")
     return facts.withColumn("_salt", salt).join(copies, [*lookup.keys, "_salt"], how).drop("_salt")

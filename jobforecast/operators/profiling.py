@@ -52,7 +52,7 @@ def occupation_code_levels(records: DataFrame) -> DataFrame:
 def label_classes(history: DataFrame, label: Label) -> DataFrame:
     """The rows per usable ``label``, which is marked with its number of classes."""
     counts = materialize(
-        history.groupBy(label.value().cast("long").alias("label")).agg(
+        history.groupBy(label.value().try_cast("long").alias("label")).agg(
             F.count("*").alias("row_count")
         )
     )

@@ -13,6 +13,9 @@ from jobforecast.operators.categories import CategoryIndex
 from jobforecast.operators.events import JOB
 from jobforecast.operators.lookups import Lookup, attach
 
+# Up to this many tokens, and only if they are few in bytes too, go to the tasks as a list.
+MAX_LISTED_TOKENS = 50_000
+
 # A sparse vector in the JSON form of its storage type, the one way to build it without a UDF.
 _SPARSE_VECTOR_JSON = '{"vector": {"type": 0, "size": %d, "indices": %s, "values": %s}}'
 
@@ -56,7 +59,7 @@ class Vocabulary:
     def vectorize(self, rows: DataFrame, tokens: str, output: str) -> DataFrame:
         """Add each row's token counts as a sparse vector. Unknown tokens are not counted."""
         words = self.index.lookup("token", "token_index")
-        if not (words.is_small and self.size):
+        if not (words.is_small and 0 < self.size <= MAX_LISTED_TOKENS):
             return self._vectorize_by_join(rows, words, tokens, output)
         ordered = words.table.toArrow().sort_by("token_index")["token"].to_pylist()
         return CountVectorizerModel.from_vocabulary(ordered, tokens, output).transform(rows)

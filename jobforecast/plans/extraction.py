@@ -1,13 +1,13 @@
 """Queries that roll raw events and job records up to jobs, and that audit this step."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobforecast.functions.times import moment
 from jobforecast.operators import audits, extraction
 from jobforecast.sources.csv_files import write_csv
 from jobforecast.sources.folders import materialize, new_folder, publishing
 from jobforecast.sources.tables import events_and_records, load_table
+from jobforecast.streaming.arrivals import loads_starting_at
 from jobforecast.workflows.feature_store import JobFeatureStore
 
 # The arrival times at which the second and the third load begin.
@@ -50,13 +50,7 @@ def job_features_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """The stored feature table after events and records were merged into it in three loads."""
     events, records = events_and_records(spark, data_dir)
     store = JobFeatureStore(spark, output or new_folder(spark, "job_features_upsert"))
-    loaded, (second, third) = F.col("loadedat"), map(moment, LOAD_STARTS)
-    loads = [
-        loaded.isNull() | (loaded < second),
-        (loaded >= second) & (loaded < third),
-        loaded >= third,
-    ]
-    for batch, in_load in enumerate(loads, start=1):
+    for batch, in_load in enumerate(loads_starting_at(*map(moment, LOAD_STARTS)), start=1):
         store.apply(batch, events.where(in_load), records.where(in_load))
     return store.read()
 

@@ -21,7 +21,7 @@ from jobforecast.models.glm import (
 )
 from jobforecast.models.presets import LINEAR_FOLDS, PRICE_AND_TRAFFIC
 from jobforecast.models.tuning import lowest
-from jobforecast.operators.cleaning import PAID_LABEL, cast_numeric
+from jobforecast.operators.cleaning import PAID_LABEL, complete_rows
 from jobforecast.operators.features import features_in, model_rows
 from jobforecast.operators.splits import with_split
 from jobforecast.sources.tables import load_table, small_table
@@ -29,20 +29,19 @@ from jobforecast.sources.tables import load_table, small_table
 logger = logging.getLogger(__name__)
 
 LABEL = PAID_LABEL.name
+EVERY_FAMILY = [GlmSpec(PRICE_AND_TRAFFIC, *pair) for pair in product(FAMILIES, LINKS)]
 
 
 def _ads_with_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    ads = cast_numeric(load_table(spark, data_dir, "paid_history"), [LABEL, *PRICE_AND_TRAFFIC])
-    usable = (F.col(LABEL) > 0) & F.col("cpa").isNotNull() & F.col("visits").isNotNull()
-    left_out = ads.agg(F.count("*") - F.count_if(usable)).first()[0]
-    logger.info("left out %d rows without a positive label or without both features", left_out)
-    return ads.where(usable)
+    history = load_table(spark, data_dir, "paid_history")
+    return complete_rows(history, [LABEL, *PRICE_AND_TRAFFIC]).where(F.col(LABEL) > 0)
 
 
 def fit_glm_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and deviance of the converged model of each family and link."""
-    specs = [GlmSpec(PRICE_AND_TRAFFIC, family, link) for family, link in product(FAMILIES, LINKS)]
-    fits = fit_glms(_ads_with_applications(spark, data_dir), LABEL, specs)
+    fits = fit_glms(_ads_with_applications(spark, data_dir), LABEL, EVERY_FAMILY)
+    left_out = load_table(spark, data_dir, "paid_history").count() - fits[0].row_count
+    logger.info("left out %d rows without a positive label or without both features", left_out)
     warn_if_unconverged(fits)
     models = []
     for fit in fits:
@@ -58,10 +57,9 @@ def fit_glm_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glm_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated RMSE of the converged models of each family and link."""
-    specs = [GlmSpec(PRICE_AND_TRAFFIC, family, link) for family, link in product(FAMILIES, LINKS)]
     ads = with_split(_ads_with_applications(spark, data_dir))
     scores = []
-    for spec, fits in cross_validate_glms(ads, LABEL, specs, LINEAR_FOLDS).items():
+    for spec, fits in cross_validate_glms(ads, LABEL, EVERY_FAMILY, LINEAR_FOLDS).items():
         warn_if_unconverged(fits)
         scores.append((spec.family, spec.link, fmean(fit.final.held_out_rmse for fit in fits)))
     return small_table(spark, scores, "family string, link string, mean_rmse double")

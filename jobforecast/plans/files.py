@@ -11,7 +11,7 @@ from jobforecast.operators.cleaning import cast_numeric
 from jobforecast.sources import csv_files
 from jobforecast.sources.folders import new_folder
 from jobforecast.sources.line_archives import restore_headerless, restore_with_header
-from jobforecast.sources.schemas import LEARNER_FIELDS
+from jobforecast.sources.schemas import LEARNER_FIELDS, SPEND_EXTRACT
 from jobforecast.sources.tables import events_and_records, load_table, small_table
 from jobforecast.workflows import exports, forecasts, release
 
@@ -26,6 +26,8 @@ def _presplit_folders(spark: SparkSession, data_dir: str) -> list[str]:
 def read_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend extract as text columns that are named by its files' header."""
     lines = load_table(spark, data_dir, "spend_csv_lines")
+    if lines.isEmpty():
+        return small_table(spark, [], SPEND_EXTRACT.toDDL())
     folder = restore_with_header(lines, new_folder(spark, "spend_csv"))
     return csv_files.read_csv_header(spark, folder)
 

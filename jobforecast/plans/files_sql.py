@@ -4,9 +4,7 @@ from collections.abc import Sequence
 
 from jobforecast.plans.extraction_sql import SPEND_TRAINING_TABLE
 from jobforecast.plans.shared_sql import SIDE, number
-from jobforecast.sources.schemas import LEARNER_FIELDS
-
-_SPEND_FIELDS = "applicationspaid city state spend visitsorganic onetcode age".split()
+from jobforecast.sources.schemas import LEARNER_FIELDS, SPEND_EXTRACT
 
 
 def _records(lines: str, names: Sequence[str]) -> str:
@@ -18,7 +16,7 @@ def _records(lines: str, names: Sequence[str]) -> str:
         FROM {lines} WHERE trim(line) <> '')"""
 
 
-READ_CSV_HEADER = _records("(FROM spend_csv_lines WHERE line_no <> 1)", _SPEND_FIELDS)
+READ_CSV_HEADER = _records("(FROM spend_csv_lines WHERE line_no <> 1)", SPEND_EXTRACT.names)
 
 READ_CSV_POSITIONAL = f"""
 SELECT side, {", ".join(f"{number(name)} AS {name}" for name in LEARNER_FIELDS)}

@@ -48,8 +48,7 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different sources that carried each job."""
-    num_sources = F.size("sources").cast("long").alias("num_sources")
-    return _traffic(spark, data_dir).select(*JOB, num_sources)
+    return _traffic(spark, data_dir).select(*JOB, "num_sources")
 
 
 def job_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 The table arrives in several deliveries, and the job stops and resumes between them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from jobforecast.models.linear import fit_least_squares
 from jobforecast.models.presets import LEARNER_FEATURES, LEARNER_LABEL
@@ -19,11 +21,12 @@ from jobforecast.streaming.models import AdScoring, LinearRefit
 from jobforecast.streaming.tables import DailySourceCpa, JobDimension, JobFeatures
 
 
-def _backfill(job: arrivals.StreamingJob, table: DataFrame, delivery: Column) -> DataFrame:
-    spark = table.sparkSession
+def _backfill(job: arrivals.StreamingJob, deliveries: Sequence[DataFrame]) -> DataFrame:
+    spark = deliveries[0].sparkSession
     inbox = new_folder(spark, "inbox")
-    for _ in arrivals.deliver(table, delivery, inbox):
-        arrivals.await_all(job.start(arrivals.parquet_arrivals(spark, inbox, table.schema)))
+    for rows in deliveries:
+        arrivals.deliver(rows, inbox)
+        arrivals.await_all(job.start(arrivals.parquet_arrivals(spark, inbox, rows.schema)))
     return job.read()
 
 
@@ -31,35 +34,35 @@ def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events landed by day or quarantined, each exactly once, summed by outcome and day."""
     events = load_table(spark, data_dir, "ad_events")
     job = EventLanding(spark, new_folder(spark, "event_landing"))
-    return _backfill(job, events, arrivals.by_arrival_time(events))
+    return _backfill(job, arrivals.by_arrival_time(events))
 
 
 def stream_job_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job feature table that the event stream keeps current."""
     events, records = events_and_records(spark, data_dir)
     job = JobFeatures(spark, new_folder(spark, "job_features"), records)
-    return _backfill(job, events, arrivals.by_arrival_time(events))
+    return _backfill(job, arrivals.by_arrival_time(events))
 
 
 def stream_daily_source_cpa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost per application by source, with past days corrected by late events."""
     events = load_table(spark, data_dir, "ad_events")
     job = DailySourceCpa(spark, new_folder(spark, "daily_source_cpa"))
-    return _backfill(job, events, arrivals.by_arrival_time(events))
+    return _backfill(job, arrivals.by_arrival_time(events))
 
 
 def stream_job_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of jobs and occupation codes that the record stream keeps current."""
     records = load_table(spark, data_dir, "job_records")
     job = JobDimension(spark, new_folder(spark, "job_dimension"))
-    return _backfill(job, records, arrivals.by_arrival_time(records))
+    return _backfill(job, arrivals.by_arrival_time(records))
 
 
 def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares spend model, brought up to date as finished ads arrive."""
     history = load_table(spark, data_dir, "spend_history")
     job = LinearRefit(spark, new_folder(spark, "linear_refit"))
-    return _backfill(job, history, arrivals.in_turn())
+    return _backfill(job, arrivals.by_content(history))
 
 
 def stream_score_ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,8 @@ def stream_score_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_least_squares(ads, LEARNER_LABEL, LEARNER_FEATURES).save(spark, f"{folder}/model.json")
 
     job = AdScoring(spark, f"{folder}/scored", f"{folder}/model.json")
-    lines, inbox = load_table(spark, data_dir, "presplit_test").select("line"), f"{folder}/inbox"
-    for _ in arrivals.deliver(lines, arrivals.in_turn(), inbox, "text"):
+    inbox = f"{folder}/inbox"
+    for lines in arrivals.by_content(load_table(spark, data_dir, "presplit_test")):
+        arrivals.deliver(lines.select("line"), inbox, "text")
         arrivals.await_all(job.start(arrivals.csv_arrivals(spark, inbox, LEARNER_FIELDS)))
     return job.read()

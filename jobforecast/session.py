@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""Spark sessions. The library works with any session; only the command line makes its own."""
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def get_session() -> SparkSession:
     """The session that ``spark-submit`` configured, with the settings that it left open."""
     spark = SparkSession.builder.appName("jobforecast").getOrCreate()

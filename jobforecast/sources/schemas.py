@@ -59,6 +59,8 @@ SPEND_HISTORY = text_schema(
 
 LINE_ARCHIVE = _schema(file_name=_TEXT, line_no=_COUNT, line=_TEXT)
 
+SPEND_EXTRACT = text_schema("applicationspaid city state spend visitsorganic onetcode age".split())
+
 # The fields of the headerless files exchanged with outside learners, label first.
 LEARNER_FIELDS = ("applications_paid", "spend", "visits_organic", "age")
 

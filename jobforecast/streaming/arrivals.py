@@ -1,6 +1,8 @@
 """Folders in which files arrive, read as streams, and the replay of stored tables into them."""
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobforecast.functions.times import epoch_micros
+from jobforecast.functions.times import moment
 from jobforecast.sources.csv_files import CSV_DIALECT
-from jobforecast.sources.folders import list_names, move
+from jobforecast.sources.folders import publishing
 from jobforecast.sources.schemas import text_schema
 
 # A long backlog is worked off in micro-batches of at most this size.
@@ -64,33 +66,29 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def by_arrival_time(table: DataFrame) -> Column:
-    """A row's delivery, when the span of ``loadedat`` is cut evenly. Nulls arrive first."""
-    span = table.agg(epoch_micros(F.min("loadedat")), epoch_micros(F.max("loadedat")))
-    first, last = (bound or 0 for bound in span.first())
-    share = (epoch_micros(F.col("loadedat")) - first) / (last - first + 1)
-    return F.coalesce(F.floor(share * DELIVERIES), F.lit(0))
+def loads_starting_at(*starts: Column) -> list[Column]:
+    """Conditions that part a table into consecutive loads by ``loadedat``. Nulls come first."""
+    loaded = F.col("loadedat")
+    middle = ((loaded >= start) & (loaded < end) for start, end in pairwise(starts))
+    return [loaded.isNull() | (loaded < starts[0]), *middle, loaded >= starts[-1]]
 
 
-def in_turn() -> Column:
-    """A row's delivery, for tables that do not say when their rows arrived."""
-    return F.monotonically_increasing_id() % DELIVERIES
+def by_arrival_time(table: DataFrame) -> list[DataFrame]:
+    """Part a table into deliveries that cover equal spans of ``loadedat``."""
+    first, last = table.agg(F.min("loadedat"), F.max("loadedat")).first()
+    if first == last:
+        return by_content(table)
+    starts = (first + (last - first) * n / DELIVERIES for n in range(1, DELIVERIES))
+    return [table.where(load) for load in loads_starting_at(*(moment(str(t)) for t in starts))]
 
 
-def deliver(
-    table: DataFrame, delivery: Column, inbox: str, file_format: str = "parquet"
-) -> Iterator[str]:
-    """Replay a stored table: move its rows, unchanged, into ``inbox`` one delivery at a time.
+def by_content(table: DataFrame) -> list[DataFrame]:
+    """Part a table that does not say when its rows arrived into deliveries of similar size."""
+    delivery = F.pmod(F.xxhash64(*table.columns), F.lit(DELIVERIES))
+    return [table.where(delivery == number) for number in range(DELIVERIES)]
 
-    Yields each delivery's folder once it has arrived. An empty table makes one empty delivery.
-    """
-    spark, waiting = table.sparkSession, f"{inbox}-waiting"
-    numbered = table.withColumn("delivery", delivery)
-    numbered.write.partitionBy("delivery").format(file_format).save(waiting)
-    names = [name for name in list_names(spark, waiting) if name.startswith("delivery=")]
-    if not names:
-        names = ["empty"]
-        table.write.format(file_format).save(f"{waiting}/empty")
-    for number, name in enumerate(names):
-        move(spark, f"{waiting}/{name}", f"{inbox}/delivery-{number}")
-        yield f"{inbox}/delivery-{number}"
+
+def deliver(rows: DataFrame, inbox: str, file_format: str = "parquet") -> None:
+    """Put rows into a new subfolder of ``inbox``, which streams see whole or not at all."""
+    with publishing(rows.sparkSession, f"{inbox}/{uuid.uuid4().hex}") as draft:
+        rows.write.format(file_format).save(draft)

@@ -1,6 +1,6 @@
 """Aggregated tables that a stream keeps current.
 
-Each runs the batch operator of the same name on the stream. Spark holds the running aggregates
+Each is built from the same operators as its batch version. Spark holds the running aggregates
 in its state store and emits the rows that a micro-batch has changed, which are then committed to
 a :class:`BatchTable`. There is no watermark, because no row is too late to count.
 """
@@ -9,17 +9,19 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobforecast.operators.events import identifies_job
+from jobforecast.operators.events import JOB, identifies_job
 from jobforecast.operators.extraction import (
     JOB_AND_CODE,
     MEASURES,
+    event_traffic,
     has_valid_cpa,
     job_dimension,
     join_summaries,
     summarise_records,
-    summarise_traffic,
+    traffic_totals,
 )
 from jobforecast.operators.layout import cached
 from jobforecast.operators.traffic import daily_source_cpa
@@ -96,4 +98,7 @@ class JobFeatures(StreamedTable):
             rows = join_summaries(traffic, jobs)
             return rows.select(*JOB_AND_CODE, *MEASURES, (~has_valid_cpa()).alias(DELETED))
 
-        return self._upsert(summarise_traffic(events), every, describe)
+        # A stream in update mode allows one aggregation, so a job's state holds its source names.
+        num_sources = F.size(F.collect_set("source")).cast("long").alias("num_sources")
+        totals = event_traffic(events).groupBy(*JOB).agg(num_sources, *traffic_totals())
+        return self._upsert(totals, every, describe)

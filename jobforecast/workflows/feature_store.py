@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from jobforecast.operators.events import JOB, identifies_job
 from jobforecast.operators.extraction import (
     JOB_AND_CODE,
+    JOB_AND_SOURCE,
     MEASURES,
     has_valid_cpa,
     join_summaries,
     summarise_records,
-    summarise_traffic,
+    traffic_by_job,
+    traffic_by_source,
+    traffic_totals,
 )
 from jobforecast.sources.batch_tables import BATCH, DELETED, BatchTable, keep_latest
 
 logger = logging.getLogger(__name__)
 
+_COLUMNS = [*JOB_AND_CODE, *MEASURES, "last_batch"]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -32,11 +37,8 @@ class LoadReport:
 
 
 def _add_traffic(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy(*JOB).agg(
-        F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"),
-        *(F.sum(c).alias(c) for c in ("event_count", "visits", "applications", "cost_units")),
-        *(F.max(c).alias(c) for c in ("last_event", "traffic_batch", BATCH)),
-    )
+    latest = (F.max(name).alias(name) for name in ("traffic_batch", BATCH))
+    return summaries.groupBy(*JOB_AND_SOURCE).agg(*traffic_totals(), *latest)
 
 
 def _add_records(summaries: DataFrame) -> DataFrame:
@@ -61,49 +63,48 @@ class JobFeatureStore:
 
     def read(self) -> DataFrame:
         """The current table; ``last_batch`` is the latest load that contributed to a row."""
-        return self._features.read().select(*JOB_AND_CODE, *MEASURES, "last_batch")
+        return self._features.read().select(*_COLUMNS)
 
     def apply(self, batch: int, events: DataFrame, records: DataFrame) -> LoadReport:
         """Merge one load. Batch numbers must ascend, and a number always means the same load."""
-        traffic = summarise_traffic(events).withColumn("traffic_batch", F.lit(batch))
+        traffic = traffic_by_source(events).withColumn("traffic_batch", F.lit(batch))
+        codes = summarise_records(records).withColumn("record_batch", F.lit(batch))
         self._traffic.commit(batch, traffic)
-        jobs = summarise_records(records.where(identifies_job()), F.lit(batch).alias("record_batch"))
-        self._records.commit(batch, jobs)
+        self._records.commit(batch, codes.where(identifies_job()))
         self._features.commit(batch, self._changes(batch))
         report = self._report(batch)
         logger.info("%s", report)
         return report
 
     def _changes(self, batch: int) -> DataFrame:
-        """The rows that the load inserts, updates or deletes, from the jobs that it touches."""
-        touched = (
-            self._traffic.changes(batch).select(*JOB).union(self._records.changes(batch).select(*JOB))
-        )
-        joined = join_summaries(self._traffic.read(batch, touched), self._records.read(batch, touched))
-        rows = joined.withColumn("last_batch", F.greatest("traffic_batch", "record_batch"))
-        rows = self._mark_stored(rows.where(F.col("last_batch") == batch), batch, touched)
+        """The rows that the load inserts, updates or deletes."""
+        if batch == min(self._traffic.batches()):
+            rows = self._recompute(batch).withColumn("stored", F.lit(False))
+        else:
+            traffic, codes = self._traffic.changes(batch), self._records.changes(batch)
+            touched = traffic.select(*JOB).union(codes.select(*JOB))
+            # Inside a struct, the null code of a job matches itself.
+            key = F.struct(*JOB_AND_CODE).alias("key")
+            before = self._features.read(batch - 1, touched).select(key, F.lit(True).alias("stored"))
+            after = self._recompute(batch, touched).select("*", key)
+            rows = after.join(before, "key", "left").fillna(False, "stored")
         stored, qualifies = F.col("stored"), has_valid_cpa()
         change = F.when(~qualifies, "deleted").when(stored, "updated").otherwise("inserted")
-        return rows.where(stored | qualifies).select(
-            *JOB_AND_CODE,
-            *MEASURES,
-            "last_batch",
-            change.alias("change"),
-            (~qualifies).alias(DELETED),
+        changed = rows.where(stored | qualifies).withColumns({"change": change, DELETED: ~qualifies})
+        return changed.select(*_COLUMNS, "change", DELETED)
+
+    def _recompute(self, batch: int, jobs: DataFrame | None = None) -> DataFrame:
+        """The rows to which the load contributes, from all summaries of their ``jobs``."""
+        latest = F.max("traffic_batch").alias("traffic_batch")
+        traffic = traffic_by_job(self._traffic.read(batch, jobs), latest)
+        return (
+            join_summaries(traffic, self._records.read(batch, jobs))
+            .withColumn("last_batch", F.greatest("traffic_batch", "record_batch"))
+            .where(F.col("last_batch") == batch)
         )
 
-    def _mark_stored(self, rows: DataFrame, batch: int, touched: DataFrame) -> DataFrame:
-        """Add ``stored``: whether the table held the row's key before the load."""
-        if min(self._features.batches(), default=batch) == batch:
-            return rows.withColumn("stored", F.lit(False))
-        # Inside a struct, the null code of a job matches itself.
-        key = F.struct(*JOB_AND_CODE).alias("key")
-        before = self._features.read(batch - 1, touched).select(key, F.lit(True).alias("stored"))
-        return rows.select("*", key).join(before, "key", "left").fillna(False, "stored")
-
     def _report(self, batch: int) -> LoadReport:
-        traffic = self._traffic.changes(batch)
-        early = traffic.join(self._records.read(batch, traffic.select(*JOB)), JOB, "left_anti")
+        early = self._traffic.changes(batch).join(self._records.read(batch), JOB, "left_anti")
         tallies = (
             self._features.changes(batch)
             .select("change", F.lit(1).alias("n"))
