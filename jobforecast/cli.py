@@ -1,7 +1,7 @@
 """Job-ad analytics and application forecasting on Spark.
 
 An input is a file or folder of Parquet or of CSV with a header, or table:<name> from the catalog.
-The exit status is 1 when a quality gate fails and 2 when a command cannot be carried out.
+The exit status is 3 when a quality gate fails, 2 for wrong usage and 1 for any other error.
 """
 
 import argparse
@@ -28,7 +28,7 @@ from jobforecast.streaming.tables import DailySourceCpa, JobDimension, JobFeatur
 from jobforecast.workflows import current_jobs, exports, forecasts, release, searches
 from jobforecast.workflows.feature_store import JobFeatureStore
 
-GATE_FAILED = 1
+GATE_FAILED = 3
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -46,6 +46,10 @@ PARQUET_STREAMS = {
 }
 
 
+class UsageError(Exception):
+    """Options that do not go together."""
+
+
 def _typed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """An input with its declared types. It may lack columns that the job does not use."""
     rows = read_input(spark, location)
@@ -58,7 +62,11 @@ def _raw_tables(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFram
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of tables and show the start of its result."""
-    result = named_queries()[args.name](spark, args.tables)
+    query = named_queries()[args.name]
+    stores = "output" in inspect.signature(query).parameters
+    if args.output and not stores:
+        raise UsageError(f"{args.name} stores nothing; use --save to keep its result")
+    result = query(spark, args.tables, args.output) if stores else query(spark, args.tables)
     (store(result, args.save) if args.save else result).show(args.rows, truncate=40)
 
 
@@ -107,6 +115,11 @@ def _search_linear(spark: SparkSession, args: argparse.Namespace) -> None:
     searches.search_linear(history, args.output, **options).show(100)
 
 
+def _search_glms(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cross-validate Gaussian, Poisson and gamma models, and store the best."""
+    searches.search_glms(read_input(spark, args.history), args.output).sort("mean_rmse").show()
+
+
 def _search_forests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate the forest's feature sets and bin counts, and store the best model."""
     searches.search_forests(read_input(spark, args.history), args.output).show(100)
@@ -165,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "tables")
     query.epilog, query.formatter_class = _query_list(), verbatim
     query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--output", metavar="PATH", help="the folder for what the query stores")
     query.add_argument("--save", metavar="PATH", help="also write the whole result as Parquet")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
@@ -184,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     search = command("search-linear", _search_linear, "history", "output")
     search.add_argument("--penalties", nargs="+", type=float, default=LINEAR_PENALTIES)
     search.add_argument("--metric", choices=("rmse", "r2"), default="rmse")
+    command("search-glms", _search_glms, "history", "output")
     command("search-forests", _search_forests, "history", "output")
     command("score", _score, "events", "model", "output")
     command("run-all", _run_all, "extract", "history", "output")
@@ -205,5 +220,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("jobforecast").setLevel(logging.INFO)
     try:
         return args.run(get_session(), args) or 0
-    except (FileExistsError, MissingColumnError) as error:
+    except (FileExistsError, MissingColumnError, UsageError) as error:
         parser.error(str(error))

@@ -25,7 +25,12 @@ from jobforecast.sources.folders import read_json, write_json
 # Every tree node keeps a histogram of classes by bins, so more classes than this cannot be trained.
 MAX_CLASSES = 10_000
 MAX_HISTOGRAM_MB = 4000
-ROWS_PER_PARTITION = 500_000
+
+# Small training sets are still cut up, so that a fit or a search has at least this many tasks.
+ROWS_PER_PARTITION = 1_000_000
+MIN_TASKS_PER_FIT = 6
+MIN_TASKS_PER_SEARCH = 18
+MAX_CONCURRENT_FITS = 32
 
 
 @dataclass(frozen=True)
@@ -118,10 +123,12 @@ class _TrainingSet:
     """Cached rows with their ``_class`` and ``_fold``, shared by all forests trained on them."""
 
     rows: DataFrame
+    partitions: int
     counts: Sequence[float]
     fold_sizes: Counter
 
     def train(self, candidate: ForestCandidate, held_out: int = -1) -> CountForest:
+        """Train on all rows, or on all but those of one fold."""
         features, settings = candidate.features, candidate.settings
         row_count = self.fold_sizes.total() - self.fold_sizes[held_out]
         if not row_count:
@@ -148,6 +155,7 @@ class _TrainingSet:
 
 
 def _histogram_memory_mb(spark: SparkSession) -> int:
+    """A sixth of a task's heap, which leaves room for the copies made to shuffle histograms."""
     return min(max(memory_per_task_mb(spark) // 6, 1), MAX_HISTOGRAM_MB)
 
 
@@ -168,31 +176,28 @@ def _training_set(
     class_no = F.array_position(F.lit(counts).cast("array<double>"), F.col(label)) - 1
     classed = canonical_layout(narrow, partitions).withColumn("_class", class_no.cast("double"))
     with cached(declare_nominal(classed, "_class", len(counts))) as laid_out:
-        yield _TrainingSet(laid_out, counts, fold_sizes)
+        yield _TrainingSet(laid_out, partitions, counts, fold_sizes)
 
 
 def fit_forest(
     rows: DataFrame, label: str, features: Sequence[str], settings: ForestSettings | None = None
 ) -> CountForest:
-    """Train on numeric rows whose label is a count. The same rows always give the same forest."""
-    with _training_set(rows, label, features, F.lit(0), min_partitions=6) as training:
+    """Train on numeric rows whose label is a count. Their order and layout do not matter."""
+    with _training_set(rows, label, features, F.lit(0), MIN_TASKS_PER_FIT) as training:
         return training.train(ForestCandidate(tuple(features), settings or ForestSettings()))
 
 
 def cross_validate_forests(
-    rows: DataFrame,
-    label: str,
-    candidates: Sequence[ForestCandidate],
-    folds: int,
-    parallelism: int = 12,
+    rows: DataFrame, label: str, candidates: Sequence[ForestCandidate], folds: int
 ) -> list[float]:
     """Each candidate's mean held-out RMSE over shared folds of split rows.
 
-    The rows are laid out and cached once, and ``parallelism`` forests train on them at a time.
+    The rows are laid out and cached once. Forests train on them side by side, but only as many
+    as it takes to keep the cores busy, since MLlib caches a copy of the rows for each.
     """
     features = list(dict.fromkeys(name for each in candidates for name in each.features))
     trials = list(product(candidates, range(folds)))
-    min_partitions = math.ceil(18 / len(trials))
+    min_partitions = math.ceil(MIN_TASKS_PER_SEARCH / len(trials))
     with _training_set(rows, label, features, fold(folds), min_partitions) as training:
 
         @inheritable_thread_target(rows.sparkSession)
@@ -203,6 +208,8 @@ def cross_validate_forests(
             rmse = regression_metrics(scored, label).first().rmse
             return math.nan if rmse is None else rmse
 
-        with ThreadPoolExecutor(parallelism) as pool:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        concurrent = min(math.ceil(1.5 * cores / training.partitions), MAX_CONCURRENT_FITS)
+        with ThreadPoolExecutor(concurrent) as pool:
             errors = dict(zip(trials, pool.map(held_out_rmse, trials), strict=True))
     return [fmean(errors[candidate, number] for number in range(folds)) for candidate in candidates]

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobforecast.models.glm_sums import GlmSums, sum_over_rows
@@ -50,9 +50,9 @@ class GlmSpec:
 
 @dataclass(frozen=True)
 class Iterate:
-    """Coefficients on the link scale, with their deviance and their error on the held-out fold."""
+    """A model with its deviance on the fitted rows and its error on the held-out fold."""
 
-    predictor: LinearModel
+    model: LinearModel
     deviance: float
     held_out_rmse: float
 
@@ -67,7 +67,7 @@ class GlmFit:
     converged: bool = False
 
     def after(self, iterations: int) -> Iterate:
-        """The result that a limit of so many iterations would have given."""
+        """The result of a limit of so many iterations; NaN if none was valid by then."""
         return self.iterates[: iterations + 1][-1]
 
     @property
@@ -75,11 +75,6 @@ class GlmFit:
         """The last and best result."""
         return self.iterates[-1]
 
-    def mean(self) -> Column:
-        """The predicted mean of the label."""
-        value = self.final.predictor.value()
-        return F.exp(value) if self.spec.link == "log" else value
-
 
 class _Descent:
     """One model's way to its optimum, with coefficients that apply to standardised features."""
@@ -98,7 +93,7 @@ class _Descent:
         self.trial = self._standardise(start)
         # The constant model has positive means, so halving toward it always finds a valid one.
         self._best = self._standardise(LinearModel.solve(training, linked_label, ()))
-        self._result = Iterate(self._predictor(self._best), math.nan, math.nan)
+        self._result = Iterate(self._model(self.trial * math.nan), math.nan, math.nan)
         self._objective = math.inf
         self._ridge = np.zeros(len(self.trial))
 
@@ -117,7 +112,7 @@ class _Descent:
     def _accept(self, sums: GlmSums, newton: bool) -> None:
         spec = self.fit.spec
         self._best = self.trial.copy()
-        self._result = Iterate(self._predictor(self._best), sums.deviance, sums.held_out_rmse)
+        self._result = Iterate(self._model(self._best), sums.deviance, sums.held_out_rmse)
         # MLlib penalises coefficients in the features' own units, per unit of working weight.
         self._ridge[1:] = spec.penalty * sums.expected[0, 0] / self._scale**2
         self._objective = sums.deviance + self._ridge @ self._best**2
@@ -135,10 +130,11 @@ class _Descent:
             slopes[self._places[name]] = slope
         return np.array([model.intercept + slopes @ self._centre, *(slopes * self._scale)])
 
-    def _predictor(self, coefficients: np.ndarray) -> LinearModel:
+    def _model(self, coefficients: np.ndarray) -> LinearModel:
         slopes = coefficients[1:] / self._scale
         by_name = {name: float(slopes[place]) for name, place in self._places.items()}
-        return LinearModel(self._label, float(coefficients[0] - slopes @ self._centre), by_name)
+        intercept = float(coefficients[0] - slopes @ self._centre)
+        return LinearModel(self._label, intercept, by_name, link=self.fit.spec.link)
 
 
 def _scales(moments: Moments) -> np.ndarray:

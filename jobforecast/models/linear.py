@@ -25,14 +25,16 @@ COLLINEAR_TOLERANCE = 1e-12
 class LinearModel:
     """An intercept and a coefficient per feature, in the features' own units.
 
-    ``unique`` is false if other coefficients would fit equally well. A model fitted on no rows
-    has NaN throughout and predicts null.
+    Under the ``log`` link they give the logarithm of the prediction. ``unique`` is false if other
+    coefficients would fit equally well. A model fitted on no rows, or on numbers whose squares
+    overflow, has NaN throughout and predicts null, which fails every quality gate.
     """
 
     label: str
     intercept: float
     coefficients: Mapping[str, float]
     unique: bool = True
+    link: str = "identity"
 
     @classmethod
     def solve(
@@ -42,9 +44,9 @@ class LinearModel:
 
         Constant features get the coefficient 0, and collinear ones share their effect.
         """
-        if not moments.count:
-            return cls(label, math.nan, dict.fromkeys(features, math.nan), unique=False)
         data = moments.select([*features, label])
+        if not data.count or not np.isfinite(data.covariance).all():
+            return cls(label, math.nan, dict.fromkeys(features, math.nan), unique=False)
         spread, label_spread = data.spread[:-1], data.spread[-1]
         used = np.flatnonzero(spread)
         correlation = data.covariance[np.ix_(used, used)] / np.outer(spread[used], spread[used])
@@ -73,7 +75,8 @@ class LinearModel:
         if math.isnan(self.intercept):
             return F.lit(None).cast("double")
         terms = (F.col(name) * slope for name, slope in self.coefficients.items())
-        return sum(terms, F.lit(self.intercept))
+        linear = sum(terms, F.lit(self.intercept))
+        return F.exp(linear) if self.link == "log" else linear
 
     def score(self, rows: DataFrame, rounded: bool = True) -> DataFrame:
         """Add ``prediction``: the model's value, by default as a count."""
@@ -82,6 +85,8 @@ class LinearModel:
 
     def mse(self, moments: Moments) -> float:
         """The mean squared error of the unrounded values on the rows that ``moments`` describe."""
+        if self.link != "identity":
+            raise ValueError("moments give the error of a model only under the identity link")
         if not moments.count:
             return math.nan
         data = moments.select([*self.coefficients, self.label])

@@ -23,7 +23,8 @@ def monthly_backtest(events: DataFrame, min_training_jobs: int = 10) -> DataFram
     """
     columns = [*PRICE_AND_TRAFFIC, "applications"]
     ended = priced_jobs(events).where(F.col("last_event").isNotNull())
-    jobs = materialize(ended.select(month_start(F.col("last_event")).alias("month_start"), *columns))
+    last_month = month_start(F.col("last_event")).alias("month_start")
+    jobs = materialize(ended.select(last_month, *columns))
 
     fits, earlier = [], Moments.empty(columns)
     for month, own in sorted(moments_by(jobs, "month_start", columns).items()):

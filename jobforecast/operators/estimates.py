@@ -11,8 +11,9 @@ from jobforecast.operators.events import JOB, cost_per_application, filter_event
 # 2^14 HyperLogLog registers have a standard error of about 0.8%.
 HLL_LOG2_REGISTERS = 14
 
-# A quantile is off by about one in this many of its group's rows.
-QUANTILE_ACCURACY = 5000
+# A quantile's place is off by at most one in this many of its group's rows.
+PRICE_ACCURACY = 500
+BORDER_ACCURACY = 2500
 
 
 def jobs_per_source(events: DataFrame) -> DataFrame:
@@ -26,17 +27,18 @@ def jobs_per_source(events: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*JOB), HLL_LOG2_REGISTERS).alias("jobs"),
         )
     )
-    return months.groupingSets([["source", "month_start"], ["source"]], "source", "month_start").agg(
+    monthly = ["source", "month_start"]
+    return months.groupingSets([monthly, ["source"]], *monthly).agg(
         F.sum("event_count").alias("event_count"),
         F.hll_sketch_estimate(F.hll_union_agg("jobs")).alias("job_estimate"),
     )
 
 
-def _quantiles(values: DataFrame, group: str, shares: Sequence[float]) -> DataFrame:
+def _quantiles(values: DataFrame, group: str, shares: list[float], accuracy: int) -> DataFrame:
     """One row per group and share, with the share's 0-based ``position`` and its ``value``."""
     sketched = values.groupBy(group).agg(
         F.count("value").alias("value_count"),
-        F.percentile_approx("value", list(shares), QUANTILE_ACCURACY).alias("values"),
+        F.percentile_approx("value", shares, accuracy).alias("values"),
     )
     return sketched.select(group, "value_count", F.posexplode("values").alias("position", "value"))
 
@@ -48,7 +50,8 @@ def cpa_quantiles(events: DataFrame, percents: Sequence[int] = (10, 50, 90, 99))
         .where((F.col("applicationspaid") > 0) & F.col("bestcost").isNotNull())
         .select("source", cost_per_application("bestcost", "applicationspaid").alias("value"))
     )
-    return _quantiles(prices, "source", [percent / 100 for percent in percents]).select(
+    shares = [percent / 100 for percent in percents]
+    return _quantiles(prices, "source", shares, PRICE_ACCURACY).select(
         "source",
         F.lit(list(percents))[F.col("position")].alias("pct"),
         F.col("value_count").alias("event_count"),
@@ -59,7 +62,8 @@ def cpa_quantiles(events: DataFrame, percents: Sequence[int] = (10, 50, 90, 99))
 def feature_bins(ads: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """The ``bins - 1`` borders that cut each numeric feature into bins of about equal size."""
     values = ads.unpivot([], list(features), "feature", "value")
-    return _quantiles(values, "feature", [border / bins for border in range(1, bins)]).select(
+    shares = [border / bins for border in range(1, bins)]
+    return _quantiles(values, "feature", shares, BORDER_ACCURACY).select(
         "feature",
         (F.col("position") + 1).alias("border_no"),
         "value_count",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobforecast.sources.folders import materialize
 
-_SLICE_KEY = ["_group", "_slice"]
+_SLICE_KEY = ["_slice", "_group"]
 
 
 def with_running_totals(
@@ -24,29 +24,36 @@ def with_running_totals(
     whole group. No two rows of a group may tie in ``order``, so count equal values beforehand;
     that also keeps a frequent value from filling one slice.
     """
-    # Range borders are sampled. Storing the slices gives both readers below the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*groups))
-
-    group = Window.partitionBy("_group")
-    up_to_slice = group.orderBy("_slice")
-    up_to_row = (
-        Window.partitionBy(*_SLICE_KEY)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    # Range borders are sampled. Storing the slices gives every reader the same ones.
+    ranged = rows.repartitionByRange(*groups, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    if len(sliced.inputFiles()) == 1:
+        return _totals_in_window(sliced.drop("_slice"), groups, order, weights)
+
+    # Inside a struct, a null group matches itself.
+    sliced = sliced.withColumn("_group", F.struct(*groups))
     slice_sums = sliced.groupBy(*_SLICE_KEY).agg(*(F.sum(name).alias(name) for name in weights))
-    offsets = slice_sums.select(
-        *_SLICE_KEY,
-        *((F.sum(n).over(up_to_slice) - F.col(n)).alias(f"{n}_before") for n in weights),
-        *(F.sum(n).over(group).alias(f"{n}_total") for n in weights),
-    )
-    within_slice = {
-        f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(up_to_row) - F.col(name)
+    offsets = _totals_in_window(slice_sums, ["_group"], ["_slice"], weights).drop(*weights)
+    totals = {
+        f"{name}_before": F.col(f"{name}_before") + _sum_before(name, _SLICE_KEY, order)
         for name in weights
     }
-    return sliced.join(offsets, _SLICE_KEY).withColumns(within_slice).drop(*_SLICE_KEY)
+    return sliced.join(offsets, _SLICE_KEY).withColumns(totals).drop(*_SLICE_KEY)
+
+
+def _sum_before(weight: str, groups: Sequence[str], order: Sequence[Column | str]) -> Column:
+    ordered = Window.partitionBy(*groups).orderBy(*order)
+    up_to_row = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(weight).over(up_to_row) - F.col(weight)
+
+
+def _totals_in_window(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+) -> DataFrame:
+    """The running totals of groups that are known to fit in one task."""
+    before = {f"{name}_before": _sum_before(name, groups, order) for name in weights}
+    total = {f"{name}_total": F.sum(name).over(Window.partitionBy(*groups)) for name in weights}
+    return rows.withColumns(before | total)
 
 
 def value_at(place: Column, value: str, weight: str) -> Column:

@@ -10,7 +10,6 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobforecast.models import presets
 from jobforecast.models.glm import (
     FAMILIES,
     LINKS,
@@ -20,11 +19,11 @@ from jobforecast.models.glm import (
     warn_if_unconverged,
 )
 from jobforecast.models.presets import LINEAR_FOLDS, PRICE_AND_TRAFFIC
-from jobforecast.models.tuning import lowest
 from jobforecast.operators.cleaning import PAID_LABEL, complete_rows
-from jobforecast.operators.features import features_in, model_rows
 from jobforecast.operators.splits import with_split
+from jobforecast.sources.folders import new_folder
 from jobforecast.sources.tables import load_table, small_table
+from jobforecast.workflows.searches import search_glms
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +44,7 @@ def fit_glm_family(spark: SparkSession, data_dir: str) -> DataFrame:
     warn_if_unconverged(fits)
     models = []
     for fit in fits:
-        terms = (fit.final.predictor.intercept, *fit.final.predictor.coefficients.values())
+        terms = (fit.final.model.intercept, *fit.final.model.coefficients.values())
         models.append((fit.spec.family, fit.spec.link, *terms, fit.final.deviance))
     return small_table(
         spark,
@@ -65,30 +64,7 @@ def glm_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, scores, "family string, link string, mean_rmse double")
 
 
-def glm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated RMSE of every feature set, family, link, penalty and iteration limit.
-
-    A lower limit is an earlier point of the same fit, so the 504 candidates on 4 folds take only
-    as many passes as the highest limit does. Missing measures are filled.
-    """
-    feature_sets, limits = presets.LINEAR_FEATURE_SETS, presets.GLM_ITERATION_LIMITS
-    history = load_table(spark, data_dir, "paid_history").where(PAID_LABEL.value() > 0)
-    rows = model_rows(history, PAID_LABEL, features_in(feature_sets))
-    grid = {
-        (number, *settings): GlmSpec(feature_sets[number], *settings)
-        for number, *settings in product(feature_sets, FAMILIES, LINKS, presets.LINEAR_PENALTIES)
-    }
-    fits = cross_validate_glms(
-        rows, LABEL, list(grid.values()), LINEAR_FOLDS, max_iterations=max(limits), newton=False
-    )
-    scores = {
-        (*point, limit): fmean(fit.after(limit).held_out_rmse for fit in fits[spec])
-        for (point, spec), limit in product(grid.items(), limits)
-    }
-    best = lowest(scores)
-    return small_table(
-        spark,
-        [(*candidate, error, candidate == best) for candidate, error in scores.items()],
-        "feature_set int, family string, link string, penalty double, max_iter int, "
-        "mean_rmse double, is_best boolean",
-    )
+def glm_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The cross-validated RMSE of every feature set, family, link, penalty and iteration limit."""
+    history = load_table(spark, data_dir, "paid_history")
+    return search_glms(history, output or new_folder(spark, "glm_grid_search"))

@@ -6,13 +6,15 @@ from jobforecast.plans.extraction_sql import SPEND_TRAINING_TABLE
 from jobforecast.plans.shared_sql import SIDE, number
 from jobforecast.sources.schemas import LEARNER_FIELDS, SPEND_EXTRACT
 
+_FIELD = '"(?:[^"]|"")*"|[^,]*'
+
 
 def _records(lines: str, names: Sequence[str]) -> str:
     """The leading CSV fields of the non-blank lines, unquoted, with null for empty ones."""
     fields = ", ".join(f"nullif(fields[{n}], '') AS {name}" for n, name in enumerate(names, 1))
     return f"""SELECT {fields} FROM (
         SELECT [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-                FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+                FOR field IN regexp_extract_all(line || ',', '({_FIELD}),', 1)] AS fields
         FROM {lines} WHERE trim(line) <> '')"""
 
 

@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforecast.functions.numbers import round_to_count
-from jobforecast.models.forest import ForestSettings, fit_forest
+from jobforecast.models.forest import (
+    ForestCandidate,
+    ForestSettings,
+    cross_validate_forests,
+    fit_forest,
+)
 from jobforecast.models.linear import LinearModel
 from jobforecast.models.metrics import regression_metrics
 from jobforecast.models.moments import moments_of
-from jobforecast.models.presets import FOREST_FEATURE_SETS, FOREST_SIZES, PRICE_AND_TRAFFIC
+from jobforecast.models.presets import (
+    FOREST_FEATURE_SETS,
+    FOREST_FOLDS,
+    FOREST_SIZES,
+    PRICE_AND_TRAFFIC,
+)
+from jobforecast.models.tuning import lowest
 from jobforecast.operators.cleaning import PAID_COUNT_LABEL
 from jobforecast.operators.events import JOB
 from jobforecast.operators.features import features_in, model_rows
@@ -65,16 +76,16 @@ def forest_grid_search(spark: SparkSession, data_dir: str, output: str | None =
     return scores.select("feature_set", "max_bins", "mean_rmse", "is_best")
 
 
-def forest_size_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The cross-validated RMSE of 18, 19 and 20 trees; the best is refit and stored."""
-    scores = searches.search_forests(
-        load_table(spark, data_dir, "paid_history"),
-        output or new_folder(spark, "forest_size_search"),
-        feature_sets={1: PRICE_AND_TRAFFIC},
-        bin_counts=[ForestSettings.max_bins],
-        sizes=FOREST_SIZES,
+def forest_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated RMSE of forests of 18, 19 and 20 trees."""
+    candidates = [ForestCandidate(PRICE_AND_TRAFFIC, ForestSettings(size)) for size in FOREST_SIZES]
+    errors = cross_validate_forests(_counted_ads(spark, data_dir), LABEL, candidates, FOREST_FOLDS)
+    scores = dict(zip(FOREST_SIZES, errors, strict=True))
+    return small_table(
+        spark,
+        [(size, error, size == lowest(scores)) for size, error in scores.items()],
+        "num_trees int, mean_rmse double, is_best boolean",
     )
-    return scores.select("num_trees", "mean_rmse", "is_best")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

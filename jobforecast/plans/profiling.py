@@ -18,7 +18,7 @@ from jobforecast.sources.tables import load_table
 
 
 def history_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, null and malformed values of each numeric column, and what filling does to its mean."""
+    """Valid, null and malformed values of each numeric column, and how filling moves its mean."""
 
     def audit(table: str, *columns: str) -> DataFrame:
         rows = profiling.audit_columns(load_table(spark, data_dir, table), columns)

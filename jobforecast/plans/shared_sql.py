@@ -32,7 +32,8 @@ def rank_of(value: str, table: str, column: str) -> str:
     """The value's frequency rank in a table's column; null and unseen values come last."""
     return f"""coalesce(
         (SELECT place FROM (
-            SELECT {column} AS known, row_number() OVER (ORDER BY count(*) DESC, {column}) - 1 AS place
+            SELECT {column} AS known,
+                   row_number() OVER (ORDER BY count(*) DESC, {column}) - 1 AS place
             FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}) WHERE known = {value}),
         (SELECT count(DISTINCT {column}) FROM {table}))::INTEGER"""
 
@@ -83,7 +84,8 @@ priced_jobs AS (
 _PAID_MEASURES = ("cpa", "visits", "age", "num_sources")
 
 PAID_ADS = f"""typed_ads AS (
-    SELECT * REPLACE ({", ".join(f"{number(c)} AS {c}" for c in ("applications", *_PAID_MEASURES))}),
+    SELECT * REPLACE ({number("applications")} AS applications,
+                      {", ".join(f"{number(c)} AS {c}" for c in _PAID_MEASURES)}),
            {SIDE} AS side
     FROM paid_history),
 complete_ads AS (SELECT * FROM typed_ads WHERE applications + cpa + visits IS NOT NULL),

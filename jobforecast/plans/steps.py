@@ -1,4 +1,4 @@
-"""Queries that run a single step of extraction or preparation, to trace where a figure comes from."""
+"""Queries that run one step of extraction or preparation, to trace where a figure comes from."""
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession

@@ -18,7 +18,9 @@ def is_local(spark: SparkSession) -> bool:
 
 def get_session() -> SparkSession:
     """The session that ``spark-submit`` configured, with the settings that it left open."""
-    spark = SparkSession.builder.appName("jobforecast").getOrCreate()
+    # Recording the Python call site of every column expression makes plans slow to build.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.appName("jobforecast").getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -6,7 +6,6 @@ a snapshot, which bounds the number of folders that a reader has to merge.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +30,6 @@ def keep_latest(keys: Sequence[str]) -> Merge:
     return merge
 
 
-@dataclass(frozen=True)
 class BatchTable:
     """A table with one writer, whose batches are committed in ascending order.
 
@@ -39,10 +37,12 @@ class BatchTable:
     It must keep the columns and their types, because snapshots are merged again.
     """
 
-    spark: SparkSession
-    path: str
-    merge: Merge
-    snapshot_every: int = 16
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, snapshot_every: int = 16):
+        self.spark = spark
+        self.path = path
+        self.merge = merge
+        self.snapshot_every = snapshot_every
+        self._schema = None
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
@@ -62,7 +62,7 @@ class BatchTable:
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self.spark.read.parquet(self._folder("batch", batch)).drop(BATCH)
+        return self._scan([self._folder("batch", batch)]).drop(BATCH)
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table after batch ``as_of``, by default the last one.
@@ -78,7 +78,12 @@ class BatchTable:
         folders = self._folders(as_of)
         if not folders:
             raise FileNotFoundError(f"no batch has been committed to {self.path}")
-        return self.spark.read.parquet(*folders)
+        return self._scan(folders)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(folders[0]).schema
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _folders(self, as_of: int) -> list[str]:
         base = max((n for n in self._numbers("snapshot") if n <= as_of), default=-1)

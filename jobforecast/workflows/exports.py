@@ -18,10 +18,12 @@ from jobforecast.sources.schemas import LEARNER_FIELDS
 from jobforecast.sources.tables import conform, require_columns
 
 
-def read_sides(spark: SparkSession, train: str, test: str, names: Sequence[str]) -> DataFrame:
+def read_sides(
+    spark: SparkSession, train: str, test: str, names: Sequence[str], multiline: bool = False
+) -> DataFrame:
     """Read two folders of headerless CSV as text, with the ``side`` that each line is on."""
     training, testing = (
-        read_csv_positional(spark, path, names).select(F.lit(side).alias("side"), "*")
+        read_csv_positional(spark, path, names, multiline).select(F.lit(side).alias("side"), "*")
         for side, path in ((TRAIN, train), (TEST, test))
     )
     return training.unionByName(testing)
@@ -37,7 +39,8 @@ class Export:
     def read(self) -> DataFrame:
         """What the two folders hold, with each row's ``side``."""
         schema = StructType.fromJson(read_json(self.spark, f"{self.path}/schema.json"))
-        lines = read_sides(self.spark, f"{self.path}/{TRAIN}", f"{self.path}/{TEST}", schema.names)
+        train, test = f"{self.path}/{TRAIN}", f"{self.path}/{TEST}"
+        lines = read_sides(self.spark, train, test, schema.names, multiline=True)
         return conform(lines, StructType([lines.schema["side"], *schema]))
 
 

@@ -85,13 +85,14 @@ class JobFeatureStore:
             touched = traffic.select(*JOB).union(codes.select(*JOB))
             # Inside a struct, the null code of a job matches itself.
             key = F.struct(*JOB_AND_CODE).alias("key")
-            before = self._features.read(batch - 1, touched).select(key, F.lit(True).alias("stored"))
+            earlier = self._features.read(batch - 1, touched)
+            before = earlier.select(key, F.lit(True).alias("stored"))
             after = self._recompute(batch, touched).select("*", key)
             rows = after.join(before, "key", "left").fillna(False, "stored")
         stored, qualifies = F.col("stored"), has_valid_cpa()
         change = F.when(~qualifies, "deleted").when(stored, "updated").otherwise("inserted")
-        changed = rows.where(stored | qualifies).withColumns({"change": change, DELETED: ~qualifies})
-        return changed.select(*_COLUMNS, "change", DELETED)
+        changed = rows.where(stored | qualifies)
+        return changed.select(*_COLUMNS, change.alias("change"), (~qualifies).alias(DELETED))
 
     def _recompute(self, batch: int, jobs: DataFrame | None = None) -> DataFrame:
         """The rows to which the load contributes, from all summaries of their ``jobs``."""

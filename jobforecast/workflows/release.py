@@ -24,7 +24,9 @@ class StageResult:
     status: str = SKIPPED
 
 
-def run_all_jobs(spend_extract: DataFrame, paid_history: DataFrame, output: str) -> list[StageResult]:
+def run_all_jobs(
+    spend_extract: DataFrame, paid_history: DataFrame, output: str
+) -> list[StageResult]:
     """Run the stages in order, each into ``<output>/<stage>``, skipping those after a failure.
 
     A stage's folder appears only when the stage has finished. Running again with the same

@@ -6,6 +6,7 @@ winner's model, and in ``categories`` the dictionaries that its inputs are encod
 
 from collections.abc import Sequence
 from itertools import product
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from jobforecast.models.forest import (
     cross_validate_forests,
     fit_forest,
 )
+from jobforecast.models.glm import FAMILIES, LINKS, GlmSpec, cross_validate_glms, fit_glms
 from jobforecast.models.tuning import best_candidate, grid_search, lowest
 from jobforecast.operators.cleaning import PAID_COUNT_LABEL, PAID_LABEL, Label
 from jobforecast.operators.features import FeatureSets, features_in, model_rows
@@ -47,6 +49,46 @@ def search_linear(
     )
 
 
+def search_glms(
+    history: DataFrame,
+    output: str,
+    label: Label = PAID_LABEL,
+    feature_sets: FeatureSets = presets.LINEAR_FEATURE_SETS,
+    penalties: Sequence[float] = presets.LINEAR_PENALTIES,
+    iteration_limits: Sequence[int] = presets.GLM_ITERATION_LIMITS,
+    folds: int = presets.LINEAR_FOLDS,
+) -> DataFrame:
+    """Search feature sets, families, links, penalties and iteration limits for the lowest RMSE.
+
+    All candidates use the rows with a positive label. A lower limit is an earlier point of the
+    same fit, so the whole grid takes only as many passes as its highest limit.
+    """
+    spark = history.sparkSession
+    grid = {
+        (number, *settings): GlmSpec(tuple(feature_sets[number]), *settings)
+        for number, *settings in product(feature_sets, FAMILIES, LINKS, penalties)
+    }
+    with publishing(spark, output) as draft:
+        positive, features = history.where(label.value() > 0), features_in(feature_sets)
+        rows = model_rows(positive, label, features, dictionaries=f"{draft}/categories")
+        options = {"max_iterations": max(iteration_limits), "newton": False}
+        fits = cross_validate_glms(rows, label.name, list(grid.values()), folds, **options)
+        scores = {
+            (*point, limit): fmean(fit.after(limit).held_out_rmse for fit in fits[spec])
+            for (point, spec), limit in product(grid.items(), iteration_limits)
+        }
+        best = lowest(scores)
+        spec, limit = grid[best[:-1]], best[-1]
+        (refit,) = fit_glms(rows, label.name, [spec], max_iterations=limit, newton=False)
+        refit.final.model.save(spark, f"{draft}/model.json")
+    return small_table(
+        spark,
+        [(*candidate, error, candidate == best) for candidate, error in scores.items()],
+        "feature_set int, family string, link string, penalty double, max_iter int, "
+        "mean_rmse double, is_best boolean",
+    )
+
+
 def search_forests(
     history: DataFrame,
     output: str,

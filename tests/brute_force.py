@@ -105,7 +105,7 @@ def folds(ads: pd.DataFrame, count: int) -> list[tuple[pd.DataFrame, pd.DataFram
     return [(ads[fold != held_out], ads[fold == held_out]) for held_out in range(count)]
 
 
-def grid(ads: pd.DataFrame, sets: dict, penalties: Sequence[float], count: int, metric=rmse) -> dict:
+def grid(ads: pd.DataFrame, sets: dict, penalties: list[float], count: int, metric=rmse) -> dict:
     return {
         (set_no, penalty): np.mean(
             [metric(fit(rest, features, penalty), own) for rest, own in folds(ads, count)]

@@ -20,7 +20,7 @@ STATES = ["NY", "CT", "TX", "ny", "", "NY, CT", "CT, NY", "ｚ", "😀"]
 CITIES = ["Hub"] * 6 + [f"Town {n}" for n in range(8)] + ['Old "Mill", Upper', " Hub", "ｚ", "😀"]
 CODES = ["15-1132.00", "15-1132.01", "29-1141.00", "41-2031.00", "15-1132", "151132.00"]
 BAD_CODES = ["unknown", "", " 29-1141.00", "29–1141.00", "33-6085.", "1e3", ".5", "15-1132.00\n"]
-NOT_NUMBERS = ["NaN", "Infinity", "-inf", "n/a", "\\N", "-", "12,50", "$4", "", "7d", "1e999", "0x1p3"]
+NOT_NUMBERS = ["", *r"NaN Infinity -inf n/a \N - 12,50 $4 7d 1e999 0x1p3".split()]
 SPEND_HEADER = "applicationspaid,city,state,spend,visitsorganic,onetcode,age"
 
 

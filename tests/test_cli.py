@@ -21,7 +21,7 @@ def write_inputs(folder, label):
     (folder / "history.csv").write_text(f"applications,cpa,visits\n{ads}")
 
 
-@pytest.mark.parametrize(("label", "status"), [(lambda n: n % 5, 0), (lambda n: n % 3, 1)])
+@pytest.mark.parametrize(("label", "status"), [(lambda n: n % 5, 0), (lambda n: n % 3, 3)])
 def test_exit_status_follows_the_quality_gate(run, tmp_path, label, status):
     write_inputs(tmp_path, label)
     history = "--history {tmp}/history.csv"
@@ -63,7 +63,10 @@ def test_stream_catches_up_and_stops(run, messy_dir, tmp_path):
 
 def test_named_query_is_saved(spark, run, messy_dir, tmp_path):
     assert run("query scan_table --tables {data} --save {tmp}/out") == 0
-    assert_same_rows(read_input(spark, f"{tmp_path}/out"), load_table(spark, messy_dir, "job_records"))
+    records = load_table(spark, messy_dir, "job_records")
+    assert_same_rows(read_input(spark, f"{tmp_path}/out"), records)
+    assert run("query fit_linear --tables {data} --output {tmp}/models") == 0
+    assert (tmp_path / "models/feature_set_1.json").is_file()
 
 
 def test_help_lists_the_queries(run, capsys):

@@ -59,7 +59,8 @@ def test_stored_encoder_adds_vectors_side_by_side_without_refitting(spark, tmp_p
         return small_table(spark, rows, "cpa double, state string")
 
     sets = {1: ("cpa",), 2: ("state", "cpa")}
-    FeatureEncoder.fit(ads((1, "TX"), (2, "TX"), (3, "NY")), sets).save(spark, f"{tmp_path}/encoder")
+    encoder = FeatureEncoder.fit(ads((1, "TX"), (2, "TX"), (3, "NY")), sets)
+    encoder.save(spark, f"{tmp_path}/encoder")
     encoded = FeatureEncoder.load(spark, f"{tmp_path}/encoder").transform(ads((7, "NY"), (8, "CA")))
     found = [(list(row.features_1), list(row.features_2)) for row in encoded.collect()]
     assert sorted(found) == [([7], [1, 7]), ([8], [2, 8])]

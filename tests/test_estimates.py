@@ -115,7 +115,8 @@ def test_bootstrap_interval_agrees_with_resampling_the_rows(spark, data_dir):
 def test_bootstrap_does_not_depend_on_partitions(spark, as_if_large):
     rows = [(n % 17, n % 17 + n % 3) for n in range(300)]
     scored = small_table(spark, rows, "y double, prediction double")
-    assert_same_rows(bootstrap_r2(scored.repartition(5), "y"), bootstrap_r2(scored.coalesce(1), "y"))
+    in_one_task = bootstrap_r2(scored.coalesce(1), "y")
+    assert_same_rows(bootstrap_r2(scored.repartition(5), "y"), in_one_task)
 
 
 def test_bootstrap_of_a_constant_label_is_null(spark):

@@ -100,7 +100,8 @@ def test_snapshots_count_a_source_once_and_skip_empty_months(spark):
 
 
 def test_market_subtotals_count_each_job_once(events, records):
-    subtotals = traffic.market_cpa_benchmarks(events, records).where("grain IN ('all', 'occupation')")
+    benchmarks = traffic.market_cpa_benchmarks(events, records)
+    subtotals = benchmarks.where("grain IN ('all', 'occupation')")
     expected = [
         ("all", None, None, 3, 15.5 / 6, 2.5),
         ("occupation", None, None, 1, 2.5, 2.5),

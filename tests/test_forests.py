@@ -48,8 +48,7 @@ def test_forecast_is_accurate_on_held_out_ads(spark, tmp_path):
 
 
 def test_huge_counts_are_classes_too(spark):
-    labels = [0, 150, 10**9]
-    rows = small_table(spark, [(n % 3, labels[n % 3]) for n in range(90)], "visits double, y double")
+    rows = small_table(spark, [(0, 0), (1, 150), (2, 10**9)] * 30, "visits double, y double")
     scored = fit_forest(rows, "y", ["visits"], SMALL_FOREST).score(rows)
     assert all(row.prediction == row.y for row in scored.collect())
 
@@ -103,7 +102,8 @@ def test_ranges_follow_from_the_class_probabilities(noisy_ads):
     for row in vectors.collect():
         chances = forest.model.predictProbability(row.vector).toArray()
         low, high = (forest.counts[np.argmax(chances.cumsum() >= p)] for p in (0.1, 0.9))
-        assert (row.expected, row.low, row.high) == pytest.approx((chances @ forest.counts, low, high))
+        assert row.expected == pytest.approx(chances @ forest.counts)
+        assert (row.low, row.high) == (low, high)
 
 
 def test_ranges_cover_most_held_out_labels(spark):
@@ -130,7 +130,8 @@ def test_grid_search_finds_price_and_traffic_and_refits_them(spark, messy_dir, t
     assert len(grid.drop_duplicates(["feature_set", "max_bins"])) == len(grid) == 18
     assert list(grid[grid.is_best].index) == [grid.mean_rmse.idxmin()]
     first, others = grid[grid.feature_set == 1], grid[grid.feature_set > 1]
-    assert first.mean_rmse.max() < min(others.mean_rmse.min(), 0.75 * counted_ads(messy_dir).y.std())
+    assert first.mean_rmse.max() < others.mean_rmse.min()
+    assert first.mean_rmse.max() < 0.75 * counted_ads(messy_dir).y.std()
     assert list(CountForest.load(spark, f"{tmp_path}/out/model").features) == ["cpa", "visits"]
 
 

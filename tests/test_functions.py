@@ -31,8 +31,8 @@ def test_text_that_is_no_finite_decimal(check):
 
 
 def test_counts_are_whole_and_not_negative(check):
-    expected = {"7": 7, " 7.0 ": 7, "0": 0, "-0": 0, "1e3": 1000, "7.5": None, "-1": None, "x": None}
-    check(numbers.to_count, "string", expected)
+    counts = {"7": 7, " 7.0 ": 7, "0": 0, "-0": 0, "1e3": 1000}
+    check(numbers.to_count, "string", counts | dict.fromkeys(["7.5", "-1", "x"]))
 
 
 def test_predictions_round_half_up_and_never_below_zero(spark, check):
@@ -88,7 +88,7 @@ def test_tokens_by_whitespace(check):
     expected = {
         "Big Board, Alpha": ["big", "board,", "alpha"],
         " A\t\tÖ  ": ["", "a", "", "ö"],
-        "no break": ["no break"],
+        "no\u00a0break": ["no\u00a0break"],
         "  ": [],
         "": [],
         None: [],

@@ -9,10 +9,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from jobforecast.models.glm import FAMILIES, LINKS, GlmSpec, fit_glms, warn_if_unconverged
-from jobforecast.operators.cleaning import complete_rows
+from jobforecast.models.linear import LinearModel
+from jobforecast.operators.cleaning import Label, complete_rows
 from jobforecast.operators.features import assemble_features
 from jobforecast.plans import families
 from jobforecast.sources.tables import load_table, small_table
+from jobforecast.workflows.searches import search_glms
 from tests import brute_force as plain
 from tests.support import assert_same_rows, sample_dir
 
@@ -84,7 +86,7 @@ def test_limited_and_penalised_fits_equal_mllib(spark):
     specs = [GlmSpec(BASE, *settings) for settings in product(FAMILIES, LINKS, [0.0, 0.3])]
     fits = fit_glms(ads, "applications", specs, max_iterations=5, newton=False)
     for fit, limit in product(fits, [1, 5]):
-        spec, found = fit.spec, fit.after(limit).predictor
+        spec, found = fit.spec, fit.after(limit).model
         expected = GeneralizedLinearRegression(
             labelCol="applications",
             family=spec.family,
@@ -111,7 +113,7 @@ def test_means_stay_positive_where_least_squares_turns_negative(spark, curved_ad
     rows = spark.createDataFrame(curved_ads)
     (fit,) = fit_glms(rows, "y", [GlmSpec(BASE, family, "identity")])
     assert fit.converged
-    assert rows.agg(F.min(fit.mean())).first()[0] > 0
+    assert rows.agg(F.min(fit.final.model.value())).first()[0] > 0
     best = means("identity", best_fit(family, "identity", curved_ads), curved_ads)
     assert fit.final.deviance == pytest.approx(deviance(family, curved_ads.y, best))
 
@@ -128,9 +130,19 @@ def test_zero_label_is_refused(spark):
         fit_glms(rows, "y", [GlmSpec(BASE, "gamma", "log")])
 
 
+def test_search_finds_and_stores_an_exponential_law(spark, tmp_path):
+    ads = [(f"J{n}", "C", n / 20, float(np.exp(1 + n / 40))) for n in range(100)]
+    history = small_table(spark, ads, "jobid string, clientid string, spend double, y double")
+    scores = search_glms(history, f"{tmp_path}/out", Label("y"), {1: ("spend",)}, [0.0, 0.5])
+    assert scores.where("is_best").select("link", "penalty").collect() == [("log", 0.0)]
+    stored = LinearModel.load(spark, f"{tmp_path}/out/model.json")
+    assert_same_rows(history.select(stored.value()), history.select("y"), tolerance=1e-9)
+
+
 def test_grid_covers_every_candidate_and_its_gaussian_part_is_ridge(spark, data_dir):
     grid = families.glm_grid_search(spark, data_dir).toPandas()
-    assert len(grid.drop_duplicates(["feature_set", "family", "link", "penalty", "max_iter"])) == 504
+    candidate = ["feature_set", "family", "link", "penalty", "max_iter"]
+    assert len(grid.drop_duplicates(candidate)) == len(grid) == 504
     assert (grid.mean_rmse > 0).all()
     assert list(grid[grid.is_best].mean_rmse) == [grid.mean_rmse.min()]
 

@@ -45,7 +45,8 @@ def test_grid_search_equals_mllib_cross_validator(ads):
         evaluator=RegressionEvaluator(labelCol=LABEL),
         foldCol="fold",
     )
-    expected = validator.fit(assemble_features(ads, FEATURES, "features").withColumn("fold", fold(3)))
+    vectors = assemble_features(ads, FEATURES, "features")
+    expected = validator.fit(vectors.withColumn("fold", fold(3)))
     candidates = grid_search(ads, LABEL, {1: FEATURES}, 3, [0.0, 0.5])
     assert [each.mean_rmse for each in candidates] == pytest.approx(expected.avgMetrics, rel=1e-9)
 
@@ -53,7 +54,8 @@ def test_grid_search_equals_mllib_cross_validator(ads):
 def test_tied_candidates_go_to_the_lowest_set(ads):
     rows = ads.withColumn("flat", F.lit(0.1))
     candidates = grid_search(rows, LABEL, {2: ("visits",), 1: ("visits", "flat")}, 3)
-    assert best_candidate(candidates).feature_set == best_candidate(candidates, "r2").feature_set == 1
+    assert best_candidate(candidates, "rmse").feature_set == 1
+    assert best_candidate(candidates, "r2").feature_set == 1
 
 
 def test_moments_of_groups_add_up_to_those_of_all_rows(ads):
@@ -91,6 +93,11 @@ def test_model_of_no_rows_predicts_null_also_after_being_stored(spark, tmp_path)
     assert model.score(points(spark, [(1, 2, 3)])).first().prediction is None
 
 
+def test_numbers_whose_squares_overflow_give_no_model(spark):
+    rows = points(spark, [(1e200, 0.0, 1.0), (1.0, 0.0, 2.0), (2.0, 0.0, 3.0)])
+    assert fit_least_squares(rows, "y", ["a"]).score(rows).first().prediction is None
+
+
 def test_per_group_fits_are_null_unless_unique(spark):
     rows = [("exact", n, n * n, 1 + 2 * n + 3 * n * n) for n in range(5)]
     rows += [("constant", 0.1, n, n) for n in range(5)]

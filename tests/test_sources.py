@@ -27,7 +27,8 @@ def test_missing_column_stops_the_load(spark, tmp_path):
 
 
 def test_zoned_timestamps_are_read_in_utc(spark):
-    records = table_of(spark, JOB_RECORDS, [{}]).withColumn("loadedat", F.timestamp_seconds(F.lit(60)))
+    zoned = F.timestamp_seconds(F.lit(60))
+    records = table_of(spark, JOB_RECORDS, [{}]).withColumn("loadedat", zoned)
     assert conform(records, JOB_RECORDS).first().loadedat == datetime(1970, 1, 1, 0, 1)
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from jobforecast.models.linear import LinearModel
 from jobforecast.sources import folders
 from jobforecast.sources.schemas import AD_EVENTS, JOB_RECORDS, LEARNER_FIELDS, SPEND_HISTORY
-from jobforecast.streaming.arrivals import await_all, csv_arrivals, parquet_arrivals
+from jobforecast.streaming.arrivals import await_all, csv_arrivals, deliver, parquet_arrivals
 from jobforecast.streaming.landing import EventLanding
 from jobforecast.streaming.models import AdScoring, LinearRefit
 from jobforecast.streaming.tables import DailySourceCpa, JobDimension, JobFeatures
@@ -28,7 +28,7 @@ def feed(spark, tmp_path):
 
     def run(job, schema, rows=()):
         if rows:
-            table_of(spark, schema, rows).coalesce(1).write.parquet(f"{tmp_path}/in", mode="append")
+            deliver(table_of(spark, schema, rows), f"{tmp_path}/in")
         await_all(job.start(parquet_arrivals(spark, f"{tmp_path}/in", schema)))
 
     return run
@@ -51,15 +51,16 @@ def test_late_event_rewrites_only_its_own_day(spark, tmp_path, feed):
     assert_same_rows(job.read(), [corrected, (date(2024, 1, 2), None, 0, 1, 3.0, 3.0, 0)])
 
 
-def test_table_survives_stops_before_and_after_a_batch_is_stored(spark, tmp_path, feed, monkeypatch):
+def test_table_survives_stops_before_and_after_a_commit(spark, tmp_path, feed, monkeypatch):
     def fail(*_):
         raise InterruptedError
 
     job = JobDimension(spark, f"{tmp_path}/out")
     feed(job, JOB_RECORDS, [JOB | {"state": "TX"}])
+    deliver(table_of(spark, JOB_RECORDS, [JOB | {"state": "CA"}]), f"{tmp_path}/in")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(folders, "move", fail)
-        feed(job, JOB_RECORDS, [JOB | {"state": "CA"}])
+        feed(job, JOB_RECORDS)
     assert_same_rows(job.read(), [("j", "c", None, 1, "TX", None)])
 
     feed(job, JOB_RECORDS)
@@ -92,12 +93,13 @@ def test_events_land_unchanged_and_once(spark, tmp_path, feed):
 
 
 def test_running_query_follows_new_files(spark, tmp_path):
-    job, events = DailySourceCpa(spark, f"{tmp_path}/out"), table_of(spark, AD_EVENTS, [event(1, 1)])
+    job = DailySourceCpa(spark, f"{tmp_path}/out")
+    events = table_of(spark, AD_EVENTS, [event(1, 1)])
     (tmp_path / "in").mkdir()
     (query,) = job.start(parquet_arrivals(spark, f"{tmp_path}/in", AD_EVENTS), "100 milliseconds")
     try:
         for delivered in (1, 2):
-            events.write.parquet(f"{tmp_path}/in", mode="append")
+            deliver(events, f"{tmp_path}/in")
             query.processAllAvailable()
             assert job.read().first().applications == delivered
     finally:
@@ -123,7 +125,7 @@ def test_model_is_refit_without_the_earlier_files(spark, tmp_path, feed):
     job = LinearRefit(spark, f"{tmp_path}/out", features=["spend"])
     feed(job, SPEND_HISTORY, ads(("0", "0"), ("1", "1"), ("n/a", "9")))
     assert_same_rows(job.read(), [(2, 0.0, 1.0, 0.0)])
-    for earlier in (tmp_path / "in").glob("*.parquet"):
+    for earlier in (tmp_path / "in").glob("*/*.parquet"):
         earlier.unlink()
     feed(job, SPEND_HISTORY, ads(("0", "2"), ("1", "3")))
     forget_commit(tmp_path, 1)

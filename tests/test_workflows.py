@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 
 from jobforecast.plans import extraction, files, forests, linear, preparation, tuning
-from jobforecast.sources.csv_files import read_csv_header
 from jobforecast.sources.folders import read_json
 from jobforecast.sources.tables import load_table, read_input, small_table
 from jobforecast.workflows import exports, forecasts, release
@@ -64,7 +63,8 @@ def test_export_replaces_its_output_only_when_told(spark, messy_dir, tmp_path, e
 
 
 def test_learner_files_feed_the_presplit_forecast(spark, messy_dir, tmp_path):
-    sides = multiset(files.events_to_learner_files(spark, messy_dir, f"{tmp_path}/a").select("side"))
+    exported = files.events_to_learner_files(spark, messy_dir, f"{tmp_path}/a")
+    sides = multiset(exported.select("side"))
     folders = (f"{tmp_path}/a/train", f"{tmp_path}/a/test", f"{tmp_path}/b")
     result = forecasts.presplit_forecast(spark, *folders).first()
     assert result[:3] == (sides["train",], sides["test",], 0)
@@ -83,9 +83,9 @@ def test_training_tables_written_as_csv_feed_the_forecasts(spark, messy_dir, tmp
 
 def test_feature_table_without_job_keys_feeds_a_forecast(spark, messy_dir, tmp_path):
     features = extraction.job_features(spark, messy_dir, f"{tmp_path}/features")
-    written = read_csv_header(spark, f"{tmp_path}/features", multiline=True)
+    written = read_input(spark, f"{tmp_path}/features")
     assert (written.columns, written.count()) == (features.columns, features.count())
-    forecast = forecasts.linear_forecast(read_input(spark, f"{tmp_path}/features"), f"{tmp_path}/out")
+    forecast = forecasts.linear_forecast(written, f"{tmp_path}/out")
     assert forecast.predictions.columns == ["applications", "cpa", "visits", "prediction"]
     assert 0 < forecast.report.row_count < features.count()
 
@@ -93,7 +93,8 @@ def test_feature_table_without_job_keys_feeds_a_forecast(spark, messy_dir, tmp_p
 @pytest.mark.parametrize("table", ["paid_history", "spend_history"])
 def test_cleaning_sets_aside_and_counts_unlabelled_rows(spark, messy_dir, tmp_path, table):
     typed = getattr(preparation, f"clean_{table}")(spark, messy_dir, f"{tmp_path}/out")
-    history, rejected = load_table(spark, messy_dir, table), read_input(spark, f"{tmp_path}/out/rejected")
+    history = load_table(spark, messy_dir, table)
+    rejected = read_input(spark, f"{tmp_path}/out/rejected")
     assert multiset(rejected) <= multiset(history)
     assert rejected.count() == history.count() - typed.count() > 0
     assert read_json(spark, f"{tmp_path}/out/report.json") == {"rejected_rows": rejected.count()}
