@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
+import numpy as np
+import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -80,19 +82,23 @@ class CountForest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the most probable count."""
-        prediction = self._count_of(F.col("_predicted").cast("int"))
+        prediction = F.lit(list(self.counts))[F.col("_predicted").cast("int")]
         return self._classify(rows).select(*rows.columns, prediction.alias("prediction"))
 
     def score_ranges(self, rows: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
-        """Add the ``expected`` count, and the counts at two cumulative probabilities."""
-        chances = self._classify(rows).withColumn("_chances", vector_to_array("_probability"))
-        weighted = F.zip_with("_chances", F.lit(list(self.counts)), lambda p, count: p * count)
-        return chances.select(
-            *rows.columns,
-            F.aggregate(weighted, F.lit(0.0), lambda total, part: total + part).alias("expected"),
-            self._quantile(low).alias("low"),
-            self._quantile(high).alias("high"),
-        )
+        """Add the ``expected`` count, and the least counts that reach two cumulative chances."""
+        counts = np.array(self.counts)
+
+        @F.pandas_udf("expected double, low double, high double")
+        def describe(probabilities: pd.Series) -> pd.DataFrame:
+            chances = np.stack(probabilities.to_numpy())
+            so_far = chances[:, :-1].cumsum(axis=1)
+            lows, highs = (counts[(so_far < level).sum(axis=1)] for level in (low, high))
+            expected = (chances * counts).sum(axis=1)
+            return pd.DataFrame({"expected": expected, "low": lows, "high": highs})
+
+        ranges = describe(vector_to_array("_probability"))
+        return self._classify(rows).withColumn("_range", ranges).select(*rows.columns, "_range.*")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease; equal shares if no tree has a split."""
@@ -104,19 +110,6 @@ class CountForest:
     def _classify(self, rows: DataFrame) -> DataFrame:
         return self.model.transform(assemble_features(rows, self.features, "_features"))
 
-    def _count_of(self, class_no: Column) -> Column:
-        return F.lit(list(self.counts))[class_no]
-
-    def _quantile(self, level: float) -> Column:
-        def add(seen: Column, chance: Column) -> Column:
-            total = seen["total"] + chance
-            below = seen["below"] + (total < level).cast("int")
-            return F.struct(total.alias("total"), below.alias("below"))
-
-        nothing = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("below"))
-        below = F.aggregate("_chances", nothing, add)["below"]
-        return self._count_of(F.least(below, F.lit(len(self.counts) - 1)))
-
 
 @dataclass(frozen=True)
 class _TrainingSet:

@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A model's variance power, whether its link is the logarithm, and the fold that it holds out.
 Kind = tuple[int, bool, int]
 
+# Rows are worked on in blocks whose intermediate arrays stay in the processor's cache.
+_BLOCK_ROWS = 2000
+
 
 @dataclass(frozen=True)
 class GlmSums:
@@ -34,7 +37,7 @@ class GlmSums:
 
     @classmethod
     def unpack(cls, totals: np.ndarray, width: int) -> "GlmSums":
-        """Read one row of :func:`_batch_sums`."""
+        """Read one row of :meth:`_Ads.sums`."""
         deviance, squared_error, held_out_rows = totals[:3].tolist()
         upper = np.triu_indices(width)
         curvatures = np.zeros((2, width, width))
@@ -58,17 +61,17 @@ def sum_over_rows(
     """
     models, width = coefficients.shape
     shape = (models, 3 + width + width * (width + 1))
-    alike = defaultdict(list)
-    for model, kind in enumerate(kinds):
-        alike[kind].append(model)
+    alike = defaultdict(lambda: defaultdict(list))
+    for model, (power, log_link, held_out) in enumerate(kinds):
+        alike[held_out][power, log_link].append(model)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        with np.errstate(all="ignore"):
-            for batch in batches:
-                values = np.column_stack([column.to_numpy() for column in batch.columns])
-                for kind, members in alike.items():
-                    totals[members] += _batch_sums(values, kind, coefficients[members], observed)
+        for block in _blocks(batches):
+            for held_out, groups in alike.items():
+                ads = _Ads(block, held_out)
+                for (power, log_link), members in groups.items():
+                    totals[members] += ads.sums(coefficients[members], power, log_link, observed)
         yield pa.record_batch({"slot": np.arange(totals.size), "value": totals.ravel()})
 
     partial = design.mapInArrow(add_up, "slot long, value double")
@@ -76,37 +79,47 @@ def sum_over_rows(
     return [GlmSums.unpack(row, width) for row in summed["value"].to_numpy().reshape(shape)]
 
 
-def _batch_sums(
-    values: np.ndarray, kind: Kind, coefficients: np.ndarray, observed: bool
-) -> np.ndarray:
-    """A row of sums for each model of one kind. Arrays hold a row per model, a column per ad."""
-    power, log_link, held_out = kind
-    is_held_out = values[:, 0] == held_out
-    fitted, tested = values[~is_held_out], values[is_held_out]
-
-    def means(rows: np.ndarray) -> np.ndarray:
-        linear = coefficients @ rows[:, 2:].T
-        return np.exp(linear) if log_link else linear
-
-    label, inputs, mean = fitted[:, 1], fitted[:, 2:], means(fitted)
-    residual = label - mean
-    weight = mean ** (2 * log_link - power)
-    score = weight * (residual / mean if log_link else residual)
-    left, right = np.triu_indices(inputs.shape[1])
-    products = inputs[:, left] * inputs[:, right]
-    expected = curvature = weight @ products
-    if observed and power != log_link:
-        curvature = expected + (power - log_link) * (weight * residual / mean) @ products
-    return np.column_stack(
-        [
-            _deviances(label, mean, power).sum(axis=1),
-            np.square(means(tested) - tested[:, 1]).sum(axis=1),
-            np.full(len(coefficients), len(tested)),
-            score @ inputs,
-            expected,
-            curvature,
-        ]
-    )
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        values = np.column_stack([column.to_numpy() for column in batch.columns])
+        yield from np.split(values, range(_BLOCK_ROWS, len(values), _BLOCK_ROWS))
+
+
+class _Ads:
+    """A block of design rows, parted into those to fit and those of the held-out fold."""
+
+    def __init__(self, block: np.ndarray, held_out: int):
+        is_held_out = block[:, 0] == held_out
+        self.label, self.inputs = block[~is_held_out, 1], block[~is_held_out, 2:]
+        self.test_label, self.test_inputs = block[is_held_out, 1], block[is_held_out, 2:]
+        left, right = np.triu_indices(self.inputs.shape[1])
+        self.products = self.inputs[:, left] * self.inputs[:, right]
+
+    def sums(
+        self, coefficients: np.ndarray, power: int, log_link: bool, observed: bool
+    ) -> np.ndarray:
+        """A row of sums for each model. The arrays here have a row per model, a column per ad."""
+        with np.errstate(all="ignore"):
+            mean, test_mean = coefficients @ self.inputs.T, coefficients @ self.test_inputs.T
+            if log_link:
+                mean, test_mean = np.exp(mean), np.exp(test_mean)
+            residual = self.label - mean
+            weight = mean ** (2 - power) if log_link else (1 / mean) ** power
+            score = weight * (residual / mean if log_link else residual)
+            expected = curvature = weight @ self.products
+            if observed and power != log_link:
+                excess = (power - log_link) * weight * residual / mean
+                curvature = expected + excess @ self.products
+            return np.column_stack(
+                [
+                    _deviances(self.label, mean, power).sum(axis=1),
+                    np.square(test_mean - self.test_label).sum(axis=1),
+                    np.full(len(coefficients), len(self.test_label)),
+                    score @ self.inputs,
+                    expected,
+                    curvature,
+                ]
+            )
 
 
 def _deviances(label: np.ndarray, mean: np.ndarray, power: int) -> np.ndarray:

@@ -1,3 +1,5 @@
+"""Column functions on single values. The malformed text is made up for the tests."""
+
 import math
 from datetime import date, datetime
 
