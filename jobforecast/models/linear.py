@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobforecast.functions.numbers import round_to_count, varies
 from jobforecast.models.moments import Moments, moments_of
 from jobforecast.sources.folders import read_json, write_json
+from jobforecast.sources.tables import require_columns
 
 # Features are collinear when a blend of them keeps less than this share of their variance.
 COLLINEAR_TOLERANCE = 1e-12
@@ -80,6 +81,7 @@ class LinearModel:
 
     def score(self, rows: DataFrame, rounded: bool = True) -> DataFrame:
         """Add ``prediction``: the model's value, by default as a count."""
+        require_columns(rows, self.coefficients)
         value = self.value()
         return rows.withColumn("prediction", round_to_count(value) if rounded else value)
 

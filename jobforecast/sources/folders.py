@@ -58,8 +58,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, path: str) -> str:
-    """The name of a file, or of any visible entry of a folder; empty if it has none."""
+    """The name of a file, or of any visible entry of a folder; empty if there is none."""
     files, location = _locate(spark, path)
+    if not files.exists(location):
+        return ""
     entries = files.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()

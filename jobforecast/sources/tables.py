@@ -43,7 +43,7 @@ def read_input(spark: SparkSession, location: str) -> DataFrame:
     """
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    if ".csv" not in first_data_file(spark, location):
+    if not (location.endswith(".csv") or ".csv" in first_data_file(spark, location)):
         return spark.read.parquet(location)
     return read_csv_header(spark, location, multiline=exists(spark, f"{location}/_SUCCESS"))
 

@@ -67,6 +67,10 @@ class JobFeatureStore:
 
     def apply(self, batch: int, events: DataFrame, records: DataFrame) -> LoadReport:
         """Merge one load. Batch numbers must ascend, and a number always means the same load."""
+        finished = max(self._features.batches(), default=-1)
+        unfinished = [number for number in self._traffic.batches() if finished < number < batch]
+        if unfinished:
+            raise ValueError(f"batch {unfinished[0]} was interrupted; apply it again first")
         traffic = traffic_by_source(events).withColumn("traffic_batch", F.lit(batch))
         codes = summarise_records(records).withColumn("record_batch", F.lit(batch))
         self._traffic.commit(batch, traffic)
@@ -78,7 +82,7 @@ class JobFeatureStore:
 
     def _changes(self, batch: int) -> DataFrame:
         """The rows that the load inserts, updates or deletes."""
-        if batch == min(self._traffic.batches()):
+        if batch == min(self._features.batches(), default=batch):
             rows = self._recompute(batch).withColumn("stored", F.lit(False))
         else:
             traffic, codes = self._traffic.changes(batch), self._records.changes(batch)

@@ -78,5 +78,8 @@ def test_load_resumes_after_a_stop_within_it(spark, tmp_path, monkeypatch, step)
         patch.setattr(folders, "move", stop_before_commit)
         apply(spark, tmp_path, 2)
     assert_same_rows(store.read(), before)
+    if step != "traffic":
+        with pytest.raises(ValueError, match="batch 2 was interrupted"):
+            apply(spark, tmp_path, 3)
     assert apply(spark, tmp_path, 2) == REPORTS[2]
     assert_same_rows(store.read(), AFTER_SECOND_LOAD)

@@ -45,7 +45,7 @@ def test_csv_records_keep_their_text(spark, tmp_path):
     # Made-up records with quotes, short and long lines, and a blank one.
     (tmp_path / "a.csv").write_text('x,y\n"a ""b"", c", NaN \n\n"",\\N\nshort\n1,2,3\n')
     expected = [('a "b", c', " NaN "), (None, "\\N"), ("short", None), ("1", "2")]
-    assert tuples(read_input(spark, f"{tmp_path}/a.csv")) == expected
+    assert tuples(read_input(spark, f"{tmp_path}/*.csv")) == expected
 
 
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
