@@ -13,13 +13,6 @@ from jobforecast.operators.ordering import exact_percentile, with_running_totals
 from jobforecast.operators.splits import SEED
 
 
-def preview(scored: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
-    """The first ``limit`` rows by the ``order`` columns, nulls last, numbered from 1."""
-    ascending = [F.asc_nulls_last(name) for name in order]
-    first = scored.select(*order, "prediction").orderBy(*ascending).limit(limit)
-    return first.select(F.row_number().over(Window.orderBy(*ascending)).alias("row_no"), "*")
-
-
 def error_by_segment(scored: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
     """Bias and error for every value of each of the text ``columns``, in one pass."""
     segments = scored.unpivot([label, "prediction"], list(columns), "column_name", "segment")

@@ -36,7 +36,9 @@ def memory_per_task_mb(spark: SparkSession) -> int:
         return (jvm.Runtime.getRuntime().maxMemory() >> 20) // context.defaultParallelism
     heap = spark.conf.get("spark.executor.memory", "1g")
     heap_mb = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(heap)
-    return heap_mb // int(spark.conf.get("spark.executor.cores", "1"))
+    # Left unset, a standalone executor takes all cores of its machine.
+    cores = spark.conf.get("spark.executor.cores", None) or min(context.defaultParallelism, 16)
+    return heap_mb // int(cores)
 
 
 def canonical_layout(rows: DataFrame, partitions: int) -> DataFrame:

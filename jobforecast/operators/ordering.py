@@ -70,3 +70,13 @@ def exact_median(value: str, weight: str) -> Column:
     """Aggregate: the middle value, or the mean of the middle two."""
     total = F.col(f"{weight}_total")
     return (value_at(total / 2, value, weight) + value_at((total + 1) / 2, value, weight)) / 2
+
+
+def first_rows(rows: DataFrame, order: Sequence[str], limit: int, *others: str) -> DataFrame:
+    """The first ``limit`` rows by the ``order`` columns, nulls last, with ``row_no`` from 1.
+
+    Each task keeps only its own first rows, so no more than those are ever sorted together.
+    """
+    ascending = [F.asc_nulls_last(name) for name in order]
+    first = rows.select(*order, *others).orderBy(*ascending).limit(limit)
+    return first.select(F.row_number().over(Window.orderBy(*ascending)).alias("row_no"), "*")

@@ -10,6 +10,7 @@ from jobforecast.models.presets import LINEAR_MIN_R2, MAX_RMSE, PRICE_AND_TRAFFI
 from jobforecast.operators.cleaning import PAID_LABEL, complete_rows
 from jobforecast.operators.events import JOB
 from jobforecast.operators.features import model_rows
+from jobforecast.operators.ordering import first_rows
 from jobforecast.operators.splits import held_out_rows, training_rows
 from jobforecast.sources.tables import load_table
 
@@ -78,7 +79,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_predictions(spark: SparkSession, data_dir: str, limit: int = 5000) -> DataFrame:
     """The first test predictions beside their labels, in a stable order."""
     order = [*JOB, LABEL, *PRICE_AND_TRAFFIC]
-    return diagnostics.preview(_test_predictions(spark, data_dir), order, limit)
+    return first_rows(_test_predictions(spark, data_dir), order, limit, "prediction")
 
 
 def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobforecast.models import presets
 from jobforecast.models.glm import (
     FAMILIES,
     LINKS,
@@ -18,8 +19,8 @@ from jobforecast.models.glm import (
     fit_glms,
     warn_if_unconverged,
 )
-from jobforecast.models.presets import LINEAR_FOLDS, PRICE_AND_TRAFFIC
-from jobforecast.operators.cleaning import PAID_LABEL, complete_rows
+from jobforecast.models.presets import PRICE_AND_TRAFFIC
+from jobforecast.operators.cleaning import PAID_LABEL, SPEND_LABEL, complete_rows
 from jobforecast.operators.splits import with_split
 from jobforecast.sources.folders import new_folder
 from jobforecast.sources.tables import load_table, small_table
@@ -58,7 +59,7 @@ def glm_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated RMSE of the converged models of each family and link."""
     ads = with_split(_ads_with_applications(spark, data_dir))
     scores = []
-    for spec, fits in cross_validate_glms(ads, LABEL, EVERY_FAMILY, LINEAR_FOLDS).items():
+    for spec, fits in cross_validate_glms(ads, LABEL, EVERY_FAMILY, presets.LINEAR_FOLDS).items():
         warn_if_unconverged(fits)
         scores.append((spec.family, spec.link, fmean(fit.final.held_out_rmse for fit in fits)))
     return small_table(spark, scores, "family string, link string, mean_rmse double")
@@ -68,3 +69,17 @@ def glm_grid_search(spark: SparkSession, data_dir: str, output: str | None = Non
     """The cross-validated RMSE of every feature set, family, link, penalty and iteration limit."""
     history = load_table(spark, data_dir, "paid_history")
     return search_glms(history, output or new_folder(spark, "glm_grid_search"))
+
+
+def spend_glm_grid_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The spend model's feature sets and penalties, tried with every family, link and limit."""
+    return search_glms(
+        load_table(spark, data_dir, "spend_history"),
+        output or new_folder(spark, "spend_glm_grid_search"),
+        SPEND_LABEL,
+        presets.SPEND_FEATURE_SETS,
+        presets.SPEND_PENALTIES,
+        folds=presets.SPEND_FOLDS,
+    )

@@ -25,6 +25,7 @@ from jobforecast.models.tuning import lowest
 from jobforecast.operators.cleaning import PAID_COUNT_LABEL
 from jobforecast.operators.events import JOB
 from jobforecast.operators.features import features_in, model_rows
+from jobforecast.operators.ordering import first_rows
 from jobforecast.operators.splits import held_out_rows, training_rows
 from jobforecast.sources.folders import new_folder, publishing
 from jobforecast.sources.tables import load_table, small_table
@@ -46,6 +47,13 @@ def forest_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
     return forecasts.forest_forecast(history, folder).predictions
 
 
+def preview_forest_predictions(spark: SparkSession, data_dir: str, limit: int = 800) -> DataFrame:
+    """The forest's first test predictions beside their labels, in a stable order."""
+    rows = _counted_ads(spark, data_dir)
+    forest = fit_forest(training_rows(rows), LABEL, PRICE_AND_TRAFFIC)
+    return forest.score(first_rows(held_out_rows(rows), [*JOB, LABEL, *PRICE_AND_TRAFFIC], limit))
+
+
 def fit_random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The depth and size of each tree of the default forest, which is stored for later scoring."""
     with publishing(spark, output or new_folder(spark, "forest")) as draft:

@@ -7,7 +7,7 @@ from jobforecast.models.linear import LinearModel, fit_least_squares, fit_per_gr
 from jobforecast.models.moments import moments_by, moments_of
 from jobforecast.models.presets import PRICE_AND_TRAFFIC
 from jobforecast.operators.categories import CategoryIndex
-from jobforecast.operators.cleaning import PAID_LABEL, complete_rows
+from jobforecast.operators.cleaning import PAID_LABEL, SPEND_LABEL, complete_rows
 from jobforecast.operators.features import features_in, model_rows
 from jobforecast.operators.splits import TEST, TRAIN, training_rows, with_split
 from jobforecast.sources.folders import new_folder, publishing
@@ -28,6 +28,16 @@ def linear_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
     return forecasts.linear_forecast(history, folder).predictions
 
 
+def spend_linear_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rounded test predictions of the untuned model of spend, organic visits, state and city."""
+    history = load_table(spark, data_dir, "spend_history")
+    folder = output or new_folder(spark, "spend_linear_forecast")
+    features = presets.DEFAULT_SPEND_FEATURES
+    return forecasts.linear_forecast(history, folder, SPEND_LABEL, features).predictions
+
+
 def fit_linear(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The coefficients of each feature set's model; models and dictionaries are stored."""
     history = load_table(spark, data_dir, "paid_history")

@@ -5,6 +5,7 @@ Each forecast publishes one folder that holds:
 - ``predictions``: the test rows with their ``prediction``;
 - ``rejected``: the input rows without a usable label, unchanged;
 - ``model.json`` or ``model``: the fitted model;
+- ``categories``: the dictionaries of those features that are categories, if any;
 - ``report.json``: the :class:`ForecastReport`.
 
 A failed quality gate is recorded in the report and withholds nothing.
@@ -88,7 +89,7 @@ def linear_forecast(
     """Fit least squares on the training side and predict whole counts for the test side."""
     spark = history.sparkSession
     with publishing(spark, output) as draft:
-        rows = model_rows(history, label, features, dictionaries=f"{draft}/categories")
+        rows = _rows_for_holdout(history, label, features, draft)
         model = fit_least_squares(training_rows(rows), label.name, features)
         model.save(spark, f"{draft}/model.json")
         scored = model.score(held_out_rows(rows).select(*_keys(rows), label.name, *features))
@@ -107,7 +108,7 @@ def forest_forecast(
     """Train a forest on the training side and predict the most probable count for the test side."""
     spark = history.sparkSession
     with publishing(spark, output) as draft:
-        rows = model_rows(history, label, features, dictionaries=f"{draft}/categories")
+        rows = _rows_for_holdout(history, label, features, draft)
         forest = fit_forest(training_rows(rows), label.name, features, settings)
         forest.save(spark, f"{draft}/model")
         scored = forest.score(held_out_rows(rows).select(*_keys(rows), label.name, *features))
@@ -169,6 +170,13 @@ def presplit_forecast(spark: SparkSession, train: str, test: str, output: str) -
     )
 
 
+def _rows_for_holdout(
+    history: DataFrame, label: Label, features: Sequence[str], folder: str
+) -> DataFrame:
+    dictionaries = f"{folder}/categories"
+    return model_rows(history, label, features, rank_on_training=True, dictionaries=dictionaries)
+
+
 def _keys(rows: DataFrame) -> list[str]:
     return [name for name in JOB if name in rows.columns]
 

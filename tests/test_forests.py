@@ -47,6 +47,13 @@ def test_forecast_is_accurate_on_held_out_ads(spark, tmp_path):
     assert_same_rows(reloaded.score(scored.drop("prediction")), scored)
 
 
+def test_preview_shows_the_start_of_the_forecast(spark, messy_dir):
+    forecast = forests.forest_forecast(spark, messy_dir).toPandas()
+    first = plain.rows_of(forecast.sort_values(list(forecast.columns)).head(50))
+    expected = [(row_no, *row) for row_no, row in enumerate(first, start=1)]
+    assert_same_rows(forests.preview_forest_predictions(spark, messy_dir, limit=50), expected)
+
+
 def test_huge_counts_are_classes_too(spark):
     rows = small_table(spark, [(0, 0), (1, 150), (2, 10**9)] * 30, "visits double, y double")
     scored = fit_forest(rows, "y", ["visits"], SMALL_FOREST).score(rows)

@@ -150,3 +150,13 @@ def test_grid_covers_every_candidate_and_its_gaussian_part_is_ridge(spark, data_
     ridge = plain.grid(ads, plain.LINEAR_SETS, plain.LINEAR_PENALTIES, 4)
     for row in grid.query("family == 'gaussian' and link == 'identity'").itertuples():
         assert row.mean_rmse == pytest.approx(ridge[row.feature_set, row.penalty])
+
+
+def test_spend_grid_uses_the_spend_models_sets_penalties_and_folds(spark, messy_dir):
+    grid = families.spend_glm_grid_search(spark, messy_dir)
+    assert grid.count() == 4 * 3 * 2 * 5 * 3
+    ads = plain.ranked(plain.history(messy_dir, "spend_history").query("y > 0"))
+    ridge = plain.grid(ads, plain.SPEND_SETS, plain.SPEND_PENALTIES, 3)
+    gaussian = grid.where("family = 'gaussian' AND link = 'identity' AND max_iter = 1")
+    expected = [(*candidate, error) for candidate, error in ridge.items()]
+    assert_same_rows(gaussian.select("feature_set", "penalty", "mean_rmse"), expected, 1e-8)

@@ -48,6 +48,15 @@ def test_fit_linear_stores_models_that_a_later_run_can_score_with(spark, data_di
     assert_close_rows(encoded.select(model.value()), zip(plain.predict(models[3], paid)))
 
 
+def test_spend_linear_forecast_ranks_categories_on_training_rows(spark, data_dir):
+    raw = plain.history(data_dir, "spend_history")
+    ads, features = plain.ranked(raw, learn_from=raw[raw.train]), SPEND_SETS[3]
+    test = ads[~ads.train][["jobid", "clientid", "y", *features]]
+    counts = plain.as_count(plain.predict(plain.fit(ads[ads.train], features), test))
+    expected = test.astype({"state": int, "city": int}).assign(prediction=counts)
+    assert_close_rows(linear.spend_linear_forecast(spark, data_dir), plain.rows_of(expected))
+
+
 def test_fit_ridge(spark, data_dir, paid):
     models = {penalty: plain.fit(paid[paid.train], BASE, penalty) for penalty in LINEAR_PENALTIES}
     expected = [(p, *model, plain.rmse(model, paid[~paid.train])) for p, model in models.items()]
