@@ -24,8 +24,9 @@ from jobforecast.operators.layout import cached, canonical_layout, memory_per_ta
 from jobforecast.operators.splits import SEED, fold
 from jobforecast.sources.folders import read_json, write_json
 
-# Every tree node keeps a histogram of classes by bins, so more classes than this cannot be trained.
+# Every tree node keeps a histogram of classes by bins, so neither may grow with the data.
 MAX_CLASSES = 10_000
+MAX_CATEGORY_BINS = 10_000
 MAX_HISTOGRAM_MB = 4000
 
 # Small training sets are still cut up, so that a fit or a search has at least this many tasks.
@@ -127,9 +128,10 @@ class _TrainingSet:
         if not row_count:
             raise ValueError("a forest needs at least one training row with a usable label")
         rows = self.rows.where(F.col("_fold") != held_out)
-        # MLlib has no more bins than rows; a category with more values is split by its rank.
+        # A category needs a bin per value, and MLlib allows no more bins than rows. Where that
+        # cannot be had, trees split on the frequency rank as they would on a number.
         for name in features:
-            if nominal_size(rows, name) > row_count:
+            if nominal_size(rows, name) > min(row_count, MAX_CATEGORY_BINS):
                 rows = rows.withMetadata(name, {"ml_attr": {"type": "numeric"}})
         classifier = RandomForestClassifier(
             featuresCol="_features",

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from jobforecast.plans.catalog import named_queries
+from tests.messy_tables import write_tables
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -39,3 +40,23 @@ def test_query_equals_its_sql(spark, data_dir, name):
 )
 def test_query_equals_its_sql_without_broadcasts(spark, messy_dir, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, messy_dir), _statement(name), messy_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "count_vectorize",
+        "declare_label_classes",
+        "events_to_learner_files",
+        "job_features_upsert",
+        "linear_forecast",
+        "market_cpa_benchmarks",
+        "monthly_backtest",
+        "read_csv_header",
+        "stream_event_landing",
+        "stream_job_features",
+    ],
+)
+def test_query_equals_its_sql_on_empty_tables(spark, tmp_path, name):
+    empty_dir = write_tables(tmp_path, {})
+    assert_matches_sql(QUERIES[name](spark, empty_dir), _statement(name), empty_dir)

@@ -88,6 +88,16 @@ def test_category_with_more_values_than_bins_or_rows(spark, training_rows):
     assert {row.prediction for row in forest.score(encoded).collect()} == {0, 1}
 
 
+def test_bins_do_not_grow_with_an_endless_category(spark, monkeypatch):
+    monkeypatch.setattr(forest_module, "MAX_CATEGORY_BINS", 40)
+    ads = [(f"rare {n}", 0) if n % 2 else ("common", 9) for n in range(200)]
+    rows = small_table(spark, ads, "state string, y double")
+    encoded = CategoryIndex.fit(rows, ["state"]).encode(rows)
+    forest = fit_forest(encoded, "y", ["state"], SMALL_FOREST)
+    assert forest.model.getMaxBins() == SMALL_FOREST.max_bins
+    assert all(row.prediction == row.y for row in forest.score(encoded).collect())
+
+
 def test_forest_does_not_depend_on_row_order_or_partitions(noisy_ads):
     one, other = (
         fit_forest(rows, "y", ["visits"], SMALL_FOREST).score_ranges(noisy_ads)
