@@ -15,18 +15,23 @@ from jobforecast.sources.folders import new_folder
 from jobforecast.sources.line_archives import restore_headerless
 from jobforecast.sources.schemas import LEARNER_FIELDS
 from jobforecast.sources.tables import events_and_records, load_table
-from jobforecast.streaming import arrivals
+from jobforecast.streaming.arrivals import (
+    StreamingJob,
+    by_arrival_time,
+    by_content,
+    csv_arrivals,
+    parquet_arrivals,
+    replay,
+)
 from jobforecast.streaming.landing import EventLanding
 from jobforecast.streaming.models import AdScoring, LinearRefit
 from jobforecast.streaming.tables import DailySourceCpa, JobDimension, JobFeatures
 
 
-def _backfill(job: arrivals.StreamingJob, deliveries: Sequence[DataFrame]) -> DataFrame:
-    spark = deliveries[0].sparkSession
+def _backfill(job: StreamingJob, deliveries: Sequence[DataFrame]) -> DataFrame:
+    spark, schema = deliveries[0].sparkSession, deliveries[0].schema
     inbox = new_folder(spark, "inbox")
-    for rows in deliveries:
-        arrivals.deliver(rows, inbox)
-        arrivals.await_all(job.start(arrivals.parquet_arrivals(spark, inbox, rows.schema)))
+    replay(deliveries, inbox, lambda: job.start(parquet_arrivals(spark, inbox, schema)))
     return job.read()
 
 
@@ -34,35 +39,35 @@ def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events landed by day or quarantined, each exactly once, summed by outcome and day."""
     events = load_table(spark, data_dir, "ad_events")
     job = EventLanding(spark, new_folder(spark, "event_landing"))
-    return _backfill(job, arrivals.by_arrival_time(events))
+    return _backfill(job, by_arrival_time(events))
 
 
 def stream_job_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job feature table that the event stream keeps current."""
     events, records = events_and_records(spark, data_dir)
     job = JobFeatures(spark, new_folder(spark, "job_features"), records)
-    return _backfill(job, arrivals.by_arrival_time(events))
+    return _backfill(job, by_arrival_time(events))
 
 
 def stream_daily_source_cpa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost per application by source, with past days corrected by late events."""
     events = load_table(spark, data_dir, "ad_events")
     job = DailySourceCpa(spark, new_folder(spark, "daily_source_cpa"))
-    return _backfill(job, arrivals.by_arrival_time(events))
+    return _backfill(job, by_arrival_time(events))
 
 
 def stream_job_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of jobs and occupation codes that the record stream keeps current."""
     records = load_table(spark, data_dir, "job_records")
     job = JobDimension(spark, new_folder(spark, "job_dimension"))
-    return _backfill(job, arrivals.by_arrival_time(records))
+    return _backfill(job, by_arrival_time(records))
 
 
 def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares spend model, brought up to date as finished ads arrive."""
     history = load_table(spark, data_dir, "spend_history")
     job = LinearRefit(spark, new_folder(spark, "linear_refit"))
-    return _backfill(job, arrivals.by_content(history))
+    return _backfill(job, by_content(history))
 
 
 def stream_score_ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +78,7 @@ def stream_score_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_least_squares(ads, LEARNER_LABEL, LEARNER_FEATURES).save(spark, f"{folder}/model.json")
 
     job = AdScoring(spark, f"{folder}/scored", f"{folder}/model.json")
-    inbox = f"{folder}/inbox"
-    for lines in arrivals.by_content(load_table(spark, data_dir, "presplit_test")):
-        arrivals.deliver(lines.select("line"), inbox, "text")
-        arrivals.await_all(job.start(arrivals.csv_arrivals(spark, inbox, LEARNER_FIELDS)))
+    lines, inbox = load_table(spark, data_dir, "presplit_test"), f"{folder}/inbox"
+    deliveries = [part.select("line") for part in by_content(lines)]
+    replay(deliveries, inbox, lambda: job.start(csv_arrivals(spark, inbox, LEARNER_FIELDS)), "text")
     return job.read()

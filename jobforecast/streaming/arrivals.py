@@ -1,10 +1,12 @@
 """Folders in which files arrive, read as streams, and the replay of stored tables into them."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from typing import Protocol
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from jobforecast.functions.times import moment
 from jobforecast.sources.csv_files import CSV_DIALECT
-from jobforecast.sources.folders import publishing
+from jobforecast.sources.folders import move
 from jobforecast.sources.schemas import text_schema
 
 # A long backlog is worked off in micro-batches of at most this size.
@@ -88,7 +90,27 @@ def by_content(table: DataFrame) -> list[DataFrame]:
     return [table.where(delivery == number) for number in range(DELIVERIES)]
 
 
-def deliver(rows: DataFrame, inbox: str, file_format: str = "parquet") -> None:
-    """Put rows into a new subfolder of ``inbox``, which streams see whole or not at all."""
-    with publishing(rows.sparkSession, f"{inbox}/{uuid.uuid4().hex}") as draft:
-        rows.write.format(file_format).save(draft)
+def replay(
+    deliveries: Sequence[DataFrame],
+    inbox: str,
+    start: Callable[[], Sequence[StreamingQuery]],
+    file_format: str = "parquet",
+) -> None:
+    """Backfill a streaming job: let stored rows arrive unchanged, one delivery at a time.
+
+    After each arrival, ``start`` is called and its queries run until they have caught up.
+    """
+    spark = deliveries[0].sparkSession
+
+    @inheritable_thread_target(spark)
+    def write_hidden(rows: DataFrame) -> str:
+        name = uuid.uuid4().hex
+        rows.write.format(file_format).save(f"{inbox}/_{name}")
+        return name
+
+    # A delivery may lie in a few of the table's files, so one alone would leave most cores idle.
+    with ThreadPoolExecutor() as pool:
+        names = list(pool.map(write_hidden, deliveries))
+    for name in names:
+        move(spark, f"{inbox}/_{name}", f"{inbox}/{name}")
+        await_all(start())

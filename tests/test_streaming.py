@@ -8,7 +8,13 @@ from pyspark.errors import StreamingQueryException
 from jobforecast.models.linear import LinearModel
 from jobforecast.sources import folders
 from jobforecast.sources.schemas import AD_EVENTS, JOB_RECORDS, LEARNER_FIELDS, SPEND_HISTORY
-from jobforecast.streaming.arrivals import await_all, csv_arrivals, deliver, parquet_arrivals
+from jobforecast.streaming.arrivals import (
+    await_all,
+    by_arrival_time,
+    csv_arrivals,
+    parquet_arrivals,
+    replay,
+)
 from jobforecast.streaming.landing import EventLanding
 from jobforecast.streaming.models import AdScoring, LinearRefit
 from jobforecast.streaming.tables import DailySourceCpa, JobDimension, JobFeatures
@@ -22,6 +28,10 @@ def event(number, applications, **more):
     return JOB | {"medium": "CPA", "timestamp": day(number)} | sums | more
 
 
+def deliver(rows, inbox):
+    rows.coalesce(1).write.parquet(inbox, mode="append")
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Deliver rows, if any, and let the job catch up."""
@@ -51,6 +61,16 @@ def test_late_event_rewrites_only_its_own_day(spark, tmp_path, feed):
     assert_same_rows(job.read(), [corrected, (date(2024, 1, 2), None, 0, 1, 3.0, 3.0, 0)])
 
 
+def test_replay_makes_one_batch_of_each_delivery_in_order_of_arrival(spark, tmp_path):
+    job, inbox = JobDimension(spark, f"{tmp_path}/out"), f"{tmp_path}/in"
+    loaded = {"last": day(31), "first": day(1), "unknown": None, "second": day(11)}
+    records = table_of(spark, JOB_RECORDS, [{"jobid": k, "loadedat": v} for k, v in loaded.items()])
+    deliveries = by_arrival_time(records)
+    replay(deliveries, inbox, lambda: job.start(parquet_arrivals(spark, inbox, JOB_RECORDS)))
+    batches = [{row.jobid for row in job.table.changes(n).collect()} for n in job.table.batches()]
+    assert batches == [{"first", "unknown"}, {"second"}, {"last"}]
+
+
 def test_table_survives_stops_before_and_after_a_commit(spark, tmp_path, feed, monkeypatch):
     def fail(*_):
         raise InterruptedError
@@ -125,7 +145,7 @@ def test_model_is_refit_without_the_earlier_files(spark, tmp_path, feed):
     job = LinearRefit(spark, f"{tmp_path}/out", features=["spend"])
     feed(job, SPEND_HISTORY, ads(("0", "0"), ("1", "1"), ("n/a", "9")))
     assert_same_rows(job.read(), [(2, 0.0, 1.0, 0.0)])
-    for earlier in (tmp_path / "in").glob("*/*.parquet"):
+    for earlier in (tmp_path / "in").glob("*.parquet"):
         earlier.unlink()
     feed(job, SPEND_HISTORY, ads(("0", "2"), ("1", "3")))
     forget_commit(tmp_path, 1)
