@@ -14,6 +14,7 @@ from jobforecast.operators.features import declare_label_classes
 from jobforecast.operators.lookups import Lookup, attach, table_bytes
 from jobforecast.operators.ordering import with_running_totals
 from jobforecast.sources.folders import materialize
+from jobforecast.sources.tables import small_table
 
 
 def audit_columns(history: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,25 +93,35 @@ def category_effects(ads: DataFrame, label: str, columns: Sequence[str]) -> Data
 
 def correlations(ads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson and Spearman correlation of each pair of numeric columns, where both have a value."""
-    columns = sorted(columns)
-    values = ads.select(*columns)
+    values = ads.select(*sorted(columns))
     ranked = attach(values, *_rank_lookups(values))
-    pairs = (
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.regr_count(a, b).alias("row_count"),
-            _correlation(F.col(a), F.col(b)).alias("pearson"),
-            _correlation(F.col(f"{a}_beside_{b}"), F.col(f"{b}_beside_{a}")).alias("spearman"),
+    pairs = list(combinations(values.columns, 2))
+
+    def observation(pair: int, a: str, b: str) -> Column:
+        fields = F.struct(F.lit(pair), a, b, f"{a}_beside_{b}", f"{b}_beside_{a}")
+        return fields.cast("struct<pair int, a double, b double, rank_a double, rank_b double>")
+
+    observations = F.inline(F.array(*(observation(n, *pair) for n, pair in enumerate(pairs))))
+    measured = (
+        ranked.select(observations)
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .groupBy("pair")
+        .agg(
+            F.count("*").alias("row_count"),
+            _correlation("a", "b").alias("pearson"),
+            _correlation("rank_a", "rank_b").alias("spearman"),
         )
-        for a, b in combinations(columns, 2)
     )
-    return ranked.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    names = small_table(
+        ads.sparkSession,
+        [(n, *pair) for n, pair in enumerate(pairs)],
+        "pair int, column_a string, column_b string",
+    )
+    return names.join(measured, "pair", "left").fillna(0, "row_count").drop("pair")
 
 
-def _correlation(a: Column, b: Column) -> Column:
+def _correlation(a: str, b: str) -> Column:
     """Pearson's correlation, null for a constant column, where ``corr`` would divide by zero."""
-    a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
     ratio = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
     return F.when(varies(a) & varies(b), ratio)
 

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,11 +20,24 @@ def _statement(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
+def _compare(spark, data_dir: str, name: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), _statement(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(_compare, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -39,7 +53,7 @@ def test_query_equals_its_sql(spark, data_dir, name):
     ],
 )
 def test_query_equals_its_sql_without_broadcasts(spark, messy_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), _statement(name), messy_dir)
+    _compare(spark, messy_dir, name)
 
 
 @pytest.mark.parametrize(
@@ -58,5 +72,4 @@ def test_query_equals_its_sql_without_broadcasts(spark, messy_dir, as_if_large,
     ],
 )
 def test_query_equals_its_sql_on_empty_tables(spark, tmp_path, name):
-    empty_dir = write_tables(tmp_path, {})
-    assert_matches_sql(QUERIES[name](spark, empty_dir), _statement(name), empty_dir)
+    _compare(spark, write_tables(tmp_path, {}), name)
