@@ -26,6 +26,13 @@ def regression_metrics(scored: DataFrame, label: str, *groups: str) -> DataFrame
     )
 
 
+def metrics_of_each(groups: DataFrame, scored: DataFrame, label: str) -> DataFrame:
+    """Add the metrics to each row of ``groups``, also to those that have no scored rows."""
+    keys = [name for name in groups.columns if name in scored.columns]
+    measured = regression_metrics(scored, label, *keys)
+    return groups.join(measured, keys, "left").fillna(0, "row_count")
+
+
 def passes(metric: str, bound: float) -> Column:
     """Whether R² is strictly above its bound, or an error strictly below. Null and NaN fail."""
     value = F.col(metric)

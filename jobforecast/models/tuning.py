@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobforecast.models.linear import LinearModel
-from jobforecast.models.metrics import regression_metrics
+from jobforecast.models.metrics import metrics_of_each
 from jobforecast.models.moments import Moments, moments_by, pooled
 from jobforecast.operators.features import FeatureSets, features_in
 from jobforecast.operators.splits import fold
+from jobforecast.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -86,14 +87,10 @@ def cross_validate(
     """The held-out errors of one model, fold by fold. The absolute error takes a second pass."""
     splits = _fold_moments(rows, [*features, label], folds)
     values = (LinearModel.solve(rest, label, features, penalty).value() for rest, _ in splits)
-    train_rows = F.array(*(F.lit(rest.count).cast("long") for rest, _ in splits))
-    number = F.col("fold")
-    scored = rows.withColumn("fold", fold(folds)).withColumn("prediction", F.array(*values)[number])
-    return regression_metrics(scored, label, "fold").select(
-        "fold",
-        train_rows[number].alias("train_rows"),
-        F.col("row_count").alias("test_rows"),
-        "rmse",
-        "mae",
-        "r2",
+    prediction = F.array(*values)[F.col("fold")]
+    scored = rows.withColumn("fold", fold(folds)).withColumn("prediction", prediction)
+    sizes = enumerate(rest.count for rest, _ in splits)
+    every_fold = small_table(rows.sparkSession, sizes, "fold int, train_rows long")
+    return metrics_of_each(every_fold, scored, label).select(
+        "fold", "train_rows", F.col("row_count").alias("test_rows"), "rmse", "mae", "r2"
     )

@@ -1,5 +1,7 @@
 """Queries that measure the linear forecast and show where it is weak."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from jobforecast.operators.cleaning import PAID_LABEL, complete_rows
 from jobforecast.operators.events import JOB
 from jobforecast.operators.features import model_rows
 from jobforecast.operators.ordering import first_rows
-from jobforecast.operators.splits import held_out_rows, training_rows
-from jobforecast.sources.tables import load_table
+from jobforecast.operators.splits import TEST, TRAIN, held_out_rows, training_rows
+from jobforecast.sources.tables import load_table, small_table
 
 LABEL = PAID_LABEL.name
 
@@ -44,10 +46,13 @@ def round_to_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MSE, MAE and R² on training and test rows, before and after rounding."""
-    forms = round_to_count(spark, data_dir).unpivot(
-        ["side", LABEL], ["raw", "rounded"], "prediction_form", "prediction"
+    forms = ["raw", "rounded"]
+    scored = round_to_count(spark, data_dir).unpivot(
+        ["side", LABEL], forms, "prediction_form", "prediction"
     )
-    return metrics.regression_metrics(forms, LABEL, "side", "prediction_form").drop("bias")
+    pairs = product((TRAIN, TEST), forms)
+    groups = small_table(spark, pairs, "side string, prediction_form string")
+    return metrics.metrics_of_each(groups, scored, LABEL).drop("bias")
 
 
 def metric_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from jobforecast.models.forest import (
     fit_forest,
 )
 from jobforecast.models.linear import LinearModel
-from jobforecast.models.metrics import regression_metrics
+from jobforecast.models.metrics import metrics_of_each
 from jobforecast.models.moments import moments_of
 from jobforecast.models.presets import (
     FOREST_FEATURE_SETS,
@@ -108,6 +108,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     scored = forest.score(held_out_rows(rows)).withColumns(predictions)
     stacked = scored.unpivot([LABEL], list(predictions), "model", "prediction")
-    return regression_metrics(stacked, LABEL, "model").select(
+    models = small_table(spark, zip(predictions), "model string")
+    return metrics_of_each(models, stacked, LABEL).select(
         "model", F.col("row_count").alias("test_rows"), "rmse", "r2"
     )

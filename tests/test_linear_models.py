@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobforecast.models.linear import LinearModel, fit_least_squares, fit_per_group
 from jobforecast.models.metrics import quality_gate, regression_metrics
 from jobforecast.models.moments import moments_by, moments_of, pooled
-from jobforecast.models.tuning import best_candidate, grid_search
+from jobforecast.models.tuning import best_candidate, cross_validate, grid_search
 from jobforecast.operators.cleaning import PAID_LABEL
 from jobforecast.operators.features import assemble_features, model_rows
 from jobforecast.operators.splits import fold
@@ -51,6 +51,12 @@ def test_grid_search_equals_mllib_cross_validator(ads):
     assert [each.mean_rmse for each in candidates] == pytest.approx(expected.avgMetrics, rel=1e-9)
 
 
+def test_empty_fold_still_has_its_row(ads):
+    rows = ads.where(fold(3) != 1)
+    folds = cross_validate(rows, LABEL, FEATURES, 3)
+    assert_same_rows(folds.where("fold = 1"), [(1, rows.count(), 0, None, None, None)])
+
+
 def test_tied_candidates_go_to_the_lowest_set(ads):
     rows = ads.withColumn("flat", F.lit(0.1))
     candidates = grid_search(rows, LABEL, {2: ("visits",), 1: ("visits", "flat")}, 3)
