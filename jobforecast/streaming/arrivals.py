@@ -17,8 +17,13 @@ from jobforecast.sources.csv_files import CSV_DIALECT
 from jobforecast.sources.folders import move
 from jobforecast.sources.schemas import text_schema
 
-# A long backlog is worked off in micro-batches of at most this size.
-MAX_BATCH_BYTES = 256 << 30
+INBOX_OPTIONS = {
+    "recursiveFileLookup": True,
+    # A long backlog is worked off in micro-batches of at most this size.
+    "maxBytesPerTrigger": 256 << 30,
+    # By default Spark silently skips a file written over a week before the newest one.
+    "maxFileAge": "36500d",
+}
 DELIVERIES = 3
 
 
@@ -33,8 +38,7 @@ class StreamingJob(Protocol):
 
 
 def _reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return spark.readStream.schema(schema).options(**INBOX_OPTIONS)
 
 
 def parquet_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:

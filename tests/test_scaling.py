@@ -13,7 +13,7 @@ from jobforecast.operators.extraction import job_features
 from jobforecast.operators.features import model_rows
 from jobforecast.operators.lookups import Lookup, attach
 from jobforecast.operators.ordering import exact_median, with_running_totals
-from jobforecast.plans import evaluation
+from jobforecast.plans import evaluation, preparation, traffic
 from jobforecast.sources.tables import events_and_records, load_table
 from tests.support import assert_same_rows, multiset, plan_of
 
@@ -60,6 +60,20 @@ def test_running_totals_cross_the_slices_of_a_large_group(spark, as_if_large):
     assert max(multiset(slices).values()) < 600
 
 
+@pytest.mark.parametrize(
+    "query",
+    [traffic.market_cpa_benchmarks, traffic.applications_by_ad_age, preparation.count_vectorize],
+)
+def test_result_is_rebuilt_after_all_executor_data_is_lost(spark, messy_dir, as_if_large, query):
+    result = query(spark, messy_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_id, True)
+    assert_same_rows(result, before)
+
+
 def test_extraction_filters_at_the_scan_and_aggregates_before_it_joins(spark, messy_dir):
     plan = plan_of(job_features(*events_and_records(spark, messy_dir)))
     assert "EqualTo(medium,CPA)" in plan

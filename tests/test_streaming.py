@@ -1,5 +1,6 @@
 """Streaming jobs lose no row and count none twice, wherever they are stopped."""
 
+import os
 from datetime import date
 
 import pytest
@@ -71,6 +72,16 @@ def test_replay_makes_one_batch_of_each_delivery_in_order_of_arrival(spark, tmp_
     assert batches == [{"first", "unknown"}, {"second"}, {"last"}]
 
 
+def test_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path, feed):
+    job = JobDimension(spark, f"{tmp_path}/out")
+    feed(job, JOB_RECORDS, [JOB])
+    deliver(table_of(spark, JOB_RECORDS, [JOB]), f"{tmp_path}/in/old")
+    for file in (tmp_path / "in/old").iterdir():
+        os.utime(file, (day(1).timestamp(),) * 2)
+    feed(job, JOB_RECORDS)
+    assert job.read().first().record_count == 2
+
+
 def test_table_survives_stops_before_and_after_a_commit(spark, tmp_path, feed, monkeypatch):
     def fail(*_):
         raise InterruptedError
