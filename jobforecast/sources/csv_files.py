@@ -21,10 +21,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# When Spark's parser skips an unused field with quotes and commas, it can misread the next ones.
+CSV_READ_OPTIONS = CSV_DIALECT | {"columnPruning": False}
+
 
 def read_csv_header(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read files that name their columns in the first line; all must name the same ones."""
-    reader = spark.read.options(**CSV_DIALECT)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     return reader.csv(path, header=True, enforceSchema=False, multiLine=multiline)
 
 
@@ -32,7 +35,8 @@ def read_csv_positional(
     spark: SparkSession, path: str, names: Sequence[str], multiline: bool = False
 ) -> DataFrame:
     """Read headerless files, giving their leading fields the ``names``."""
-    return spark.read.options(**CSV_DIALECT).csv(path, text_schema(names), multiLine=multiline)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    return reader.csv(path, text_schema(names), multiLine=multiline)
 
 
 def write_csv(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from jobforecast.functions.times import moment
-from jobforecast.sources.csv_files import CSV_DIALECT
+from jobforecast.sources.csv_files import CSV_READ_OPTIONS
 from jobforecast.sources.folders import move
 from jobforecast.sources.schemas import text_schema
 
@@ -48,7 +48,7 @@ def parquet_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> Dat
 
 def csv_arrivals(spark: SparkSession, inbox: str, names: Sequence[str]) -> DataFrame:
     """The leading fields, as text, of the headerless CSV files that are moved into ``inbox``."""
-    return _reader(spark, text_schema(names)).options(**CSV_DIALECT).csv(inbox)
+    return _reader(spark, text_schema(names)).options(**CSV_READ_OPTIONS).csv(inbox)
 
 
 def checkpointed(rows: DataFrame, path: str, every: str | None) -> DataStreamWriter:

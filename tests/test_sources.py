@@ -1,4 +1,6 @@
+import csv
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -48,6 +50,17 @@ def test_csv_records_keep_their_text(spark, tmp_path):
     assert tuples(read_input(spark, f"{tmp_path}/*.csv")) == expected
 
 
+def test_quoted_fields_that_are_not_selected_leave_their_neighbours_intact(spark, tmp_path):
+    # Made-up fields that consist of little else than quotes and commas.
+    records = list(product(['"', ",", '",', ',"', '"",a', "a", None], repeat=3))
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("x", "y", "z"), *records])
+    expected = [record[2:] for record in records]
+    assert tuples(csv_files.read_csv_header(spark, str(tmp_path)).select("z")) == expected
+    positional = csv_files.read_csv_positional(spark, str(tmp_path), ["x", "y", "z"])
+    assert tuples(positional.select("z")) == [("z",), *expected]
+
+
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
