@@ -1,5 +1,8 @@
 """Spark sessions. The library works with any session; only the command line makes its own."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Streaming state grows with the number of jobs, so it is kept on disk rather than in the heap.
@@ -16,6 +19,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, those of the settings that the session leaves open."""
+    added = [name for name in values if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def get_session() -> SparkSession:
     """The session that ``spark-submit`` configured, with the settings that it left open."""
     # Recording the Python call site of every column expression makes plans slow to build.

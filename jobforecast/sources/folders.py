@@ -43,6 +43,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+class OwnFolder:
+    """A path that was still free when it was claimed, so that all it holds may be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} already exists")
+        self.spark, self.path = spark, path
+
+    def remove(self) -> None:
+        """Delete the folder with everything that has been written to it."""
+        files, location = _locate(self.spark, self.path)
+        files.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they are there."""
     files, location = _locate(spark, path)
