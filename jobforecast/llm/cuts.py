@@ -24,19 +24,32 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
 def cut_out(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Each document's ``remaining`` bytes, its ``removed`` runs, ``n_bytes`` and ``n_removed``."""
     removed = F.coalesce("removed", F.array().cast(_RANGES))
-    starts = F.array_prepend(removed["end"], 0)
-    ends = F.array_append(removed["start"], F.octet_length("text"))
-
-    def between_runs(data: Column) -> Column:
-        # Spark joins strings byte for byte, also where a cut has parted a character.
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-        return F.array_join(parts, "").cast("binary")
-
     n_removed = F.aggregate(removed, F.lit(0), lambda total, run: total + run["end"] - run["start"])
     return docs.join(runs, "doc_id", "left").select(
         "doc_id",
-        let(F.col("text").cast("binary"), between_runs).alias("remaining"),
+        _remaining(F.col("text"), F.col("removed")).alias("remaining"),
         removed.alias("removed"),
         F.octet_length("text").cast("long").alias("n_bytes"),
         n_removed.cast("long").alias("n_removed"),
     )
+
+
+def rewrite_texts(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``docs`` with all their columns, and with ``text`` cut at runs of whole characters."""
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(runs, "doc_id", "left")
+    text = _remaining(F.col("row.text"), F.col("removed")).cast("string")
+    # Unpacked by a generator, so that a later filter on the text does not cut it a second time.
+    return rows.select(F.inline_outer(F.array(F.col("row").withField("text", text))))
+
+
+def _remaining(text: Column, removed: Column) -> Column:
+    starts = F.array_prepend(removed["end"], 0)
+    ends = F.array_append(removed["start"], F.octet_length(text))
+
+    def between_runs(data: Column) -> Column:
+        # Spark joins strings byte for byte, also where a cut has parted a character.
+        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        return F.array_join(parts, "").cast("binary")
+
+    whole = text.cast("binary")
+    return F.when(removed.isNull(), whole).otherwise(let(whole, between_runs))

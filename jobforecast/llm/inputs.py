@@ -33,15 +33,16 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """Every row's ``doc_id`` and ``text``, a null text being empty."""
+def texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """Every row's ``doc_id`` and ``text``, a null text being empty, and any ``more`` columns."""
     require_columns(docs, ["doc_id", "text"])
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text, *more)
 
 
-def unicode_texts(docs: DataFrame) -> DataFrame:
+def unicode_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """As :func:`texts`, with U+FFFD in place of bytes that are not UTF-8."""
-    return texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts(docs, *more).withColumn("text", F.make_valid_utf8("text"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforecast.llm import bpe
+from jobforecast.llm.embedding_dedup import embedding_groups
 from jobforecast.llm.inputs import load_corpus
+from jobforecast.llm.language_model import score_documents
 from jobforecast.llm.licenses import BASE_NOTICES, NOTICES, scan_licenses
-from jobforecast.llm.packing import cut_pieces, pack_pieces
+from jobforecast.llm.near_dedup import near_duplicate_groups
+from jobforecast.llm.packing import packing_manifest
 from jobforecast.llm.quality import judge_quality
 from jobforecast.llm.sentence_dedup import remove_repeated_spans
+from jobforecast.llm.suffix_dedup import remove_repeated_strings
 from jobforecast.llm.token_counts import article_sections, count_section_tokens
 
 
@@ -18,6 +22,11 @@ def sentence_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_bytes", "n_removed", _count("removed", "n_spans"))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 75% of their five-word shingles."""
+    return near_duplicate_groups(load_corpus(spark, data_dir))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, its chance of being good text, and whether to keep it."""
     judged, _ = judge_quality(load_corpus(spark, data_dir))
@@ -25,14 +34,21 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "p_good")
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group within its label, at a cosine of 0.98."""
+    return embedding_groups(load_corpus(spark, data_dir, "embeddings"))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing_manifest(load_corpus(spark, data_dir))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model learned from six in seven of them."""
+    is_training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    scores, _ = score_documents(load_corpus(spark, data_dir), is_training)
+    return scores
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +83,16 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_section_tokens(load_corpus(spark, data_dir), article_sections(F.col("text")))
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that also start earlier."""
+    return remove_repeated_strings(load_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count("removed", "n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def _count(items: Column | str, name: str) -> Column:
     return F.size(items).cast("long").alias(name)

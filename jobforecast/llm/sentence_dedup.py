@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobforecast.llm.arrays import Batches, matrix_as_binary, ranges, row_numbers, text_blocks
-from jobforecast.llm.cuts import cut_out, merge_ranges
+from jobforecast.llm.cuts import cut_out, merge_ranges, rewrite_texts
 from jobforecast.llm.inputs import one_row_per_id, texts
 from jobforecast.llm.joins import spread_join
 from jobforecast.llm.words import Words, hash_rows, hash_words, split_words
@@ -51,6 +51,19 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     that share an id the one with the greatest text stands for all.
     """
     docs = texts(one_row_per_id(docs))
+    cut = cut_out(docs, _repeated_runs(docs, rule))
+    text = F.col("remaining").cast("string").alias("text")
+    return cut.select("doc_id", text, "removed", "n_bytes", "n_removed")
+
+
+def without_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+    """As :func:`remove_repeated_spans`, but with the columns of ``docs``. A null text stays null."""
+    docs = one_row_per_id(docs)
+    return rewrite_texts(docs, _repeated_runs(texts(docs), rule))
+
+
+def _repeated_runs(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """Join every span to the first place of its hash, and merge those that come later."""
     schema = "digest binary, doc_id long, start int, end int"
     place = F.struct("doc_id", "start")
     with workspace(docs.sparkSession) as work:
@@ -58,9 +71,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         counted = spans.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("size"))
         repeated = work.store(counted.where(F.col("size") > 1))
         later = spread_join(spans, repeated, "digest", sizes=repeated).where(place > F.col("first"))
-        runs = work.result(merge_ranges(later))
-    text = F.col("remaining").cast("string").alias("text")
-    return cut_out(docs, runs).select("doc_id", text, "removed", "n_bytes", "n_removed")
+        return work.result(merge_ranges(later))
 
 
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:

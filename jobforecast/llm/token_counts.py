@@ -23,6 +23,7 @@ from jobforecast.llm.arrays import (
     row_numbers,
     text_blocks,
 )
+from jobforecast.llm.inputs import unicode_texts
 from jobforecast.llm.tokenizer import Encoder, share_tokenizer
 
 RULES = ("most", "first", "last")
@@ -83,8 +84,7 @@ def count_section_tokens(
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    marked = docs.select(F.col("doc_id").cast("long"), text.alias("text"), sections.alias("parts"))
+    marked = unicode_texts(docs, sections.alias("parts"))
 
     def borders(side: str) -> Column:
         return F.transform("parts", lambda part: F.coalesce(part[side], F.lit(0))).alias(side)
