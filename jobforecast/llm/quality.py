@@ -196,7 +196,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words in repeated windows. Only texts in which two windows hash alike are sorted."""
+    """The words in repeated windows. They are sorted only if two agree in a hash of four words."""
     n_windows = F.size(words) - (WINDOW_WORDS - 1)
     starts = F.sequence(F.lit(1), n_windows)
 
@@ -215,7 +215,10 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(found, lambda start, n: F.least(start - F.get(found, n - 1), full))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    def glance(word: Column, n: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, n + ahead) for ahead in (2, 5, WINDOW_WORDS - 1)))
+
+    hashes = F.transform(F.slice(words, 1, n_windows), glance)
     windows = F.transform(starts, lambda at: F.struct(window(at).alias("text"), at.alias("start")))
     return (
         F.when(n_windows < 2, 0)
