@@ -25,13 +25,14 @@ def spread_join(
     where rows are joined, never the result. Only hashes of the hot keys are broadcast.
     """
     sizes = key_sizes(rows, key) if sizes is None else sizes
-    total = sizes.agg(F.sum("size")).scalar()
-    share = F.greatest(total / MAX_HOT_KEYS, F.lit(MIN_SHARE_ROWS))
-    found = sizes.where(F.col("size") > share).select(F.xxhash64(key), F.ceil(F.col("size") / share))
-    hot_keys = dict(found.collect())
-    if not hot_keys:
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    share = max((total or 0) / MAX_HOT_KEYS, MIN_SHARE_ROWS)
+    if (largest or 0) <= share:
         return rows.join(table, key, how)
 
+    size = F.col("size")
+    hot_keys = dict(sizes.where(size > share).select(F.xxhash64(key), F.ceil(size / share)).collect())
+
     def with_salts(side: DataFrame) -> DataFrame:
         hot = small_table(side.sparkSession, hot_keys.items(), "_hot long, _salts long")
         return side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot"), "left")
