@@ -52,7 +52,9 @@ def _neighbours(edges: DataFrame) -> DataFrame:
 def _lift(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     for end, degree in (("high", "below"), ("low", "above")):
         parents = nodes.select("node", F.coalesce("parent", "node")).toDF(end, f"{end}_parent")
-        edges = spread_join(edges, parents, end, sizes=nodes.select("node", degree).toDF(end, "size"))
+        edges = spread_join(
+            edges, parents, end, sizes=nodes.select("node", degree).toDF(end, "size")
+        )
     leads_to_parent = F.col("low") == F.col("high_parent")
     start = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
     return _downward(edges, start, "low_parent")

@@ -10,7 +10,9 @@ _RANGES = "array<struct<start: int, end: int>>"
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """From rows of ``doc_id``, ``start`` and ``end``, each document's maximal runs, ``removed``."""
-    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     opens_run = F.col("reach").isNull() | (F.col("start") > F.col("reach"))
 
     def at_openings(name: str) -> Column:
@@ -48,7 +50,9 @@ def _remaining(text: Column, removed: Column) -> Column:
 
     def between_runs(data: Column) -> Column:
         # Spark joins strings byte for byte, also where a cut has parted a character.
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        parts = F.zip_with(
+            starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
         return F.array_join(parts, "").cast("binary")
 
     whole = text.cast("binary")

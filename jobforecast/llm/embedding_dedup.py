@@ -55,7 +55,9 @@ def embedding_groups(
         raise ValueError("min_cosine must be above 0 and at most 1")
     rows = one_row_per_id(embeddings.select("vec_id", "embedding", "label"), "vec_id", "embedding")
     rows = rows.withColumn("vec_id", F.col("vec_id").cast("long"))
-    usable = rows.where(_is_usable()).select("vec_id", F.struct("label", "embedding").alias("point"))
+    usable = rows.where(_is_usable()).select(
+        "vec_id", F.struct("label", "embedding").alias("point")
+    )
     with workspace(rows.sparkSession) as work:
         first, size = F.min("vec_id").alias("first"), F.count("*").alias("size")
         classes = work.store(usable.groupBy("point").agg(first, size))
@@ -80,7 +82,9 @@ def _is_usable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _search(work: Workspace, vectors: DataFrame, min_cosine: float, sample_values: int) -> DataFrame:
+def _search(
+    work: Workspace, vectors: DataFrame, min_cosine: float, sample_values: int
+) -> DataFrame:
     """Partial counts of each vector's links, and enough of the links to connect its group."""
     quantizer = _fit(vectors, sample_values)
     if quantizer is None:
@@ -122,7 +126,9 @@ def _index(quantizer: Quantizer, radius: float, batches: Batches) -> Batches:
             codes, errors = quantizer.encode(points, homes)
             probes = as_lists(np.nonzero(probed)[1], bounds_of(probed.sum(axis=1)))
             columns = [*block.columns, homes, probes, matrix_as_binary(codes), errors]
-            yield pa.record_batch(columns, [*block.schema.names, "home", "probes", "codes", "error"])
+            yield pa.record_batch(
+                columns, [*block.schema.names, "home", "probes", "codes", "error"]
+            )
 
 
 def _tiled(work: Workspace, index: DataFrame) -> DataFrame:
@@ -134,7 +140,9 @@ def _tiled(work: Workspace, index: DataFrame) -> DataFrame:
     members = index.withColumns({"list": F.col("home"), "is_member": F.lit(True)})
     queries = index.select("*", F.explode("probes").alias("list"), F.lit(False).alias("is_member"))
     cell = F.struct("label", F.size("embedding").alias("length"), "list")
-    entries = members.unionByName(queries.drop("probes", "codes", "error"), allowMissingColumns=True)
+    entries = members.unionByName(
+        queries.drop("probes", "codes", "error"), allowMissingColumns=True
+    )
     entries = entries.withColumn("cell", cell).drop("label")
 
     is_member = F.col("is_member")

@@ -14,11 +14,15 @@ _SPLIT_BYTES = 4 << 20
 def load_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. A small table is dealt out over the cores."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
     return rows.repartition(cores) if _SPLIT_BYTES < size < cores * _SPLIT_BYTES else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which errs on the large side. It only ever sets numbers of tasks."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Give each id one row, for operators whose results are joined back by id.
 

@@ -31,7 +31,9 @@ def spread_join(
         return rows.join(table, key, how)
 
     size = F.col("size")
-    hot_keys = dict(sizes.where(size > share).select(F.xxhash64(key), F.ceil(size / share)).collect())
+    hot_keys = dict(
+        sizes.where(size > share).select(F.xxhash64(key), F.ceil(size / share)).collect()
+    )
 
     def with_salts(side: DataFrame) -> DataFrame:
         hot = small_table(side.sparkSession, hot_keys.items(), "_hot long, _salts long")

@@ -81,7 +81,9 @@ def score_documents(
         weights = fit_weights(events, order)
         work.release(events)
         scores = work.result(_scores(blocks, answers, training, weights))
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))), weights
+    return scores.withColumn(
+        "perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    ), weights
 
 
 def _estimates(
@@ -134,10 +136,14 @@ def fit_weights(events: DataFrame, order: int) -> np.ndarray:
     sums = [F.sum(count * F.log(mixture)), *(F.sum(count * term / mixture) for term in terms)]
     for _ in range(_MAX_STEPS):
         rows = [(*bucket, weights[bucket].tolist()) for bucket in np.ndindex(order, _LEVELS)]
-        table = small_table(events.sparkSession, rows, "length int, level int, weights array<double>")
+        table = small_table(
+            events.sparkSession, rows, "length int, level int, weights array<double>"
+        )
         weighted = events.join(F.broadcast(table), ["length", "level"])
         shares, before, likelihood = np.zeros_like(even), likelihood, 0.0
-        for length, level, logs, *expected in weighted.groupBy("length", "level").agg(*sums).collect():
+        for length, level, logs, *expected in weighted.groupBy(
+            "length", "level"
+        ).agg(*sums).collect():
             shares[length, level] = expected
             likelihood += logs
         weights = (shares + even) / (shares + even).sum(axis=2, keepdims=True)
@@ -153,7 +159,9 @@ def fit_weights(events: DataFrame, order: int) -> np.ndarray:
     return weights
 
 
-def _scores(blocks: DataFrame, answers: DataFrame, corpus: Corpus, weights: np.ndarray) -> DataFrame:
+def _scores(
+    blocks: DataFrame, answers: DataFrame, corpus: Corpus, weights: np.ndarray
+) -> DataFrame:
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         counts = token_counts(block, replies, len(weights), without_deleted=False)
         lengths, levels, estimates = _estimates(block, counts, corpus)

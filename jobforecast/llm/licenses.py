@@ -112,7 +112,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     has no matches. Texts of any length are read whole, and an empty table gives no rows.
     """
     schema = StructType.fromDDL(_SCHEMA)
-    scanned = unicode_texts(docs).mapInArrow(partial(_scan, notices, to_arrow_schema(schema)), schema)
+    scanned = unicode_texts(docs).mapInArrow(
+        partial(_scan, notices, to_arrow_schema(schema)), schema
+    )
     lengths = F.lit([len(notice.text) for notice in notices])
     shares = F.transform("matches", lambda match: 1 - match["edits"] / lengths[match["notice"]])
     return scanned.withColumns(

@@ -161,7 +161,9 @@ def _verify(similarity: Similarity, batches: Batches) -> Batches:
 
     for block in text_blocks(text_blocks(batches), column="pivot_text"):
         alike = [
-            similarity.holds(np.intersect1d(one, other, assume_unique=True).size, one.size, other.size)
+            similarity.holds(
+                np.intersect1d(one, other, assume_unique=True).size, one.size, other.size
+            )
             for one, other in zip(sets(block["text"]), sets(block["pivot_text"]), strict=True)
         ]
         yield block.select(["doc_id", "pivot"]).filter(pa.array(alike))

@@ -29,7 +29,7 @@ _START, _END = mix(np.array([1, 2], np.uint64))
 
 
 class Role(IntEnum):
-    """Training documents are kept or deleted; the deleted are held back while weights are fitted."""
+    """A training document is kept or, while the weights are fitted, deleted from the counts."""
 
     KEPT = 0
     DELETED = 1
@@ -129,9 +129,13 @@ def _answer(batches: Batches) -> Batches:
     for batch in batches:
         counting = batch.slice(0, batch["answering"].false_count)
         if len(counting):
-            (hashes, bounds), (counts, _) = map(flat_values, (counting["hashes"], counting["counts"]))
+            (hashes, bounds), (counts, _) = map(
+                flat_values, (counting["hashes"], counting["counts"])
+            )
             roles = np.repeat(counting["role"].to_numpy(), np.diff(bounds))
-            parts.append((hashes, counts * (roles != Role.UNSEEN), counts * (roles == Role.DELETED)))
+            parts.append(
+                (hashes, counts * (roles != Role.UNSEEN), counts * (roles == Role.DELETED))
+            )
             if sum(len(part[0]) for part in parts[1:]) > NGRAMS_PER_PARTITION:
                 parts = [_add_up(parts)]
         if len(asking := batch.slice(len(counting))):

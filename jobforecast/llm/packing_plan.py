@@ -54,7 +54,9 @@ def _dominant_set(length: int, left: Counter, capacity: int) -> tuple[int, ...]
     def available(low: int, high: int, *taken: int, step: int = 1) -> Iterator[int]:
         """The other pieces longer than ``low`` and at most ``high``, shortest first by default."""
         for other in lengths[bisect_right(lengths, low) : bisect_right(lengths, high)][::step]:
-            yield from repeat(other, min(left[other] - (length, *taken).count(other), room // other))
+            yield from repeat(
+                other, min(left[other] - (length, *taken).count(other), room // other)
+            )
 
     def fit_together(count: int, pieces: Iterator[int]) -> bool:
         shortest = list(islice(pieces, count))

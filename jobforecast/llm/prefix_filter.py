@@ -69,7 +69,7 @@ def _list_shingles(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def _contacts(work: Workspace, prefixes: DataFrame) -> DataFrame:
-    """Documents with a prefix shingle of several components, and the ``other`` one, the smallest."""
+    """Documents with a prefix shingle of several components, of which ``other`` is the first."""
     holders = prefixes.groupBy("shingle").agg(
         F.min("component").alias("other"),
         F.max("component").alias("last"),

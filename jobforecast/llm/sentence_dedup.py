@@ -57,7 +57,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def without_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """As :func:`remove_repeated_spans`, but with the columns of ``docs``. A null text stays null."""
+    """As :func:`remove_repeated_spans`, but with the columns of ``docs``. Nulls stay null."""
     docs = one_row_per_id(docs)
     return rewrite_texts(docs, _repeated_runs(texts(docs), rule))
 
@@ -68,7 +68,9 @@ def _repeated_runs(docs: DataFrame, rule: SpanRule) -> DataFrame:
     place = F.struct("doc_id", "start")
     with workspace(docs.sparkSession) as work:
         spans = work.store(docs.mapInArrow(partial(_hash_spans, rule), schema))
-        counted = spans.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("size"))
+        counted = spans.groupBy("digest").agg(
+            F.min(place).alias("first"), F.count("*").alias("size")
+        )
         repeated = work.store(counted.where(F.col("size") > 1))
         later = spread_join(spans, repeated, "digest", sizes=repeated).where(place > F.col("first"))
         return work.result(merge_ranges(later))

@@ -135,7 +135,7 @@ def read_array(spark: SparkSession, path: str, buckets: int) -> DataFrame:
 
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
-    """Spark learns of buckets only through the catalog. Dropping an external table keeps its files."""
+    """Spark learns of buckets only through the catalog. An external table's files stay."""
     name = f"suffix_array_{uuid.uuid4().hex}"
     try:
         yield name

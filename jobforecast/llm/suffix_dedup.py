@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from jobforecast.llm.arrays import Batches, bounds_of, flat_bytes, ranges, whole_groups
 from jobforecast.llm.cuts import cut_out, merge_ranges
-from jobforecast.llm.inputs import let, one_row_per_id, texts
+from jobforecast.llm.inputs import estimated_bytes, let, one_row_per_id, texts
 from jobforecast.llm.joins import key_sizes, spread_join
 from jobforecast.llm.suffix_arrays import Sampling
 from jobforecast.llm.suffix_index import SuffixIndex
-from jobforecast.llm.workspace import Workspace, workspace
+from jobforecast.llm.workspace import Workspace, shuffle_partitions, workspace
 
 # At most so many different stretches around one prefix are compared in one task.
 MAX_GROUP_STRETCHES = 2048
 
+_MIN_BUCKET_BYTES = 64 << 10
+
 
 def remove_repeated_strings(docs: DataFrame, min_length: int = 100, batches: int = 4) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` bytes that also starts earlier.
@@ -34,10 +36,12 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 100, batches: int
     length are read whole, and an empty table gives no rows. Rows without an id are left out, and
     of rows that share an id the one with the greatest text stands for all.
     """
+    filled_buckets = 1 + estimated_bytes(docs) // _MIN_BUCKET_BYTES
+    buckets = min(shuffle_partitions(docs.sparkSession), filled_buckets)
     docs = texts(one_row_per_id(docs))
     with workspace(docs.sparkSession) as work:
         folder = work.subfolder()
-        index = SuffixIndex(work.spark, folder.path, min_length)
+        index = SuffixIndex(work.spark, folder.path, min_length, buckets)
         for number, in_batch in enumerate(_id_ranges(docs, batches)):
             index.add(str(number), docs.where(in_batch))
         matched = work.store(_by_document(index))
@@ -136,7 +140,9 @@ def _compare(length: int, batches: Batches) -> Batches:
         batch = batch.filter(np.repeat(sizes > 1, sizes))
         data, bounds = flat_bytes(batch["data"])
         windows = np.diff(bounds) - (length - 1)
-        places, distances = ranges(bounds[:-1], windows), -ranges(-batch["lead"].to_numpy(), windows)
+        places, distances = ranges(bounds[:-1], windows), -ranges(
+            -batch["lead"].to_numpy(), windows
+        )
         order = np.argsort(distances, kind="stable")
         repeated = np.zeros(len(data), bool)
         for low, high in pairwise(bounds_of(np.bincount(distances))):

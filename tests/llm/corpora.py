@@ -29,9 +29,10 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "word",
     "Word ",
-    "ÉCOLE école  two\twords\r\nand no break\u0085here\x1cor\x00nul",
+    "ÉCOLE école  two\twords\r\nand\u00a0no\u2003break\u0085here\x1cor\x00nul",
     "it's we've I'LL don’t 3.14 1,000 e-mail a_b ?!... <|endoftext|> x<|endoftext|>  <|endoftext|>",
-    "日本語のテキスト。 😀 emoji👩‍👩‍👧 \U00011f04\U0001e4d0 ǅ ß İ\n\n\n  indented   tail  　 ",
+    "日本語のテキスト。 😀 emoji👩\u200d👩\u200d👧 \U00011f04\U0001e4d0",
+    "ǅ ß İ\n\n\n  indented\u00a0  tail  \u3000 ",
     "a" * 700,
     "ab " * 300,
     "line one\nline one\n \n \nline one \nline one\n",

@@ -17,7 +17,9 @@ SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "
 
 
 def embeddings(spark, rows):
-    table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=True)) for row in rows], SCHEMA)
+    table = pa.Table.from_pylist(
+        [dict(zip(SCHEMA.names, row, strict=True)) for row in rows], SCHEMA
+    )
     extras = {name: F.lit(name) for name in ("size", "first", "point", "cell", "kept", "n_links")}
     return spark.createDataFrame(table).repartition(3).withColumns(extras)
 

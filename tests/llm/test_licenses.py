@@ -23,7 +23,9 @@ def base_by_hand(doc_id, text) -> tuple:
         if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, labels = [start for start, _ in places], ",".join(sorted({n for _, n in places}))
-    return doc_id, len(words), len(starts), min(starts, default=None), max(starts, default=None), labels
+    return doc_id, len(words), len(starts), min(starts, default=None), max(
+        starts, default=None
+    ), labels
 
 
 def fewest_edits(notice: str, text: str) -> int:
@@ -36,12 +38,16 @@ def fewest_edits(notice: str, text: str) -> int:
 
 
 def test_base_phrases_in_odd_rows_and_the_sample_corpus(spark, tmp_path):
-    texts = ["CC-BY", "cc by cc by_cc\nby", "acc by, cc bye, cc byé, cc cc by", "All rights reserved"]
+    texts = [
+        "CC-BY", "cc by cc by_cc\nby", "acc by, cc bye, cc byé, cc cc by", "All rights reserved"
+    ]
     texts += ["é GENERAL...public\x00License; all rights reserved", "all rights reserved " * 2000]
     rows = with_odd_rows(texts + [text for _, text in sample_rows("sf0.01")])
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     scanned = queries.license_scan(spark, str(tmp_path))
-    assert multiset(scanned.select(scanned.columns[:6])) == Counter(base_by_hand(*row) for row in rows)
+    assert multiset(scanned.select(scanned.columns[:6])) == Counter(
+        base_by_hand(*row) for row in rows
+    )
     for row in scanned.collect():
         assert set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
         assert 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)
@@ -69,7 +75,9 @@ def test_seeds_lose_no_match_within_the_allowed_edits(spark):
         texts.append(rng.choice(["", prose(rng, 3)]) + "".join(damaged) + rng.choice(["", " so"]))
     for row in scan_licenses(documents(spark, list(enumerate(texts))), notices).collect():
         distances = [fewest_edits(notice.text, fold(texts[row.doc_id])) for notice in notices]
-        expected = {(n, edits) for n, edits in enumerate(distances) if edits <= notices[n].max_edits}
+        expected = {
+            (n, edits) for n, edits in enumerate(distances) if edits <= notices[n].max_edits
+        }
         assert {(match.notice, match.edits) for match in row.matches} == expected
 
 

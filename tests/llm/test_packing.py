@@ -23,7 +23,9 @@ def fewest_sequences(lengths, capacity: int) -> int:
             return len(rooms)
         length, rest = waiting[0], waiting[1:]
         options = [(*rooms, capacity - length)]
-        options += [(*rooms[:n], r - length, *rooms[n + 1 :]) for n, r in enumerate(rooms) if r >= length]
+        options += [
+            (*rooms[:n], r - length, *rooms[n + 1 :]) for n, r in enumerate(rooms) if r >= length
+        ]
         return min(search(rest, tuple(sorted(option))) for option in options)
 
     return search(tuple(sorted(lengths, reverse=True)), ())
@@ -38,7 +40,9 @@ def best_fit_loads(lengths, capacity: int) -> list[int]:
 
 
 def test_hand_worked_reduction():
-    fixed, left = reduce_instance(Counter([99, 94, 79, 64, 50, 46, 43, 37, 32, 19, 18, 7, 6, 3]), 100)
+    fixed, left = reduce_instance(
+        Counter([99, 94, 79, 64, 50, 46, 43, 37, 32, 19, 18, 7, 6, 3]), 100
+    )
     assert fixed == [((99,), 1), ((94, 6), 1)]
     assert left.total() == 11
     assert reduce_instance({5: 10**12, 3: 10**12, 2: 10**12}, 10)[0][0] == ((5, 5), 5 * 10**11)
@@ -92,7 +96,9 @@ def test_the_sample_corpus_is_packed_tightly_and_repeatably(spark):
     rows = sample_rows("sf0.01")
     manifest = queries.best_fit_packing(spark, sample_dir("sf0.01"))
     ids = {doc_id: [*library_ids(text), 2] for doc_id, text in rows}
-    for doc_id, start, length, crc in tuples(manifest.select("doc_id", "start", "length", "ids_crc32")):
+    for doc_id, start, length, crc in tuples(
+        manifest.select("doc_id", "start", "length", "ids_crc32")
+    ):
         assert crc == zlib.crc32(struct.pack(f"<{length}I", *ids[doc_id][start : start + length]))
     least = math.ceil(sum(map(len, ids.values())) / 1024)
     assert least <= manifest.select("sequence_id").distinct().count() <= 1.01 * least

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobforecast.llm import queries
 from jobforecast.llm.quality import fit_label_model, judge_quality, quality_signals
@@ -15,7 +16,9 @@ def counted_by_hand(doc_id: int | None, text: str | None) -> tuple:
     words, lines = words_of(text), list(filter(words_of, (text or "").split("\n")))
     windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
     counts = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(8)})
+    repeated = len(
+        {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(8)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     duplicates = len(lines) - len(set(lines))
@@ -26,7 +29,9 @@ def test_counts_of_odd_rows(spark):
     rng = random.Random(5)
     twice, long = prose(rng, 15), prose(rng, 20_000)
     texts = [f"{twice} {prose(rng, n)} {twice}" for n in (69, 70, 71)]
-    texts += [f"{long}\n{long[:500]}", "x " * 8, "x " * 9, prose(rng, 19), prose(rng, 20), "#*$%&|<>@"]
+    texts += [
+        f"{long}\n{long[:500]}", "x " * 8, "x " * 9, prose(rng, 19), prose(rng, 20), "#*$%&|<>@"
+    ]
     rows = with_odd_rows(texts)
     judged, _ = judge_quality(documents(spark, rows))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -38,7 +43,8 @@ def test_counts_of_odd_rows(spark):
 def test_verdicts_agree_with_the_labels(spark):
     labels = spark.read.parquet(f"{sample_dir('sf0.01')}/labels.parquet")
     judged = queries.quality_rules(spark, sample_dir("sf0.01")).join(labels, "doc_id")
-    kept = dict(tuples(judged.selectExpr("*", "int(kept) k").where("not base_failed").groupBy("quality").avg("k")))
+    shares = judged.where("not base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
+    kept = dict(tuples(shares))
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
@@ -66,7 +72,9 @@ def test_accuracies_are_recovered_without_labels():
 
 
 def test_signals_need_no_python_and_no_shuffle(spark):
-    plan = plan_of(quality_signals(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")))
+    plan = plan_of(
+        quality_signals(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet"))
+    )
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Exchange"))
 
 

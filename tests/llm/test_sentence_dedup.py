@@ -57,7 +57,9 @@ def test_hand_worked_spans(spark):
 def test_odd_rows_and_a_passage_in_a_third_of_all(spark, as_if_large):
     rng = random.Random(2)
     passage = prose(rng, 80)
-    texts = [f"{prose(rng, 30)} {passage if n % 3 == 0 else ''} {prose(rng, 30)}" for n in range(600)]
+    texts = [
+        f"{prose(rng, 30)} {passage if n % 3 == 0 else ''} {prose(rng, 30)}" for n in range(600)
+    ]
     rows = with_odd_rows([*texts, texts[1], f"{passage}\n" * 3])
     cleaned = dict(tuples(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text")))
     assert cleaned == cleaned_by_hand(by_id(rows))

@@ -19,7 +19,9 @@ def cut_by_hand(texts: dict[int, str], length: int) -> list[tuple]:
         data, runs = text.encode(), []
         for start in range(len(data) - length + 1):
             if (window := data[start : start + length]) in seen:
-                runs.append((runs.pop()[0] if runs and runs[-1][1] >= start else start, start + length))
+                runs.append(
+                    (runs.pop()[0] if runs and runs[-1][1] >= start else start, start + length)
+                )
             seen.add(window)
         gone = {place for run in runs for place in range(*run)}
         remaining = bytes(byte for place, byte in enumerate(data) if place not in gone)
@@ -30,7 +32,9 @@ def cut_by_hand(texts: dict[int, str], length: int) -> list[tuple]:
 def test_odd_rows_copies_and_a_crowded_prefix(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "MAX_GROUP_STRETCHES", 40)
     rng = random.Random(20)
-    passage, line, digits = prose(rng, 40), prose(rng, 12), "".join(rng.choices("0123456789", k=300))
+    passage, line, digits = prose(rng, 40), prose(rng, 12), "".join(
+        rng.choices("0123456789", k=300)
+    )
     texts = [f"{prose(rng, 20)} {rng.choice([passage, line])} {prose(rng, 20)}" for _ in range(300)]
     texts += [digits, f"<{digits[:99]}>", f"<{digits[100:200]}>", digits[200:] + digits[:100]]
     texts += [digits[:50], digits[50:110], "é" * 60 + "a", "è" + "é" * 55, *[passage] * 200]
@@ -55,14 +59,18 @@ def test_an_index_grows_across_runs_like_a_binary_counter(spark, tmp_path, monke
         index.add("batch 0", batch)
         sizes.append(index.level_sizes)
     assert sizes == [[1], [2], [1, 2], [4], [1, 4]]
-    assert sorted(tuples(remove_indexed(documents(spark, rows), index))) == cut_by_hand(dict(rows), 17)
+    assert sorted(tuples(remove_indexed(documents(spark, rows), index))) == cut_by_hand(
+        dict(rows), 17
+    )
 
 
 def test_arrays_are_sorted_and_scanned_without_shuffle_or_sort(spark, tmp_path):
     rows = sample_rows("sf0.001")
     for number in range(2):
         SuffixIndex(spark, f"{tmp_path}/{number}", buckets=3).add("all", documents(spark, rows))
-    files = [pq.read_table(file)["prefix"].to_pylist() for file in tmp_path.glob("0/array-*/*.parquet")]
+    files = [
+        pq.read_table(file)["prefix"].to_pylist() for file in tmp_path.glob("0/array-*/*.parquet")
+    ]
     assert len(files) == 3 and all(prefixes == sorted(prefixes) for prefixes in files)
     assert sum(map(len, files)) < sum(len(text) for _, text in rows) / 30
     arrays = [suffix_arrays.read_array(spark, str(path), 3) for path in tmp_path.glob("*/array-*")]

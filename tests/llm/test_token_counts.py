@@ -28,10 +28,17 @@ def counted_by_hand(doc_id, text, rule) -> list[tuple]:
     borders, owned = {0, *starts.values(), *ends.values()}, []
     for start, end in offsets:
         stretches = [max(border for border in borders if border <= n) for n in range(start, end)]
-        owner = {"most": max(stretches, key=stretches.count), "first": stretches[0], "last": stretches[-1]}
+        owner = {
+            "most": max(stretches, key=stretches.count),
+            "first": stretches[0],
+            "last": stretches[-1],
+        }
         owned.append((owner[rule], stretches[0] != stretches[-1]))
     inside = {n: [crosses for at, crosses in owned if starts[n] <= at < ends[n]] for n in RANGES}
-    return [(doc_id, n, starts[n], ends[n], len(own), sum(own), len(offsets)) for n, own in inside.items()]
+    return [
+        (doc_id, n, starts[n], ends[n], len(own), sum(own), len(offsets))
+        for n, own in inside.items()
+    ]
 
 
 @pytest.mark.parametrize("rule", RULES)
@@ -40,7 +47,9 @@ def test_odd_rows_with_gaps_and_nested_sections(spark, rule):
     rows = with_odd_rows([prose(rng, 8) for _ in range(200)] + ["international understanding"])
     sections = F.array(*(section(name, F.lit(a), F.lit(b)) for name, (a, b) in RANGES.items()))
     counted = count_section_tokens(documents(spark, rows), sections, rule)
-    assert multiset(counted) == Counter(row for pair in rows for row in counted_by_hand(*pair, rule))
+    assert multiset(counted) == Counter(
+        row for pair in rows for row in counted_by_hand(*pair, rule)
+    )
 
 
 def test_article_sections_cover_every_token(spark):
@@ -59,12 +68,16 @@ def test_article_sections_cover_every_token(spark):
 def test_a_token_across_two_fields_follows_the_rule(spark, rule, counts):
     schema = "doc_id long, a string, b string, c string"
     record = small_table(spark, [(1, "Hello w", None, "orld!")], schema)
-    counted = count_section_tokens(join_fields(record, ["a", "b", "c"], ""), F.col("sections"), rule)
+    counted = count_section_tokens(
+        join_fields(record, ["a", "b", "c"], ""), F.col("sections"), rule
+    )
     assert [row.n_tokens for row in counted.collect()] == counts
 
 
 def test_documents_without_sections_and_an_empty_table(spark):
-    sections = F.when(F.col("doc_id") == 1, F.array(section("open", F.lit(None).cast("int"), F.lit(2))))
+    sections = F.when(
+        F.col("doc_id") == 1, F.array(section("open", F.lit(None).cast("int"), F.lit(2)))
+    )
     counted = count_section_tokens(documents(spark, [(1, "an ox"), (2, "an ox")]), sections)
     assert sorted(tuples(counted)) == [(1, "open", 0, 2, 1, 0, 2), (2, *[None] * 5, 2)]
     assert count_section_tokens(documents(spark, []), sections).count() == 0
