@@ -4,7 +4,8 @@ Fields are read as text, so that one bad value never costs a record its other fi
 absent fields are null, surplus fields are ignored and blank lines are skipped.
 
 Readers take ``multiline`` for files whose quoted fields may hold line breaks. It is off by
-default, because Spark cannot split such a file between tasks.
+default, because Spark cannot split such a file between tasks. A line with more than ``max_fields``
+fields is an error; the parser keeps a slot for each, so the limit costs little to raise.
 """
 
 from collections.abc import Sequence
@@ -21,22 +22,30 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+MAX_FIELDS = 1 << 18
+
 # When Spark's parser skips an unused field with quotes and commas, it can misread the next ones.
-CSV_READ_OPTIONS = CSV_DIALECT | {"columnPruning": False}
+CSV_READ_OPTIONS = CSV_DIALECT | {"columnPruning": False, "maxColumns": MAX_FIELDS}
 
 
-def read_csv_header(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv_header(
+    spark: SparkSession, path: str, multiline: bool = False, max_fields: int = MAX_FIELDS
+) -> DataFrame:
     """Read files that name their columns in the first line; all must name the same ones."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    return reader.csv(path, header=True, enforceSchema=False, multiLine=multiline)
+    reader = spark.read.options(**CSV_READ_OPTIONS, header=True, enforceSchema=False)
+    return reader.csv(path, multiLine=multiline, maxColumns=max_fields)
 
 
 def read_csv_positional(
-    spark: SparkSession, path: str, names: Sequence[str], multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    multiline: bool = False,
+    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Read headerless files, giving their leading fields the ``names``."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
-    return reader.csv(path, text_schema(names), multiLine=multiline)
+    return reader.csv(path, text_schema(names), multiLine=multiline, maxColumns=max_fields)
 
 
 def write_csv(

@@ -35,24 +35,27 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return in_utc.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def read_input(spark: SparkSession, location: str) -> DataFrame:
+def read_input(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
     """Read ``table:<name>`` from the catalog, or a file or folder of Parquet or headed CSV.
 
-    CSV is recognised by its suffix and read as text. Fields may hold line breaks only in folders
-    that Spark wrote, whose files need no splitting.
+    CSV is recognised by its suffix and read as text. Set ``multiline`` if its quoted fields may
+    hold line breaks.
     """
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
     if not (location.endswith(".csv") or ".csv" in first_data_file(spark, location)):
         return spark.read.parquet(location)
-    return read_csv_header(spark, location, multiline=exists(spark, f"{location}/_SUCCESS"))
+    return read_csv_header(spark, location, multiline)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a declared table from ``<data_dir>/<name>.parquet``, or failing that ``<name>.csv``."""
+    """Read a declared table from ``<data_dir>/<name>.parquet``, or failing that ``<name>.csv``.
+
+    Such CSV is what the extraction jobs write: a file per task, whose fields may hold line breaks.
+    """
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if exists(spark, csv) and not exists(spark, parquet):
-        return conform(read_input(spark, csv), TABLES[name])
+        return conform(read_input(spark, csv, multiline=True), TABLES[name])
     return conform(spark.read.parquet(parquet), TABLES[name])
 
 

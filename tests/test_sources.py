@@ -40,7 +40,22 @@ def test_input_may_be_a_catalog_table_parquet_or_csv(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/columns")
     csv_files.write_csv(rows, f"{tmp_path}/text", header=True)
     for location in ("table:some_input", f"{tmp_path}/columns", f"{tmp_path}/text"):
-        assert_same_rows(read_input(spark, location), rows)
+        assert_same_rows(read_input(spark, location, multiline=True), rows)
+
+
+@pytest.mark.parametrize(("multiline", "count"), [(True, 2), (False, 3)])
+def test_csv_reads_the_same_with_and_without_a_success_marker(spark, tmp_path, multiline, count):
+    (tmp_path / "a.csv").write_text('x,y\n1,"two\nlines"\n3,4\n')
+    unmarked = tuples(read_input(spark, str(tmp_path), multiline))
+    (tmp_path / "_SUCCESS").touch()
+    assert tuples(read_input(spark, str(tmp_path), multiline)) == unmarked
+    assert len(unmarked) == count
+
+
+def test_thousands_of_surplus_fields_are_ignored(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2" + ",surplus" * 21_000 + "\n")
+    assert tuples(read_input(spark, str(tmp_path))) == [("1", "2")]
+    assert tuples(csv_files.read_csv_positional(spark, str(tmp_path), ["a"])) == [("x",), ("1",)]
 
 
 def test_csv_records_keep_their_text(spark, tmp_path):

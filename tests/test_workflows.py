@@ -83,7 +83,7 @@ def test_training_tables_written_as_csv_feed_the_forecasts(spark, messy_dir, tmp
 
 def test_feature_table_without_job_keys_feeds_a_forecast(spark, messy_dir, tmp_path):
     features = extraction.job_features(spark, messy_dir, f"{tmp_path}/features")
-    written = read_input(spark, f"{tmp_path}/features")
+    written = read_input(spark, f"{tmp_path}/features", multiline=True)
     assert (written.columns, written.count()) == (features.columns, features.count())
     forecast = forecasts.linear_forecast(written, f"{tmp_path}/out")
     assert forecast.predictions.columns == ["applications", "cpa", "visits", "prediction"]
