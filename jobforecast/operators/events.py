@@ -31,9 +31,10 @@ def filter_events(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
     return events.where(has_jobid() & (F.col("medium") == medium))
 
 
-def job_events(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
-    """The events of one pricing channel that have a whole job key."""
-    return events.where(identifies_job() & (F.col("medium") == medium))
+def job_events(events: DataFrame, medium: str | None = CPA_MEDIUM) -> DataFrame:
+    """The events of one pricing channel, or with ``None`` of all, that have a whole job key."""
+    keyed = events.where(identifies_job())
+    return keyed if medium is None else keyed.where(F.col("medium") == medium)
 
 
 def attributed_cost(medium: str = CPA_MEDIUM) -> Column:

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobforecast.functions.text import distinct_list, join_sorted
-from jobforecast.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
+from jobforecast.functions.times import (
+    MICROS_PER_DAY,
+    MICROS_PER_SECOND,
+    epoch_micros,
+    epoch_seconds,
+)
 from jobforecast.operators.events import (
     COST_SCALE,
     CPA_MEDIUM,
@@ -19,6 +24,7 @@ from jobforecast.operators.events import (
     identifies_job,
     job_events,
 )
+from jobforecast.operators.lookups import Lookup, attach
 
 JOB_AND_CODE = [*JOB, "onetcode"]
 JOB_AND_SOURCE = [*JOB, "source"]
@@ -63,19 +69,19 @@ def traffic_totals() -> list[Column]:
     return [*(F.sum(name).alias(name) for name in sums), F.max("last_event").alias("last_event")]
 
 
-def event_traffic(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
-    """What each event of the medium adds to its job and source."""
+def event_traffic(events: DataFrame, medium: str | None = CPA_MEDIUM) -> DataFrame:
+    """What each event of the medium, or with ``None`` of any, adds to its job and source."""
     return job_events(events, medium).select(
         *JOB_AND_SOURCE,
         F.lit(1).alias("event_count"),
         F.col("visitspaid").alias("visits"),
         F.col("applicationspaid").alias("applications"),
-        attributed_cost(medium).alias("cost_units"),
+        attributed_cost(CPA_MEDIUM if medium is None else medium).alias("cost_units"),
         F.col("timestamp").alias("last_event"),
     )
 
 
-def traffic_by_source(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
+def traffic_by_source(events: DataFrame, medium: str | None = CPA_MEDIUM) -> DataFrame:
     """The totals of each job on each of its sources."""
     return event_traffic(events, medium).groupBy(*JOB_AND_SOURCE).agg(*traffic_totals())
 
@@ -86,7 +92,7 @@ def traffic_by_job(by_source: DataFrame, *extra: Column) -> DataFrame:
     return by_source.groupBy(*JOB).agg(*sources, *traffic_totals(), *extra)
 
 
-def summarise_traffic(events: DataFrame, medium: str = CPA_MEDIUM) -> DataFrame:
+def summarise_traffic(events: DataFrame, medium: str | None = CPA_MEDIUM) -> DataFrame:
     """One row per job with events of the medium.
 
     Going by way of the sources keeps the pass over the events a plain hash aggregation.
@@ -123,6 +129,17 @@ def job_dimension(records: DataFrame) -> DataFrame:
     return summary.select(*JOB_AND_CODE, "record_count", "state", mean_created().alias("created"))
 
 
+def enrich_events(events: DataFrame, records: DataFrame, medium: str | None = None) -> DataFrame:
+    """Each event once per code of its job, with that code's ``state`` list and ``created`` time.
+
+    ``event_time`` is in seconds since 1970, like ``created``. Events of unrecorded jobs are absent.
+    A job with a large share of the events is spread over many tasks.
+    """
+    codes = job_dimension(records.where(identifies_job())).drop("record_count")
+    timed = job_events(events, medium).withColumn("event_time", epoch_seconds(F.col("timestamp")))
+    return attach(timed, Lookup.of(codes, JOB), how="inner")
+
+
 def job_features(
     events: DataFrame, records: DataFrame, medium: str = CPA_MEDIUM, keep_keys: bool = False
 ) -> DataFrame:

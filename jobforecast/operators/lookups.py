@@ -1,4 +1,4 @@
-"""Joining a table with one row per key onto a large table in which a few keys may dominate.
+"""Joining a table with few rows per key onto a large table in which a few keys may dominate.
 
 A lookup whose measured size is small is broadcast, which makes skew harmless. A larger one is
 joined by a shuffle in which the dominant keys are salted over many tasks.
@@ -34,7 +34,7 @@ def table_bytes(table: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with at most one row per ``keys``, and its size in bytes."""
+    """A stored table with one or a few rows per ``keys``, and its size in bytes."""
 
     table: DataFrame
     keys: Sequence[str]

@@ -46,6 +46,12 @@ def job_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.job_dimension(load_table(spark, data_dir, "job_records"))
 
 
+def enrich_events(spark: SparkSession, data_dir: str, medium: str | None = None) -> DataFrame:
+    """Every event beside its job's code, states and creation time, for analysis below job level."""
+    enriched = extraction.enrich_events(*events_and_records(spark, data_dir), medium)
+    return enriched.drop("timestamp", "loadedat")
+
+
 def job_features_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored feature table after events and records were merged into it in three loads."""
     events, records = events_and_records(spark, data_dir)

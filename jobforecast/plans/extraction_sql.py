@@ -79,3 +79,8 @@ SELECT clientid, count(*) AS job_count, count(*) FILTER (codes > 1) AS multi_cod
        {total("codes")} AS feature_rows, {total("applications")} AS applications,
        {total("(codes - 1) * applications")} AS repeated_applications
 FROM priced_jobs JOIN code_counts USING (jobid, clientid) GROUP BY clientid"""
+
+ENRICH_EVENTS = f"""
+SELECT ad_events.* EXCLUDE (timestamp, loadedat), epoch_us(timestamp) / 1e6 AS event_time,
+       onetcode, state, created
+FROM ad_events JOIN ({JOB_DIMENSION}) USING (jobid, clientid) WHERE jobid <> ''"""

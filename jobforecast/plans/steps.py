@@ -8,7 +8,7 @@ from jobforecast.functions import occupations, text, times
 from jobforecast.models.presets import DEFAULT_SPEND_FEATURES, PRICE_AND_TRAFFIC
 from jobforecast.operators import cleaning, events, extraction, features
 from jobforecast.operators.categories import CATEGORIES
-from jobforecast.operators.events import JOB
+from jobforecast.operators.events import CPA_MEDIUM, JOB
 from jobforecast.operators.extraction import JOB_AND_CODE
 from jobforecast.operators.splits import training_rows, with_split
 from jobforecast.sources.tables import events_and_records, load_table
@@ -42,23 +42,24 @@ def distinct_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy(*JOB).agg(text.distinct_list("state").alias("state"))
 
 
-def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction.summarise_traffic(load_table(spark, data_dir, "ad_events"))
+def _traffic(spark: SparkSession, data_dir: str, medium: str | None) -> DataFrame:
+    return extraction.summarise_traffic(load_table(spark, data_dir, "ad_events"), medium)
 
 
-def count_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of different sources that carried each job."""
-    return _traffic(spark, data_dir).select(*JOB, "num_sources")
+def count_sources(spark: SparkSession, data_dir: str, medium: str | None = None) -> DataFrame:
+    """The number of different sources that carried each job, by default in any pricing channel."""
+    return _traffic(spark, data_dir, medium).select(*JOB, "num_sources")
 
 
-def job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's paid visits and applications; null where no event states them."""
-    return _traffic(spark, data_dir).select(*JOB, "visits", "applications")
+def job_totals(spark: SparkSession, data_dir: str, medium: str | None = None) -> DataFrame:
+    """Each job's paid visits and applications, by default of all channels; null if never stated."""
+    return _traffic(spark, data_dir, medium).select(*JOB, "visits", "applications")
 
 
 def cost_per_application(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's attributed cost over its applications; null without applications."""
-    return _traffic(spark, data_dir).select(*JOB, events.cost_per_application().alias("cpa"))
+    """Each job's cost over its applications where it pays per application; null without any."""
+    cpa = events.cost_per_application().alias("cpa")
+    return _traffic(spark, data_dir, CPA_MEDIUM).select(*JOB, cpa)
 
 
 def filter_valid_cpa(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,22 +67,25 @@ def filter_valid_cpa(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_per_application(spark, data_dir).where(extraction.has_valid_cpa())
 
 
-def _matched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _matched_jobs(spark: SparkSession, data_dir: str, medium: str | None) -> DataFrame:
     raw_events, records = events_and_records(spark, data_dir)
-    traffic = extraction.summarise_traffic(raw_events)
+    traffic = extraction.summarise_traffic(raw_events, medium)
     return extraction.join_summaries(traffic, extraction.summarise_records(records))
 
 
-def join_events_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that meet each recorded job and code: how many, and their totals."""
-    return _matched_jobs(spark, data_dir).select(
+def join_events_jobs(spark: SparkSession, data_dir: str, medium: str | None = None) -> DataFrame:
+    """The events that meet each recorded job and code: how many, and their totals.
+
+    All pricing channels count unless one is named. ``enrich_events`` gives the events themselves.
+    """
+    return _matched_jobs(spark, data_dir, medium).select(
         *JOB_AND_CODE, "event_count", "visits", "applications"
     )
 
 
 def job_age_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days from each job and code's mean creation time to the job's latest paid event."""
-    return _matched_jobs(spark, data_dir).select(*JOB_AND_CODE, "age")
+    """The days from each job and code's mean creation time to the job's latest CPA event."""
+    return _matched_jobs(spark, data_dir, CPA_MEDIUM).select(*JOB_AND_CODE, "age")
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,13 +26,15 @@ MEAN_CREATED = f"SELECT jobid, clientid, onetcode, created FROM ({JOB_DIMENSION}
 DISTINCT_LIST = f"""
 SELECT jobid, clientid, {listed("state")} AS state FROM job_records GROUP BY jobid, clientid"""
 
-COUNT_SOURCES = f"""WITH {PAID_EVENTS}
+_ALL_EVENTS = "job_events AS (FROM ad_events WHERE jobid <> '' AND clientid IS NOT NULL)"
+
+COUNT_SOURCES = f"""WITH {_ALL_EVENTS}
 SELECT jobid, clientid, count(DISTINCT source) AS num_sources
 FROM job_events GROUP BY jobid, clientid"""
 
 _TOTALS = "sum(visitspaid)::BIGINT AS visits, sum(applicationspaid)::BIGINT AS applications"
 
-JOB_TOTALS = f"""WITH {PAID_EVENTS}
+JOB_TOTALS = f"""WITH {_ALL_EVENTS}
 SELECT jobid, clientid, {_TOTALS} FROM job_events GROUP BY jobid, clientid"""
 
 COST_PER_APPLICATION = f"""WITH {PAID_EVENTS}
@@ -41,9 +43,9 @@ FROM job_events GROUP BY jobid, clientid"""
 
 FILTER_VALID_CPA = f"SELECT * FROM ({COST_PER_APPLICATION}) WHERE cpa <> 0"
 
-JOIN_EVENTS_JOBS = f"""WITH {PAID_EVENTS}
+JOIN_EVENTS_JOBS = f"""WITH {_ALL_EVENTS}
 SELECT jobid, clientid, onetcode, count(*) AS event_count, {_TOTALS}
-FROM paid_events JOIN ({JOB_DIMENSION}) USING (jobid, clientid)
+FROM job_events JOIN ({JOB_DIMENSION}) USING (jobid, clientid)
 GROUP BY jobid, clientid, onetcode"""
 
 JOB_AGE_DAYS = f"""WITH {PAID_EVENTS}
