@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobforecast.operators.cleaning import cast_numeric
 from jobforecast.sources import csv_files
-from jobforecast.sources.folders import new_folder
+from jobforecast.sources.folders import new_folder, scratch_folder
 from jobforecast.sources.line_archives import restore_headerless, restore_with_header
 from jobforecast.sources.schemas import LEARNER_FIELDS, SPEND_EXTRACT
 from jobforecast.sources.tables import events_and_records, load_table, small_table
@@ -17,10 +17,11 @@ from jobforecast.workflows import exports, forecasts, release
 
 
 def _presplit_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    return [
-        restore_headerless(load_table(spark, data_dir, name), new_folder(spark, name))
-        for name in ("presplit_train", "presplit_test")
-    ]
+    with scratch_folder(spark, "presplit") as folder:
+        return [
+            restore_headerless(load_table(spark, data_dir, name), f"{folder}/{name}")
+            for name in ("presplit_train", "presplit_test")
+        ]
 
 
 def read_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def read_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_table(spark, data_dir, "spend_csv_lines")
     if lines.isEmpty():
         return small_table(spark, [], SPEND_EXTRACT.toDDL())
-    folder = restore_with_header(lines, new_folder(spark, "spend_csv"))
-    return csv_files.read_csv_header(spark, folder)
+    with scratch_folder(spark, "spend_csv") as folder:
+        return csv_files.read_csv_header(spark, restore_with_header(lines, folder))
 
 
 def read_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:

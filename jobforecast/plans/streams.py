@@ -11,7 +11,7 @@ from jobforecast.models.linear import fit_least_squares
 from jobforecast.models.presets import LEARNER_FEATURES, LEARNER_LABEL
 from jobforecast.operators.cleaning import complete_rows
 from jobforecast.sources.csv_files import read_csv_positional
-from jobforecast.sources.folders import new_folder
+from jobforecast.sources.folders import OwnFolder, new_folder
 from jobforecast.sources.line_archives import restore_headerless
 from jobforecast.sources.schemas import LEARNER_FIELDS
 from jobforecast.sources.tables import events_and_records, load_table
@@ -30,8 +30,9 @@ from jobforecast.streaming.tables import DailySourceCpa, JobDimension, JobFeatur
 
 def _backfill(job: StreamingJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     spark, schema = deliveries[0].sparkSession, deliveries[0].schema
-    inbox = new_folder(spark, "inbox")
-    replay(deliveries, inbox, lambda: job.start(parquet_arrivals(spark, inbox, schema)))
+    inbox = OwnFolder(spark, new_folder(spark, "inbox"))
+    replay(deliveries, inbox.path, lambda: job.start(parquet_arrivals(spark, inbox.path, schema)))
+    inbox.remove()
     return job.read()
 
 
@@ -72,13 +73,14 @@ def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test files' ads, scored on arrival by a stored model of the training files."""
-    folder = new_folder(spark, "score_ads")
-    train = restore_headerless(load_table(spark, data_dir, "presplit_train"), f"{folder}/train")
+    folder, files = new_folder(spark, "score_ads"), OwnFolder(spark, new_folder(spark, "ad_files"))
+    train = restore_headerless(load_table(spark, data_dir, "presplit_train"), f"{files.path}/train")
     ads = complete_rows(read_csv_positional(spark, train, LEARNER_FIELDS), LEARNER_FIELDS)
     fit_least_squares(ads, LEARNER_LABEL, LEARNER_FEATURES).save(spark, f"{folder}/model.json")
 
     job = AdScoring(spark, f"{folder}/scored", f"{folder}/model.json")
-    lines, inbox = load_table(spark, data_dir, "presplit_test"), f"{folder}/inbox"
+    lines, inbox = load_table(spark, data_dir, "presplit_test"), f"{files.path}/inbox"
     deliveries = [part.select("line") for part in by_content(lines)]
     replay(deliveries, inbox, lambda: job.start(csv_arrivals(spark, inbox, LEARNER_FIELDS)), "text")
+    files.remove()
     return job.read()

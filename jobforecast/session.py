@@ -5,14 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Streaming state grows with the number of jobs, so it is kept on disk rather than in the heap.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in one process on this machine."""
@@ -33,11 +25,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def get_session() -> SparkSession:
-    """The session that ``spark-submit`` configured, with the settings that it left open."""
+    """The session that ``spark-submit`` configured."""
     # Recording the Python call site of every column expression makes plans slow to build.
     builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.appName("jobforecast").getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return builder.appName("jobforecast").getOrCreate()

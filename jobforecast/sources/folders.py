@@ -147,8 +147,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table gets a folder of its own under the shared root, which is removed again when the
     application ends.
     """
-    path = new_folder(rows.sparkSession, "intermediate")
-    stored = store(rows, path)
-    files, location = _locate(rows.sparkSession, path)
-    files.deleteOnExit(location)
-    return stored
+    with scratch_folder(rows.sparkSession, "intermediate") as path:
+        return store(rows, path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Yield an unused path. What the block writes there is removed when the application ends."""
+    path = new_folder(spark, name)
+    try:
+        yield path
+    finally:
+        files, location = _locate(spark, path)
+        files.deleteOnExit(location)

@@ -7,6 +7,7 @@ a :class:`BatchTable`. There is no watermark, because no row is too late to coun
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,22 @@ from jobforecast.operators.extraction import (
 )
 from jobforecast.operators.layout import cached
 from jobforecast.operators.traffic import daily_source_cpa
+from jobforecast.session import settings
 from jobforecast.sources.batch_tables import DELETED, BatchTable, keep_latest
 from jobforecast.sources.folders import materialize
 from jobforecast.streaming.arrivals import checkpointed
 
+# State grows with the number of keys, so it lives on disk unless the session names another store.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A query copies the session's settings as it starts, so queries take turns at that.
+_STARTING = Lock()
+
 
 class StreamedTable:
     """A stored table with one row per key, updated from a streaming aggregation."""
@@ -54,7 +67,8 @@ class StreamedTable:
                 self.table.commit(batch, finish(changed))
 
         writer = checkpointed(aggregated, self.table.path, every)
-        return [writer.outputMode("update").foreachBatch(commit).start()]
+        with _STARTING, settings(self.table.spark, STATE_ON_DISK):
+            return [writer.outputMode("update").foreachBatch(commit).start()]
 
 
 class DailySourceCpa(StreamedTable):

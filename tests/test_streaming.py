@@ -162,3 +162,19 @@ def test_model_is_refit_without_the_earlier_files(spark, tmp_path, feed):
     forget_commit(tmp_path, 1)
     feed(job, SPEND_HISTORY)
     assert_same_rows(job.read(), [(4, 1.0, 1.0, 1.0)])
+
+
+def test_state_is_kept_out_of_the_heap_in_a_plain_session(spark, tmp_path):
+    records = table_of(spark, JOB_RECORDS, [JOB])
+    jobs = {
+        "features": (
+            JobFeatures(spark, f"{tmp_path}/a", records), table_of(spark, AD_EVENTS, [event(1, 1)])
+        ),
+        "dimension": (JobDimension(spark, f"{tmp_path}/b"), records),
+    }
+    for inbox, (job, rows) in jobs.items():
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+        deliver(rows, f"{tmp_path}/{inbox}")
+        (query,) = job.start(parquet_arrivals(spark, f"{tmp_path}/{inbox}", rows.schema))
+        await_all([query])
+        assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
