@@ -3,17 +3,28 @@
 A batch writes only the rows it changes, to a folder of its own, so its cost follows the batch
 and not the table. Reading merges the folders. Every so often the merged table is written out as
 a snapshot, which bounds the number of folders that a reader has to merge.
+
+A table may be laid out by a hash of some key columns. A read of a few keys then skips the files,
+row groups and pages that cannot hold them.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobforecast.sources.folders import list_names, publishing
 
 BATCH = "_batch"
 DELETED = "_deleted"
+SHARD = "_shard"
+
+SHARDS = 1 << 16
+
+# A read leaves out gaps wider than this, so its filter has at most 256 ranges.
+_SKIPPED_SHARDS = SHARDS // 256
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -30,18 +41,34 @@ def keep_latest(keys: Sequence[str]) -> Merge:
     return merge
 
 
+def _covering(shards: Sequence[int]) -> Column:
+    """A condition of few ranges that hold all the sorted shards."""
+    breaks = [n for n in range(1, len(shards)) if shards[n] - shards[n - 1] > _SKIPPED_SHARDS]
+    runs = (shards[a:b] for a, b in zip([0, *breaks], [*breaks, None], strict=True))
+    return reduce(or_, (F.col(SHARD).between(run[0], run[-1]) for run in runs if run), F.lit(False))
+
+
 class BatchTable:
     """A table with one writer, whose batches are committed in ascending order.
 
     ``merge`` reduces rows of several batches, marked by a ``BATCH`` column, to the current rows.
-    It must keep the columns and their types, because snapshots are merged again.
+    It must keep the columns and their types, because snapshots are merged again. ``layout``
+    names the key columns by whose hash the rows are laid out, and must stay the same for a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge, snapshot_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge,
+        snapshot_every: int = 16,
+        layout: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.merge = merge
         self.snapshot_every = snapshot_every
+        self.layout = layout
         self._schema = None
 
     def batches(self) -> list[int]:
@@ -62,7 +89,7 @@ class BatchTable:
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([self._folder("batch", batch)]).drop(BATCH)
+        return self._scan([self._folder("batch", batch)]).drop(BATCH, SHARD)
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table after batch ``as_of``, by default the last one.
@@ -71,8 +98,14 @@ class BatchTable:
         """
         rows = self._unmerged(max(self.batches(), default=0) if as_of is None else as_of)
         if only is not None:
+            if SHARD in rows.columns:
+                shards = only.select(self._shard()).distinct().toArrow().column(0).to_pylist()
+                rows = rows.where(_covering(sorted(shards)))
             rows = rows.join(only, only.columns, "left_semi")
-        return self.merge(rows).drop(BATCH, DELETED)
+        return self.merge(rows).drop(BATCH, DELETED, SHARD)
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64(*self.layout), F.lit(SHARDS)).cast("int")
 
     def _unmerged(self, as_of: int) -> DataFrame:
         folders = self._folders(as_of)
@@ -91,6 +124,9 @@ class BatchTable:
         return snapshot + [self._folder("batch", n) for n in self.batches() if base < n <= as_of]
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        if self.layout:
+            rows = rows.withColumn(SHARD, self._shard())
+            rows = rows.repartitionByRange(SHARD).sortWithinPartitions(SHARD)
         with publishing(self.spark, self._folder(kind, number)) as draft:
             rows.write.parquet(draft)
 

@@ -19,6 +19,7 @@ from jobforecast.operators.extraction import (
     traffic_totals,
 )
 from jobforecast.sources.batch_tables import BATCH, DELETED, BatchTable, keep_latest
+from jobforecast.sources.folders import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -53,13 +54,15 @@ class JobFeatureStore:
 
     The store keeps each load's per-job summaries, so raw rows are read once and no row is ever
     too late. Each step of a load commits on its own and is skipped when repeated: applying a
-    batch again changes nothing, and finishes it if it was interrupted.
+    batch again changes nothing, and finishes it if it was interrupted. The tables are laid out by
+    job, so a small load reads only a small part of each, once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._traffic = BatchTable(spark, f"{path}/traffic", _add_traffic)
-        self._records = BatchTable(spark, f"{path}/records", _add_records)
-        self._features = BatchTable(spark, f"{path}/features", keep_latest(JOB_AND_CODE))
+        self._traffic = BatchTable(spark, f"{path}/traffic", _add_traffic, layout=JOB)
+        self._records = BatchTable(spark, f"{path}/records", _add_records, layout=JOB)
+        latest = keep_latest(JOB_AND_CODE)
+        self._features = BatchTable(spark, f"{path}/features", latest, layout=JOB)
 
     def read(self) -> DataFrame:
         """The current table; ``last_batch`` is the latest load that contributed to a row."""
@@ -75,42 +78,45 @@ class JobFeatureStore:
         codes = summarise_records(records).withColumn("record_batch", F.lit(batch))
         self._traffic.commit(batch, traffic)
         self._records.commit(batch, codes.where(identifies_job()))
-        self._features.commit(batch, self._changes(batch))
-        report = self._report(batch)
+
+        touched = self._touched_jobs(batch)
+        known = materialize(self._records.read(batch, touched))
+        self._features.commit(batch, self._changes(batch, touched, known))
+        report = self._report(batch, known)
         logger.info("%s", report)
         return report
 
-    def _changes(self, batch: int) -> DataFrame:
-        """The rows that the load inserts, updates or deletes."""
-        if batch == min(self._features.batches(), default=batch):
-            rows = self._recompute(batch).withColumn("stored", F.lit(False))
+    def _touched_jobs(self, batch: int) -> DataFrame | None:
+        """The jobs of a load; None for the first, which touches all that there are."""
+        if batch == self._traffic.batches()[0]:
+            return None
+        traffic, codes = self._traffic.changes(batch), self._records.changes(batch)
+        return materialize(traffic.select(*JOB).union(codes.select(*JOB)).distinct())
+
+    def _changes(self, batch: int, touched: DataFrame | None, records: DataFrame) -> DataFrame:
+        """The rows that the load inserts, updates or deletes, from all summaries of their jobs."""
+        latest = F.max("traffic_batch").alias("traffic_batch")
+        rows = (
+            join_summaries(traffic_by_job(self._traffic.read(batch, touched), latest), records)
+            .withColumn("last_batch", F.greatest("traffic_batch", "record_batch"))
+            .where(F.col("last_batch") == batch)
+        )
+        if touched is None:
+            rows = rows.withColumn("stored", F.lit(False))
         else:
-            traffic, codes = self._traffic.changes(batch), self._records.changes(batch)
-            touched = traffic.select(*JOB).union(codes.select(*JOB))
             # Inside a struct, the null code of a job matches itself.
             key = F.struct(*JOB_AND_CODE).alias("key")
-            earlier = self._features.read(batch - 1, touched)
-            before = earlier.select(key, F.lit(True).alias("stored"))
-            after = self._recompute(batch, touched).select("*", key)
-            rows = after.join(before, "key", "left").fillna(False, "stored")
+            before = self._features.read(batch - 1, touched).select(
+                key, F.lit(True).alias("stored")
+            )
+            rows = rows.select("*", key).join(before, "key", "left").fillna(False, "stored")
         stored, qualifies = F.col("stored"), has_valid_cpa()
         change = F.when(~qualifies, "deleted").when(stored, "updated").otherwise("inserted")
         changed = rows.where(stored | qualifies)
         return changed.select(*_COLUMNS, change.alias("change"), (~qualifies).alias(DELETED))
 
-    def _recompute(self, batch: int, jobs: DataFrame | None = None) -> DataFrame:
-        """The rows to which the load contributes, from all summaries of their ``jobs``."""
-        latest = F.max("traffic_batch").alias("traffic_batch")
-        traffic = traffic_by_job(self._traffic.read(batch, jobs), latest)
-        return (
-            join_summaries(traffic, self._records.read(batch, jobs))
-            .withColumn("last_batch", F.greatest("traffic_batch", "record_batch"))
-            .where(F.col("last_batch") == batch)
-        )
-
-    def _report(self, batch: int) -> LoadReport:
-        traffic = self._traffic.changes(batch)
-        early = traffic.join(self._records.read(batch, traffic.select(*JOB)), JOB, "left_anti")
+    def _report(self, batch: int, records: DataFrame) -> LoadReport:
+        early = self._traffic.changes(batch).join(records, JOB, "left_anti")
         tallies = (
             self._features.changes(batch)
             .select("change", F.lit(1).alias("n"))

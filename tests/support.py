@@ -2,8 +2,10 @@
 
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -62,6 +64,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that, after the block, holds the number of stored rows that each stage read."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, finished = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {
+        n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds
+    }
+    counts.extend(finished.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [float(f"{value:.8g}") for value in row if isinstance(value, float)]

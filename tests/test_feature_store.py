@@ -1,9 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from jobforecast.sources import folders
 from jobforecast.sources.schemas import AD_EVENTS, JOB_RECORDS
 from jobforecast.workflows.feature_store import JobFeatureStore, LoadReport
-from tests.support import assert_same_rows, day, table_of
+from tests.support import assert_same_rows, day, rows_read, table_of
 
 
 def event(jobid, applications, source="a"):
@@ -83,3 +84,19 @@ def test_load_resumes_after_a_stop_within_it(spark, tmp_path, monkeypatch, step)
             apply(spark, tmp_path, 3)
     assert apply(spark, tmp_path, 2) == REPORTS[2]
     assert_same_rows(store.read(), AFTER_SECOND_LOAD)
+
+
+def test_a_load_of_one_job_reads_a_small_part_of_a_large_store(spark, tmp_path, as_if_large):
+    def for_jobs(count, schema, row):
+        jobids = F.explode(F.sequence(F.lit(1), F.lit(count)).cast("array<string>"))
+        return table_of(spark, schema, [row]).withColumn("jobid", jobids)
+
+    def load(count):
+        return for_jobs(count, AD_EVENTS, event("", 1)), for_jobs(count, JOB_RECORDS, record(""))
+
+    store, jobs = JobFeatureStore(spark, str(tmp_path)), 40_000
+    store.apply(1, *load(jobs))
+    with rows_read(spark) as counts:
+        assert store.apply(2, *load(1)) == LoadReport(2, updated=1)
+    # Each of the three tables is in eight files, of which one holds the job.
+    assert 0 < sum(counts) < 3 * jobs / 5
