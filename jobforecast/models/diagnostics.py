@@ -1,6 +1,6 @@
 """Where and by how much a forecast is wrong. All reports take rows with a ``prediction``."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,10 @@ from jobforecast.models.metrics import regression_metrics
 from jobforecast.operators.events import JOB
 from jobforecast.operators.ordering import exact_percentile, with_running_totals
 from jobforecast.operators.splits import SEED
+from jobforecast.sources.folders import materialize
+
+# A block of so many distinct pairs of label and prediction draws one matrix of counts.
+CELLS_PER_BLOCK = 2000
 
 
 def error_by_segment(scored: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
@@ -59,25 +63,23 @@ def bootstrap_r2(
     """One row with ``r2`` and the bounds ``r2_low`` and ``r2_high`` of its bootstrap interval.
 
     This is the Poisson bootstrap: each row enters a resample a Poisson(1) number of times, so
-    tasks draw on their own and all resamples share one pass. Equal rows are drawn for together,
-    seeded by their values, which makes the interval independent of the partitioning.
+    tasks draw on their own and all resamples share one pass. Equal rows are drawn for together, in
+    blocks that follow from their values, which makes the interval independent of the partitioning.
     """
-    cells = scored.groupBy(label, "prediction").agg(
-        F.count("*").alias("rows"), F.xxhash64(F.lit(seed), label, "prediction").alias("seed")
-    )
+    cells = materialize(scored.groupBy(label, "prediction").count().dropna())
+    blocks = 1 + cells.count() // CELLS_PER_BLOCK
+    cells = cells.withColumn("block", F.pmod(F.xxhash64(label, "prediction"), F.lit(blocks)))
 
-    def resample_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def resample_sums(block: pa.Table) -> pa.Table:
+        ordered = block.sort_by([(label, "ascending"), ("prediction", "ascending")])
+        y, prediction, rows, numbers = (column.to_numpy() for column in ordered.columns)
+        times = np.random.default_rng([seed, numbers[0]]).poisson(rows, (resamples + 1, len(rows)))
         # Resample 0 takes every row exactly once, and so gives the R² itself.
-        sums = np.zeros((4, resamples + 1))
-        for batch in batches:
-            for y, prediction, rows, cell_seed in zip(*batch.to_pydict().values(), strict=True):
-                times = np.random.default_rng(cell_seed % 2**64).poisson(rows, resamples + 1)
-                times[0] = rows
-                sums += np.outer([1, y, y * y, (prediction - y) ** 2], times)
-        columns = [np.arange(resamples + 1), *sums]
-        yield pa.record_batch(columns, names=["resample", "n", "y", "yy", "error"])
-
-    partial = cells.dropna().mapInArrow(
+        times[0] = rows
+        sums = np.array([np.ones(len(y)), y, y * y, (prediction - y) ** 2]) @ times.T
+        return pa.table([np.arange(resamples + 1), *sums], ["resample", "n", "y", "yy", "error"])
+
+    partial = cells.groupBy("block").applyInArrow(
         resample_sums, "resample long, n double, y double, yy double, error double"
     )
     variation = F.sum("yy") - F.try_divide(F.sum("y") ** 2, F.sum("n"))
