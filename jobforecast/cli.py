@@ -8,11 +8,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobforecast.models.metrics import TUNING_METRICS
 from jobforecast.models.presets import LINEAR_PENALTIES, PRICE_AND_TRAFFIC
+from jobforecast.models.tuning import SPEND_GRID, ForestGrid, LinearGrid
 from jobforecast.operators import extraction
 from jobforecast.operators.categories import CATEGORIES
 from jobforecast.plans.catalog import named_queries
@@ -32,12 +35,16 @@ GATE_FAILED = 3
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+RAW_SCHEMAS = {"events": AD_EVENTS, "records": JOB_RECORDS}
 EXTRACTS = {
     "features": extraction.job_features,
     "paid": extraction.paid_training_table,
     "spend": extraction.spend_training_table,
 }
-FORECASTS = {"linear": forecasts.linear_forecast, "forest": forecasts.forest_forecast}
+FORECASTS = {
+    "linear": (forecasts.linear_forecast, LinearGrid),
+    "forest": (forecasts.forest_forecast, ForestGrid),
+}
 PARQUET_STREAMS = {
     "landing": (EventLanding, AD_EVENTS),
     "daily-source-cpa": (DailySourceCpa, AD_EVENTS),
@@ -50,14 +57,18 @@ class UsageError(Exception):
     """Options that do not go together."""
 
 
-def _typed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def _input(spark: SparkSession, args: argparse.Namespace, option: str) -> DataFrame:
+    return read_input(spark, getattr(args, option), args.multiline)
+
+
+def _typed(spark: SparkSession, args: argparse.Namespace, option: str) -> DataFrame:
     """An input with its declared types. It may lack columns that the job does not use."""
-    rows = read_input(spark, location)
+    rows, schema = _input(spark, args, option), RAW_SCHEMAS[option]
     return conform(rows, StructType([field for field in schema if field.name in rows.columns]))
 
 
 def _raw_tables(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    return _typed(spark, args.events, AD_EVENTS), _typed(spark, args.records, JOB_RECORDS)
+    return _typed(spark, args, "events"), _typed(spark, args, "records")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +94,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a spend extract into train and test folders of headerless CSV."""
-    extract = read_input(spark, args.extract)
+    extract = _input(spark, args, "extract")
     exports.export_train_test(extract, args.output, args.indexed, overwrite=args.overwrite)
 
 
@@ -94,13 +105,17 @@ def _verdict(forecast: forecasts.Forecast) -> int:
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fit, score and judge a model of a paid-traffic history."""
-    history = read_input(spark, args.history)
-    return _verdict(FORECASTS[args.model](history, args.output, features=args.features))
+    forecast, grid = FORECASTS[args.model]
+    tune = grid(metric=args.tune) if args.tune else None
+    options = {"features": args.features, "max_rmse": args.max_rmse, "tune": tune}
+    return _verdict(forecast(_input(spark, args, "history"), args.output, **options))
 
 
 def _tuned_forecast(spark: SparkSession, args: argparse.Namespace) -> int:
     """Tune, refit, score and judge a ridge model of a spend history."""
-    return _verdict(forecasts.tuned_linear_forecast(read_input(spark, args.history), args.output))
+    history, grid = _input(spark, args, "history"), replace(SPEND_GRID, metric=args.metric)
+    options = {"grid": grid, "max_rmse": args.max_rmse, "explain": args.explain}
+    return _verdict(forecasts.tuned_linear_forecast(history, args.output, **options))
 
 
 def _presplit_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,29 +125,36 @@ def _presplit_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search_linear(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate feature sets and ridge penalties, and store the best model."""
-    history = read_input(spark, args.history)
-    options = {"penalties": args.penalties, "metric": args.metric}
-    searches.search_linear(history, args.output, **options).show(100)
+    grid = LinearGrid(penalties=args.penalties, metric=args.metric)
+    searches.search_linear(_input(spark, args, "history"), args.output, grid=grid).show(100)
 
 
 def _search_glms(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate Gaussian, Poisson and gamma models, and store the best."""
-    searches.search_glms(read_input(spark, args.history), args.output).sort("mean_rmse").show()
+    grid = LinearGrid(penalties=args.penalties, metric=args.metric)
+    scores = searches.search_glms(_input(spark, args, "history"), args.output, grid=grid)
+    scores.sort(f"mean_{args.metric}", ascending=args.metric != "r2").show()
 
 
 def _search_forests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate the forest's feature sets and bin counts, and store the best model."""
-    searches.search_forests(read_input(spark, args.history), args.output).show(100)
+    grid = ForestGrid(metric=args.metric)
+    searches.search_forests(_input(spark, args, "history"), args.output, grid=grid).show(100)
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score new rows with any stored model: linear, generalized linear or forest."""
+    current_jobs.score_rows(_input(spark, args, "rows"), {"prediction": args.model}, args.output)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give every current job the applications that a stored linear model expects."""
-    current_jobs.score_jobs(_typed(spark, args.events, AD_EVENTS), args.model, args.output)
+    current_jobs.score_jobs(_typed(spark, args, "events"), args.model, args.output)
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the export and both forecasts. Running it again resumes after the finished stages."""
-    extract, history = read_input(spark, args.extract), read_input(spark, args.history)
+    extract, history = _input(spark, args, "extract"), _input(spark, args, "history")
     results = release.run_all_jobs(extract, history, args.output)
     print(*results, sep="\n")
     return 0 if all(result.status == release.PASSED for result in results) else GATE_FAILED
@@ -147,7 +169,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep job features current from the event files that arrive in a folder."""
-    job = JobFeatures(spark, args.output, _typed(spark, args.records, JOB_RECORDS))
+    job = JobFeatures(spark, args.output, _typed(spark, args, "records"))
     await_all(job.start(parquet_arrivals(spark, args.inbox, AD_EVENTS), args.every))
 
 
@@ -173,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for location in locations:
             options.add_argument(f"--{location}", required=True, metavar="PATH")
+        if {"events", "records", "extract", "history", "rows"} & set(locations):
+            options.add_argument("--multiline", action="store_true", help="CSV fields span lines")
         return options
 
     query = command("query", _query, "tables")
@@ -192,14 +216,22 @@ def _parser() -> argparse.ArgumentParser:
 
     forecast = command("forecast", _forecast, "history", "output")
     forecast.add_argument("model", choices=FORECASTS)
-    forecast.add_argument("--features", nargs="+", default=PRICE_AND_TRAFFIC)
-    command("tuned-forecast", _tuned_forecast, "history", "output")
+    inputs = forecast.add_mutually_exclusive_group()
+    inputs.add_argument("--features", nargs="+", default=PRICE_AND_TRAFFIC)
+    inputs.add_argument("--tune", choices=TUNING_METRICS, help="choose the model by this metric")
+    tuned = command("tuned-forecast", _tuned_forecast, "history", "output")
+    tuned.add_argument("--explain", action="store_true", help="show what each feature adds")
+    for gated in (forecast, tuned):
+        gated.add_argument("--max-rmse", type=float, help="also fail unless RMSE is below this")
     command("presplit-forecast", _presplit_forecast, "train", "test", "output")
-    search = command("search-linear", _search_linear, "history", "output")
-    search.add_argument("--penalties", nargs="+", type=float, default=LINEAR_PENALTIES)
-    search.add_argument("--metric", choices=("rmse", "r2"), default="rmse")
-    command("search-glms", _search_glms, "history", "output")
-    command("search-forests", _search_forests, "history", "output")
+    linear = command("search-linear", _search_linear, "history", "output")
+    glms = command("search-glms", _search_glms, "history", "output")
+    forests = command("search-forests", _search_forests, "history", "output")
+    for penalised in (linear, glms):
+        penalised.add_argument("--penalties", nargs="+", type=float, default=LINEAR_PENALTIES)
+    for searching in (tuned, linear, glms, forests):
+        searching.add_argument("--metric", choices=TUNING_METRICS, default="rmse")
+    command("predict", _predict, "rows", "model", "output")
     command("score", _score, "events", "model", "output")
     command("run-all", _run_all, "extract", "history", "output")
 

@@ -7,30 +7,26 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import product
-from statistics import fmean
 
 import numpy as np
 import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobforecast.models.metrics import regression_metrics
+from jobforecast.models.metrics import TUNING_METRICS, regression_metrics
 from jobforecast.operators.categories import declare_nominal, nominal_size
+from jobforecast.operators.cleaning import MISSING
 from jobforecast.operators.features import assemble_features
-from jobforecast.operators.layout import cached, canonical_layout, memory_per_task_mb
+from jobforecast.operators.layout import cached, canonical_layout
+from jobforecast.operators.lookups import Lookup, attach
 from jobforecast.operators.splits import SEED, fold
 from jobforecast.sources.folders import read_json, write_json
-
-# Every tree node keeps a histogram of classes by bins, so neither may grow with the data.
-MAX_CLASSES = 10_000
-MAX_CATEGORY_BINS = 10_000
-MAX_HISTOGRAM_MB = 4000
+from jobforecast.sources.tables import small_table
 
 # Small training sets are still cut up, so that a fit or a search has at least this many tasks.
-ROWS_PER_PARTITION = 1_000_000
 MIN_TASKS_PER_FIT = 6
 MIN_TASKS_PER_SEARCH = 18
 MAX_CONCURRENT_FITS = 32
@@ -41,13 +37,15 @@ class ForestSettings:
     """The shape of a forest. ``max_bins`` is raised where a category has more values.
 
     ``max_memory_mb`` bounds the histograms of one task; with more, training takes fewer passes.
-    By default it follows the memory that a task has.
+    ``rows_per_partition`` sets the number of tasks. Both shape the random draws, so neither follows
+    the machine: equal rows and settings give equal trees on any cluster.
     """
 
     num_trees: int = 19
     max_depth: int = 5
     max_bins: int = 316
-    max_memory_mb: int | None = None
+    max_memory_mb: int = 256
+    rows_per_partition: int = 50_000
     seed: int = SEED
 
 
@@ -64,11 +62,13 @@ class CountForest:
     """A trained forest whose class i stands for ``counts[i]``, the i-th smallest training label.
 
     Numbering only the counts that occur keeps one extreme label from adding thousands of classes.
+    ``fill`` stands in for a missing measure.
     """
 
     features: Sequence[str]
     counts: Sequence[float]
     model: RandomForestClassificationModel
+    fill: float = MISSING
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CountForest":
@@ -79,7 +79,8 @@ class CountForest:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest in a new folder."""
         self.model.write().session(spark).save(f"{path}/trees")
-        write_json(spark, f"{path}/forest.json", {"features": self.features, "counts": self.counts})
+        details = {"features": self.features, "counts": self.counts, "fill": self.fill}
+        write_json(spark, f"{path}/forest.json", details)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the most probable count."""
@@ -113,10 +114,11 @@ class CountForest:
 
 
 @dataclass(frozen=True)
-class _TrainingSet:
+class TrainingSet:
     """Cached rows with their ``_class`` and ``_fold``, shared by all forests trained on them."""
 
     rows: DataFrame
+    label: str
     partitions: int
     counts: Sequence[float]
     fold_sizes: Counter
@@ -128,83 +130,90 @@ class _TrainingSet:
         if not row_count:
             raise ValueError("a forest needs at least one training row with a usable label")
         rows = self.rows.where(F.col("_fold") != held_out)
-        # A category needs a bin per value, and MLlib allows no more bins than rows. Where that
-        # cannot be had, trees split on the frequency rank as they would on a number.
-        for name in features:
-            if nominal_size(rows, name) > min(row_count, MAX_CATEGORY_BINS):
-                rows = rows.withMetadata(name, {"ml_attr": {"type": "numeric"}})
+        categories = max(nominal_size(rows, name) for name in features)
         classifier = RandomForestClassifier(
             featuresCol="_features",
             labelCol="_class",
+            weightCol="_weight",
             predictionCol="_predicted",
             probabilityCol="_probability",
             rawPredictionCol="_votes",
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
-            maxBins=max(settings.max_bins, *(nominal_size(rows, name) for name in features)),
-            maxMemoryInMB=settings.max_memory_mb or _histogram_memory_mb(rows.sparkSession),
+            maxBins=max(settings.max_bins, categories),
+            maxMemoryInMB=settings.max_memory_mb,
             seed=settings.seed,
         )
-        model = classifier.fit(assemble_features(rows, features, "_features"))
+        padded = _with_weightless_rows(rows, categories - row_count)
+        model = classifier.fit(assemble_features(padded, features, "_features"))
         return CountForest(features, self.counts, model)
 
+    def cross_validate(
+        self, candidates: Sequence[ForestCandidate], folds: int
+    ) -> list[dict[str, float]]:
+        """Each candidate's mean held-out ``rmse``, ``mae`` and ``r2``; NaN if a fold has none.
+
+        Forests train side by side, but only as many as it takes to keep the cores busy, since
+        MLlib caches a copy of the rows for each.
+        """
+        spark, trials = self.rows.sparkSession, list(product(candidates, range(folds)))
+
+        @inheritable_thread_target(spark)
+        def held_out_scores(trial: tuple[ForestCandidate, int]) -> tuple[float | None, ...]:
+            scored = self.train(*trial).score(self.rows.where(F.col("_fold") == trial[1]))
+            return tuple(regression_metrics(scored, self.label).select(*TUNING_METRICS).first())
+
+        cores = spark.sparkContext.defaultParallelism
+        concurrent = min(math.ceil(1.5 * cores / self.partitions), MAX_CONCURRENT_FITS)
+        with ThreadPoolExecutor(concurrent) as pool:
+            scores = np.array(list(pool.map(held_out_scores, trials)), float)
+        means = scores.reshape(len(candidates), folds, -1).mean(axis=1).tolist()
+        return [dict(zip(TUNING_METRICS, values, strict=True)) for values in means]
+
 
-def _histogram_memory_mb(spark: SparkSession) -> int:
-    """A sixth of a task's heap, which leaves room for the copies made to shuffle histograms."""
-    return min(max(memory_per_task_mb(spark) // 6, 1), MAX_HISTOGRAM_MB)
+def _with_weightless_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Give the rows a ``_weight`` of one, and add ``count`` rows that weigh nothing.
+
+    A category needs a bin for each value, and MLlib allows no more bins than rows. The added rows
+    make up that number without counting in any split or leaf.
+    """
+    weighted = rows.withColumn("_weight", F.lit(1.0))
+    if count <= 0:
+        return weighted
+    zeros = (F.lit(0).cast(field.dataType) for field in weighted.schema)
+    return weighted.union(rows.sparkSession.range(count, numPartitions=1).select(*zeros))
 
 
 @contextmanager
-def _training_set(
-    rows: DataFrame, label: str, features: Sequence[str], fold_no: Column, min_partitions: int
-) -> Iterator[_TrainingSet]:
-    narrow = rows.select(label, *features, fold_no.alias("_fold"))
-    per_fold = F.map_from_entries(F.collect_list(F.struct("_fold", "count")))
-    tally = narrow.groupBy(label, "_fold").count().groupBy(label).agg(per_fold)
-    sizes = dict(tally.take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has over {MAX_CLASSES} distinct values; use a regression model")
-    counts, fold_sizes = sorted(sizes), sum(map(Counter, sizes.values()), Counter())
+def training_set(
+    rows: DataFrame, label: str, candidates: Sequence[ForestCandidate], folds: int | None = None
+) -> Iterator[TrainingSet]:
+    """Lay out and cache numeric rows whose label is a count. With ``folds`` they must be split.
+
+    The rows are read twice, so pass a stored table. The driver learns only the distinct labels,
+    which the model holds anyway, and the size of each fold.
+    """
+    features = dict.fromkeys(name for each in candidates for name in each.features)
+    narrow = rows.select(label, *features, (fold(folds) if folds else F.lit(0)).alias("_fold"))
+    tally = narrow.groupingSets([[label], ["_fold"]], label, "_fold").count().collect()
+    counts = sorted(value for value, number, _ in tally if number is None)
+    fold_sizes = Counter({number: size for _, number, size in tally if number is not None})
 
     # Bagging is seeded per partition, so their number must not depend on the cluster's size.
-    partitions = max(min_partitions, math.ceil(fold_sizes.total() / ROWS_PER_PARTITION))
-    class_no = F.array_position(F.lit(counts).cast("array<double>"), F.col(label)) - 1
-    classed = canonical_layout(narrow, partitions).withColumn("_class", class_no.cast("double"))
+    least = MIN_TASKS_PER_SEARCH / (len(candidates) * folds) if folds else MIN_TASKS_PER_FIT
+    partition_rows = min(each.settings.rows_per_partition for each in candidates)
+    partitions = math.ceil(max(least, fold_sizes.total() / partition_rows))
+    classes = small_table(rows.sparkSession, enumerate(counts), "_class double, value double")
+    lookup = Lookup(classes.toDF("_class", label), [label], size=32 * len(counts))
+    classed = canonical_layout(attach(narrow, lookup), partitions)
     with cached(declare_nominal(classed, "_class", len(counts))) as laid_out:
-        yield _TrainingSet(laid_out, partitions, counts, fold_sizes)
+        yield TrainingSet(laid_out, label, partitions, counts, fold_sizes)
 
 
 def fit_forest(
     rows: DataFrame, label: str, features: Sequence[str], settings: ForestSettings | None = None
 ) -> CountForest:
     """Train on numeric rows whose label is a count. Their order and layout do not matter."""
-    with _training_set(rows, label, features, F.lit(0), MIN_TASKS_PER_FIT) as training:
-        return training.train(ForestCandidate(tuple(features), settings or ForestSettings()))
-
-
-def cross_validate_forests(
-    rows: DataFrame, label: str, candidates: Sequence[ForestCandidate], folds: int
-) -> list[float]:
-    """Each candidate's mean held-out RMSE over shared folds of split rows.
-
-    The rows are laid out and cached once. Forests train on them side by side, but only as many
-    as it takes to keep the cores busy, since MLlib caches a copy of the rows for each.
-    """
-    features = list(dict.fromkeys(name for each in candidates for name in each.features))
-    trials = list(product(candidates, range(folds)))
-    min_partitions = math.ceil(MIN_TASKS_PER_SEARCH / len(trials))
-    with _training_set(rows, label, features, fold(folds), min_partitions) as training:
-
-        @inheritable_thread_target(rows.sparkSession)
-        def held_out_rmse(trial: tuple[ForestCandidate, int]) -> float:
-            candidate, held_out = trial
-            forest = training.train(candidate, held_out)
-            scored = forest.score(training.rows.where(F.col("_fold") == held_out))
-            rmse = regression_metrics(scored, label).first().rmse
-            return math.nan if rmse is None else rmse
-
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        concurrent = min(math.ceil(1.5 * cores / training.partitions), MAX_CONCURRENT_FITS)
-        with ThreadPoolExecutor(concurrent) as pool:
-            errors = dict(zip(trials, pool.map(held_out_rmse, trials), strict=True))
-    return [fmean(errors[candidate, number] for number in range(folds)) for candidate in candidates]
+    candidate = ForestCandidate(tuple(features), settings or ForestSettings())
+    with training_set(rows, label, [candidate]) as training:
+        return training.train(candidate)

@@ -11,15 +11,16 @@ Starting values, steps and penalties otherwise follow MLlib's ``GeneralizedLinea
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobforecast.models.glm_sums import GlmSums, sum_over_rows
+from jobforecast.models.glm_sums import GlmSums, allows, sum_over_rows
 from jobforecast.models.linear import COLLINEAR_TOLERANCE, LinearModel
+from jobforecast.models.metrics import TUNING_METRICS
 from jobforecast.models.moments import Moments, moments_by, pooled
 from jobforecast.operators.layout import cached, partitions_for
 from jobforecast.operators.splits import fold
@@ -50,19 +51,23 @@ class GlmSpec:
 
 @dataclass(frozen=True)
 class Iterate:
-    """A model with its deviance on the fitted rows and its error on the held-out fold."""
+    """A model with its deviance on the fitted rows and its scores on the whole held-out fold."""
 
     model: LinearModel
     deviance: float
-    held_out_rmse: float
+    held_out: Mapping[str, float]
 
 
 @dataclass
 class GlmFit:
-    """The course of a fit to ``row_count`` rows: its best model at first and after each step."""
+    """The course of a fit to ``row_count`` rows: its best model at first and after each step.
+
+    ``left_out`` counts the training rows whose label the family does not allow.
+    """
 
     spec: GlmSpec
     row_count: int
+    left_out: int
     iterates: list[Iterate] = field(default_factory=list)
     converged: bool = False
 
@@ -79,8 +84,17 @@ class GlmFit:
 class _Descent:
     """One model's way to its optimum, with coefficients that apply to standardised features."""
 
-    def __init__(self, spec: GlmSpec, label: str, training: Moments, scaling: Moments):
-        self.fit = GlmFit(spec, training.count)
+    def __init__(self, spec: GlmSpec, label: str, parts: Mapping, scaling: Moments):
+        def rows(chosen: Callable[[bool, float], bool]) -> Moments:
+            found = (
+                each for (no, sign), each in parts.items() if chosen(no != spec.held_out, sign)
+            )
+            return pooled(found, [*scaling.columns, label, "_log_label"])
+
+        training = rows(lambda trains, sign: trains and allows(FAMILIES[spec.family], sign))
+        held_out = rows(lambda trains, _: not trains)
+        self.fit = GlmFit(spec, training.count, scaling.count - held_out.count - training.count)
+        self._held_out_spread = float(held_out.select([label]).spread[0]) or math.nan
         self._label = label
         self._centre = scaling.mean
         self._scale = _scales(scaling)
@@ -88,12 +102,15 @@ class _Descent:
         varying = training.select(scaling.columns).spread > 0
         self._free = [0, *(1 + place for place in self._places.values() if varying[place])]
 
-        linked_label = "_log_label" if spec.link == "log" else label
+        linked_label = label
+        if spec.link == "log":
+            linked_label, training = "_log_label", rows(lambda trains, sign: trains and sign > 0)
         start = LinearModel.solve(training, linked_label, spec.features, spec.penalty)
         self.trial = self._standardise(start)
         # The constant model has positive means, so halving toward it always finds a valid one.
         self._best = self._standardise(LinearModel.solve(training, linked_label, ()))
-        self._result = Iterate(self._model(self.trial * math.nan), math.nan, math.nan)
+        unmeasured = dict.fromkeys(TUNING_METRICS, math.nan)
+        self._result = Iterate(self._model(self.trial * math.nan), math.nan, unmeasured)
         self._objective = math.inf
         self._ridge = np.zeros(len(self.trial))
 
@@ -112,7 +129,11 @@ class _Descent:
     def _accept(self, sums: GlmSums, newton: bool) -> None:
         spec = self.fit.spec
         self._best = self.trial.copy()
-        self._result = Iterate(self._model(self._best), sums.deviance, sums.held_out_rmse)
+        relative = sums.held_out_rmse / self._held_out_spread
+        scores = {
+            "rmse": sums.held_out_rmse, "mae": sums.held_out_mae, "r2": 1 - relative * relative
+        }
+        self._result = Iterate(self._model(self._best), sums.deviance, scores)
         # MLlib penalises coefficients in the features' own units, per unit of working weight.
         self._ridge[1:] = spec.penalty * sums.expected[0, 0] / self._scale**2
         self._objective = sums.deviance + self._ridge @ self._best**2
@@ -149,26 +170,22 @@ def fit_glms(
     max_iterations: int = 100,
     newton: bool = True,
 ) -> list[GlmFit]:
-    """Fit all ``specs`` to numeric rows with a positive label, and return the fits in order.
+    """Fit all ``specs`` to numeric rows, and return the fits in order.
 
+    Each family learns from the labels that it allows, and all are scored on every held-out row.
     Give ``folds`` if specs hold one out; the rows must then be split. With ``newton``, steps use
     the observed curvature where they can, which about halves the passes to the same optimum.
     Without it they are MLlib's Fisher scoring steps.
     """
     features = list(dict.fromkeys(name for spec in specs for name in spec.features))
-    positive = F.when(F.col(label) > 0, F.col(label)).otherwise(
-        F.raise_error(f"{label} must be positive to fit every family and link")
-    )
     fold_no = fold(folds) if folds else F.lit(0)
-    data = materialize(rows.select(fold_no.alias("_fold"), positive.alias(label), *features))
+    data = materialize(rows.select(fold_no.alias("_fold"), label, *features))
     columns = [*features, label, "_log_label"]
-    by_fold = moments_by(data.withColumn("_log_label", F.log(label)), "_fold", columns)
-    scaling = pooled(by_fold.values(), columns).select(features)
-
-    def training(spec: GlmSpec) -> Moments:
-        return pooled((part for no, part in by_fold.items() if no != spec.held_out), columns)
+    logged = data.withColumn("_log_label", F.zeroifnull(F.log(label)))
+    by_fold_and_sign = moments_by(logged, F.struct("_fold", F.signum(label).cast("int")), columns)
+    scaling = pooled(by_fold_and_sign.values(), columns).select(features)
 
-    descents = [_Descent(spec, label, training(spec), scaling) for spec in specs]
+    descents = [_Descent(spec, label, by_fold_and_sign, scaling) for spec in specs]
     standardised = (
         ((F.col(name) - centre) / scale).alias(name)
         for name, centre, scale in zip(features, scaling.mean, _scales(scaling), strict=True)

@@ -24,13 +24,14 @@ _BLOCK_ROWS = 2000
 
 @dataclass(frozen=True)
 class GlmSums:
-    """A model's deviance, the slope and curvatures of its likelihood, and its held-out error.
+    """A model's deviance, the slope and curvatures of its likelihood, and its held-out errors.
 
     The deviance is NaN if the coefficients give a row an impossible mean.
     """
 
     deviance: float
     held_out_rmse: float
+    held_out_mae: float
     score: np.ndarray
     expected: np.ndarray
     observed: np.ndarray
@@ -38,19 +39,25 @@ class GlmSums:
     @classmethod
     def unpack(cls, totals: np.ndarray, width: int) -> "GlmSums":
         """Read one row of :meth:`_Ads.sums`."""
-        deviance, squared_error, held_out_rows = totals[:3].tolist()
+        deviance, squared_error, absolute_error, held_out_rows = totals[:4].tolist()
         upper = np.triu_indices(width)
         curvatures = np.zeros((2, width, width))
-        for matrix, values in zip(curvatures, np.split(totals[3 + width :], 2), strict=True):
+        for matrix, values in zip(curvatures, np.split(totals[4 + width :], 2), strict=True):
             matrix[upper] = matrix.T[upper] = values
         return cls(
-            max(deviance, 0.0) if np.isfinite(np.delete(totals, 1)).all() else math.nan,
+            max(deviance, 0.0) if np.isfinite(np.delete(totals, [1, 2])).all() else math.nan,
             math.sqrt(squared_error / held_out_rows) if held_out_rows else math.nan,
-            totals[3 : 3 + width],
+            absolute_error / held_out_rows if held_out_rows else math.nan,
+            totals[4 : 4 + width],
             *curvatures,
         )
 
 
+def allows(power: int, sign):
+    """Whether a family takes labels of a sign: Gaussian any, Poisson from zero, gamma above."""
+    return sign >= power - 1
+
+
 def sum_over_rows(
     design: DataFrame, kinds: Sequence[Kind], coefficients: np.ndarray, observed: bool
 ) -> list[GlmSums]:
@@ -60,17 +67,17 @@ def sum_over_rows(
     computed only if asked for.
     """
     models, width = coefficients.shape
-    shape = (models, 3 + width + width * (width + 1))
+    shape = (models, 4 + width + width * (width + 1))
     alike = defaultdict(lambda: defaultdict(list))
     for model, (power, log_link, held_out) in enumerate(kinds):
-        alike[held_out][power, log_link].append(model)
+        alike[held_out, power][log_link].append(model)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for block in _blocks(batches):
-            for held_out, groups in alike.items():
-                ads = _Ads(block, held_out)
-                for (power, log_link), members in groups.items():
+            for (held_out, power), groups in alike.items():
+                ads = _Ads(block, held_out, power)
+                for log_link, members in groups.items():
                     totals[members] += ads.sums(coefficients[members], power, log_link, observed)
         yield pa.record_batch({"slot": np.arange(totals.size), "value": totals.ravel()})
 
@@ -88,9 +95,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 class _Ads:
     """A block of design rows, parted into those to fit and those of the held-out fold."""
 
-    def __init__(self, block: np.ndarray, held_out: int):
+    def __init__(self, block: np.ndarray, held_out: int, power: int):
         is_held_out = block[:, 0] == held_out
-        self.label, self.inputs = block[~is_held_out, 1], block[~is_held_out, 2:]
+        is_fitted = ~is_held_out & allows(power, np.sign(block[:, 1]))
+        self.label, self.inputs = block[is_fitted, 1], block[is_fitted, 2:]
         self.test_label, self.test_inputs = block[is_held_out, 1], block[is_held_out, 2:]
         left, right = np.triu_indices(self.inputs.shape[1])
         self.products = self.inputs[:, left] * self.inputs[:, right]
@@ -114,6 +122,7 @@ class _Ads:
                 [
                     _deviances(self.label, mean, power).sum(axis=1),
                     np.square(test_mean - self.test_label).sum(axis=1),
+                    np.abs(test_mean - self.test_label).sum(axis=1),
                     np.full(len(coefficients), len(self.test_label)),
                     score @ self.inputs,
                     expected,
@@ -125,7 +134,7 @@ class _Ads:
 def _deviances(label: np.ndarray, mean: np.ndarray, power: int) -> np.ndarray:
     if power == 0:
         return np.square(label - mean)
-    ratio = label / mean
+    ratio = np.where(label > 0, label, 1) / mean
     if power == 1:
         return 2 * (label * np.log(ratio) - (label - mean))
     return 2 * (ratio - 1 - np.log(ratio))

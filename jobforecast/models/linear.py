@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from jobforecast.functions.numbers import round_to_count, varies
 from jobforecast.models.moments import Moments, moments_of
+from jobforecast.operators.cleaning import MISSING
 from jobforecast.sources.folders import read_json, write_json
 from jobforecast.sources.tables import require_columns
 
@@ -28,7 +29,8 @@ class LinearModel:
 
     Under the ``log`` link they give the logarithm of the prediction. ``unique`` is false if other
     coefficients would fit equally well. A model fitted on no rows, or on numbers whose squares
-    overflow, has NaN throughout and predicts null, which fails every quality gate.
+    overflow, has NaN throughout and predicts null, which fails every quality gate. ``fill`` stands
+    in for a missing measure when a stored model scores raw rows.
     """
 
     label: str
@@ -36,6 +38,7 @@ class LinearModel:
     coefficients: Mapping[str, float]
     unique: bool = True
     link: str = "identity"
+    fill: float = MISSING
 
     @classmethod
     def solve(
@@ -71,6 +74,11 @@ class LinearModel:
         """Store the model as a new JSON file."""
         write_json(spark, path, asdict(self))
 
+    @property
+    def features(self) -> list[str]:
+        """The model's inputs, in order."""
+        return list(self.coefficients)
+
     def value(self) -> Column:
         """The model's unrounded value; null where a feature is null."""
         if math.isnan(self.intercept):

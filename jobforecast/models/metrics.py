@@ -1,12 +1,15 @@
 """Regression metrics as aggregates, so that one pass gives all of them for any grouping."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobforecast.functions.numbers import varies
 
+TUNING_METRICS = ("rmse", "mae", "r2")
+
 
 def regression_metrics(scored: DataFrame, label: str, *groups: str) -> DataFrame:
     """Per group: ``row_count``, ``rmse``, ``mse``, ``mae``, ``r2`` and ``bias`` of ``prediction``.
@@ -33,6 +36,16 @@ def metrics_of_each(groups: DataFrame, scored: DataFrame, label: str) -> DataFra
     return groups.join(measured, keys, "left").fillna(0, "row_count")
 
 
+def best_by(metric: str, scores: Mapping[Hashable, Mapping[str, float]]) -> Hashable:
+    """The first key with the highest R² or the lowest error; an unmeasured score comes last."""
+
+    def loss(key: Hashable) -> float:
+        value = scores[key][metric]
+        return math.inf if math.isnan(value) else -value if metric == "r2" else value
+
+    return min(scores, key=loss)
+
+
 def passes(metric: str, bound: float) -> Column:
     """Whether R² is strictly above its bound, or an error strictly below. Null and NaN fail."""
     value = F.col(metric)

@@ -1,20 +1,22 @@
-"""Cross-validating linear models over feature sets and ridge penalties.
+"""Cross-validating linear models and forests over grids of feature sets and settings.
 
-One pass gathers the moments of each fold. Every candidate is then fitted and scored from these,
-so a larger grid costs no further pass over the data.
+For linear models, one pass gathers the moments of each fold. Every candidate is then fitted and
+scored from these, so a larger grid costs no further pass over the data.
 """
 
-import math
-from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobforecast.models import presets
+from jobforecast.models.forest import CountForest, ForestCandidate, ForestSettings, training_set
 from jobforecast.models.linear import LinearModel
-from jobforecast.models.metrics import metrics_of_each
+from jobforecast.models.metrics import TUNING_METRICS, best_by, metrics_of_each
 from jobforecast.models.moments import Moments, moments_by, pooled
 from jobforecast.operators.features import FeatureSets, features_in
 from jobforecast.operators.splits import fold
@@ -27,8 +29,7 @@ class LinearCandidate:
 
     feature_set: int
     penalty: float
-    mean_rmse: float
-    mean_r2: float
+    scores: Mapping[str, float]
     model: LinearModel
 
 
@@ -43,42 +44,124 @@ def _fold_moments(
     ]
 
 
-def grid_search(
-    rows: DataFrame,
-    label: str,
-    feature_sets: FeatureSets,
-    folds: int,
-    penalties: Sequence[float] = (0.0,),
-) -> list[LinearCandidate]:
-    """Score every pair of feature set and penalty on its unrounded held-out predictions."""
-    columns = [*features_in(feature_sets), label]
-    splits = _fold_moments(rows, columns, folds)
-    everything = pooled((held_out for _, held_out in splits), columns)
-    candidates = []
-    for (number, features), penalty in product(feature_sets.items(), penalties):
-        fits = [(LinearModel.solve(rest, label, features, penalty), own) for rest, own in splits]
-        candidates.append(
-            LinearCandidate(
-                feature_set=number,
-                penalty=penalty,
-                mean_rmse=fmean(model.rmse(held_out) for model, held_out in fits),
-                mean_r2=fmean(model.r2(held_out) for model, held_out in fits),
-                model=LinearModel.solve(everything, label, features, penalty),
-            )
-        )
-    return candidates
+@dataclass(frozen=True)
+class LinearGrid:
+    """Feature sets and ridge penalties to choose from, by ``rmse``, ``mae`` or ``r2``."""
+
+    feature_sets: FeatureSets = field(default_factory=presets.LINEAR_FEATURE_SETS.copy)
+    penalties: Sequence[float] = (0.0,)
+    folds: int = presets.LINEAR_FOLDS
+    metric: str = "rmse"
+
+    def search(self, rows: DataFrame, label: str) -> list[LinearCandidate]:
+        """Score every pair on its unrounded held-out predictions, in order of set and penalty.
+
+        The absolute error takes a second pass, so it is measured only if it is the ``metric``.
+        """
+        columns = [*features_in(self.feature_sets), label]
+        training, held_out = zip(*_fold_moments(rows, columns, self.folds), strict=True)
+        points = sorted(product(self.feature_sets, self.penalties))
+
+        def solve(moments: Moments, number: int, penalty: float) -> LinearModel:
+            return LinearModel.solve(moments, label, self.feature_sets[number], penalty)
+
+        fits = [[solve(rest, *point) for rest in training] for point in points]
+        measures = {"rmse": LinearModel.rmse, "r2": LinearModel.r2}
+        scores = [
+            {name: fmean(map(measure, models, held_out)) for name, measure in measures.items()}
+            for models in fits
+        ]
+        if self.metric == "mae":
+            errors = _mean_absolute_errors(rows, label, fits, self.folds)
+            scores = [each | {"mae": error} for each, error in zip(scores, errors, strict=True)]
+        return [
+            LinearCandidate(*point, score, solve(pooled(held_out, columns), *point))
+            for point, score in zip(points, scores, strict=True)
+        ]
+
+    def best(self, candidates: Sequence[LinearCandidate]) -> LinearCandidate:
+        """The winner of a search. Ties go to the lowest set, then the lowest penalty."""
+        return candidates[best_by(self.metric, {n: c.scores for n, c in enumerate(candidates)})]
+
+    def table(self, spark: SparkSession, candidates: Sequence[LinearCandidate]) -> DataFrame:
+        """The :func:`score_table` of a search."""
+        scores = {(each.feature_set, each.penalty): each.scores for each in candidates}
+        return score_table(spark, scores, "feature_set int, penalty double", self.metric)
+
+
+SPEND_GRID = LinearGrid(presets.SPEND_FEATURE_SETS, presets.SPEND_PENALTIES, presets.SPEND_FOLDS)
+
+
+def _mean_absolute_errors(
+    rows: DataFrame, label: str, fits: Sequence[Sequence[LinearModel]], folds: int
+) -> list[float]:
+    """For each candidate's models, one per fold, the mean of their held-out absolute errors."""
+    own_fold = F.col("fold")
+    predictions = (
+        F.coalesce(*(F.when(own_fold == n, model.value()) for n, model in enumerate(models)))
+        for models in fits
+    )
+    errors = F.array(*(F.avg(F.abs(prediction - F.col(label))) for prediction in predictions))
+    found = dict(rows.withColumn("fold", fold(folds)).groupBy("fold").agg(errors).collect())
+    per_fold = [found.get(number, [None] * len(fits)) for number in range(folds)]
+    return np.array(per_fold, float).mean(axis=0).tolist()
+
+
+@dataclass(frozen=True)
+class ForestSearch:
+    """Scores by feature set, bins and trees, the best of those points, and its refit forest."""
 
+    scores: Mapping[tuple[int, int, int], Mapping[str, float]]
+    best: tuple[int, int, int]
+    forest: CountForest
 
-def lowest(losses: Mapping[Hashable, float]) -> Hashable:
-    """The first key with the lowest loss; a loss that could not be measured comes last."""
-    return min(losses, key=lambda key: math.inf if math.isnan(losses[key]) else losses[key])
 
+@dataclass(frozen=True)
+class ForestGrid:
+    """Feature sets, bin counts and numbers of trees to choose from, by one of the metrics."""
+
+    feature_sets: FeatureSets = field(default_factory=presets.FOREST_FEATURE_SETS.copy)
+    bin_counts: Sequence[int] = presets.FOREST_BIN_COUNTS
+    sizes: Sequence[int] = (ForestSettings.num_trees,)
+    folds: int = presets.FOREST_FOLDS
+    metric: str = "rmse"
+
+    def search(
+        self, rows: DataFrame, label: str, settings: ForestSettings | None = None
+    ) -> ForestSearch:
+        """Cross-validate and refit on one cached layout; ``settings`` give what the grid does not.
+
+        Ties go to the lowest set, then the fewest bins, then the fewest trees.
+        """
+        grid = {
+            (number, bins, size): ForestCandidate(
+                tuple(self.feature_sets[number]),
+                replace(settings or ForestSettings(), num_trees=size, max_bins=bins),
+            )
+            for number, bins, size in sorted(
+                product(self.feature_sets, self.bin_counts, self.sizes)
+            )
+        }
+        candidates = list(grid.values())
+        with training_set(rows, label, candidates, self.folds) as training:
+            scores = dict(zip(grid, training.cross_validate(candidates, self.folds), strict=True))
+            best = best_by(self.metric, scores)
+            return ForestSearch(scores, best, training.train(grid[best]))
 
-def best_candidate(candidates: Sequence[LinearCandidate], metric: str = "rmse") -> LinearCandidate:
-    """The lowest ``rmse`` or highest ``r2``. Ties go to the lowest set, then the lowest penalty."""
-    ordered = sorted(candidates, key=lambda each: (each.feature_set, each.penalty))
-    losses = ({"rmse": each.mean_rmse, "r2": -each.mean_r2}[metric] for each in ordered)
-    return ordered[lowest(dict(enumerate(losses)))]
+    def table(self, spark: SparkSession, search: ForestSearch) -> DataFrame:
+        """The :func:`score_table` of a search."""
+        point = "feature_set int, max_bins int, num_trees int"
+        return score_table(spark, search.scores, point, self.metric)
+
+
+def score_table(
+    spark: SparkSession, scores: Mapping[tuple, Mapping[str, float]], point: str, metric: str
+) -> DataFrame:
+    """A row per candidate: the columns of its ``point``, its mean scores and ``is_best``."""
+    best = best_by(metric, scores)
+    rows = [(*key, *map(each.get, TUNING_METRICS), key == best) for key, each in scores.items()]
+    means = ", ".join(f"mean_{name} double" for name in TUNING_METRICS)
+    return small_table(spark, rows, f"{point}, {means}, is_best boolean")
 
 
 def cross_validate(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforecast.operators.categories import CATEGORIES, CategoryIndex, declare_nominal
-from jobforecast.operators.cleaning import Label, with_detailed_codes
+from jobforecast.operators.cleaning import Label, cast_numeric, fill_missing, with_detailed_codes
+from jobforecast.operators.events import JOB
 from jobforecast.operators.splits import training_rows, with_split
-from jobforecast.sources.folders import read_json, write_json
+from jobforecast.sources.folders import materialize, read_json, write_json
 from jobforecast.sources.tables import require_columns
 
 FeatureSets = Mapping[int, Sequence[str]]
@@ -43,12 +44,61 @@ def model_rows(
     require_columns(history, features)
     categories = categories_in(features)
     rows = label.usable(with_split(history), [name for name in features if name not in categories])
+    return _ranked(rows, categories, rank_on_training, dictionaries)[0]
+
+
+def _ranked(
+    rows: DataFrame, categories: Sequence[str], on_training: bool, path: str | None = None
+) -> tuple[DataFrame, CategoryIndex | None]:
     if not categories:
-        return rows
+        return rows, None
     if "onetcode" in categories:
         rows = with_detailed_codes(rows)
-    ranked_on = training_rows(rows) if rank_on_training else rows
-    return CategoryIndex.fit(ranked_on, categories, dictionaries).encode(rows)
+    index = CategoryIndex.fit(training_rows(rows) if on_training else rows, categories, path)
+    return index.encode(rows), index
+
+
+@dataclass(frozen=True)
+class ParsedHistory:
+    """A history that was read, typed and split once, for jobs that pass over it several times.
+
+    ``rows`` are the :func:`model_rows` with only the job's ``keys``, the label and the features.
+    ``rejected`` are the input rows without a usable label, unchanged.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    rejected: DataFrame
+    categories: CategoryIndex | None
+
+    @classmethod
+    def of(
+        cls, history: DataFrame, label: Label, features: Sequence[
+            str
+        ], rank_on_training: bool = False
+    ) -> "ParsedHistory":
+        """Store what the model needs of ``history`` in one scan, and learn the dictionaries."""
+        require_columns(history, [label.name, *features])
+        keys, categories = [
+            name for name in JOB if name in history.columns
+        ], categories_in(features)
+        measures = [name for name in features if name not in categories]
+        labelled = with_split(history).withColumn("_label", label.value())
+        original = F.when(F.col("_label").isNull(), F.struct(*history.columns)).alias("_rejected")
+        narrow = labelled.select(
+            *keys, F.col("_label").alias(label.name), *features, "draw", "side", original
+        )
+        stored = materialize(fill_missing(cast_numeric(narrow, measures), measures))
+        usable = stored.dropna(subset=label.name).drop("_rejected")
+        rows, index = _ranked(usable, categories, rank_on_training)
+        return cls(
+            rows, keys, stored.where(F.col(label.name).isNull()).select("_rejected.*"), index
+        )
+
+    def save_dictionaries(self, folder: str) -> None:
+        """Store the dictionaries, if there are any, as ``categories`` beside a model."""
+        if self.categories:
+            self.categories.entries.write.parquet(f"{folder}/categories")
 
 
 def assemble_features(rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:

@@ -7,8 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobforecast.session import is_local
-
 MAX_ROWS_PER_TASK = 2_000_000
 COPIES_PER_CHUNK = 1000
 
@@ -29,18 +27,6 @@ def partitions_for(spark: SparkSession, row_count: int, min_rows: int) -> int:
     return max(busy, math.ceil(row_count / MAX_ROWS_PER_TASK), 1)
 
 
-def memory_per_task_mb(spark: SparkSession) -> int:
-    """An executor's heap divided among the tasks that it runs at once."""
-    context, jvm = spark.sparkContext, spark._jvm
-    if is_local(spark):
-        return (jvm.Runtime.getRuntime().maxMemory() >> 20) // context.defaultParallelism
-    heap = spark.conf.get("spark.executor.memory", "1g")
-    heap_mb = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(heap)
-    # Left unset, a standalone executor takes all cores of its machine.
-    cores = spark.conf.get("spark.executor.cores", None) or min(context.defaultParallelism, 16)
-    return heap_mb // int(cores)
-
-
 def canonical_layout(rows: DataFrame, partitions: int) -> DataFrame:
     """The same rows, in partitions and an order that depend only on their values.
 

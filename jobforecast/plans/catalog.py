@@ -14,6 +14,7 @@ from jobforecast.plans import (
     linear,
     preparation,
     profiling,
+    serving,
     steps,
     streams,
     traffic,
@@ -31,6 +32,7 @@ QUERY_MODULES = (
     tuning,
     families,
     forests,
+    serving,
     streams,
     steps,
 )

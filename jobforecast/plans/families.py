@@ -1,9 +1,9 @@
 """Queries that fit Gaussian, Poisson and gamma models with identity and log links.
 
-Gamma models and log links need positive labels, so all of them use only ads with applications.
+Gamma models need positive labels. The six plain fits and their comparison therefore use only ads
+with applications, while in the grids each family learns from all the labels that it allows.
 """
 
-import logging
 from itertools import product
 from statistics import fmean
 
@@ -20,14 +20,13 @@ from jobforecast.models.glm import (
     warn_if_unconverged,
 )
 from jobforecast.models.presets import PRICE_AND_TRAFFIC
+from jobforecast.models.tuning import SPEND_GRID
 from jobforecast.operators.cleaning import PAID_LABEL, SPEND_LABEL, complete_rows
 from jobforecast.operators.splits import with_split
-from jobforecast.sources.folders import new_folder
+from jobforecast.sources.folders import new_folder, publishing, write_json
 from jobforecast.sources.tables import load_table, small_table
 from jobforecast.workflows.searches import search_glms
 
-logger = logging.getLogger(__name__)
-
 LABEL = PAID_LABEL.name
 EVERY_FAMILY = [GlmSpec(PRICE_AND_TRAFFIC, *pair) for pair in product(FAMILIES, LINKS)]
 
@@ -37,12 +36,26 @@ def _ads_with_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(history, [LABEL, *PRICE_AND_TRAFFIC]).where(F.col(LABEL) > 0)
 
 
-def fit_glm_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients and deviance of the converged model of each family and link."""
-    fits = fit_glms(_ads_with_applications(spark, data_dir), LABEL, EVERY_FAMILY)
-    left_out = load_table(spark, data_dir, "paid_history").count() - fits[0].row_count
-    logger.info("left out %d rows without a positive label or without both features", left_out)
-    warn_if_unconverged(fits)
+def fit_glm_family(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The coefficients and deviance of the converged model of each family and link.
+
+    Each is stored as ``<family>_<link>.json``. ``report.json`` counts the rows left out, for want
+    of a positive label or a feature, and names any fit that did not converge.
+    """
+    with publishing(spark, output or new_folder(spark, "glm_family")) as draft:
+        fits = fit_glms(_ads_with_applications(spark, data_dir), LABEL, EVERY_FAMILY)
+        warn_if_unconverged(fits)
+        named = {f"{fit.spec.family}_{fit.spec.link}": fit for fit in fits}
+        for name, fit in named.items():
+            fit.final.model.save(spark, f"{draft}/{name}.json")
+        report = {
+            "fitted_rows": fits[0].row_count,
+            "left_out_rows": load_table(
+                spark, data_dir, "paid_history"
+            ).count() - fits[0].row_count,
+            "unconverged": [name for name, fit in named.items() if not fit.converged],
+        }
+        write_json(spark, f"{draft}/report.json", report)
     models = []
     for fit in fits:
         terms = (fit.final.model.intercept, *fit.final.model.coefficients.values())
@@ -61,12 +74,12 @@ def glm_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = []
     for spec, fits in cross_validate_glms(ads, LABEL, EVERY_FAMILY, presets.LINEAR_FOLDS).items():
         warn_if_unconverged(fits)
-        scores.append((spec.family, spec.link, fmean(fit.final.held_out_rmse for fit in fits)))
+        scores.append((spec.family, spec.link, fmean(fit.final.held_out["rmse"] for fit in fits)))
     return small_table(spark, scores, "family string, link string, mean_rmse double")
 
 
 def glm_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The cross-validated RMSE of every feature set, family, link, penalty and iteration limit."""
+    """The cross-validated scores of each feature set, family, link, penalty and iteration limit."""
     history = load_table(spark, data_dir, "paid_history")
     return search_glms(history, output or new_folder(spark, "glm_grid_search"))
 
@@ -75,11 +88,6 @@ def spend_glm_grid_search(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The spend model's feature sets and penalties, tried with every family, link and limit."""
-    return search_glms(
-        load_table(spark, data_dir, "spend_history"),
-        output or new_folder(spark, "spend_glm_grid_search"),
-        SPEND_LABEL,
-        presets.SPEND_FEATURE_SETS,
-        presets.SPEND_PENALTIES,
-        folds=presets.SPEND_FOLDS,
-    )
+    history = load_table(spark, data_dir, "spend_history")
+    folder = output or new_folder(spark, "spend_glm_grid_search")
+    return search_glms(history, folder, SPEND_LABEL, SPEND_GRID)

@@ -6,25 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforecast.functions.numbers import round_to_count
-from jobforecast.models.forest import (
-    ForestCandidate,
-    ForestSettings,
-    cross_validate_forests,
-    fit_forest,
-)
+from jobforecast.models.forest import ForestSettings, fit_forest
 from jobforecast.models.linear import LinearModel
 from jobforecast.models.metrics import metrics_of_each
 from jobforecast.models.moments import moments_of
 from jobforecast.models.presets import (
     FOREST_FEATURE_SETS,
-    FOREST_FOLDS,
     FOREST_SIZES,
+    MAX_RMSE,
     PRICE_AND_TRAFFIC,
 )
-from jobforecast.models.tuning import lowest
+from jobforecast.models.tuning import ForestGrid
 from jobforecast.operators.cleaning import PAID_COUNT_LABEL
 from jobforecast.operators.events import JOB
-from jobforecast.operators.features import features_in, model_rows
+from jobforecast.operators.features import ParsedHistory, features_in
 from jobforecast.operators.ordering import first_rows
 from jobforecast.operators.splits import held_out_rows, training_rows
 from jobforecast.sources.folders import new_folder, publishing
@@ -37,7 +32,8 @@ LABEL = PAID_COUNT_LABEL.name
 def _counted_ads(
     spark: SparkSession, data_dir: str, features: Sequence[str] = PRICE_AND_TRAFFIC
 ) -> DataFrame:
-    return model_rows(load_table(spark, data_dir, "paid_history"), PAID_COUNT_LABEL, features)
+    history = load_table(spark, data_dir, "paid_history")
+    return ParsedHistory.of(history, PAID_COUNT_LABEL, features).rows
 
 
 def forest_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,7 +54,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str, output: str | None = N
     """The depth and size of each tree of the default forest, which is stored for later scoring."""
     with publishing(spark, output or new_folder(spark, "forest")) as draft:
         forest = fit_forest(training_rows(_counted_ads(spark, data_dir)), LABEL, PRICE_AND_TRAFFIC)
-        forest.save(spark, draft)
+        forest.save(spark, f"{draft}/model")
     trees = [(n, tree.depth, tree.numNodes) for n, tree in enumerate(forest.model.trees)]
     return small_table(spark, trees, "tree_no int, depth int, node_count int")
 
@@ -84,16 +80,26 @@ def forest_grid_search(spark: SparkSession, data_dir: str, output: str | None =
     return scores.select("feature_set", "max_bins", "mean_rmse", "is_best")
 
 
-def forest_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated RMSE of forests of 18, 19 and 20 trees."""
-    candidates = [ForestCandidate(PRICE_AND_TRAFFIC, ForestSettings(size)) for size in FOREST_SIZES]
-    errors = cross_validate_forests(_counted_ads(spark, data_dir), LABEL, candidates, FOREST_FOLDS)
-    scores = dict(zip(FOREST_SIZES, errors, strict=True))
-    return small_table(
-        spark,
-        [(size, error, size == lowest(scores)) for size, error in scores.items()],
-        "num_trees int, mean_rmse double, is_best boolean",
+def forest_size_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The cross-validated RMSE of forests of 18, 19 and 20 trees; the best is refit and stored."""
+    history = load_table(spark, data_dir, "paid_history")
+    grid = ForestGrid({1: PRICE_AND_TRAFFIC}, [ForestSettings.max_bins], FOREST_SIZES)
+    scores = searches.search_forests(history, output or new_folder(spark, "forest_size"), grid=grid)
+    return scores.select("num_trees", "mean_rmse", "is_best")
+
+
+def tuned_forest_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None, metric: str = "mae"
+) -> DataFrame:
+    """Test predictions of the forest that does best within the training ads; it is stored too."""
+    forecast = forecasts.forest_forecast(
+        load_table(spark, data_dir, "paid_history"),
+        output or new_folder(spark, "tuned_forest_forecast"),
+        max_rmse=MAX_RMSE,
+        tune=ForestGrid(metric=metric),
     )
+    score = F.col("cv_score").alias(f"cv_{metric}")
+    return forecast.predictions.select(*JOB, LABEL, "feature_set", "max_bins", score, "prediction")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Queries that choose feature sets and ridge penalties by cross-validation."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobforecast.models import presets, tuning
+from jobforecast.models.metrics import TUNING_METRICS
 from jobforecast.models.moments import moments_of
+from jobforecast.models.tuning import SPEND_GRID, LinearGrid
+from jobforecast.operators.categories import INDEX_NAMES
 from jobforecast.operators.cleaning import PAID_LABEL, SPEND_LABEL
+from jobforecast.operators.events import JOB
 from jobforecast.operators.features import features_in, model_rows
 from jobforecast.operators.splits import held_out_rows, training_rows
 from jobforecast.sources.folders import new_folder
@@ -30,9 +36,8 @@ def select_best_model(
     """The feature set and penalty with the best cross-validated ``metric``, refit and stored."""
     history = load_table(spark, data_dir, "paid_history")
     folder = output or new_folder(spark, "select_best_model")
-    scores = searches.search_linear(
-        history, folder, PAID_LABEL, penalties=presets.LINEAR_PENALTIES, metric=metric
-    )
+    grid = LinearGrid(penalties=presets.LINEAR_PENALTIES, metric=metric)
+    scores = searches.search_linear(history, folder, PAID_LABEL, grid)
     return scores.where("is_best").select("feature_set", "penalty", "mean_r2")
 
 
@@ -42,16 +47,6 @@ def _spend_rows(spark: SparkSession, data_dir: str, rank_on_training: bool = Fal
     return model_rows(history, SPEND_LABEL, features, rank_on_training)
 
 
-def _spend_candidates(rows: DataFrame) -> Sequence[tuning.LinearCandidate]:
-    return tuning.grid_search(
-        rows,
-        SPEND_LABEL.name,
-        presets.SPEND_FEATURE_SETS,
-        presets.SPEND_FOLDS,
-        presets.SPEND_PENALTIES,
-    )
-
-
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable the default spend model's held-out error is, fold by fold."""
     rows, features = _spend_rows(spark, data_dir), presets.DEFAULT_SPEND_FEATURES
@@ -60,8 +55,8 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated RMSE of every pair of spend feature set and ridge penalty."""
-    candidates = _spend_candidates(_spend_rows(spark, data_dir))
-    scores = [(each.feature_set, each.penalty, each.mean_rmse) for each in candidates]
+    candidates = SPEND_GRID.search(_spend_rows(spark, data_dir), SPEND_LABEL.name)
+    scores = [(each.feature_set, each.penalty, each.scores["rmse"]) for each in candidates]
     return small_table(spark, scores, "feature_set int, penalty double, mean_rmse double")
 
 
@@ -74,13 +69,50 @@ def tuned_linear_forecast(
     return forecasts.tuned_linear_forecast(history, folder).predictions
 
 
+def explain_spend_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The tuned spend model's test predictions, with what each feature adds to the mean label."""
+    forecast = forecasts.tuned_linear_forecast(
+        load_table(spark, data_dir, "spend_history"),
+        output or new_folder(spark, "explain_spend_predictions"),
+        max_rmse=presets.MAX_RMSE,
+        explain=True,
+    )
+    named = forecast.predictions.withColumnsRenamed(INDEX_NAMES | {"from_state": "from_location"})
+    features = ["spend", "visitsorganic", "indexed_location", "indexed_city"]
+    parts = ["baseline", "from_spend", "from_visitsorganic", "from_location", "from_city"]
+    return named.select(*JOB, SPEND_LABEL.name, *features, *parts, "prediction")
+
+
+def tuned_paid_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    metrics: Sequence[str] = TUNING_METRICS,
+) -> DataFrame:
+    """For each metric, test predictions of the feature set that it picks on the training ads."""
+    history = load_table(spark, data_dir, "paid_history")
+    folder = output or new_folder(spark, "tuned_paid_forecast")
+    parts = (
+        forecast.predictions.withColumn("metric", F.lit(metric)).withColumnsRenamed(INDEX_NAMES)
+        for metric, forecast in forecasts.linear_forecast_per_metric(
+            history, folder, metrics
+        ).items()
+    )
+    features = ["cpa", "visits", "age", "indexed_location", "indexed_city"]
+    return reduce(DataFrame.union, parts).select(
+        "metric", "feature_set", "cv_score", *JOB, PAID_LABEL.name, *features, "prediction"
+    )
+
+
 def tuned_linear_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best spend model and its honest test error: test rows shape no rank, choice or fit."""
     rows = _spend_rows(spark, data_dir, rank_on_training=True)
-    best = tuning.best_candidate(_spend_candidates(training_rows(rows)))
+    best = SPEND_GRID.best(SPEND_GRID.search(training_rows(rows), SPEND_LABEL.name))
     test = moments_of(held_out_rows(rows), [*best.model.coefficients, SPEND_LABEL.name])
     return small_table(
         spark,
-        [(best.feature_set, best.penalty, best.mean_rmse, best.model.rmse(test))],
+        [(best.feature_set, best.penalty, best.scores["rmse"], best.model.rmse(test))],
         "feature_set int, penalty double, cv_rmse double, test_rmse double",
     )

@@ -1,9 +1,12 @@
 """Forecasts for the jobs that are running now, straight from their raw events."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from jobforecast.models.linear import LinearModel, fit_least_squares
 from jobforecast.models.presets import LINEAR_MIN_R2, PRICE_AND_TRAFFIC
+from jobforecast.models.stored import StoredModel
 from jobforecast.operators.events import JOB, priced_jobs
 from jobforecast.operators.splits import held_out_rows, training_rows, with_split
 from jobforecast.sources.folders import materialize, publishing
@@ -31,6 +34,17 @@ def score_jobs(events: DataFrame, model_path: str, output: str) -> DataFrame:
     """Give every priced job the applications that a stored model expects, as a new table."""
     spark = events.sparkSession
     scored = LinearModel.load(spark, model_path).score(priced_jobs(events).select(*_JOB_COLUMNS))
-    with publishing(spark, output) as draft:
+    return _publish(scored, output)
+
+
+def score_rows(rows: DataFrame, models: Mapping[str, str], output: str) -> DataFrame:
+    """Write ``rows`` as a new table, with a column for each name and path of a stored model."""
+    for column, path in models.items():
+        rows = StoredModel.load(rows.sparkSession, path).score(rows, column)
+    return _publish(rows, output)
+
+
+def _publish(scored: DataFrame, output: str) -> DataFrame:
+    with publishing(scored.sparkSession, output) as draft:
         scored.write.parquet(draft)
-    return spark.read.schema(scored.schema).parquet(output)
+    return scored.sparkSession.read.schema(scored.schema).parquet(output)

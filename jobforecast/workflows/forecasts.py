@@ -6,6 +6,7 @@ Each forecast publishes one folder that holds:
 - ``rejected``: the input rows without a usable label, unchanged;
 - ``model.json`` or ``model``: the fitted model;
 - ``categories``: the dictionaries of those features that are categories, if any;
+- ``candidates``: the cross-validated scores, if the model was tuned;
 - ``report.json``: the :class:`ForecastReport`.
 
 A failed quality gate is recorded in the report and withholds nothing.
@@ -13,7 +14,7 @@ A failed quality gate is recorded in the report and withholds nothing.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ from jobforecast.functions.numbers import to_number
 from jobforecast.models import presets
 from jobforecast.models.forest import ForestSettings, fit_forest
 from jobforecast.models.linear import LinearModel, fit_least_squares
-from jobforecast.models.metrics import passes, regression_metrics
-from jobforecast.models.moments import moments_by
-from jobforecast.models.tuning import best_candidate, grid_search
+from jobforecast.models.metrics import TUNING_METRICS, passes, regression_metrics
+from jobforecast.models.moments import moments_by, moments_of
+from jobforecast.models.tuning import SPEND_GRID, ForestGrid, LinearCandidate, LinearGrid
 from jobforecast.operators.cleaning import (
     PAID_COUNT_LABEL,
     PAID_LABEL,
@@ -32,8 +33,7 @@ from jobforecast.operators.cleaning import (
     Label,
     complete_rows,
 )
-from jobforecast.operators.events import JOB
-from jobforecast.operators.features import FeatureSets, features_in, model_rows
+from jobforecast.operators.features import ParsedHistory, features_in
 from jobforecast.operators.splits import TEST, TRAIN, held_out_rows, training_rows
 from jobforecast.sources.folders import publishing, read_json, store, write_json
 from jobforecast.sources.schemas import LEARNER_FIELDS
@@ -45,7 +45,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ForecastReport:
-    """How good the predictions are. ``seen_in_training`` warns that the figures flatter them."""
+    """How good the predictions are. ``seen_in_training`` warns that the figures flatter them.
+
+    A forecast has ``passed`` if R² is above ``min_r2`` and RMSE is below ``max_rmse``, if given.
+    """
 
     row_count: int
     rejected_rows: int
@@ -54,6 +57,9 @@ class ForecastReport:
     min_r2: float
     passed: bool
     seen_in_training: bool
+    max_rmse: float | None = None
+    r2_passed: bool | None = None
+    rmse_passed: bool | None = None
 
 
 @dataclass(frozen=True)
@@ -73,6 +79,11 @@ class Forecast:
         """The input rows that were set aside."""
         return self.spark.read.parquet(f"{self.path}/rejected")
 
+    @property
+    def candidates(self) -> DataFrame:
+        """The scores from which a tuned forecast chose its model."""
+        return self.spark.read.parquet(f"{self.path}/candidates")
+
     @property
     def report(self) -> ForecastReport:
         """The metrics and the verdict."""
@@ -85,34 +96,79 @@ def linear_forecast(
     label: Label = PAID_LABEL,
     features: Sequence[str] = presets.PRICE_AND_TRAFFIC,
     min_r2: float = presets.LINEAR_MIN_R2,
+    max_rmse: float | None = None,
+    tune: LinearGrid | None = None,
 ) -> Forecast:
-    """Fit least squares on the training side and predict whole counts for the test side."""
-    spark = history.sparkSession
+    """Fit least squares on the training side and predict whole counts for the test side.
+
+    With ``tune``, cross-validation within the training side chooses the features and the penalty.
+    """
+    spark, features = history.sparkSession, features_in(tune.feature_sets) if tune else features
     with publishing(spark, output) as draft:
-        rows = _rows_for_holdout(history, label, features, draft)
-        model = fit_least_squares(training_rows(rows), label.name, features)
-        model.save(spark, f"{draft}/model.json")
-        scored = model.score(held_out_rows(rows).select(*_keys(rows), label.name, *features))
-        _write_results(draft, history, label, scored, min_r2)
+        ads = ParsedHistory.of(history, label, features, rank_on_training=True)
+        training, test = training_rows(ads.rows), _test_ads(ads)
+        if tune:
+            scored = _score_with_winner(draft, test, tune, tune.search(training, label.name))
+        else:
+            model = fit_least_squares(training, label.name, features)
+            model.save(spark, f"{draft}/model.json")
+            scored = model.score(test)
+        _write_results(draft, ads, scored, label, min_r2, max_rmse)
     return Forecast(spark, output)
 
 
+def linear_forecast_per_metric(
+    history: DataFrame,
+    output: str,
+    metrics: Sequence[str] = TUNING_METRICS,
+    label: Label = PAID_LABEL,
+    grid: LinearGrid = LinearGrid(),
+    min_r2: float = presets.LINEAR_MIN_R2,
+    max_rmse: float | None = presets.MAX_RMSE,
+) -> dict[str, Forecast]:
+    """A tuned :func:`linear_forecast` in ``<output>/<metric>`` for each metric, from one search."""
+    spark = history.sparkSession
+    with publishing(spark, output) as draft:
+        ads = ParsedHistory.of(
+            history, label, features_in(grid.feature_sets), rank_on_training=True
+        )
+        costliest = replace(grid, metric="mae" if "mae" in metrics else "rmse")
+        candidates = costliest.search(training_rows(ads.rows), label.name)
+        for metric in metrics:
+            folder, choice = f"{draft}/{metric}", replace(grid, metric=metric)
+            scored = _score_with_winner(folder, _test_ads(ads), choice, candidates)
+            _write_results(folder, ads, scored, label, min_r2, max_rmse)
+    return {metric: Forecast(spark, f"{output}/{metric}") for metric in metrics}
+
+
 def forest_forecast(
     history: DataFrame,
     output: str,
     label: Label = PAID_COUNT_LABEL,
     features: Sequence[str] = presets.PRICE_AND_TRAFFIC,
     min_r2: float = presets.FOREST_MIN_R2,
+    max_rmse: float | None = None,
+    tune: ForestGrid | None = None,
     settings: ForestSettings | None = None,
 ) -> Forecast:
-    """Train a forest on the training side and predict the most probable count for the test side."""
-    spark = history.sparkSession
+    """Train a forest on the training side and predict the most probable count for the test side.
+
+    With ``tune``, cross-validation within the training side chooses the features, bins and trees.
+    """
+    spark, features = history.sparkSession, features_in(tune.feature_sets) if tune else features
     with publishing(spark, output) as draft:
-        rows = _rows_for_holdout(history, label, features, draft)
-        forest = fit_forest(training_rows(rows), label.name, features, settings)
+        ads = ParsedHistory.of(history, label, features, rank_on_training=True)
+        training, test = training_rows(ads.rows), _test_ads(ads)
+        if tune:
+            search = tune.search(training, label.name, settings)
+            tune.table(spark, search).coalesce(1).write.parquet(f"{draft}/candidates")
+            forest, (number, bins, _) = search.forest, search.best
+            score = search.scores[search.best][tune.metric]
+            test = _with_constants(test, feature_set=number, max_bins=bins, cv_score=score)
+        else:
+            forest = fit_forest(training, label.name, features, settings)
         forest.save(spark, f"{draft}/model")
-        scored = forest.score(held_out_rows(rows).select(*_keys(rows), label.name, *features))
-        _write_results(draft, history, label, scored, min_r2)
+        _write_results(draft, ads, forest.score(test), label, min_r2, max_rmse)
     return Forecast(spark, output)
 
 
@@ -120,29 +176,27 @@ def tuned_linear_forecast(
     history: DataFrame,
     output: str,
     label: Label = SPEND_LABEL,
-    feature_sets: FeatureSets = presets.SPEND_FEATURE_SETS,
-    penalties: Sequence[float] = presets.SPEND_PENALTIES,
-    folds: int = presets.SPEND_FOLDS,
+    grid: LinearGrid = SPEND_GRID,
     min_r2: float = presets.LINEAR_MIN_R2,
+    max_rmse: float | None = None,
+    explain: bool = False,
 ) -> Forecast:
     """Choose a ridge model by cross-validation, refit it on all rows and score the test side.
 
-    This makes the most of the data, but the model has seen the rows that it is scored on.
+    This makes the most of the data, but the model has seen the rows that it is scored on. With
+    ``explain``, each prediction stands beside its features and what each of them adds to it.
     """
-    spark = history.sparkSession
+    spark, features = history.sparkSession, features_in(grid.feature_sets)
     with publishing(spark, output) as draft:
-        features = features_in(feature_sets)
-        rows = model_rows(history, label, features, dictionaries=f"{draft}/categories")
-        best = best_candidate(grid_search(rows, label.name, feature_sets, folds, penalties))
-        best.model.save(spark, f"{draft}/model.json")
-        scored = best.model.score(held_out_rows(rows)).select(
-            *_keys(rows),
-            label.name,
-            F.lit(best.feature_set).alias("feature_set"),
-            F.lit(best.penalty).alias("penalty"),
-            "prediction",
-        )
-        _write_results(draft, history, label, scored, min_r2, seen_in_training=True)
+        ads = ParsedHistory.of(history, label, features)
+        best = _store_winner(spark, draft, grid, grid.search(ads.rows, label.name))
+        scored = best.model.score(_test_ads(ads))
+        if explain:
+            scored = _with_contributions(scored, ads.rows, best.model, features)
+        else:
+            chosen = _with_constants(scored, feature_set=best.feature_set, penalty=best.penalty)
+            scored = chosen.select(*ads.keys, label.name, "feature_set", "penalty", "prediction")
+        _write_results(draft, ads, scored, label, min_r2, max_rmse, seen_in_training=True)
     return Forecast(spark, output)
 
 
@@ -170,27 +224,56 @@ def presplit_forecast(spark: SparkSession, train: str, test: str, output: str) -
     )
 
 
-def _rows_for_holdout(
-    history: DataFrame, label: Label, features: Sequence[str], folder: str
+def _test_ads(ads: ParsedHistory) -> DataFrame:
+    return held_out_rows(ads.rows).drop("draw", "side")
+
+
+def _with_constants(rows: DataFrame, **values: float) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+def _store_winner(
+    spark: SparkSession, folder: str, grid: LinearGrid, candidates: Sequence[LinearCandidate]
+) -> LinearCandidate:
+    best = grid.best(candidates)
+    best.model.save(spark, f"{folder}/model.json")
+    grid.table(spark, candidates).coalesce(1).write.parquet(f"{folder}/candidates")
+    return best
+
+
+def _score_with_winner(
+    folder: str, rows: DataFrame, grid: LinearGrid, candidates: Sequence[LinearCandidate]
 ) -> DataFrame:
-    dictionaries = f"{folder}/categories"
-    return model_rows(history, label, features, rank_on_training=True, dictionaries=dictionaries)
+    best = _store_winner(rows.sparkSession, folder, grid, candidates)
+    chosen = _with_constants(rows, feature_set=best.feature_set, cv_score=best.scores[grid.metric])
+    return best.model.score(chosen)
 
 
-def _keys(rows: DataFrame) -> list[str]:
-    return [name for name in JOB if name in rows.columns]
+def _with_contributions(
+    scored: DataFrame, fitted_on: DataFrame, model: LinearModel, features: Sequence[str]
+) -> DataFrame:
+    """Add the mean label, ``baseline``, and each ``from_<feature>``; they sum to the raw value."""
+    *means, baseline = moments_of(fitted_on, [*features, model.label]).mean.tolist()
+    parts = {
+        f"from_{name}": (F.col(name) - mean) * slope if slope else F.lit(0.0)
+        for name, mean in zip(features, means, strict=True)
+        for slope in [model.coefficients.get(name)]
+    }
+    return _with_constants(scored, baseline=baseline).withColumns(parts)
 
 
 def _write_results(
     folder: str,
-    history: DataFrame,
-    label: Label,
+    ads: ParsedHistory,
     scored: DataFrame,
+    label: Label,
     min_r2: float,
+    max_rmse: float | None,
     seen_in_training: bool = False,
 ) -> None:
-    rejected_rows = store(label.unusable(history), f"{folder}/rejected").count()
-    write_predictions(folder, scored, label.name, min_r2, rejected_rows, seen_in_training)
+    ads.save_dictionaries(folder)
+    rejected_rows = store(ads.rejected, f"{folder}/rejected").count()
+    write_predictions(folder, scored, label.name, min_r2, max_rmse, rejected_rows, seen_in_training)
 
 
 def write_predictions(
@@ -198,16 +281,21 @@ def write_predictions(
     scored: DataFrame,
     label: str,
     min_r2: float,
+    max_rmse: float | None = None,
     rejected_rows: int = 0,
     seen_in_training: bool = False,
 ) -> None:
     """Store scored rows in a forecast's folder, then measure them and write the report."""
     metrics = regression_metrics(store(scored, f"{folder}/predictions"), label)
-    measured = metrics.select("row_count", "rmse", "r2", passes("r2", min_r2).alias("passed"))
+    bounds = {"r2": min_r2} | ({} if max_rmse is None else {"rmse": max_rmse})
+    verdicts = (passes(metric, bound).alias(f"{metric}_passed") for metric, bound in bounds.items())
+    measured = metrics.select("row_count", "rmse", "r2", *verdicts).first().asDict()
     report = ForecastReport(
-        **measured.first().asDict(),
+        **measured,
         rejected_rows=rejected_rows,
         min_r2=min_r2,
+        max_rmse=max_rmse,
+        passed=all(measured[f"{metric}_passed"] for metric in bounds),
         seen_in_training=seen_in_training,
     )
     write_json(scored.sparkSession, f"{folder}/report.json", asdict(report))

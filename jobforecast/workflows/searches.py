@@ -1,7 +1,7 @@
 """Searches that cross-validate candidates on a history of text and store the refitted winner.
 
-Each returns one row per candidate, of which exactly one ``is_best``. The output folder holds the
-winner's model, and in ``categories`` the dictionaries that its inputs are encoded with.
+Each returns one row per candidate, of which exactly one ``is_best`` by the chosen metric: ``rmse``,
+``mae`` or ``r2``. The output folder holds the winner as a ``StoredModel``.
 """
 
 from collections.abc import Sequence
@@ -11,114 +11,79 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from jobforecast.models import presets
-from jobforecast.models.forest import (
-    ForestCandidate,
-    ForestSettings,
-    cross_validate_forests,
-    fit_forest,
-)
 from jobforecast.models.glm import FAMILIES, LINKS, GlmSpec, cross_validate_glms, fit_glms
-from jobforecast.models.tuning import best_candidate, grid_search, lowest
+from jobforecast.models.metrics import TUNING_METRICS, best_by
+from jobforecast.models.tuning import ForestGrid, LinearGrid, score_table
 from jobforecast.operators.cleaning import PAID_COUNT_LABEL, PAID_LABEL, Label
-from jobforecast.operators.features import FeatureSets, features_in, model_rows
+from jobforecast.operators.features import ParsedHistory, features_in, model_rows
 from jobforecast.sources.folders import publishing
-from jobforecast.sources.tables import small_table
+
+_GLM_POINT = """feature_set int, family string, link string, penalty double, max_iter int,
+    fitted_rows long, left_out_rows long"""
 
 
 def search_linear(
-    history: DataFrame,
-    output: str,
-    label: Label = PAID_LABEL,
-    feature_sets: FeatureSets = presets.LINEAR_FEATURE_SETS,
-    penalties: Sequence[float] = (0.0,),
-    folds: int = presets.LINEAR_FOLDS,
-    metric: str = "rmse",
+    history: DataFrame, output: str, label: Label = PAID_LABEL, grid: LinearGrid = LinearGrid()
 ) -> DataFrame:
-    """Search feature sets and ridge penalties for the lowest ``rmse`` or the highest ``r2``."""
+    """Search feature sets and ridge penalties."""
     spark = history.sparkSession
     with publishing(spark, output) as draft:
-        features = features_in(feature_sets)
+        features = features_in(grid.feature_sets)
         rows = model_rows(history, label, features, dictionaries=f"{draft}/categories")
-        candidates = grid_search(rows, label.name, feature_sets, folds, penalties)
-        best = best_candidate(candidates, metric)
-        best.model.save(spark, f"{draft}/model.json")
-    return small_table(
-        spark,
-        [(c.feature_set, c.penalty, c.mean_rmse, c.mean_r2, c is best) for c in candidates],
-        "feature_set int, penalty double, mean_rmse double, mean_r2 double, is_best boolean",
-    )
+        candidates = grid.search(rows, label.name)
+        grid.best(candidates).model.save(spark, f"{draft}/model.json")
+    return grid.table(spark, candidates)
 
 
 def search_glms(
     history: DataFrame,
     output: str,
     label: Label = PAID_LABEL,
-    feature_sets: FeatureSets = presets.LINEAR_FEATURE_SETS,
-    penalties: Sequence[float] = presets.LINEAR_PENALTIES,
+    grid: LinearGrid = LinearGrid(penalties=presets.LINEAR_PENALTIES),
     iteration_limits: Sequence[int] = presets.GLM_ITERATION_LIMITS,
-    folds: int = presets.LINEAR_FOLDS,
 ) -> DataFrame:
-    """Search feature sets, families, links, penalties and iteration limits for the lowest RMSE.
+    """Search the grid's feature sets and penalties with every family, link and iteration limit.
 
-    All candidates use the rows with a positive label. A lower limit is an earlier point of the
-    same fit, so the whole grid takes only as many passes as its highest limit.
+    A family learns from the ``fitted_rows``, whose labels it allows, and not from the
+    ``left_out_rows``. All candidates are scored on the same whole folds. A lower limit is an
+    earlier point of the same fit, so the grid takes only as many passes as its highest limit.
     """
     spark = history.sparkSession
-    grid = {
-        (number, *settings): GlmSpec(tuple(feature_sets[number]), *settings)
-        for number, *settings in product(feature_sets, FAMILIES, LINKS, penalties)
+    specs = {
+        (number, *settings): GlmSpec(tuple(grid.feature_sets[number]), *settings)
+        for number, *settings in product(grid.feature_sets, FAMILIES, LINKS, grid.penalties)
     }
     with publishing(spark, output) as draft:
-        positive, features = history.where(label.value() > 0), features_in(feature_sets)
-        rows = model_rows(positive, label, features, dictionaries=f"{draft}/categories")
+        features = features_in(grid.feature_sets)
+        rows = model_rows(history, label, features, dictionaries=f"{draft}/categories")
         options = {"max_iterations": max(iteration_limits), "newton": False}
-        fits = cross_validate_glms(rows, label.name, list(grid.values()), folds, **options)
-        scores = {
-            (*point, limit): fmean(fit.after(limit).held_out_rmse for fit in fits[spec])
-            for (point, spec), limit in product(grid.items(), iteration_limits)
-        }
-        best = lowest(scores)
-        spec, limit = grid[best[:-1]], best[-1]
-        (refit,) = fit_glms(rows, label.name, [spec], max_iterations=limit, newton=False)
+        fits = cross_validate_glms(rows, label.name, list(specs.values()), grid.folds, **options)
+        scores = {}
+        for (point, spec), limit in product(specs.items(), iteration_limits):
+            # Each row is a training row of all folds but its own.
+            fitted = sum(fit.row_count for fit in fits[spec]) // (grid.folds - 1)
+            left_out = sum(fit.left_out for fit in fits[spec]) // (grid.folds - 1)
+            scores[*point, limit, fitted, left_out] = {
+                metric: fmean(fit.after(limit).held_out[metric] for fit in fits[spec])
+                for metric in TUNING_METRICS
+            }
+        *point, limit, _, _ = best_by(grid.metric, scores)
+        (refit,) = fit_glms(rows, label.name, [specs[*point]], max_iterations=limit, newton=False)
         refit.final.model.save(spark, f"{draft}/model.json")
-    return small_table(
-        spark,
-        [(*candidate, error, candidate == best) for candidate, error in scores.items()],
-        "feature_set int, family string, link string, penalty double, max_iter int, "
-        "mean_rmse double, is_best boolean",
-    )
+    return score_table(spark, scores, _GLM_POINT, grid.metric)
 
 
 def search_forests(
     history: DataFrame,
     output: str,
     label: Label = PAID_COUNT_LABEL,
-    feature_sets: FeatureSets = presets.FOREST_FEATURE_SETS,
-    bin_counts: Sequence[int] = presets.FOREST_BIN_COUNTS,
-    sizes: Sequence[int] = (ForestSettings.num_trees,),
-    folds: int = presets.FOREST_FOLDS,
+    grid: ForestGrid = ForestGrid(),
 ) -> DataFrame:
-    """Search feature sets, bin counts and numbers of trees for the lowest RMSE.
-
-    Ties go to the lowest set, then the fewest bins, then the fewest trees.
-    """
+    """Search feature sets, bin counts and numbers of trees."""
     spark = history.sparkSession
-    grid = {
-        (number, bins, size): ForestCandidate(
-            tuple(feature_sets[number]), ForestSettings(num_trees=size, max_bins=bins)
-        )
-        for number, bins, size in sorted(product(feature_sets, bin_counts, sizes))
-    }
     with publishing(spark, output) as draft:
-        features = features_in(feature_sets)
-        rows = model_rows(history, label, features, dictionaries=f"{draft}/categories")
-        errors = cross_validate_forests(rows, label.name, list(grid.values()), folds)
-        scores = dict(zip(grid, errors, strict=True))
-        best = lowest(scores)
-        winner = fit_forest(rows, label.name, grid[best].features, grid[best].settings)
-        winner.save(spark, f"{draft}/model")
-    return small_table(
-        spark,
-        [(*point, error, point == best) for point, error in scores.items()],
-        "feature_set int, max_bins int, num_trees int, mean_rmse double, is_best boolean",
-    )
+        ads = ParsedHistory.of(history, label, features_in(grid.feature_sets))
+        search = grid.search(ads.rows, label.name)
+        search.forest.save(spark, f"{draft}/model")
+        ads.save_dictionaries(draft)
+    return grid.table(spark, search)

@@ -96,6 +96,10 @@ def rmse(model: pd.Series, ads: pd.DataFrame) -> float:
     return math.sqrt(((predict(model, ads) - ads.y) ** 2).mean())
 
 
+def mae(model: pd.Series, ads: pd.DataFrame) -> float:
+    return (predict(model, ads) - ads.y).abs().mean()
+
+
 def r2(model: pd.Series, ads: pd.DataFrame) -> float:
     return 1 - rmse(model, ads) ** 2 / ads.y.var(ddof=0)
 

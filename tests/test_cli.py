@@ -46,7 +46,7 @@ def test_from_raw_tables_to_scored_jobs(spark, run, tmp_path):
     raw = events + " --records {data}/job_records.parquet"
     assert run(f"extract paid {raw} --output {{tmp}}/paid") == 0
     assert run(f"merge 1 {raw} --output {{tmp}}/store") == 0
-    extracted = read_input(spark, f"{tmp_path}/paid").count()
+    extracted = read_input(spark, f"{tmp_path}/paid", multiline=True).count()
     assert JobFeatureStore(spark, f"{tmp_path}/store").read().count() == extracted
 
     assert run("search-linear --history {tmp}/paid --output {tmp}/best --metric r2") == 0
@@ -54,6 +54,16 @@ def test_from_raw_tables_to_scored_jobs(spark, run, tmp_path):
     assert run(f"score {events} --model {{tmp}}/forecast/model.json --output {{tmp}}/scored") == 0
     assert not read_input(spark, f"{tmp_path}/scored").where("prediction > 0").isEmpty()
 
+    paid = "{tmp}/paid --multiline"
+    assert run(f"forecast linear --history {paid} --output {{tmp}}/t --tune mae --max-rmse 0") == 3
+    for model in ("best", "t"):
+        assert run(
+            f"predict --rows {paid} --model {{tmp}}/{model} --output {{tmp}}/by_{model}"
+        ) == 0
+        assert read_input(spark, f"{tmp_path}/by_{model}").dropna(
+            subset="prediction"
+        ).count() == extracted
+
 
 def test_stream_catches_up_and_stops(run, messy_dir, tmp_path):
     shutil.copytree(f"{messy_dir}/job_records.parquet", tmp_path / "in")

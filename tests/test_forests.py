@@ -2,14 +2,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobforecast.models import forest as forest_module
-from jobforecast.models.forest import CountForest, ForestSettings, fit_forest
+from jobforecast.models.forest import CountForest, ForestSettings, TrainingSet, fit_forest
+from jobforecast.models.tuning import ForestGrid
 from jobforecast.operators.categories import CategoryIndex
 from jobforecast.operators.features import assemble_features
 from jobforecast.operators.layout import canonical_layout
 from jobforecast.plans import forests
-from jobforecast.sources.tables import small_table
-from jobforecast.workflows.forecasts import Forecast
+from jobforecast.sources.tables import load_table, small_table
+from jobforecast.workflows.forecasts import Forecast, forest_forecast
 from tests import brute_force as plain
 from tests.support import assert_same_rows, multiset, sample_dir
 
@@ -72,30 +72,50 @@ def test_single_class(spark):
     assert forest.importances() == {"visits": 1}
 
 
-def test_labels_that_cannot_be_classes_are_refused(spark, noisy_ads, monkeypatch):
+def test_no_training_rows_are_refused(noisy_ads):
     with pytest.raises(ValueError, match="at least one training row"):
         fit_forest(noisy_ads.limit(0), "y", ["visits"])
-    monkeypatch.setattr(forest_module, "MAX_CLASSES", 5)
-    with pytest.raises(ValueError, match="distinct values"):
-        fit_forest(noisy_ads, "y", ["visits"])
 
 
-@pytest.mark.parametrize("training_rows", [200, 30])
-def test_category_with_more_values_than_bins_or_rows(spark, training_rows):
-    rows = small_table(spark, [(f"S{n % 50}", n % 2) for n in range(200)], "state string, y double")
-    encoded = CategoryIndex.fit(rows, ["state"]).encode(rows)
-    forest = fit_forest(encoded.limit(training_rows), "y", ["state"], SMALL_FOREST)
-    assert {row.prediction for row in forest.score(encoded).collect()} == {0, 1}
-
-
-def test_bins_do_not_grow_with_an_endless_category(spark, monkeypatch):
-    monkeypatch.setattr(forest_module, "MAX_CATEGORY_BINS", 40)
-    ads = [(f"rare {n}", 0) if n % 2 else ("common", 9) for n in range(200)]
-    rows = small_table(spark, ads, "state string, y double")
-    encoded = CategoryIndex.fit(rows, ["state"]).encode(rows)
-    forest = fit_forest(encoded, "y", ["state"], SMALL_FOREST)
-    assert forest.model.getMaxBins() == SMALL_FOREST.max_bins
-    assert all(row.prediction == row.y for row in forest.score(encoded).collect())
+@pytest.mark.parametrize("classes", [9_998, 10_002])
+def test_any_number_of_counts_are_classes(spark, classes):
+    rows = spark.range(classes).selectExpr("double(id % 2) AS visits", "double(id) AS y")
+    forest = fit_forest(rows, "y", ["visits"], ForestSettings(num_trees=1, max_depth=1))
+    assert forest.model.numClasses == classes
+    assert forest.score(rows).where("prediction % 2 != visits").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("values", "trained_on"), [(50, 50), (50, 12), (9_998, 9_998), (10_002, 10_002), (10_002, 40)]
+)
+def test_a_category_is_split_by_value_whatever_its_size(spark, values, trained_on):
+    # The label alternates with the rank, so one split on the rank as a number could not find it.
+    columns = ["format_string('S%05d', id) AS state", "double(3 + id % 2) AS y"]
+    rows = spark.range(values).selectExpr(*columns)
+    training = CategoryIndex.fit(rows, ["state"]).encode(rows).where(F.col("state") < trained_on)
+    forest = fit_forest(training, "y", ["state"], ForestSettings(1, max_depth=1, max_bins=32))
+    assert forest.model.getMaxBins() == values + 1
+    # Both leaves are pure. Values that bagging left out of the tree may fall into either.
+    assert {row.expected for row in forest.score_ranges(training).collect()} == {3, 4}
+    assert "feature 0 in {" in forest.model.toDebugString
+
+
+def test_a_tuned_forecast_reads_its_history_once(spark, messy_dir, tmp_path):
+    history, passes = load_table(
+        spark, messy_dir, "paid_history"
+    ), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    grid = ForestGrid({1: ("cpa",), 2: ("visits", "state")}, [32], [3], folds=2, metric="r2")
+    forecast = forest_forecast(
+        history.mapInArrow(counting, history.schema), f"{tmp_path}/out", tune=grid
+    )
+    assert passes.value == history.count()
+    assert forecast.candidates.where("is_best").first().feature_set == 2
 
 
 def test_forest_does_not_depend_on_row_order_or_partitions(noisy_ads):
@@ -152,9 +172,30 @@ def test_grid_search_finds_price_and_traffic_and_refits_them(spark, messy_dir, t
     assert list(CountForest.load(spark, f"{tmp_path}/out/model").features) == ["cpa", "visits"]
 
 
-def test_size_search(spark, messy_dir):
+def test_tuned_forecast_chooses_by_absolute_error(spark, messy_dir, tmp_path):
+    found = forests.tuned_forest_forecast(spark, messy_dir, f"{tmp_path}/out").toPandas()
+    forecast, ads = Forecast(spark, f"{tmp_path}/out"), counted_ads(messy_dir)
+    candidates, median = forecast.candidates.toPandas(), ads[ads.train].y.median()
+    assert (len(candidates), len(found)) == (18, sum(~ads.train))
+    assert set(zip(found.feature_set, found.cv_mae, strict=True)) == {
+        (1, candidates.mean_mae.min())
+    }
+    errors = found.applications - found.prediction, found.applications - median
+    assert errors[0].abs().mean() < 0.65 * errors[1].abs().mean()
+    assert forecast.report.rmse_passed == (forecast.report.rmse < 4)
+
+
+def test_size_search(spark, messy_dir, monkeypatch):
+    trained, train = [], TrainingSet.train
+
+    def recording(*arguments):
+        trained.append(forest := train(*arguments))
+        return forest
+
+    monkeypatch.setattr(TrainingSet, "train", recording)
     sizes = forests.forest_size_search(spark, messy_dir).toPandas()
     assert list(sizes.num_trees) == [18, 19, 20]
+    assert sorted(len(forest.model.trees) for forest in trained[:9]) == sorted([18, 19, 20] * 3)
     assert list(sizes[sizes.is_best].index) == [sizes.mean_rmse.idxmin()]
     assert sizes.mean_rmse.between(0.1, 0.75 * counted_ads(messy_dir).y.std()).all()
 
@@ -169,3 +210,9 @@ def test_model_comparison(spark, data_dir):
         assert found[model] == pytest.approx((len(test), rmse, r2(test.y, prediction)))
     assert found["forest"][0] == len(test)
     assert found["forest"][2] > 0.7
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_the_forest_meets_its_bound_at_other_sizes(spark, scale):
+    scores = forests.model_comparison(spark, sample_dir(scale))
+    assert scores.where("model = 'forest'").first().r2 > 0.7

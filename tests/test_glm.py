@@ -1,18 +1,18 @@
-import logging
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from jobforecast.models.glm import FAMILIES, LINKS, GlmSpec, fit_glms, warn_if_unconverged
 from jobforecast.models.linear import LinearModel
+from jobforecast.models.tuning import LinearGrid
 from jobforecast.operators.cleaning import Label, complete_rows
 from jobforecast.operators.features import assemble_features
 from jobforecast.plans import families
+from jobforecast.sources.folders import read_json
 from jobforecast.sources.tables import load_table, small_table
 from jobforecast.workflows.searches import search_glms
 from tests import brute_force as plain
@@ -55,16 +55,15 @@ def positive_ads(data_dir):
     return plain.history(data_dir, "paid_history", complete=BASE).query("y > 0")
 
 
-def test_each_family_reaches_its_least_deviance(spark, data_dir, caplog):
+def test_each_family_reaches_its_least_deviance(spark, data_dir, tmp_path):
     ads, expected = positive_ads(data_dir), []
     for family, link in product(FAMILIES, LINKS):
         model = best_fit(family, link, ads)
         expected.append((family, link, *model, deviance(family, ads.y, means(link, model, ads))))
-    with caplog.at_level(logging.INFO, "jobforecast"):
-        assert_same_rows(families.fit_glm_family(spark, data_dir), expected, tolerance=1e-7)
+    assert_same_rows(families.fit_glm_family(spark, data_dir, f"{tmp_path}/out"), expected, 1e-7)
     left_out = load_table(spark, data_dir, "paid_history").count() - len(ads)
-    assert f"left out {left_out} rows" in caplog.text
-    assert "did not converge" not in caplog.text
+    report = read_json(spark, f"{tmp_path}/out/report.json")
+    assert report == {"fitted_rows": len(ads), "left_out_rows": left_out, "unconverged": []}
 
 
 def test_family_comparison(spark, data_dir):
@@ -124,16 +123,30 @@ def test_unconverged_fit_is_reported(spark, curved_ads, caplog):
     assert "did not converge in 1 iterations" in caplog.text
 
 
-def test_zero_label_is_refused(spark):
-    rows = small_table(spark, [(1, 2, 3), (2, 1, 0)], "cpa double, visits double, y double")
-    with pytest.raises(PySparkException, match="must be positive"):
-        fit_glms(rows, "y", [GlmSpec(BASE, "gamma", "log")])
+def test_each_family_fits_the_labels_that_it_allows_and_counts_the_others(spark):
+    rows = small_table(spark, [(1, y) for y in (-2, 0, 0, 3, 9)], "cpa double, y double")
+    expected = {"gaussian": (5, 0, 2.0), "poisson": (4, 1, 3.0), "gamma": (2, 3, 6.0)}
+    for fit in fit_glms(rows, "y", [GlmSpec(("cpa",), *pair) for pair in product(FAMILIES, LINKS)]):
+        mean = rows.select(fit.final.model.value()).first()[0]
+        assert (fit.row_count, fit.left_out, mean) == pytest.approx(expected[fit.spec.family])
 
 
-def test_search_finds_and_stores_an_exponential_law(spark, tmp_path):
+def test_poisson_fit_with_zero_labels_equals_mllib(spark, curved_ads):
+    rows = spark.createDataFrame(curved_ads.assign(y=curved_ads.y - 1))
+    (fit,) = fit_glms(rows, "y", [GlmSpec(BASE, "poisson", "log")])
+    poisson = GeneralizedLinearRegression(labelCol="y", family="poisson", tol=1e-12)
+    expected, found = poisson.fit(assemble_features(rows, BASE, "features")), fit.final.model
+    terms = [found.intercept, *found.coefficients.values()]
+    assert terms == pytest.approx([expected.intercept, *expected.coefficients])
+    assert fit.final.deviance == pytest.approx(expected.summary.deviance)
+
+
+@pytest.mark.parametrize("metric", ["rmse", "mae", "r2"])
+def test_search_finds_and_stores_an_exponential_law(spark, tmp_path, metric):
     ads = [(f"J{n}", "C", n / 20, float(np.exp(1 + n / 40))) for n in range(100)]
     history = small_table(spark, ads, "jobid string, clientid string, spend double, y double")
-    scores = search_glms(history, f"{tmp_path}/out", Label("y"), {1: ("spend",)}, [0.0, 0.5])
+    grid = LinearGrid({1: ("spend",)}, [0.0, 0.5], metric=metric)
+    scores = search_glms(history, f"{tmp_path}/out", Label("y"), grid)
     assert scores.where("is_best").select("link", "penalty").collect() == [("log", 0.0)]
     stored = LinearModel.load(spark, f"{tmp_path}/out/model.json")
     assert_same_rows(history.select(stored.value()), history.select("y"), tolerance=1e-9)
@@ -146,7 +159,7 @@ def test_grid_covers_every_candidate_and_its_gaussian_part_is_ridge(spark, data_
     assert (grid.mean_rmse > 0).all()
     assert list(grid[grid.is_best].mean_rmse) == [grid.mean_rmse.min()]
 
-    ads = plain.ranked(plain.history(data_dir, "paid_history").query("y > 0"))
+    ads = plain.ranked(plain.history(data_dir, "paid_history"))
     ridge = plain.grid(ads, plain.LINEAR_SETS, plain.LINEAR_PENALTIES, 4)
     for row in grid.query("family == 'gaussian' and link == 'identity'").itertuples():
         assert row.mean_rmse == pytest.approx(ridge[row.feature_set, row.penalty])
@@ -155,8 +168,14 @@ def test_grid_covers_every_candidate_and_its_gaussian_part_is_ridge(spark, data_
 def test_spend_grid_uses_the_spend_models_sets_penalties_and_folds(spark, messy_dir):
     grid = families.spend_glm_grid_search(spark, messy_dir)
     assert grid.count() == 4 * 3 * 2 * 5 * 3
-    ads = plain.ranked(plain.history(messy_dir, "spend_history").query("y > 0"))
-    ridge = plain.grid(ads, plain.SPEND_SETS, plain.SPEND_PENALTIES, 3)
+    ads = plain.ranked(plain.history(messy_dir, "spend_history"))
     gaussian = grid.where("family = 'gaussian' AND link = 'identity' AND max_iter = 1")
-    expected = [(*candidate, error) for candidate, error in ridge.items()]
-    assert_same_rows(gaussian.select("feature_set", "penalty", "mean_rmse"), expected, 1e-8)
+    for name in ("rmse", "mae", "r2"):
+        ridge = plain.grid(ads, plain.SPEND_SETS, plain.SPEND_PENALTIES, 3, getattr(plain, name))
+        expected = [(*candidate, score) for candidate, score in ridge.items()]
+        assert_same_rows(gaussian.select("feature_set", "penalty", f"mean_{name}"), expected, 1e-8)
+
+    left_out = {"gaussian": 0, "poisson": sum(ads.y < 0), "gamma": sum(ads.y <= 0)}
+    counts = [(family, len(ads) - count, count) for family, count in left_out.items()]
+    assert_same_rows(grid.select("family", "fitted_rows", "left_out_rows").distinct(), counts)
+    assert left_out["gamma"] > left_out["poisson"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobforecast.models.linear import LinearModel, fit_least_squares, fit_per_group
 from jobforecast.models.metrics import quality_gate, regression_metrics
 from jobforecast.models.moments import moments_by, moments_of, pooled
-from jobforecast.models.tuning import best_candidate, cross_validate, grid_search
+from jobforecast.models.tuning import LinearGrid, cross_validate
 from jobforecast.operators.cleaning import PAID_LABEL
 from jobforecast.operators.features import assemble_features, model_rows
 from jobforecast.operators.splits import fold
@@ -47,8 +47,8 @@ def test_grid_search_equals_mllib_cross_validator(ads):
     )
     vectors = assemble_features(ads, FEATURES, "features")
     expected = validator.fit(vectors.withColumn("fold", fold(3)))
-    candidates = grid_search(ads, LABEL, {1: FEATURES}, 3, [0.0, 0.5])
-    assert [each.mean_rmse for each in candidates] == pytest.approx(expected.avgMetrics, rel=1e-9)
+    candidates = LinearGrid({1: FEATURES}, [0.0, 0.5], 3).search(ads, LABEL)
+    assert [c.scores["rmse"] for c in candidates] == pytest.approx(expected.avgMetrics, rel=1e-9)
 
 
 def test_empty_fold_still_has_its_row(ads):
@@ -59,9 +59,9 @@ def test_empty_fold_still_has_its_row(ads):
 
 def test_tied_candidates_go_to_the_lowest_set(ads):
     rows = ads.withColumn("flat", F.lit(0.1))
-    candidates = grid_search(rows, LABEL, {2: ("visits",), 1: ("visits", "flat")}, 3)
-    assert best_candidate(candidates, "rmse").feature_set == 1
-    assert best_candidate(candidates, "r2").feature_set == 1
+    for metric in ("rmse", "mae", "r2"):
+        grid = LinearGrid({2: ("visits",), 1: ("visits", "flat")}, folds=3, metric=metric)
+        assert grid.best(grid.search(rows, LABEL)).feature_set == 1
 
 
 def test_moments_of_groups_add_up_to_those_of_all_rows(ads):

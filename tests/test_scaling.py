@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobforecast.models.presets import SPEND_PENALTIES
-from jobforecast.models.tuning import grid_search
+from jobforecast.models.tuning import LinearGrid
 from jobforecast.operators.cleaning import SPEND_LABEL
 from jobforecast.operators.extraction import job_features
 from jobforecast.operators.features import model_rows
@@ -95,6 +95,6 @@ def test_whole_grid_search_is_one_aggregation(spark, messy_dir):
     rows = model_rows(load_table(spark, messy_dir, "spend_history"), SPEND_LABEL, sets[2])
     context = spark.sparkContext
     context.setJobGroup("grid", "counts the jobs of a search")
-    grid_search(rows, SPEND_LABEL.name, sets, 3, SPEND_PENALTIES)
+    LinearGrid(sets, SPEND_PENALTIES, 3).search(rows, SPEND_LABEL.name)
     context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("grid")) <= 2
