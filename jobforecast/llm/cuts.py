@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobforecast.llm.inputs import let
+from jobforecast.llm.joins import hashed
 
 _RANGES = "array<struct<start: int, end: int>>"
 
@@ -27,7 +28,7 @@ def cut_out(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Each document's ``remaining`` bytes, its ``removed`` runs, ``n_bytes`` and ``n_removed``."""
     removed = F.coalesce("removed", F.array().cast(_RANGES))
     n_removed = F.aggregate(removed, F.lit(0), lambda total, run: total + run["end"] - run["start"])
-    return docs.join(runs, "doc_id", "left").select(
+    return docs.join(hashed(runs), "doc_id", "left").select(
         "doc_id",
         _remaining(F.col("text"), F.col("removed")).alias("remaining"),
         removed.alias("removed"),
@@ -38,7 +39,7 @@ def cut_out(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def rewrite_texts(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``docs`` with all their columns, and with ``text`` cut at runs of whole characters."""
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(runs, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(hashed(runs), "doc_id", "left")
     text = _remaining(F.col("row.text"), F.col("removed")).cast("string")
     # Unpacked by a generator, so that a later filter on the text does not cut it a second time.
     return rows.select(F.inline_outer(F.array(F.col("row").withField("text", text))))

@@ -1,4 +1,4 @@
-"""A shuffle join in which any key may hold much of the large side."""
+"""Shuffle joins for keys that hold much of a table, and for rows that carry whole texts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,15 @@ MAX_HOT_KEYS = 100_000
 MIN_SHARE_ROWS = 128
 
 
+def hashed(narrow: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus and is about to be joined onto texts.
+
+    Each task hashes its share of it. The texts then need no sorting, and the table is not broadcast
+    on the strength of its compressed size, so the join has one plan at every size.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def key_sizes(rows: DataFrame, key: str) -> DataFrame:
     """Each ``key`` with its number of rows, ``size``."""
     return rows.groupBy(key).agg(F.count("*").alias("size"))

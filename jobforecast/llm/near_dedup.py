@@ -20,7 +20,7 @@ from jobforecast.llm import hyperminhash
 from jobforecast.llm.arrays import Batches, flat_bytes, matrix_as_binary, text_blocks
 from jobforecast.llm.components import connected_components, with_component
 from jobforecast.llm.inputs import one_row_per_id, texts
-from jobforecast.llm.joins import key_sizes, spread_join
+from jobforecast.llm.joins import hashed, key_sizes, spread_join
 from jobforecast.llm.prefix_filter import links_between_components
 from jobforecast.llm.shingles import Similarity
 from jobforecast.llm.words import mix
@@ -48,7 +48,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         worded = sketches.where(F.col("n_shingles") > 0)
         copies = _copies(work, worded)
         members = _bucket_members(work, worded.join(copies, "doc_id", "left_anti"), similarity)
-        involved = work.store(docs.join(members, "doc_id", "left_semi"))
+        involved = work.store(docs.join(hashed(members), "doc_id", "left_semi"))
 
         likely = _likely_pairs(work, members, sketches, similarity)
         verify = partial(_verify, similarity)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobforecast.llm.arrays import Batches, bounds_of, flat_bytes, ranges, whole_groups
 from jobforecast.llm.cuts import cut_out, merge_ranges
 from jobforecast.llm.inputs import estimated_bytes, let, one_row_per_id, texts
-from jobforecast.llm.joins import key_sizes, spread_join
+from jobforecast.llm.joins import hashed, key_sizes, spread_join
 from jobforecast.llm.suffix_arrays import Sampling
 from jobforecast.llm.suffix_index import SuffixIndex
 from jobforecast.llm.workspace import Workspace, shuffle_partitions, workspace
@@ -116,7 +116,7 @@ def _with_bytes(docs: DataFrame, matched: DataFrame, length: int) -> DataFrame:
         return F.transform("stretches", lambda stretch: read(text, stretch))
 
     filled = let(F.col("text").cast("binary"), read_all)
-    return docs.join(matched, "doc_id").select("doc_id", F.inline(filled))
+    return docs.join(hashed(matched), "doc_id").select("doc_id", F.inline(filled))
 
 
 def _firsts(ranges_of_bytes: DataFrame, *further_keys: str) -> DataFrame:
