@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforecast.llm.inputs import load_corpus, one_row_per_id
+from jobforecast.llm.joins import hashed
 from jobforecast.llm.near_dedup import near_duplicate_groups
 from jobforecast.llm.packing import packing_manifest
 from jobforecast.llm.quality import WORD, judge_quality
@@ -45,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rejected = verdicts.where(~F.col("kept")).select("doc_id")
+    rejected = hashed(verdicts.where(~F.col("kept")).select("doc_id"))
     return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
 
 
