@@ -21,7 +21,7 @@ _CLOSERS = list(b"\"')]")
 
 @dataclass(frozen=True)
 class SpanRule:
-    """The span from a sentence is the shortest run of ``sentences`` and ``min_words`` or more.
+    """A span is a run of at least ``sentences`` sentences and at least ``min_words`` words.
 
     The word minimum keeps runs of very short sentences, which recur by chance, from counting as
     copies. A run of fewer sentences is a span too once it has ``enough_words``, so that passages
@@ -36,6 +36,21 @@ class SpanRule:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
 
+    def spans(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first sentence, and the one after the last, of every span that needs a hash.
+
+        ``bounds`` count the words before each sentence. The shortest spans that start or end in
+        each sentence are enough, since they cover every longer span.
+        """
+        numbers, sizes = np.arange(len(bounds)), (self.min_words, self.enough_words)
+        ahead = [np.searchsorted(bounds, bounds + size) for size in sizes]
+        behind = [np.searchsorted(bounds, bounds - size, "right") - 1 for size in sizes[::-1]]
+        after = np.clip(numbers + self.sentences, *ahead)
+        before = np.clip(numbers - self.sentences, *behind)
+        starting, ending = after < len(bounds), (before >= 0) & (after[before] != numbers)
+        firsts = np.append(numbers[starting], before[ending])
+        return firsts, np.append(after[starting], numbers[ending])
+
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove every sentence that lies in a span which also stands earlier in the corpus.
@@ -91,14 +106,11 @@ def _hash_spans(rule: SpanRule, batches: Batches) -> Batches:
     for block in text_blocks(batches):
         words = split_words(block["text"])
         bounds, stops = _sentences(words)
-        text_bounds = np.searchsorted(bounds, words.bounds)
-        rows = row_numbers(np.diff(text_bounds))
-
-        shortest = np.searchsorted(bounds, bounds[:-1] + rule.min_words)
-        longest = np.searchsorted(bounds, bounds[:-1] + rule.enough_words)
-        after = np.clip(np.arange(len(rows)) + rule.sentences, shortest, longest)
-        first = np.flatnonzero(after <= text_bounds[rows + 1])
-        rows, lengths = rows[first], after[first] - first
+        rows = row_numbers(np.diff(np.searchsorted(bounds, words.bounds)))
+        first, after = rule.spans(bounds)
+        in_one_text = rows[first] == rows[after - 1]
+        first, lengths = first[in_one_text], (after - first)[in_one_text]
+        rows = rows[first]
 
         members = hash_rows(hash_words(words), np.diff(bounds))[ranges(first, lengths)]
         digests = np.column_stack([hash_rows(members, lengths, seed) for seed in (1, 2)])

@@ -21,19 +21,26 @@ def sentences_of(text: str) -> list[tuple[int, int, tuple[str, ...]]]:
     return sentences
 
 
-def cleaned_by_hand(texts: dict[int, str]) -> dict[int, str]:
+def is_span(sentences: tuple) -> bool:
+    n_words = sum(map(len, sentences))
+    return n_words >= 30 or (len(sentences) >= 3 and n_words >= 20)
+
+
+def is_shortest_span(sentences: tuple) -> bool:
+    return is_span(sentences) and not (is_span(sentences[1:]) and is_span(sentences[:-1]))
+
+
+def cleaned_by_hand(texts: dict[int, str], counts=is_shortest_span) -> dict[int, str]:
     seen, cleaned = set(), {}
     for doc_id, text in texts.items():
         sentences, removed = sentences_of(text), set()
         for first in range(len(sentences)):
-            for last in range(first, len(sentences)):
+            for last in range(first, min(first + 20, len(sentences))):
                 span = tuple(words for *_, words in sentences[first : last + 1])
-                n_words = sum(map(len, span))
-                if n_words >= 30 or (len(span) >= 3 and n_words >= 20):
+                if counts(span):
                     if span in seen:
                         removed.update(range(sentences[first][0], sentences[last][1]))
                     seen.add(span)
-                    break
         cleaned[doc_id] = "".join(char for n, char in enumerate(text) if n not in removed)
     return cleaned
 
@@ -69,7 +76,11 @@ def test_odd_rows_and_a_passage_in_a_third_of_all(spark, as_if_large):
 def test_the_sample_corpus(spark):
     rows = sample_rows("sf0.01")
     cleaned = remove_repeated_spans(documents(spark, rows)).select("doc_id", "text")
-    assert dict(tuples(cleaned)) == cleaned_by_hand(by_id(rows))
+    found = dict(tuples(cleaned))
+    assert found == cleaned_by_hand(by_id(rows))
+    # Longer spans would take no further word, only the line ends between two removed runs.
+    for doc_id, text in cleaned_by_hand(by_id(rows), is_span).items():
+        assert found[doc_id].split() == text.split()
 
 
 def test_other_columns_and_null_texts_pass_through(spark):
