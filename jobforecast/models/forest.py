@@ -190,7 +190,7 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Lay out and cache numeric rows whose label is a count. With ``folds`` they must be split.
 
-    The rows are read twice, so pass a stored table. The driver learns only the distinct labels,
+    The rows are read twice, so pass a stored table. All that is collected is the distinct labels,
     which the model holds anyway, and the size of each fold.
     """
     features = dict.fromkeys(name for each in candidates for name in each.features)

@@ -37,6 +37,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_root(spark), "jobforecast", f"{name}-{uuid.uuid4().hex}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to the catalog as to a reader."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)
