@@ -25,7 +25,7 @@ from jobforecast.llm.quantizer import SUBSPACE_DIMENSIONS, Quantizer, rescaled,
 from jobforecast.llm.workspace import Workspace, workspace
 from jobforecast.sources.tables import small_table
 
-# The index is fitted on the driver from vectors with at most so many components in all.
+# The index is fitted in one process from vectors with at most so many components in all.
 SAMPLE_VALUES = 1 << 21
 
 # One task compares about so many queries with about so many members of a list.

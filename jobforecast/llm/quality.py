@@ -1,7 +1,7 @@
 """Judging documents by rules that vote, weighted by accuracies learned without labels.
 
 Everything that touches a document is a Spark SQL expression. Only the tally of vote patterns, of
-which there are at most three to the power of the number of rules, reaches the driver.
+which there are at most three to the power of the number of rules, is collected.
 """
 
 import math

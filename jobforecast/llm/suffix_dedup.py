@@ -9,9 +9,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobforecast.llm.arrays import Batches, bounds_of, flat_bytes, ranges, whole_groups
+from jobforecast.llm.arrays import Batches, as_binary, bounds_of, flat_bytes, ranges, whole_groups
 from jobforecast.llm.cuts import cut_out, merge_ranges
-from jobforecast.llm.inputs import estimated_bytes, let, one_row_per_id, texts
+from jobforecast.llm.inputs import estimated_bytes, one_row_per_id, texts
 from jobforecast.llm.joins import hashed, key_sizes, spread_join
 from jobforecast.llm.suffix_arrays import Sampling
 from jobforecast.llm.suffix_index import SuffixIndex
@@ -21,6 +21,7 @@ from jobforecast.llm.workspace import Workspace, shuffle_partitions, workspace
 MAX_GROUP_STRETCHES = 2048
 
 _MIN_BUCKET_BYTES = 64 << 10
+_STRETCHES_PER_BATCH = 4096
 
 
 def remove_repeated_strings(docs: DataFrame, min_length: int = 100, batches: int = 4) -> DataFrame:
@@ -80,7 +81,9 @@ def _repeated_runs(
     task, unless they are too many: then each of their windows is aggregated by itself.
     """
     length, data = sampling.min_length, F.col("data")
-    stretches = work.store(_with_bytes(docs, matched, length))
+    schema = "doc_id long, start int, end int, lead int, data binary"
+    marked = docs.join(hashed(matched), "doc_id")
+    stretches = work.store(marked.mapInArrow(partial(_read_stretches, length), schema))
     distinct = work.store(_firsts(stretches, "lead"))
     copies = work.store(_others(stretches, distinct))
     work.release(stretches)
@@ -103,20 +106,24 @@ def _repeated_runs(
     return work.result(merge_ranges(copies.union(compared).union(crowded)))
 
 
-def _with_bytes(docs: DataFrame, matched: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``start``, ``end``, ``lead`` and ``data``, the bytes, of each matched stretch."""
-
-    def read(text: Column, stretch: Column) -> Column:
-        start, size = stretch["start"], stretch["windows"] + (length - 1)
-        data = F.substring(text, start + 1, size).alias("data")
-        end, lead = (start + size).alias("end"), stretch["lead"].alias("lead")
-        return F.struct(start.alias("start"), end, lead, data)
-
-    def read_all(text: Column) -> Column:
-        return F.transform("stretches", lambda stretch: read(text, stretch))
-
-    filled = let(F.col("text").cast("binary"), read_all)
-    return docs.join(hashed(matched), "doc_id").select("doc_id", F.inline(filled))
+def _read_stretches(length: int, batches: Batches) -> Batches:
+    """A row with the bytes of each stretch. They overlap, so they are read a few at a time."""
+    for batch in batches:
+        data, bounds = flat_bytes(batch["text"])
+        owners = batch["stretches"].value_parent_indices().to_numpy()
+        columns = [owners, *(field.to_numpy() for field in batch["stretches"].flatten().flatten())]
+        for first in range(0, len(owners), _STRETCHES_PER_BATCH):
+            rows, starts, windows, leads = (c[first:][:_STRETCHES_PER_BATCH] for c in columns)
+            sizes = windows + (length - 1)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "start": starts,
+                    "end": starts + sizes,
+                    "lead": leads,
+                    "data": as_binary(data[ranges(bounds[rows] + starts, sizes)], bounds_of(sizes)),
+                }
+            )
 
 
 def _firsts(ranges_of_bytes: DataFrame, *further_keys: str) -> DataFrame:

@@ -13,7 +13,14 @@ from jobforecast.llm.joins import spread_join
 from jobforecast.llm.suffix_arrays import STRETCH_COLUMNS, STRETCH_SCHEMA, TRUST_ORDER, Sampling
 from jobforecast.llm.workspace import FREE_SHUFFLES, shuffle_partitions, workspace
 from jobforecast.session import settings
-from jobforecast.sources.folders import OwnFolder, list_names, publishing, read_json, write_json
+from jobforecast.sources.folders import (
+    OwnFolder,
+    list_names,
+    publishing,
+    qualified,
+    read_json,
+    write_json,
+)
 from jobforecast.sources.tables import small_table
 
 
@@ -31,15 +38,15 @@ class SuffixIndex:
     """Level k is empty or holds the suffixes of 2**k batches, like the digits of a binary counter.
 
     A new batch meets only logarithmically many arrays, and a suffix is rewritten only that often.
-    The index lives in the folder ``path``, an absolute path or a URI. Opening an existing folder
-    continues it with the settings that it was made with. ``buckets`` bounds the number of tasks
-    that scan a level, and defaults to the session's shuffle partitions.
+    The index lives in the folder ``path``. Opening an existing folder continues it with the
+    settings that it was made with. ``buckets`` bounds the number of tasks that scan a level, and
+    defaults to the session's shuffle partitions.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, min_length: int = 100, buckets: int | None = None
     ):
-        self.spark, self.path = spark, path
+        self.spark, self.path = spark, qualified(spark, path)
         self._own_folders: dict[str, OwnFolder] = {}
         saved = [name for name in list_names(spark, path) if name.startswith("state-")]
         if saved:
