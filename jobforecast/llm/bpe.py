@@ -1,5 +1,6 @@
 """Encoding a corpus through a table of its distinct words, and decoding through one of pieces."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -8,11 +9,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from jobforecast.llm.arrays import (
     Batches,
+    as_binary,
     as_lists,
+    bounds_of,
     flat_bytes,
     flat_values,
     ranges,
@@ -22,21 +24,21 @@ from jobforecast.llm.arrays import (
 )
 from jobforecast.llm.inputs import one_row_per_id, unicode_texts
 from jobforecast.llm.joins import spread_join
-from jobforecast.llm.tokenizer import Encoder, piece_bytes, share_tokenizer
+from jobforecast.llm.tokenizer import Encoder, cut_words, piece_bytes, share_tokenizer
 from jobforecast.llm.workspace import workspace
+from jobforecast.sources.folders import materialize
 from jobforecast.sources.tables import small_table
 
-# A word is white space and what follows it, up to more white space or to a mark after letters. The
-# tokenizer splits at all those places too, whichever version of Unicode it knows.
-WORD = r"(?U)\s*+(?:\p{L}++(?=[ .,;:!?])|\S++)|\s++"
-
 # At most so many words of at most so many bytes are broadcast.
 COMMON_WORDS = 1 << 18
 COMMON_WORD_BYTES = 32
 
-_RARE = b"\x00"
+_TEXT_BLOCK_BYTES = 4 << 20
 _CODE_BLOCK_BYTES = 1 << 19
 
+# Decoding joins so many ids side by side, since a row costs far more than a lookup.
+_IDS_PER_ROW = 8
+
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id`` and the ``ids`` that the tokenizer gives each text, adding no special tokens.
@@ -49,80 +51,96 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     gives no rows. Rows without an id are left out, and of rows that share an id the one with the
     greatest text stands for all.
     """
-    spark = docs.sparkSession
-    definition = share_tokenizer(spark, tokenizer_path)
-    split = F.posexplode_outer(F.regexp_extract_all("text", F.lit(WORD), 0))
-    words = unicode_texts(one_row_per_id(docs)).select("doc_id", split.alias("position", "word"))
+    spark, docs = docs.sparkSession, unicode_texts(one_row_per_id(docs))
     with workspace(spark) as work:
-        table = work.store(word_table(words, definition))
-        common = _most_common(table)
-        numbered = ((word, _code(n)) for n, word in enumerate(common["word"].to_pylist(), 1))
-        codes = F.broadcast(small_table(spark, numbered, "word string, code binary"))
-
-        places = words.dropna(subset="word").join(codes, "word", "left_anti")
-        others = table.join(codes, "word", "left_anti")
+        table = work.store(word_table(docs, share_tokenizer(spark, tokenizer_path)))
+        common, others = _split_off_common(table)
+        places = docs.mapInArrow(
+            partial(_rare_places, common), "doc_id long, position int, word binary"
+        )
         found = work.store(spread_join(places, others, "word", sizes=others).drop("word", "size"))
         work.release(table)
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-        rare = work.result(found.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("rare")))
+        rare = work.result(
+            found.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("rare"))
+        )
 
-    code = F.when(F.col("word").isNotNull(), F.coalesce("code", F.lit(_RARE))).alias("code")
-    coded = words.join(codes, "word", "left").select("doc_id", code)
-    outlines = coded.mapInArrow(_join_codes, "doc_id long, codes binary")
-    common_ids = spark.sparkContext.broadcast(flat_values(common["ids"]))
+    outlines = docs.mapInArrow(partial(_outline, common), "doc_id long, codes binary")
     complete = outlines.join(rare, "doc_id", "left")
-    return complete.mapInArrow(partial(_expand, common_ids), "doc_id long, ids array<int>")
+    return complete.mapInArrow(partial(_expand, common), "doc_id long, ids array<int>")
 
 
-def word_table(words: DataFrame, definition: Broadcast) -> DataFrame:
-    """Each distinct ``word`` with its number of occurrences, ``size``, and its ``ids``."""
+def word_table(docs: DataFrame, definition: Broadcast) -> DataFrame:
+    """Each distinct ``word`` of non-null texts with its count, ``size``, and its ``ids``."""
+
+    def count_words(batches: Batches) -> Batches:
+        for block in text_blocks(batches, _TEXT_BLOCK_BYTES):
+            words, _ = cut_words(block["text"])
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "size"])
 
     def encode_words(batches: Batches) -> Batches:
         encoder = None
         for block in text_blocks(batches, column="word"):
             encoder = encoder or Encoder(definition.value)
-            ids = as_lists(*encoder.encode_words(block["word"].to_pylist()))
-            yield block.append_column("ids", ids)
+            words = block["word"].cast(pa.string()).to_pylist()
+            yield block.append_column("ids", as_lists(*encoder.encode_words(words)))
 
-    counted = words.dropna(subset="word").groupBy("word").agg(F.count("*").alias("size"))
-    return counted.mapInArrow(encode_words, "word string, size long, ids array<int>")
+    per_block = docs.select("text").mapInArrow(count_words, "word binary, size long")
+    counted = per_block.groupBy("word").agg(F.sum("size").alias("size"))
+    return counted.mapInArrow(encode_words, "word binary, size long, ids array<int>")
 
 
-def _most_common(table: DataFrame) -> pa.Table:
-    """Up to ``COMMON_WORDS`` short words, by falling frequency.
+def _split_off_common(table: DataFrame) -> tuple[Broadcast, DataFrame]:
+    """Up to ``COMMON_WORDS`` short words by falling frequency, broadcast, and the other rows.
 
     The cut is read from a histogram with eight levels per doubling, so at most 512 in all.
     """
+    is_short = F.octet_length("word") <= COMMON_WORD_BYTES
     level = F.floor(8 * F.log2("size"))
-    short = table.where(F.octet_length("word") <= COMMON_WORD_BYTES).withColumn("level", level)
     levels, room = [], COMMON_WORDS
-    for value, count in sorted(short.groupBy("level").count().collect(), reverse=True):
+    histogram = table.where(is_short).groupBy(level).count().collect()
+    for value, count in sorted(histogram, reverse=True):
         room -= count
         if room >= 0:
             levels.append(value)
-    common = short.where(F.col("level").isin(levels)).select("word", "size", "ids").toArrow()
-    return common.sort_by([("size", "descending"), ("word", "ascending")])
-
-
-def _code(number: int) -> bytes:
-    """Seven bits to a byte, lowest first; the high bit says that another byte follows."""
-    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _code(number >> 7)
-
-
-def _concatenated(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
-    return pc.binary_join(as_lists(parts.fill_null(b""), bounds), b"")
-
-
-def _join_codes(batches: Batches) -> Batches:
-    """A broadcast join moves no row, so a document's words still stand together and in order."""
-    for batch, bounds in whole_groups(batches, "doc_id"):
-        doc_ids = batch["doc_id"].take(bounds[:-1])
-        yield pa.record_batch({"doc_id": doc_ids, "codes": _concatenated(batch["code"], bounds)})
+    is_common = is_short & level.isin(levels)
+    common = table.where(is_common).toArrow().sort_by([("size", "descending")])
+    shared = table.sparkSession.sparkContext.broadcast(common.drop_columns("size").combine_chunks())
+    return shared, table.where(~is_common)
+
+
+def _numbered_words(
+    common: Broadcast, batches: Batches
+) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
+    """Per block: ids, flat words, their bounds, and each word's number from 1, or 0 if rare."""
+    for block in text_blocks(batches, _TEXT_BLOCK_BYTES):
+        words, bounds = cut_words(block["text"])
+        numbers = pc.index_in(words, value_set=common.value["word"]).fill_null(-1).to_numpy() + 1
+        yield block["doc_id"], words, bounds, numbers
+
+
+def _rare_places(common: Broadcast, batches: Batches) -> Batches:
+    for doc_ids, words, bounds, numbers in _numbered_words(common, batches):
+        rare = np.flatnonzero(numbers == 0)
+        rows = np.searchsorted(bounds, rare, "right") - 1
+        columns = [doc_ids.take(rows), (rare - bounds[rows]).astype(np.int32), words.take(rare)]
+        yield pa.record_batch(columns, ["doc_id", "position", "word"])
+
+
+def _outline(common: Broadcast, batches: Batches) -> Batches:
+    """Write the numbers seven bits to a byte, lowest first; a high bit says that more follow."""
+    for doc_ids, _, bounds, numbers in _numbered_words(common, batches):
+        widths = 1 + sum(numbers >= 1 << bits for bits in (7, 14, 21, 28))
+        rest = np.repeat(numbers, widths) >> 7 * ranges(0, widths)
+        data = (rest & 0x7F | (rest > 0x7F) << 7).astype(np.uint8)
+        yield pa.record_batch(
+            {"doc_id": doc_ids, "codes": as_binary(data, bounds_of(widths)[bounds])}
+        )
 
 
 def _expand(common: Broadcast, batches: Batches) -> Batches:
     """Put at each position the ids of the common word named there, or of the next rare word."""
-    common_ids, common_bounds = common.value
+    common_ids, common_bounds = flat_values(common.value["ids"])
     for block in text_blocks(batches, _CODE_BLOCK_BYTES, "codes"):
         data, doc_bounds = flat_bytes(block["codes"])
         code_bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
@@ -141,27 +159,29 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included.
 
     The ids are joined to the broadcast vocabulary, so nothing is shuffled. Bytes that are not
-    UTF-8 become U+FFFD, and unknown ids spell nothing. Null ids are dropped and a null list is
-    empty. Every input row gets a result, also a repeated one and one without a ``doc_id``.
+    UTF-8 become U+FFFD. Unknown and null ids spell nothing, and so does a null list. Every input
+    row gets a result, also a repeated one and one without a ``doc_id``.
     """
     spark = encoded.sparkSession
-    tokenizer = Tokenizer.from_str(share_tokenizer(spark, tokenizer_path).value)
-    pieces = small_table(spark, piece_bytes(tokenizer).items(), "id int, piece binary")
-    rows = encoded.select("doc_id", "ids").withColumn("row", F.monotonically_increasing_id())
-    token = F.explode_outer(F.col("ids").cast("array<int>")).alias("id")
-    tokens = rows.select("row", F.col("doc_id").cast("long"), token)
-    spelled = tokens.join(F.broadcast(pieces), "id", "left")
-    return spelled.mapInArrow(_join_pieces, "doc_id long, ids array<int>, text string")
-
-
-def _join_pieces(batches: Batches) -> Batches:
+    vocabulary = piece_bytes(share_tokenizer(spark, tokenizer_path).value)
+    pieces = materialize(small_table(spark, vocabulary.items(), "id int, piece binary").coalesce(1))
+
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    rows = rows.withColumn("at", F.explode(starts))
+    for n in range(_IDS_PER_ROW):
+        named = F.broadcast(pieces.toDF(f"id_{n}", f"piece_{n}"))
+        rows = rows.join(named, F.get("ids", F.col("at") + n) == F.col(f"id_{n}"), "left")
+    spelled = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(_IDS_PER_ROW)))
+    ids_once = F.when(F.col("at") == 0, F.col("ids")).alias("ids")
+    parts = rows.select("row", "doc_id", ids_once, spelled.alias("part"))
+    return parts.mapInArrow(_join_parts, "doc_id long, ids array<int>, text string")
+
+
+def _join_parts(batches: Batches) -> Batches:
+    """A broadcast join moves no row, so a document's parts still stand together and in order."""
     for batch, bounds in whole_groups(batches, "row"):
-        spelled = _concatenated(batch["piece"], bounds).to_pylist()
-        missing = pc.indices_nonzero(batch["id"].is_null()).to_numpy()
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(bounds[:-1]),
-                "ids": as_lists(batch["id"].drop_null(), bounds - np.searchsorted(missing, bounds)),
-                "text": pa.array([data.decode(errors="replace") for data in spelled], pa.string()),
-            }
-        )
+        spelled = pc.binary_join(as_lists(batch["part"], bounds), b"").to_pylist()
+        texts = pa.array([data.decode(errors="replace") for data in spelled], pa.string())
+        yield batch.select(["doc_id", "ids"]).take(bounds[:-1]).append_column("text", texts)

@@ -32,7 +32,7 @@ _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Read a tokenizer file on the driver, check it, and send its text to the executors.
+    """Read a tokenizer file locally, check it, and send its text to the executors.
 
     ``path`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
@@ -55,22 +55,22 @@ def _encodes_by_word(spec: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,;:!?]", token["content"])
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in spec["added_tokens"]
         )
     )
 
 
-def piece_bytes(tokenizer: Tokenizer) -> dict[int, bytes]:
+def piece_bytes(definition: str) -> dict[int, bytes]:
     """The bytes that each id stands for."""
     # Visible Latin-1 bytes are written as themselves, and the others in order from U+0100.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(0x100)) - set(visible))
     to_latin = {0x100 + number: byte for number, byte in enumerate(hidden)}
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    spec = json.loads(definition)
+    vocabulary = spec["model"]["vocab"]
     pieces = {n: piece.translate(to_latin).encode("latin-1") for piece, n in vocabulary.items()}
-    added = tokenizer.get_added_tokens_decoder()
-    return pieces | {n: token.content.encode() for n, token in added.items()}
+    return pieces | {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
 
 
 class Encoder:
@@ -80,7 +80,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        pieces = piece_bytes(self.tokenizer)
+        pieces = piece_bytes(definition)
         self.piece_lengths = np.zeros(max(pieces) + 1, np.int64)
         self.piece_lengths[list(pieces)] = list(map(len, pieces.values()))
         self._forget()
@@ -109,12 +109,11 @@ class Encoder:
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of whole texts, and their bounds."""
-        data, text_bounds = flat_bytes(texts)
-        cuts = _word_cuts(data, text_bounds)
-        words = as_binary(data, cuts).dictionary_encode()
-        slots = self._remember(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, bounds = take_rows(self._ids, self._bounds, slots[words.indices.to_numpy()])
-        return ids, bounds[np.searchsorted(cuts, text_bounds)]
+        words, word_bounds = cut_words(texts)
+        distinct = words.dictionary_encode()
+        slots = self._remember(distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids, bounds = take_rows(self._ids, self._bounds, slots[distinct.indices.to_numpy()])
+        return ids, bounds[word_bounds]
 
     def _remember(self, words: np.ndarray) -> np.ndarray:
         """Encode those of the distinct words that are new, and return the slots of all."""
@@ -130,11 +129,18 @@ class Encoder:
         return slots
 
 
-def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the places where white space surely follows other text."""
-    space = is_space(data)
-    places = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    doubtful = (data[places - 1] >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places[~doubtful]] = is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+def cut_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The flat words of texts, each with the white space before it, and their bounds.
+
+    Cuts are made where white space surely follows other text, and at a full stop or comma after a
+    Latin letter. The tokenizer splits there too, whichever version of Unicode it knows.
+    """
+    data, text_bounds = flat_bytes(texts)
+    space, is_cut = is_space(data), np.zeros(len(data) + 1, bool)
+    gaps = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    is_cut[gaps] = (data[gaps - 1] < 0x80) | ~np.isin(data[gaps - 2], _WIDE_SPACE_BYTES)
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_binary(data, cuts), np.searchsorted(cuts, text_bounds)
