@@ -11,9 +11,8 @@ _RANGES = "array<struct<start: int, end: int>>"
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """From rows of ``doc_id``, ``start`` and ``end``, each document's maximal runs, ``removed``."""
-    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opens_run = F.col("reach").isNull() | (F.col("start") > F.col("reach"))
 
     def at_openings(name: str) -> Column:

@@ -81,9 +81,8 @@ def score_documents(
         weights = fit_weights(events, order)
         work.release(events)
         scores = work.result(_scores(blocks, answers, training, weights))
-    return scores.withColumn(
-        "perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-    ), weights
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return scores.withColumn("perplexity", perplexity), weights
 
 
 def _estimates(
@@ -141,9 +140,8 @@ def fit_weights(events: DataFrame, order: int) -> np.ndarray:
         )
         weighted = events.join(F.broadcast(table), ["length", "level"])
         shares, before, likelihood = np.zeros_like(even), likelihood, 0.0
-        for length, level, logs, *expected in weighted.groupBy(
-            "length", "level"
-        ).agg(*sums).collect():
+        per_bucket = weighted.groupBy("length", "level").agg(*sums)
+        for length, level, logs, *expected in per_bucket.collect():
             shares[length, level] = expected
             likelihood += logs
         weights = (shares + even) / (shares + even).sum(axis=2, keepdims=True)

@@ -83,9 +83,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = small_table(spark, plan_packing(counts, capacity), _SLOTS)
 
     rank, each = F.col("_rank") - F.col("_first_rank"), F.col("_per_sequence")
-    fits = (F.col("length") == F.col("_length")) & (rank >= 0) & (
-        F.col("_rank") < F.col("_end_rank")
-    )
+    in_range = (rank >= 0) & (F.col("_rank") < F.col("_end_rank"))
+    fits = (F.col("length") == F.col("_length")) & in_range
     place = {
         "sequence_id": F.col("_first_sequence") + F.call_function("div", rank, each),
         "offset": F.col("_offset") + rank % each * F.col("length"),

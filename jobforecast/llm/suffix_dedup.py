@@ -147,9 +147,8 @@ def _compare(length: int, batches: Batches) -> Batches:
         batch = batch.filter(np.repeat(sizes > 1, sizes))
         data, bounds = flat_bytes(batch["data"])
         windows = np.diff(bounds) - (length - 1)
-        places, distances = ranges(bounds[:-1], windows), -ranges(
-            -batch["lead"].to_numpy(), windows
-        )
+        places = ranges(bounds[:-1], windows)
+        distances = -ranges(-batch["lead"].to_numpy(), windows)
         order = np.argsort(distances, kind="stable")
         repeated = np.zeros(len(data), bool)
         for low, high in pairwise(bounds_of(np.bincount(distances))):

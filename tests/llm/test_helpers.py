@@ -22,9 +22,8 @@ def test_a_hot_key_is_spread_and_every_row_is_joined(spark, as_if_large):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id, 1)) as key")
     table = spark.range(20_000).selectExpr("id as key", "-id as value")
     for how in ("inner", "left"):
-        assert multiset(spread_join(rows, table, "key", how)) == multiset(
-            rows.join(table, "key", how)
-        )
+        expected = multiset(rows.join(table, "key", how))
+        assert multiset(spread_join(rows, table, "key", how)) == expected
     tasks = spread_join(rows, table, "key", "left").groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in tuples(tasks)) < 6000
 

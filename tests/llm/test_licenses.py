@@ -23,9 +23,8 @@ def base_by_hand(doc_id, text) -> tuple:
         if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, labels = [start for start, _ in places], ",".join(sorted({n for _, n in places}))
-    return doc_id, len(words), len(starts), min(starts, default=None), max(
-        starts, default=None
-    ), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(starts), first, last, labels
 
 
 def fewest_edits(notice: str, text: str) -> int:
@@ -45,9 +44,8 @@ def test_base_phrases_in_odd_rows_and_the_sample_corpus(spark, tmp_path):
     rows = with_odd_rows(texts + [text for _, text in sample_rows("sf0.01")])
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     scanned = queries.license_scan(spark, str(tmp_path))
-    assert multiset(scanned.select(scanned.columns[:6])) == Counter(
-        base_by_hand(*row) for row in rows
-    )
+    expected = Counter(base_by_hand(*row) for row in rows)
+    assert multiset(scanned.select(scanned.columns[:6])) == expected
     for row in scanned.collect():
         assert set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
         assert 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)

@@ -56,9 +56,8 @@ def hard_cases() -> list[str]:
 
 def test_hard_cases_and_odd_rows(spark):
     rows = with_odd_rows(hard_cases())
-    assert sorted(
-        tuples(near_duplicate_groups(documents(spark, rows)))
-    ) == groups_by_hand(by_id(rows))
+    found = near_duplicate_groups(documents(spark, rows))
+    assert sorted(tuples(found)) == groups_by_hand(by_id(rows))
 
 
 def test_the_sketches_alone_group_the_sample_corpus(spark, monkeypatch):

@@ -96,9 +96,8 @@ def test_the_sample_corpus_is_packed_tightly_and_repeatably(spark):
     rows = sample_rows("sf0.01")
     manifest = queries.best_fit_packing(spark, sample_dir("sf0.01"))
     ids = {doc_id: [*library_ids(text), 2] for doc_id, text in rows}
-    for doc_id, start, length, crc in tuples(
-        manifest.select("doc_id", "start", "length", "ids_crc32")
-    ):
+    pieces = manifest.select("doc_id", "start", "length", "ids_crc32")
+    for doc_id, start, length, crc in tuples(pieces):
         assert crc == zlib.crc32(struct.pack(f"<{length}I", *ids[doc_id][start : start + length]))
     least = math.ceil(sum(map(len, ids.values())) / 1024)
     assert least <= manifest.select("sequence_id").distinct().count() <= 1.01 * least

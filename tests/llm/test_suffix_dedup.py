@@ -32,9 +32,8 @@ def cut_by_hand(texts: dict[int, str], length: int) -> list[tuple]:
 def test_odd_rows_copies_and_a_crowded_prefix(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "MAX_GROUP_STRETCHES", 40)
     rng = random.Random(20)
-    passage, line, digits = prose(rng, 40), prose(rng, 12), "".join(
-        rng.choices("0123456789", k=300)
-    )
+    passage, line = prose(rng, 40), prose(rng, 12)
+    digits = "".join(rng.choices("0123456789", k=300))
     texts = [f"{prose(rng, 20)} {rng.choice([passage, line])} {prose(rng, 20)}" for _ in range(300)]
     texts += [digits, f"<{digits[:99]}>", f"<{digits[100:200]}>", digits[200:] + digits[:100]]
     texts += [digits[:50], digits[50:110], "é" * 60 + "a", "è" + "é" * 55, *[passage] * 200]
@@ -59,9 +58,8 @@ def test_an_index_grows_across_runs_like_a_binary_counter(spark, tmp_path, monke
         index.add("batch 0", batch)
         sizes.append(index.level_sizes)
     assert sizes == [[1], [2], [1, 2], [4], [1, 4]]
-    assert sorted(tuples(remove_indexed(documents(spark, rows), index))) == cut_by_hand(
-        dict(rows), 17
-    )
+    found = remove_indexed(documents(spark, rows), index)
+    assert sorted(tuples(found)) == cut_by_hand(dict(rows), 17)
 
 
 def test_arrays_are_sorted_and_scanned_without_shuffle_or_sort(spark, tmp_path):
