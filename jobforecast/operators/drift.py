@@ -27,9 +27,8 @@ def feature_drift(
 
     both = side(history, True).union(side(current, False))
     both = materialize(both.toDF(*measures, *categories, "is_history"))
-    binned = _deciles(materialize(_counts(both, measures))).union(
-        _values(_counts(both, categories))
-    )
+    numbers, texts = materialize(_counts(both, measures)), _counts(both, categories)
+    binned = _deciles(numbers).union(_values(texts))
     bins = binned.groupBy("feature", "bin").agg(
         *(F.sum(name).alias(name) for name in ("history", "current", "outside"))
     )

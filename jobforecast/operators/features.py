@@ -73,15 +73,16 @@ class ParsedHistory:
 
     @classmethod
     def of(
-        cls, history: DataFrame, label: Label, features: Sequence[
-            str
-        ], rank_on_training: bool = False
+        cls,
+        history: DataFrame,
+        label: Label,
+        features: Sequence[str],
+        rank_on_training: bool = False,
     ) -> "ParsedHistory":
         """Store what the model needs of ``history`` in one scan, and learn the dictionaries."""
         require_columns(history, [label.name, *features])
-        keys, categories = [
-            name for name in JOB if name in history.columns
-        ], categories_in(features)
+        keys = [name for name in JOB if name in history.columns]
+        categories = categories_in(features)
         measures = [name for name in features if name not in categories]
         labelled = with_split(history).withColumn("_label", label.value())
         original = F.when(F.col("_label").isNull(), F.struct(*history.columns)).alias("_rejected")

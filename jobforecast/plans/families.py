@@ -48,11 +48,10 @@ def fit_glm_family(spark: SparkSession, data_dir: str, output: str | None = None
         named = {f"{fit.spec.family}_{fit.spec.link}": fit for fit in fits}
         for name, fit in named.items():
             fit.final.model.save(spark, f"{draft}/{name}.json")
+        all_rows = load_table(spark, data_dir, "paid_history").count()
         report = {
             "fitted_rows": fits[0].row_count,
-            "left_out_rows": load_table(
-                spark, data_dir, "paid_history"
-            ).count() - fits[0].row_count,
+            "left_out_rows": all_rows - fits[0].row_count,
             "unconverged": [name for name, fit in named.items() if not fit.converged],
         }
         write_json(spark, f"{draft}/report.json", report)

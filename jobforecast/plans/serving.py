@@ -34,9 +34,8 @@ def score_stored_models(spark: SparkSession, data_dir: str, output: str | None =
     jobs = paid_training_table(*events_and_records(spark, data_dir))
     scored = score_rows(jobs, models, f"{folder}/scored_jobs")
     plausible = F.when(F.col("poisson_mean") <= MAX_POISSON_MEAN, F.col("poisson_mean"))
-    return scored.withColumn("poisson_mean", plausible).select(
-        *JOB_AND_CODE, "applications", *models
-    )
+    shown = scored.select(*JOB_AND_CODE, "applications", *models)
+    return shown.withColumn("poisson_mean", plausible)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,11 +94,10 @@ def tuned_paid_forecast(
     """For each metric, test predictions of the feature set that it picks on the training ads."""
     history = load_table(spark, data_dir, "paid_history")
     folder = output or new_folder(spark, "tuned_paid_forecast")
+    winners = forecasts.linear_forecast_per_metric(history, folder, metrics)
     parts = (
         forecast.predictions.withColumn("metric", F.lit(metric)).withColumnsRenamed(INDEX_NAMES)
-        for metric, forecast in forecasts.linear_forecast_per_metric(
-            history, folder, metrics
-        ).items()
+        for metric, forecast in winners.items()
     )
     features = ["cpa", "visits", "age", "indexed_location", "indexed_city"]
     return reduce(DataFrame.union, parts).select(

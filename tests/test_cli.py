@@ -57,12 +57,9 @@ def test_from_raw_tables_to_scored_jobs(spark, run, tmp_path):
     paid = "{tmp}/paid --multiline"
     assert run(f"forecast linear --history {paid} --output {{tmp}}/t --tune mae --max-rmse 0") == 3
     for model in ("best", "t"):
-        assert run(
-            f"predict --rows {paid} --model {{tmp}}/{model} --output {{tmp}}/by_{model}"
-        ) == 0
-        assert read_input(spark, f"{tmp_path}/by_{model}").dropna(
-            subset="prediction"
-        ).count() == extracted
+        output = f"{tmp_path}/by_{model}"
+        assert run(f"predict --rows {paid} --model {{tmp}}/{model} --output {output}") == 0
+        assert read_input(spark, output).dropna(subset="prediction").count() == extracted
 
 
 def test_stream_catches_up_and_stops(run, messy_dir, tmp_path):

@@ -101,9 +101,8 @@ def test_a_category_is_split_by_value_whatever_its_size(spark, values, trained_o
 
 
 def test_a_tuned_forecast_reads_its_history_once(spark, messy_dir, tmp_path):
-    history, passes = load_table(
-        spark, messy_dir, "paid_history"
-    ), spark.sparkContext.accumulator(0)
+    history = load_table(spark, messy_dir, "paid_history")
+    passes = spark.sparkContext.accumulator(0)
 
     def counting(batches):
         for batch in batches:
@@ -177,9 +176,7 @@ def test_tuned_forecast_chooses_by_absolute_error(spark, messy_dir, tmp_path):
     forecast, ads = Forecast(spark, f"{tmp_path}/out"), counted_ads(messy_dir)
     candidates, median = forecast.candidates.toPandas(), ads[ads.train].y.median()
     assert (len(candidates), len(found)) == (18, sum(~ads.train))
-    assert set(zip(found.feature_set, found.cv_mae, strict=True)) == {
-        (1, candidates.mean_mae.min())
-    }
+    assert (set(found.feature_set), set(found.cv_mae)) == ({1}, {candidates.mean_mae.min()})
     errors = found.applications - found.prediction, found.applications - median
     assert errors[0].abs().mean() < 0.65 * errors[1].abs().mean()
     assert forecast.report.rmse_passed == (forecast.report.rmse < 4)

@@ -166,10 +166,9 @@ def test_model_is_refit_without_the_earlier_files(spark, tmp_path, feed):
 
 def test_state_is_kept_out_of_the_heap_in_a_plain_session(spark, tmp_path):
     records = table_of(spark, JOB_RECORDS, [JOB])
+    events = table_of(spark, AD_EVENTS, [event(1, 1)])
     jobs = {
-        "features": (
-            JobFeatures(spark, f"{tmp_path}/a", records), table_of(spark, AD_EVENTS, [event(1, 1)])
-        ),
+        "features": (JobFeatures(spark, f"{tmp_path}/a", records), events),
         "dimension": (JobDimension(spark, f"{tmp_path}/b"), records),
     }
     for inbox, (job, rows) in jobs.items():
