@@ -7,7 +7,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobforecast.operators.categories import CATEGORIES, CategoryIndex, declare_nominal
+from jobforecast.operators.categories import (
+    CATEGORIES,
+    CategoryIndex,
+    declare_nominal,
+    nominal_size,
+)
 from jobforecast.operators.cleaning import Label, cast_numeric, fill_missing, with_detailed_codes
 from jobforecast.operators.events import JOB
 from jobforecast.operators.splits import training_rows, with_split
@@ -104,7 +109,14 @@ class ParsedHistory:
 
 def assemble_features(rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
     """Pack numeric and vector columns into one vector, in order. A null is an error."""
-    return VectorAssembler(inputCols=list(features), outputCol=output).transform(rows)
+    # The assembler takes an integer column for a quantity, whatever is declared for it.
+    doubles = {name: f"_{name}_nominal" for name in features if nominal_size(rows, name)}
+    for name, double in doubles.items():
+        widened = rows.withColumn(double, F.col(name).cast("double"))
+        rows = declare_nominal(widened, double, nominal_size(rows, name))
+    inputs = [doubles.get(name, name) for name in features]
+    assembled = VectorAssembler(inputCols=inputs, outputCol=output).transform(rows)
+    return assembled.drop(*doubles.values())
 
 
 @dataclass(frozen=True)
