@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -125,12 +125,11 @@ class TrainingSet:
 
     def train(self, candidate: ForestCandidate, held_out: int = -1) -> CountForest:
         """Train on all rows, or on all but those of one fold."""
-        features, settings = candidate.features, candidate.settings
+        features, settings = candidate.features, self._with_enough_bins(candidate).settings
         row_count = self.fold_sizes.total() - self.fold_sizes[held_out]
         if not row_count:
             raise ValueError("a forest needs at least one training row with a usable label")
         rows = self.rows.where(F.col("_fold") != held_out)
-        categories = max(nominal_size(rows, name) for name in features)
         classifier = RandomForestClassifier(
             featuresCol="_features",
             labelCol="_class",
@@ -140,11 +139,11 @@ class TrainingSet:
             rawPredictionCol="_votes",
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
-            maxBins=max(settings.max_bins, categories),
+            maxBins=settings.max_bins,
             maxMemoryInMB=settings.max_memory_mb,
             seed=settings.seed,
         )
-        padded = _with_weightless_rows(rows, categories - row_count)
+        padded = _with_weightless_rows(rows, self._largest_category(features) - row_count)
         model = classifier.fit(assemble_features(padded, features, "_features"))
         return CountForest(features, self.counts, model)
 
@@ -154,9 +153,11 @@ class TrainingSet:
         """Each candidate's mean held-out ``rmse``, ``mae`` and ``r2``; NaN if a fold has none.
 
         Forests train side by side, but only as many as it takes to keep the cores busy, since
-        MLlib caches a copy of the rows for each.
+        MLlib caches a copy of the rows for each. Candidates that end up with equal bins train once.
         """
-        spark, trials = self.rows.sparkSession, list(product(candidates, range(folds)))
+        spark = self.rows.sparkSession
+        wanted = list(product(map(self._with_enough_bins, candidates), range(folds)))
+        trials = list(dict.fromkeys(wanted))
 
         @inheritable_thread_target(spark)
         def held_out_scores(trial: tuple[ForestCandidate, int]) -> tuple[float | None, ...]:
@@ -166,10 +167,18 @@ class TrainingSet:
         cores = spark.sparkContext.defaultParallelism
         concurrent = min(math.ceil(1.5 * cores / self.partitions), MAX_CONCURRENT_FITS)
         with ThreadPoolExecutor(concurrent) as pool:
-            scores = np.array(list(pool.map(held_out_scores, trials)), float)
+            found = dict(zip(trials, pool.map(held_out_scores, trials), strict=True))
+        scores = np.array([found[trial] for trial in wanted], float)
         means = scores.reshape(len(candidates), folds, -1).mean(axis=1).tolist()
         return [dict(zip(TUNING_METRICS, values, strict=True)) for values in means]
 
+    def _largest_category(self, features: Sequence[str]) -> int:
+        return max(nominal_size(self.rows, name) for name in features)
+
+    def _with_enough_bins(self, candidate: ForestCandidate) -> ForestCandidate:
+        bins = max(candidate.settings.max_bins, self._largest_category(candidate.features))
+        return replace(candidate, settings=replace(candidate.settings, max_bins=bins))
+
 
 def _with_weightless_rows(rows: DataFrame, count: int) -> DataFrame:
     """Give the rows a ``_weight`` of one, and add ``count`` rows that weigh nothing.
