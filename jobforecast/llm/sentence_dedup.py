@@ -12,11 +12,12 @@ from jobforecast.llm.arrays import Batches, matrix_as_binary, ranges, row_number
 from jobforecast.llm.cuts import cut_out, merge_ranges, rewrite_texts
 from jobforecast.llm.inputs import one_row_per_id, texts
 from jobforecast.llm.joins import spread_join
-from jobforecast.llm.words import Words, hash_rows, hash_words, split_words
+from jobforecast.llm.words import Words, hash_rows, hash_words, mix, split_words
 from jobforecast.llm.workspace import workspace
 
 _FULL_STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
+_SEEDS = (1, 2)
 
 
 @dataclass(frozen=True)
@@ -26,15 +27,22 @@ class SpanRule:
     The word minimum keeps runs of very short sentences, which recur by chance, from counting as
     copies. A run of fewer sentences is a span too once it has ``enough_words``, so that passages
     of one or two long sentences are caught.
+
+    A passage that starts and ends in mid-sentence, or has no punctuation, may hold no span. Where
+    ``passage_words`` words in a row hold none, a fragment of ``enough_words`` of them counts as
+    one. With ``passage_words=None``, only whole sentences are ever removed.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int | None = 50
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
+        if self.passage_words is not None and self.passage_words < self.enough_words:
+            raise ValueError("passage_words must be at least enough_words")
 
     def spans(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first sentence, and the one after the last, of every span that needs a hash.
@@ -51,6 +59,27 @@ class SpanRule:
         firsts = np.append(numbers[starting], before[ending])
         return firsts, np.append(after[starting], numbers[ending])
 
+    def fragments(self, words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The first word of each fragment, given each span's first word and the one after its last.
+
+        A fragment starts at the longest word that leaves it room in its passage, the first on a
+        tie. Spans at a passage's very edge do not count, as their sentences may go on in a copy.
+        Nothing outside a passage thus has a say, and all its copies choose alike.
+        """
+        if self.passage_words is None:
+            return np.zeros(0, np.int64)
+        text_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+        reach = np.append(0, text_ends)
+        np.minimum.at(reach, starts, ends)
+        reach = np.minimum.accumulate(reach[::-1])[::-1][1:]
+        passages = np.flatnonzero(np.arange(len(reach)) + self.passage_words <= reach)
+
+        lengths, longest = words.ends - words.starts, passages
+        for ahead in range(1, self.passage_words - self.enough_words + 1):
+            rival = passages + ahead
+            longest = np.where(lengths[rival] > lengths[longest], rival, longest)
+        return np.unique(longest)
+
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove every sentence that lies in a span which also stands earlier in the corpus.
@@ -58,7 +87,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Earlier means in a smaller ``doc_id``, or further up in the same text. A sentence ends at a
     line end, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps one closing quote or
     bracket. Spans are compared by a 128-bit hash of their words, without regard to spacing and
-    the case of A to Z, and are judged on the input. A line end after a removed run stays.
+    the case of A to Z, and are judged on the input. A line end after a removed run stays. No
+    passage of 50 words that stands earlier, with the same line ends, is left whole.
 
     Returns one row per document: ``doc_id``, the remaining ``text``, the ``removed`` byte ranges,
     ``n_bytes`` of the input and ``n_removed``. Texts of any length are read whole. A null text
@@ -92,34 +122,45 @@ def _repeated_runs(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds of the sentences among the words, and the byte at which each sentence stops."""
+    """The bounds of the sentences among the words, and the byte where a cut after a word stops."""
     ends_line = np.zeros(len(words.starts) + 1, bool)
     ends_line[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
     ends_line = ends_line[1:]
     closed = np.isin(words.data[words.ends - 1], _CLOSERS)
     last = np.flatnonzero(ends_line | np.isin(words.data[words.ends - 1 - closed], _FULL_STOPS))
-    next_start = words.starts.take(last + 1, mode="clip")
-    return np.append(0, last + 1), np.where(ends_line[last], words.ends[last], next_start)
+    return np.append(0, last + 1), np.where(ends_line, words.ends, np.roll(words.starts, -1))
 
 
 def _hash_spans(rule: SpanRule, batches: Batches) -> Batches:
     for block in text_blocks(batches):
         words = split_words(block["text"])
+        word_hashes, word_rows = hash_words(words), row_numbers(np.diff(words.bounds))
         bounds, stops = _sentences(words)
-        rows = row_numbers(np.diff(np.searchsorted(bounds, words.bounds)))
         first, after = rule.spans(bounds)
-        in_one_text = rows[first] == rows[after - 1]
+        in_one_text = word_rows[bounds[first]] == word_rows[bounds[after] - 1]
         first, lengths = first[in_one_text], (after - first)[in_one_text]
-        rows = rows[first]
-
-        members = hash_rows(hash_words(words), np.diff(bounds))[ranges(first, lengths)]
-        digests = np.column_stack([hash_rows(members, lengths, seed) for seed in (1, 2)])
+        members = hash_rows(word_hashes, np.diff(bounds))[ranges(first, lengths)]
+        digests = np.column_stack([hash_rows(members, lengths, seed) for seed in _SEEDS])
+
+        starts, ends = bounds[first], bounds[first + lengths]
+        fragments = rule.fragments(words, starts, ends)
+        digests = np.vstack([digests, _hash_fragments(word_hashes, fragments, rule.enough_words)])
+        starts, ends = np.append(starts, fragments), np.append(ends, fragments + rule.enough_words)
+        rows = word_rows[starts]
         origin = words.text_starts[rows]
         yield pa.record_batch(
             {
                 "digest": matrix_as_binary(digests),
                 "doc_id": block["doc_id"].take(rows),
-                "start": (words.starts[bounds[first]] - origin).astype(np.int32),
-                "end": (stops[first + lengths - 1] - origin).astype(np.int32),
+                "start": (words.starts[starts] - origin).astype(np.int32),
+                "end": (stops[ends - 1] - origin).astype(np.int32),
             }
         )
+
+
+def _hash_fragments(word_hashes: np.ndarray, starts: np.ndarray, n_words: int) -> np.ndarray:
+    """Word by word, since a text that repeats one word has a fragment at every position."""
+    digests = np.tile(np.array(_SEEDS, np.uint64), (len(starts), 1))
+    for ahead in range(n_words):
+        digests = mix(digests + word_hashes[starts + ahead, None])
+    return digests

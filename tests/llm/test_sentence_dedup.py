@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -30,10 +31,25 @@ def is_shortest_span(sentences: tuple) -> bool:
     return is_span(sentences) and not (is_span(sentences[1:]) and is_span(sentences[:-1]))
 
 
-def cleaned_by_hand(texts: dict[int, str], counts=is_shortest_span) -> dict[int, str]:
+def fragments_of(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int, tuple]]:
+    words, firsts = list(re.finditer(r"([^ \t-\r]+)([ \t-\r]*)", lowered(text) + "\n")), set()
+    holding_a_span = {at for start, end in spans for at in range(end - 49, start)}
+    for at in set(range(len(words) - 49)) - holding_a_span:
+        firsts.add(max(range(at, at + 21), key=lambda n: len(words[n][1].encode())))
+    runs = [words[first : first + 30] for first in sorted(firsts)]
+    return [
+        (run[0].start(), run[-1].end(1 if "\n" in run[-1][2] else 0), tuple(w[1] for w in run))
+        for run in runs
+    ]
+
+
+def cleaned_by_hand(
+    texts: dict[int, str], counts=is_shortest_span, with_fragments: bool = True
+) -> dict[int, str]:
     seen, cleaned = set(), {}
     for doc_id, text in texts.items():
-        sentences, removed = sentences_of(text), set()
+        sentences, removed, spans = sentences_of(text), set(), []
+        words_before = list(accumulate((len(words) for *_, words in sentences), initial=0))
         for first in range(len(sentences)):
             for last in range(first, min(first + 20, len(sentences))):
                 span = tuple(words for *_, words in sentences[first : last + 1])
@@ -41,6 +57,11 @@ def cleaned_by_hand(texts: dict[int, str], counts=is_shortest_span) -> dict[int,
                     if span in seen:
                         removed.update(range(sentences[first][0], sentences[last][1]))
                     seen.add(span)
+                    spans.append((words_before[first], words_before[last + 1]))
+        for start, end, words in fragments_of(text, spans) if with_fragments else ():
+            if words in seen:
+                removed.update(range(start, end))
+            seen.add(words)
         cleaned[doc_id] = "".join(char for n, char in enumerate(text) if n not in removed)
     return cleaned
 
@@ -83,6 +104,34 @@ def test_the_sample_corpus(spark):
         assert found[doc_id].split() == text.split()
 
 
+def test_whole_sentences_alone(spark):
+    rows = with_odd_rows([text for _, text in sample_rows("sf0.01")])
+    cleaned = remove_repeated_spans(documents(spark, rows), SpanRule(passage_words=None))
+    found = dict(tuples(cleaned.select("doc_id", "text")))
+    assert found == cleaned_by_hand(by_id(rows), with_fragments=False)
+
+
+def test_every_passage_of_fifty_words_is_caught_however_it_is_punctuated(spark):
+    rng = random.Random(4)
+
+    def run_of(n_words: int, stop_chance: float) -> list[str]:
+        stems = (f"{'w' * rng.randrange(9)}{rng.getrandbits(48):x}" for _ in range(n_words))
+        return [stem + "." * (rng.random() < stop_chance) for stem in stems]
+
+    texts, passages = [], []
+    for chance in [0, 0.02, 0.05, 0.1, 0.5] * 40:
+        passages.append(run_of(50, chance))
+        for _ in range(2):
+            before, after = (run_of(rng.randrange(60), chance) for _ in range(2))
+            texts.append(" ".join(before + passages[-1] + after))
+    cleaned = remove_repeated_spans(documents(spark, list(enumerate(texts))))
+    found = dict(tuples(cleaned.select("doc_id", "text")))
+    for n, passage in enumerate(passages):
+        lost = set(texts[2 * n + 1].split()) - set(found[2 * n + 1].split())
+        assert found[2 * n] == texts[2 * n]
+        assert len(lost) >= 20 and lost <= set(passage)
+
+
 def test_other_columns_and_null_texts_pass_through(spark):
     text = prose(random.Random(3), 50)
     docs = documents(spark, [(1, text), (2, f"Own words. {text}"), (3, None)])
