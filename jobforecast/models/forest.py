@@ -31,14 +31,20 @@ MIN_TASKS_PER_FIT = 6
 MIN_TASKS_PER_SEARCH = 18
 MAX_CONCURRENT_FITS = 32
 
+# A task fills and shuffles every histogram of the forest, however few rows it has. With a row for
+# so many histogram cells, that is a small part of its work. The ceiling bounds its cached rows.
+HISTOGRAM_CELLS_PER_ROW = 40
+MAX_GROWN_PARTITION_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The shape of a forest. ``max_bins`` is raised where a category has more values.
 
     ``max_memory_mb`` bounds the histograms of one task; with more, training takes fewer passes.
-    ``rows_per_partition`` sets the number of tasks. Both shape the random draws, so neither follows
-    the machine: equal rows and settings give equal trees on any cluster.
+    ``rows_per_partition`` sets the number of tasks; beyond a few tasks it is raised where the
+    histograms would cost more than the rows. Both shape the random draws, so neither follows the
+    machine: equal rows and settings give equal trees on any cluster.
     """
 
     num_trees: int = 19
@@ -193,6 +199,22 @@ def _with_weightless_rows(rows: DataFrame, count: int) -> DataFrame:
     return weighted.union(rows.sparkSession.range(count, numPartitions=1).select(*zeros))
 
 
+def _histogram_cells(candidate: ForestCandidate, rows: DataFrame, classes: int) -> int:
+    """At most how many counters a task keeps while it trains all levels of a forest."""
+    features, settings = candidate.features, candidate.settings
+    nodes = settings.num_trees * (2**settings.max_depth - 1)
+    features_per_node = math.ceil(math.sqrt(len(features)))
+    bins = max(settings.max_bins, *(nominal_size(rows, name) for name in features))
+    return nodes * features_per_node * bins * classes
+
+
+def _partition_count(row_count: int, partition_rows: int, histogram_cells: int) -> int:
+    """Partitions of ``partition_rows``; beyond a few, large enough to be worth their histograms."""
+    worthwhile = min(histogram_cells / HISTOGRAM_CELLS_PER_ROW, MAX_GROWN_PARTITION_ROWS)
+    few = min(row_count / partition_rows, MIN_TASKS_PER_FIT)
+    return math.ceil(max(few, row_count / max(partition_rows, worthwhile)))
+
+
 @contextmanager
 def training_set(
     rows: DataFrame, label: str, candidates: Sequence[ForestCandidate], folds: int | None = None
@@ -211,7 +233,8 @@ def training_set(
     # Bagging is seeded per partition, so their number must not depend on the cluster's size.
     least = MIN_TASKS_PER_SEARCH / (len(candidates) * folds) if folds else MIN_TASKS_PER_FIT
     partition_rows = min(each.settings.rows_per_partition for each in candidates)
-    partitions = math.ceil(max(least, fold_sizes.total() / partition_rows))
+    cells = max(_histogram_cells(each, narrow, len(counts)) for each in candidates)
+    partitions = max(math.ceil(least), _partition_count(fold_sizes.total(), partition_rows, cells))
     classes = small_table(rows.sparkSession, enumerate(counts), "_class double, value double")
     lookup = Lookup(classes.toDF("_class", label), [label], size=32 * len(counts))
     classed = canonical_layout(attach(narrow, lookup), partitions)

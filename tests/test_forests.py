@@ -2,7 +2,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobforecast.models.forest import CountForest, ForestSettings, TrainingSet, fit_forest
+from jobforecast.models.forest import (
+    CountForest,
+    ForestCandidate,
+    ForestSettings,
+    TrainingSet,
+    fit_forest,
+    training_set,
+)
 from jobforecast.models.tuning import ForestGrid
 from jobforecast.operators.categories import CategoryIndex
 from jobforecast.operators.features import assemble_features
@@ -132,6 +139,17 @@ def test_layout_keeps_every_copy_and_spreads_them(spark):
     assert max(multiset(laid_out.select(F.spark_partition_id())).values()) < 25_000
 
 
+@pytest.mark.parametrize(
+    ("row_count", "depth", "tasks"), [(4_000, 5, 6), (40_000, 5, 6), (4_000, 1, 10)]
+)
+def test_more_rows_get_more_tasks_only_if_histograms_are_cheap(spark, row_count, depth, tasks):
+    rows = spark.range(row_count).selectExpr("double(id) AS visits", "double(id % 50) AS y")
+    settings = ForestSettings(num_trees=1, max_depth=depth, rows_per_partition=400)
+    with training_set(rows, "y", [ForestCandidate(("visits",), settings)]) as training:
+        sizes = multiset(training.rows.select(F.spark_partition_id()))
+    assert (len(sizes), sizes.total()) == (tasks, row_count)
+
+
 def test_ranges_follow_from_the_class_probabilities(noisy_ads):
     forest = fit_forest(noisy_ads, "y", ["visits"], SMALL_FOREST)
     vectors = assemble_features(forest.score_ranges(noisy_ads.distinct()), ["visits"], "vector")
