@@ -93,6 +93,25 @@ class CountForest:
         prediction = F.lit(list(self.counts))[F.col("_predicted").cast("int")]
         return self._classify(rows).select(*rows.columns, prediction.alias("prediction"))
 
+    def measure(self, rows: DataFrame, label: str) -> DataFrame:
+        """The :func:`regression_metrics` of :meth:`score` over labelled rows.
+
+        Adding up the votes for every class costs far more than finding a row's leaves. Rows that
+        share all leaves share their prediction, so they are counted and scored together.
+        """
+        vectors = assemble_features(rows, self.features, "_features")
+        routed = self.model.transform(vectors, {self.model.leafCol: "_leaves"})
+        # A split tests one feature, so the least values of a group lead to that group's leaves.
+        least = [F.min(name).alias(name) for name in dict.fromkeys(self.features)]
+        groups = (
+            routed.groupBy("_leaves", label)
+            .agg(F.count("*").alias("_copies"), *least)
+            .groupBy("_leaves")
+            .agg(F.collect_list(F.struct(label, "_copies")).alias("_labels"), *least)
+        )
+        scored = self.score(groups).select("prediction", F.inline("_labels"))
+        return regression_metrics(scored, label, copies="_copies")
+
     def score_ranges(self, rows: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
         """Add the ``expected`` count, and the least counts that reach two cumulative chances."""
         counts = np.array(self.counts)
@@ -167,8 +186,9 @@ class TrainingSet:
 
         @inheritable_thread_target(spark)
         def held_out_scores(trial: tuple[ForestCandidate, int]) -> tuple[float | None, ...]:
-            scored = self.train(*trial).score(self.rows.where(F.col("_fold") == trial[1]))
-            return tuple(regression_metrics(scored, self.label).select(*TUNING_METRICS).first())
+            held_out = self.rows.where(F.col("_fold") == trial[1])
+            metrics = self.train(*trial).measure(held_out, self.label)
+            return tuple(metrics.select(*TUNING_METRICS).first())
 
         cores = spark.sparkContext.defaultParallelism
         concurrent = min(math.ceil(1.5 * cores / self.partitions), MAX_CONCURRENT_FITS)

@@ -6,26 +6,40 @@ from collections.abc import Hashable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobforecast.functions.numbers import varies
+from jobforecast.functions.numbers import sum_or_zero, varies
 
 TUNING_METRICS = ("rmse", "mae", "r2")
 
 
-def regression_metrics(scored: DataFrame, label: str, *groups: str) -> DataFrame:
+def regression_metrics(
+    scored: DataFrame, label: str, *groups: str, copies: str | None = None
+) -> DataFrame:
     """Per group: ``row_count``, ``rmse``, ``mse``, ``mae``, ``r2`` and ``bias`` of ``prediction``.
 
     R² is one minus the mean squared error over the label's variance. It may be negative, and is
-    null for a constant label. Bias is the mean of prediction minus label.
+    null for a constant label. Bias is the mean of prediction minus label. ``copies`` names a column
+    that tells how many equal rows each row stands for.
     """
+    row_count = sum_or_zero(F.col(copies)) if copies else F.count("*")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value * F.col(copies)), row_count) if copies else F.avg(value)
+
+    variance = F.var_pop(label)
+    if copies:
+        # Covariances keep the digits that a difference of mean squares loses for large labels.
+        value, weight = F.col(label).cast("double"), F.col(copies)
+        scatter = F.covar_pop(weight * value, value) - mean(value) * F.covar_pop(weight, value)
+        variance = F.try_divide(scatter, F.avg(weight))
     error = F.col("prediction") - F.col(label)
-    mse = F.avg(error * error)
+    mse = mean(error * error)
     return scored.groupBy(*groups).agg(
-        F.count("*").alias("row_count"),
+        row_count.alias("row_count"),
         F.sqrt(mse).alias("rmse"),
         mse.alias("mse"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.when(varies(label), 1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
-        F.avg(error).alias("bias"),
+        mean(F.abs(error)).alias("mae"),
+        F.when(varies(label), 1 - F.try_divide(mse, variance)).alias("r2"),
+        mean(error).alias("bias"),
     )
 
 

@@ -10,6 +10,7 @@ from jobforecast.models.forest import (
     fit_forest,
     training_set,
 )
+from jobforecast.models.metrics import regression_metrics
 from jobforecast.models.tuning import ForestGrid
 from jobforecast.operators.categories import CategoryIndex
 from jobforecast.operators.features import assemble_features
@@ -200,6 +201,30 @@ def test_tuned_forecast_chooses_by_absolute_error(spark, messy_dir, tmp_path):
     assert forecast.report.rmse_passed == (forecast.report.rmse < 4)
 
 
+@pytest.mark.parametrize(("row_count", "offset"), [(3000, 0), (3000, 10**7), (1, 0), (0, 0)])
+def test_measuring_by_leaves_equals_scoring_every_row(spark, row_count, offset):
+    label = f"double({offset} + id div 300 + id % 7 % 2 * 3 + id % 3) AS y"
+    ads = spark.range(3000).selectExpr("id / 3 - 99 AS visits", "string(id % 7) AS state", label)
+    ads = CategoryIndex.fit(ads, ["state"]).encode(ads)
+    forest = fit_forest(ads, "y", ["visits", "state"], SMALL_FOREST)
+    rows = ads.orderBy("visits").limit(row_count)
+    assert_same_rows(forest.measure(rows, "y"), regression_metrics(forest.score(rows), "y"), 1e-8)
+
+
+def test_a_search_scores_rows_that_share_their_leaves_once(spark, monkeypatch):
+    scored_rows, score = [], CountForest.score
+
+    def counting(forest, rows):
+        scored_rows.append(rows.count())
+        return score(forest, rows)
+
+    monkeypatch.setattr(CountForest, "score", counting)
+    columns = ["double(id) AS visits", "double(id div 500) AS y", "100 * id AS draw"]
+    grid = ForestGrid({1: ("visits",)}, [32], [1], folds=2, metric="mae")
+    grid.search(spark.range(2000).selectExpr(*columns), "y", ForestSettings(max_depth=1))
+    assert scored_rows == [2, 2]
+
+
 def test_size_search(spark, messy_dir, monkeypatch):
     trained, train = [], TrainingSet.train
 
