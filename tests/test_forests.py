@@ -240,6 +240,21 @@ def test_size_search(spark, messy_dir, monkeypatch):
     assert sizes.mean_rmse.between(0.1, 0.75 * counted_ads(messy_dir).y.std()).all()
 
 
+def test_a_size_search_grows_its_partitions_up_to_the_ceiling(spark, monkeypatch):
+    layouts, train = set(), TrainingSet.train
+
+    def recording(training, *arguments):
+        layouts.add((training.rows.rdd.getNumPartitions(), training.rows.count()))
+        return train(training, *arguments)
+
+    monkeypatch.setattr(TrainingSet, "train", recording)
+    monkeypatch.setattr("jobforecast.models.forest.MAX_GROWN_PARTITION_ROWS", 500)
+    columns = ["double(id) AS visits", "double(id div 400) AS y", "100 * id AS draw"]
+    grid = ForestGrid({1: ("visits",)}, [32], [2, 3], folds=2)
+    grid.search(spark.range(4000).selectExpr(*columns), "y", ForestSettings(rows_per_partition=100))
+    assert layouts == {(8, 4000)}
+
+
 def test_model_comparison(spark, data_dir):
     ads = counted_ads(data_dir)
     train, test = ads[ads.train], ads[~ads.train]
