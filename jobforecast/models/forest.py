@@ -10,10 +10,11 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforecast.models.metrics import TUNING_METRICS, regression_metrics
@@ -36,6 +37,9 @@ MAX_CONCURRENT_FITS = 32
 HISTOGRAM_CELLS_PER_ROW = 40
 MAX_GROWN_PARTITION_ROWS = 1_000_000
 
+# Votes are added up in blocks of rows that stay in the processor's cache.
+_VOTE_BLOCK_ROWS = 128
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -68,30 +72,38 @@ class CountForest:
     """A trained forest whose class i stands for ``counts[i]``, the i-th smallest training label.
 
     Numbering only the counts that occur keeps one extreme label from adding thousands of classes.
-    ``fill`` stands in for a missing measure.
+    ``fill`` stands in for a missing measure. ``leaves``, known once the forest is stored, has for
+    each tree the class probabilities of its leaves.
     """
 
     features: Sequence[str]
     counts: Sequence[float]
     model: RandomForestClassificationModel
     fill: float = MISSING
+    leaves: Sequence[np.ndarray] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CountForest":
         """Read a forest stored by :meth:`save`."""
         model = RandomForestClassificationModel.read().session(spark).load(f"{path}/trees")
-        return cls(**read_json(spark, f"{path}/forest.json"), model=model)
+        leaves = _read_leaves(spark, f"{path}/trees")
+        return cls(**read_json(spark, f"{path}/forest.json"), model=model, leaves=leaves)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the forest in a new folder."""
+    def save(self, spark: SparkSession, path: str) -> "CountForest":
+        """Store the forest in a new folder, and return it with the ``leaves`` to score faster."""
         self.model.write().session(spark).save(f"{path}/trees")
         details = {"features": self.features, "counts": self.counts, "fill": self.fill}
         write_json(spark, f"{path}/forest.json", details)
+        return replace(self, leaves=_read_leaves(spark, f"{path}/trees"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the most probable count."""
+        if self.leaves:
+            classified = self._route(rows).withColumn("_predicted", _most_probable(self.leaves))
+        else:
+            classified = self._classify(rows)
         prediction = F.lit(list(self.counts))[F.col("_predicted").cast("int")]
-        return self._classify(rows).select(*rows.columns, prediction.alias("prediction"))
+        return classified.select(*rows.columns, prediction.alias("prediction"))
 
     def measure(self, rows: DataFrame, label: str) -> DataFrame:
         """The :func:`regression_metrics` of :meth:`score` over labelled rows.
@@ -99,12 +111,11 @@ class CountForest:
         Adding up the votes for every class costs far more than finding a row's leaves. Rows that
         share all leaves share their prediction, so they are counted and scored together.
         """
-        vectors = assemble_features(rows, self.features, "_features")
-        routed = self.model.transform(vectors, {self.model.leafCol: "_leaves"})
         # A split tests one feature, so the least values of a group lead to that group's leaves.
         least = [F.min(name).alias(name) for name in dict.fromkeys(self.features)]
         groups = (
-            routed.groupBy("_leaves", label)
+            self._route(rows)
+            .groupBy("_leaves", label)
             .agg(F.count("*").alias("_copies"), *least)
             .groupBy("_leaves")
             .agg(F.collect_list(F.struct(label, "_copies")).alias("_labels"), *least)
@@ -137,6 +148,36 @@ class CountForest:
     def _classify(self, rows: DataFrame) -> DataFrame:
         return self.model.transform(assemble_features(rows, self.features, "_features"))
 
+    def _route(self, rows: DataFrame) -> DataFrame:
+        vectors = assemble_features(rows, self.features, "_features")
+        return self.model.transform(vectors, {self.model.leafCol: "_leaves"})
+
+
+def _read_leaves(spark: SparkSession, path: str) -> list[np.ndarray]:
+    """Per stored tree, a row of class probabilities for each leaf, as MLlib numbers them."""
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    found = nodes.where(F.col("leftChild") < 0).select("treeID", "id", "impurityStats").toArrow()
+    leaves = found.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    trees, weights = leaves["treeID"].to_numpy(), np.stack(leaves["impurityStats"].to_numpy())
+    totals = weights.sum(axis=1, keepdims=True)
+    chances = weights / np.where(totals > 0, totals, 1)
+    return [chances[trees == number] for number in np.unique(trees)]
+
+
+def _most_probable(trees: Sequence[np.ndarray]) -> Column:
+    """The class that a row's ``_leaves`` vote for. MLlib would normalise them anew for each row."""
+
+    @F.arrow_udf("long")
+    def elect(leaves: pa.Array) -> pa.Array:
+        places = leaves.flatten().to_numpy().astype(int).reshape(-1, len(trees))
+        winners = [
+            sum(tree[leaf] for tree, leaf in zip(trees, block.T, strict=True)).argmax(axis=1)
+            for block in np.split(places, range(_VOTE_BLOCK_ROWS, len(places), _VOTE_BLOCK_ROWS))
+        ]
+        return pa.array(np.concatenate(winners))
+
+    return elect(vector_to_array("_leaves"))
+
 
 @dataclass(frozen=True)
 class TrainingSet:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobforecast.models.glm_sums import GlmSums, allows, sum_over_rows
+from jobforecast.models.glm_sums import GlmSums, allows, in_blocks, sum_over_rows
 from jobforecast.models.linear import COLLINEAR_TOLERANCE, LinearModel
 from jobforecast.models.metrics import TUNING_METRICS
 from jobforecast.models.moments import Moments, moments_by, pooled
@@ -192,7 +192,7 @@ def fit_glms(
     )
     design = data.select("_fold", label, F.lit(1.0).alias("_one"), *standardised)
     tasks = partitions_for(rows.sparkSession, scaling.count, _ROW_MODELS_PER_TASK // len(specs))
-    with cached(design.repartition(tasks)) as design:
+    with cached(in_blocks(design.repartition(tasks))) as design:
         active = descents
         for _ in range(max_iterations + 1):
             for descent, sums in zip(active, _sums(design, active, newton), strict=True):

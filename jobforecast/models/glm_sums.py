@@ -58,13 +58,27 @@ def allows(power: int, sign):
     return sign >= power - 1
 
 
+def in_blocks(design: DataFrame) -> DataFrame:
+    """Pack rows of the fold, the label and then the model inputs into matrices, one to a row.
+
+    Handing single rows to Python costs more than their sums, so it is done once for all passes.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack([column.to_numpy() for column in batch.columns]).astype(float)
+            blocks = np.split(values, range(_BLOCK_ROWS, len(values), _BLOCK_ROWS))
+            yield pa.record_batch({"block": [block.tobytes() for block in blocks]})
+
+    return design.mapInArrow(pack, "block binary")
+
+
 def sum_over_rows(
     design: DataFrame, kinds: Sequence[Kind], coefficients: np.ndarray, observed: bool
 ) -> list[GlmSums]:
     """The sums of each model, given by a kind and a row of ``coefficients``.
 
-    ``design`` has the fold, the label and then the model inputs. The observed curvature is
-    computed only if asked for.
+    ``design`` comes from :func:`in_blocks`. The observed curvature is computed only if asked for.
     """
     models, width = coefficients.shape
     shape = (models, 4 + width + width * (width + 1))
@@ -74,7 +88,7 @@ def sum_over_rows(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for block in _blocks(batches):
+        for block in _blocks(batches, 2 + width):
             for (held_out, power), groups in alike.items():
                 ads = _Ads(block, held_out, power)
                 for log_link, members in groups.items():
@@ -86,10 +100,10 @@ def sum_over_rows(
     return [GlmSums.unpack(row, width) for row in summed["value"].to_numpy().reshape(shape)]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _blocks(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[np.ndarray]:
     for batch in batches:
-        values = np.column_stack([column.to_numpy() for column in batch.columns])
-        yield from np.split(values, range(_BLOCK_ROWS, len(values), _BLOCK_ROWS))
+        for block in batch["block"]:
+            yield np.frombuffer(block.as_buffer()).reshape(-1, columns)
 
 
 class _Ads:

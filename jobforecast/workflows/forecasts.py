@@ -167,8 +167,8 @@ def forest_forecast(
             test = _with_constants(test, feature_set=number, max_bins=bins, cv_score=score)
         else:
             forest = fit_forest(training, label.name, features, settings)
-        forest.save(spark, f"{draft}/model")
-        _write_results(draft, ads, forest.score(test), label, min_r2, max_rmse)
+        stored = forest.save(spark, f"{draft}/model")
+        _write_results(draft, ads, stored.score(test), label, min_r2, max_rmse)
     return Forecast(spark, output)
 
 

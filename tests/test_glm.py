@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
+from jobforecast.models import glm
 from jobforecast.models.glm import FAMILIES, LINKS, GlmSpec, fit_glms, warn_if_unconverged
 from jobforecast.models.linear import LinearModel
 from jobforecast.models.tuning import LinearGrid
@@ -55,6 +56,21 @@ def positive_ads(data_dir):
     return plain.history(data_dir, "paid_history", complete=BASE).query("y > 0")
 
 
+def test_passes_read_blocks_that_hold_every_row(spark, monkeypatch):
+    handed_over, sum_over_rows = [], glm.sum_over_rows
+
+    def counting(design, *arguments):
+        handed_over.append(design.count())
+        return sum_over_rows(design, *arguments)
+
+    monkeypatch.setattr(glm, "sum_over_rows", counting)
+    rows = spark.range(25_001).selectExpr("double(id % 9) AS visits", "double(1 + id % 18) AS y")
+    (fit,) = fit_glms(rows, "y", [GlmSpec(("visits",), "poisson", "log")])
+    ads = fit.final.model.score(rows, rounded=False).toPandas()
+    assert fit.final.deviance == pytest.approx(deviance("poisson", ads.y, ads.prediction), 1e-10)
+    assert fit.converged and max(handed_over) < 25
+
+
 def test_each_family_reaches_its_least_deviance(spark, data_dir, tmp_path):
     ads, expected = positive_ads(data_dir), []
     for family, link in product(FAMILIES, LINKS):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from jobforecast.models.forest import CountForest
+from jobforecast.models.forest import CountForest, ForestSettings, fit_forest
 from jobforecast.models.linear import LinearModel
 from jobforecast.models.prices import PriceModel
 from jobforecast.models.stored import StoredModel
@@ -15,7 +15,7 @@ from jobforecast.plans import extraction, serving, tuning
 from jobforecast.sources.tables import MissingColumnError, small_table
 from jobforecast.workflows.forecasts import Forecast
 from tests import brute_force as plain
-from tests.support import assert_same_rows, sample_dir
+from tests.support import assert_same_rows, plan_of, sample_dir
 from tests.test_glm import best_fit, means, positive_ads
 
 
@@ -41,6 +41,18 @@ def test_stored_models_score_current_jobs(spark, data_dir, tmp_path):
     assert expected.forest_class.rank().corr(expected.applications.rank()) > 0.5
 
 
+@pytest.mark.parametrize("trained_on", [1, 3, 2000])
+def test_a_stored_forest_votes_in_batches_as_mllib_does_by_row(spark, tmp_path, trained_on):
+    columns = ["double(id) AS visits", "id % 17 / 4 AS cpa", "double(id div 20 + id % 17) AS y"]
+    ads = spark.range(2000).selectExpr(*columns)
+    training = ads.where(ads.visits < trained_on)
+    forest = fit_forest(training, "y", ["cpa", "visits"], ForestSettings(max_bins=32))
+    path = f"{tmp_path}/model"
+    for stored in (forest.save(spark, path), CountForest.load(spark, path)):
+        assert "ArrowEvalPython" in plan_of(stored.score(ads))
+        assert_same_rows(stored.score(ads), forest.score(ads))
+
+
 def test_a_stored_model_uses_its_own_fill_and_needs_its_features(spark, tmp_path):
     LinearModel("y", 1.0, {"visits": 2.0}, fill=10.0).save(spark, f"{tmp_path}/model.json")
     stored = StoredModel.load(spark, str(tmp_path))
