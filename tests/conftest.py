@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # rows_read looks up skipped stages too, which Spark forgets first once it holds this many.
+        .config("spark.ui.retainedStages", "100000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
