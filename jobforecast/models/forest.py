@@ -1,12 +1,13 @@
-"""Random forests that treat each application count as a class, trained by MLlib."""
+"""Random forests that treat each application count as a class, held as MLlib models."""
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import product
+from threading import Lock
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforecast.models.metrics import TUNING_METRICS, regression_metrics
+from jobforecast.models.tallied_trees import Bins, Node, find_bins, grow_trees, tally_rows
+from jobforecast.models.tree_files import as_mllib_forest
 from jobforecast.operators.categories import declare_nominal, nominal_size
 from jobforecast.operators.cleaning import MISSING
 from jobforecast.operators.features import assemble_features
@@ -32,6 +35,9 @@ MIN_TASKS_PER_FIT = 6
 MIN_TASKS_PER_SEARCH = 18
 MAX_CONCURRENT_FITS = 32
 
+# A tally may be far smaller than its rows, and its fit then keeps only about this many cores busy.
+CORES_PER_TALLIED_FIT = 2
+
 # A task fills and shuffles every histogram of the forest, however few rows it has. With a row for
 # so many histogram cells, that is a small part of its work. The ceiling bounds its cached rows.
 HISTOGRAM_CELLS_PER_ROW = 40
@@ -49,6 +55,9 @@ class ForestSettings:
     ``rows_per_partition`` sets the number of tasks; beyond a few tasks it is raised where the
     histograms would cost more than the rows. Both shape the random draws, so neither follows the
     machine: equal rows and settings give equal trees on any cluster.
+
+    MLlib visits every row for every tree and level. With more than ``tally_above`` training rows,
+    the trees are grown by the same rules from a tally of all rows, with random draws of their own.
     """
 
     num_trees: int = 19
@@ -57,6 +66,7 @@ class ForestSettings:
     max_memory_mb: int = 256
     rows_per_partition: int = 50_000
     seed: int = SEED
+    tally_above: int = 300_000
 
 
 @dataclass(frozen=True)
@@ -181,18 +191,23 @@ def _most_probable(trees: Sequence[np.ndarray]) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows with their ``_class`` and ``_fold``, shared by all forests trained on them."""
+    """Cached rows with their ``_class`` and ``_fold``, shared by all forests trained on them.
+
+    ``sizes`` are the numbers of trees that will be asked for.
+    """
 
     rows: DataFrame
     label: str
     partitions: int
     counts: Sequence[float]
     fold_sizes: Counter
+    sizes: Set[int] = frozenset()
+    _grown: dict = field(default_factory=dict, init=False, repr=False)
 
     def train(self, candidate: ForestCandidate, held_out: int = -1) -> CountForest:
         """Train on all rows, or on all but those of one fold."""
         features, settings = candidate.features, self._with_enough_bins(candidate).settings
-        row_count = self.fold_sizes.total() - self.fold_sizes[held_out]
+        row_count = self._row_count(held_out)
         if not row_count:
             raise ValueError("a forest needs at least one training row with a usable label")
         rows = self.rows.where(F.col("_fold") != held_out)
@@ -209,8 +224,12 @@ class TrainingSet:
             maxMemoryInMB=settings.max_memory_mb,
             seed=settings.seed,
         )
-        padded = _with_weightless_rows(rows, self._largest_category(features) - row_count)
-        model = classifier.fit(assemble_features(padded, features, "_features"))
+        if row_count > settings.tally_above:
+            roots, bins = self._tallied_trees(rows, features, settings, held_out)
+            model = as_mllib_forest(rows.sparkSession, classifier, roots, bins)
+        else:
+            padded = _with_weightless_rows(rows, self._largest_category(features) - row_count)
+            model = classifier.fit(assemble_features(padded, features, "_features"))
         return CountForest(features, self.counts, model)
 
     def cross_validate(
@@ -219,7 +238,7 @@ class TrainingSet:
         """Each candidate's mean held-out ``rmse``, ``mae`` and ``r2``; NaN if a fold has none.
 
         Forests train side by side, but only as many as it takes to keep the cores busy, since
-        MLlib caches a copy of the rows for each. Candidates that end up with equal bins train once.
+        each caches its rows or their tally. Candidates that end up with equal bins train once.
         """
         spark = self.rows.sparkSession
         wanted = list(product(map(self._with_enough_bins, candidates), range(folds)))
@@ -232,13 +251,36 @@ class TrainingSet:
             return tuple(metrics.select(*TUNING_METRICS).first())
 
         cores = spark.sparkContext.defaultParallelism
-        concurrent = min(math.ceil(1.5 * cores / self.partitions), MAX_CONCURRENT_FITS)
+        tallied = all(self._row_count(n) > each.settings.tally_above for each, n in trials)
+        cores_per_fit = CORES_PER_TALLIED_FIT if tallied else self.partitions
+        concurrent = min(math.ceil(1.5 * cores / cores_per_fit), MAX_CONCURRENT_FITS)
         with ThreadPoolExecutor(concurrent) as pool:
             found = dict(zip(trials, pool.map(held_out_scores, trials), strict=True))
         scores = np.array([found[trial] for trial in wanted], float)
         means = scores.reshape(len(candidates), folds, -1).mean(axis=1).tolist()
         return [dict(zip(TUNING_METRICS, values, strict=True)) for values in means]
 
+    def _tallied_trees(
+        self, rows: DataFrame, features: Sequence[str], settings: ForestSettings, held_out: int
+    ) -> tuple[list[Node], list[Bins]]:
+        """Forests of several trees that differ only in size begin alike, so they grow once."""
+        most = max({settings.num_trees, *self.sizes}) if settings.num_trees > 1 else 1
+        shared = self._grown if len(self.sizes) > 1 else {}
+        key = tuple(features), replace(settings, num_trees=most), held_out
+        lock, grown = shared.setdefault(key, (Lock(), []))
+        with lock:
+            if not grown:
+                row_count, seed = self._row_count(held_out), settings.seed
+                bins = find_bins(rows, row_count, features, settings.max_bins, seed)
+                tally = tally_rows(rows, bins).coalesce(self.partitions)
+                roots = grow_trees(tally, bins, len(self.counts), most, settings.max_depth, seed)
+                grown += roots, bins
+        roots, bins = grown
+        return roots[: settings.num_trees], bins
+
+    def _row_count(self, held_out: int) -> int:
+        return self.fold_sizes.total() - self.fold_sizes[held_out]
+
     def _largest_category(self, features: Sequence[str]) -> int:
         return max(nominal_size(self.rows, name) for name in features)
 
@@ -256,7 +298,7 @@ def _with_weightless_rows(rows: DataFrame, count: int) -> DataFrame:
     weighted = rows.withColumn("_weight", F.lit(1.0))
     if count <= 0:
         return weighted
-    zeros = (F.lit(0).cast(field.dataType) for field in weighted.schema)
+    zeros = (F.lit(0).cast(column.dataType) for column in weighted.schema)
     return weighted.union(rows.sparkSession.range(count, numPartitions=1).select(*zeros))
 
 
@@ -299,8 +341,9 @@ def training_set(
     classes = small_table(rows.sparkSession, enumerate(counts), "_class double, value double")
     lookup = Lookup(classes.toDF("_class", label), [label], size=32 * len(counts))
     classed = canonical_layout(attach(narrow, lookup), partitions)
+    sizes = {each.settings.num_trees for each in candidates}
     with cached(declare_nominal(classed, "_class", len(counts))) as laid_out:
-        yield TrainingSet(laid_out, label, partitions, counts, fold_sizes)
+        yield TrainingSet(laid_out, label, partitions, counts, fold_sizes, sizes)
 
 
 def fit_forest(
