@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforecast.models.metrics import TUNING_METRICS, regression_metrics
-from jobforecast.models.tallied_trees import Bins, Node, find_bins, grow_trees, tally_rows
+from jobforecast.models.tallied_trees import (
+    Bins,
+    Node,
+    bins_in_use,
+    find_bins,
+    group_by_bins,
+    grow_trees,
+    tally_rows,
+)
 from jobforecast.models.tree_files import as_mllib_forest
 from jobforecast.operators.categories import declare_nominal, nominal_size
 from jobforecast.operators.cleaning import MISSING
@@ -83,7 +91,8 @@ class CountForest:
 
     Numbering only the counts that occur keeps one extreme label from adding thousands of classes.
     ``fill`` stands in for a missing measure. ``leaves``, known once the forest is stored, has for
-    each tree the class probabilities of its leaves.
+    each tree the class probabilities of its leaves. ``bins``, known if it grew from a tally, hold
+    the values of each feature that no split tells apart.
     """
 
     features: Sequence[str]
@@ -91,6 +100,7 @@ class CountForest:
     model: RandomForestClassificationModel
     fill: float = MISSING
     leaves: Sequence[np.ndarray] = ()
+    bins: Sequence[Bins] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CountForest":
@@ -119,14 +129,18 @@ class CountForest:
         """The :func:`regression_metrics` of :meth:`score` over labelled rows.
 
         Adding up the votes for every class costs far more than finding a row's leaves. Rows that
-        share all leaves share their prediction, so they are counted and scored together.
+        share all leaves share their prediction, so they are counted and scored together. Rows that
+        share all ``bins`` share their leaves, so they also go down the trees together.
         """
         # A split tests one feature, so the least values of a group lead to that group's leaves.
         least = [F.min(name).alias(name) for name in dict.fromkeys(self.features)]
+        counted, copies = rows.withColumn("_copies", F.lit(1)), F.sum("_copies").alias("_copies")
+        if self.bins:
+            counted = group_by_bins(counted, self.bins, F.col(label)).agg(copies, *least)
         groups = (
-            self._route(rows)
+            self._route(counted)
             .groupBy("_leaves", label)
-            .agg(F.count("*").alias("_copies"), *least)
+            .agg(copies, *least)
             .groupBy("_leaves")
             .agg(F.collect_list(F.struct(label, "_copies")).alias("_labels"), *least)
         )
@@ -227,9 +241,9 @@ class TrainingSet:
         if row_count > settings.tally_above:
             roots, bins = self._tallied_trees(rows, features, settings, held_out)
             model = as_mllib_forest(rows.sparkSession, classifier, roots, bins)
-        else:
-            padded = _with_weightless_rows(rows, self._largest_category(features) - row_count)
-            model = classifier.fit(assemble_features(padded, features, "_features"))
+            return CountForest(features, self.counts, model, bins=bins_in_use(roots, bins))
+        padded = _with_weightless_rows(rows, self._largest_category(features) - row_count)
+        model = classifier.fit(assemble_features(padded, features, "_features"))
         return CountForest(features, self.counts, model)
 
     def cross_validate(

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from jobforecast.operators.categories import nominal_size
@@ -103,11 +103,28 @@ def _borders(sample: np.ndarray, max_bins: int) -> np.ndarray:
 
 def tally_rows(rows: DataFrame, bins: Sequence[Bins]) -> DataFrame:
     """``_class``, the bin of each feature, and the ``count`` of the rows that share all these."""
+    return group_by_bins(rows, bins, F.col("_class").cast("int").alias("_class")).count()
+
+
+def group_by_bins(rows: DataFrame, bins: Sequence[Bins], label: Column) -> GroupedData:
+    """Group the rows that share their label and the bin of each feature."""
     names = [f"_bin_{number}" for number in range(len(bins))]
     for each, name in zip(bins, names, strict=True):
         rows = each.apply(rows, name)
-    keys = (F.col(name).cast("int").alias(name) for name in ("_class", *names))
-    return rows.groupBy(*keys).count()
+    return rows.groupBy(label, *(F.col(name).cast("int").alias(name) for name in names))
+
+
+def bins_in_use(roots: Sequence[Node], bins: Sequence[Bins]) -> list[Bins]:
+    """The bins that remain if each measure keeps only the borders at which these trees split."""
+    used, level = [set() for _ in bins], roots
+    while splits := [node for node in level if node.children]:
+        for node in splits:
+            used[node.feature].add(node.goes_left.sum() - 1)
+        level = [child for node in splits for child in node.children]
+    return [
+        each if each.borders is None else Bins(each.feature, len(own) + 1, each.borders[own])
+        for each, own in zip(bins, map(sorted, used), strict=True)
+    ]
 
 
 def grow_trees(

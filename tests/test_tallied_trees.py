@@ -13,6 +13,7 @@ from jobforecast.models.forest import (
     fit_forest,
     training_set,
 )
+from jobforecast.models.metrics import regression_metrics
 from jobforecast.models.tallied_trees import find_bins, grow_trees, tally_rows
 from jobforecast.models.tuning import ForestGrid
 from jobforecast.operators.categories import declare_nominal
@@ -92,6 +93,35 @@ def test_sizes_share_the_trees_that_each_would_grow_alone(spark, monkeypatch):
     assert three == four[:3] == rules_of(alone)
 
 
+@pytest.mark.parametrize("row_count", [2_000, 20_000])
+def test_a_search_routes_rows_that_no_split_tells_apart_once(spark, monkeypatch, row_count):
+    routed_rows, route = [], CountForest._route
+
+    def counting(forest, rows):
+        routed_rows.append(rows.count())
+        return route(forest, rows)
+
+    monkeypatch.setattr(CountForest, "_route", counting)
+    columns = ["double(id) AS visits", "double(id % 3) AS y", "20 * id AS draw"]
+    usual = F.when(F.col("visits") % 7 > 0, (F.col("visits") > row_count / 2).cast("double"))
+    rows = spark.range(row_count).selectExpr(*columns).withColumn("y", F.coalesce(usual, "y"))
+    grid = ForestGrid({1: ("visits",)}, [32], [1], folds=2)
+    grid.search(rows, "y", replace(TALLIED, max_depth=1))
+    # Each fold has three labels on either side of its one split.
+    assert routed_rows == [6, 6]
+
+
+@pytest.mark.parametrize(("depth", "row_count"), [(4, 10_000), (0, 10_000), (4, 0)])
+def test_measuring_by_bins_equals_scoring_every_row(spark, depth, row_count):
+    ads = made_up_ads(spark)
+    forest = fit_forest(ads, "y", ["visits", "cpa", "state"], replace(TALLIED, max_depth=depth))
+    borders = np.arange(-2, 100, 0.5)
+    visits = np.concatenate([borders, np.nextafter(borders, np.inf), [-0.0, -1e300, 1e300]])
+    unseen = [(value, n % 5 - 2, n % 6, n % 12 + 0.5) for n, value in enumerate(visits.tolist())]
+    rows = ads.union(small_table(spark, unseen * 2, ads.schema.toDDL())).limit(row_count)
+    assert_same_rows(forest.measure(rows, "y"), regression_metrics(forest.score(rows), "y"), 1e-8)
+
+
 def test_a_tallied_forest_is_stored_like_any_other(spark, tmp_path):
     ads = made_up_ads(spark)
     forest = fit_forest(ads, "y", ["visits", "state"], TALLIED)
